@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import activity, alerts, capacity, dashboard, storage
+from fleetlens.operators import activity, alerts, capacity, dashboard, events, storage
 from fleetlens.session import midnight_after_newest
 from fleetlens.sources.tables import read_table
 
@@ -129,3 +129,58 @@ def session_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_request_waits(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return activity.top_request_waits(_t(spark, root, "activity_snap"), n)
+
+
+# -- captured events ----------------------------------------------------------
+
+def _xe(spark, root):
+    return _t(spark, root, "xe_raw")
+
+
+def event_as_of(raw: DataFrame):
+    """Default report time for event queries: the UTC midnight after the newest event stamp."""
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.xml import event_timestamp, raw_attribute
+    stamps = raw.select(event_timestamp(raw_attribute("event_xml", "timestamp")).alias("t"))
+    return midnight_after_newest((stamps, "t"))
+
+
+def event_shred(spark: SparkSession, root: str) -> DataFrame:
+    return events.event_shred(_xe(spark, root))
+
+
+def incident_window(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
+                    tz: str = "UTC") -> DataFrame:
+    raw = _xe(spark, root)
+    return events.incident_window(raw, as_of or event_as_of(raw), start_local, end_local, tz)
+
+
+def incident_errors(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
+                    tz: str = "UTC", n: int = 1000) -> DataFrame:
+    raw = _xe(spark, root)
+    return events.incident_errors(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
+
+
+def cpu_timeline(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
+                 tz: str = "UTC") -> DataFrame:
+    raw = _xe(spark, root)
+    return events.cpu_timeline(raw, as_of or event_as_of(raw), start_local, end_local, tz)
+
+
+def capture_slow_calls(spark: SparkSession, root: str, min_us: int = 500_000) -> DataFrame:
+    return events.capture_slow_calls(_xe(spark, root), min_us)
+
+
+def capture_user_activity(spark: SparkSession, root: str, above_severity: int = 10) -> DataFrame:
+    return events.capture_user_activity(_xe(spark, root), above_severity)
+
+
+def event_normalize(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    raw = _xe(spark, root)
+    return events.event_normalize(raw, as_of or event_as_of(raw))
+
+
+def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    raw = _xe(spark, root)
+    return events.xe_files(raw, as_of or event_as_of(raw))

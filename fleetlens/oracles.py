@@ -1,6 +1,6 @@
 """Reference SQL for the queries whose result plain SQL can state.
 
-Each ``fleetlens/sql/<query>.sql`` is DuckDB SQL over the exported tables,
+Each ``<query>.sql`` beside an operator module is DuckDB SQL over the exported tables,
 registered as views under their table names.  Times come out as UTC wall-clock
 ``TIMESTAMP`` values and the report time follows the jobs' default rule (the
 UTC midnight after the newest observation).  The test suite compares every
@@ -12,7 +12,14 @@ from __future__ import annotations
 from importlib import resources
 
 
+_PACKAGES = ("fleetlens.operators", "fleetlens.sources", "fleetlens.plans", "fleetlens.streaming")
+
+
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("fleetlens") / "sql"
-    return {p.name[:-4]: p.read_text(encoding="utf-8")
-            for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
+    """``{query name: SQL}`` for every query that has reference SQL."""
+    out: dict[str, str] = {}
+    for pkg in _PACKAGES:
+        for p in sorted(resources.files(pkg).iterdir(), key=lambda p: p.name):
+            if p.name.endswith(".sql"):
+                out[p.name[:-4]] = p.read_text(encoding="utf-8")
+    return out

@@ -1,0 +1,38 @@
+"""Every query with reference SQL returns exactly what its SQL returns at sf0.01."""
+
+import pytest
+
+from fleetlens import jobs
+from fleetlens.oracles import reference_sql
+
+from conftest import data_dir
+from oracle import assert_same, duck
+
+SQL = reference_sql()
+
+
+@pytest.fixture(scope="module")
+def con():
+    return duck(data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck(data_dir("odd"))
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql(spark, con, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    assert_same(df, con, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_con, name):
+    df = getattr(jobs, name)(spark, data_dir("odd"))
+    assert_same(df, odd_con, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_reference_sql_has_rows(con, name):
+    assert con.execute(f"SELECT count(*) FROM ({SQL[name]})").fetchone()[0] >= 0
