@@ -8,10 +8,15 @@ observation in the query's inputs.
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import activity, alerts, capacity, dashboard, events, storage
-from fleetlens.session import midnight_after_newest
+from fleetlens.operators import activity, alerts, capacity, dashboard, events, maintenance, storage, workload
+from fleetlens.plans import capture
+from fleetlens.session import midnight_after_newest, new_run_folder
+from fleetlens.sources import errorlog, repository
 from fleetlens.sources.tables import read_table
 
 
@@ -184,3 +189,96 @@ def event_normalize(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     raw = _xe(spark, root)
     return events.xe_files(raw, as_of or event_as_of(raw))
+
+
+# -- maintenance and workload ---------------------------------------------------
+
+def user_databases(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.user_databases(_t(spark, root, "database_snap"))
+
+
+def index_fragmentation(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.index_fragmentation(_t(spark, root, "index_snap"))
+
+
+def index_maintenance_plan(spark: SparkSession, root: str, low: float = 5, high: float = 30,
+                           user_only: bool = True) -> DataFrame:
+    return maintenance.index_maintenance_plan(_t(spark, root, "index_snap"), _t(spark, root, "database_snap"),
+                                              low, high, user_only)
+
+
+def stats_update_plan(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.stats_update_plan(_t(spark, root, "index_snap"), _t(spark, root, "database_snap"))
+
+
+def query_regressions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return workload.query_regressions(_t(spark, root, "querystore_snap"), n)
+
+
+# -- error logs, repository and capture jobs --------------------------------------
+
+def errorlog_scan(spark: SparkSession, root: str, n: int | None = None,
+                  history_path: str | None = None) -> DataFrame:
+    lines = _t(spark, root, "errorlog_raw")
+    if history_path:
+        capture.errorlog_history_append(lines, history_path)
+    return errorlog.errorlog_scan(lines, n)
+
+
+def backup_history_scan(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """Backup history of the 30 days before the default report time, unless bounds are given."""
+    if since is None and until is None:
+        b = _t(spark, root, "backup_obs")
+        until = midnight_after_newest((b, "collected_at"))
+        since = until - _dt.timedelta(days=30)
+    return repository.repository_scan(spark, root, "backup_obs", since, until)
+
+
+def retention_purge(spark: SparkSession, root: str, as_of=None, days: int = 60,
+                    out_folder: str | None = None) -> DataFrame:
+    """Purge backup and job history older than ``days`` into new folders; return kept backups."""
+    b, j = _t(spark, root, "backup_obs"), _t(spark, root, "job_obs")
+    as_of = as_of or midnight_after_newest((b, "collected_at"), (j, "collected_at"))
+    out = out_folder or new_run_folder(spark, "retention")
+    kept_b = repository.write_new(repository.retention_purge(b, "collected_at", as_of, days),
+                                  os.path.join(out, "backup_obs"))
+    repository.write_new(repository.retention_purge(j, "collected_at", as_of, days), os.path.join(out, "job_obs"))
+    return spark.read.schema(b.schema).parquet(kept_b)
+
+
+def snapshot_append(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Append the database snapshot to its history twice; the second append writes nothing."""
+    snap = _t(spark, root, "database_snap")
+    path = history_path or os.path.join(new_run_folder(spark, "history"), "database_snap")
+    repository.snapshot_append(snap, path, "database_snap")
+    repository.snapshot_append(snap, path, "database_snap")
+    return repository.read_history(spark, path, "database_snap").drop(repository.PARTITION)
+
+
+def csv_export(spark: SparkSession, root: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Export database baselines as CSV and read the export back with its schema."""
+    db = _t(spark, root, "database_snap")
+    rows = storage.database_baseline(db, _t(spark, root, "file_snap"))
+    as_of = as_of or midnight_after_newest((db, "collected_at"))
+    path = repository.csv_export(rows, folder or new_run_folder(spark, "exports"), "database_baseline", as_of)
+    return repository.read_csv_export(spark, path, rows.schema)
+
+
+def database_baseline_capture(spark: SparkSession, root: str, history_path: str | None = None,
+                              export_folder: str | None = None, store: bool = True, csv: bool = True,
+                              as_of=None) -> DataFrame:
+    db, files = _t(spark, root, "database_snap"), _t(spark, root, "file_snap")
+    run = new_run_folder(spark, "baseline")
+    return capture.database_baseline_capture(
+        db, files, history_path or os.path.join(run, "database_baseline"),
+        export_folder or os.path.join(run, "exports"),
+        as_of or midnight_after_newest((db, "collected_at")), store, csv)
+
+
+def index_stats_capture(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Append index statistics to the index history twice; each capture is stored once."""
+    idx = _t(spark, root, "index_snap")
+    path = history_path or os.path.join(new_run_folder(spark, "history"), "index_stats_snapshot")
+    capture.index_stats_capture(idx, path)
+    capture.index_stats_capture(idx, path)
+    return repository.read_history(spark, path, "index_stats_snapshot").drop(repository.PARTITION)
