@@ -17,7 +17,7 @@ from fleetlens.operators import activity, alerts, capacity, dashboard, events, m
 from fleetlens.plans import capture
 from fleetlens.session import midnight_after_newest, new_run_folder
 from fleetlens.sources import errorlog, repository
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, stream_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -282,3 +282,43 @@ def index_stats_capture(spark: SparkSession, root: str, history_path: str | None
     capture.index_stats_capture(idx, path)
     capture.index_stats_capture(idx, path)
     return repository.read_history(spark, path, "index_stats_snapshot").drop(repository.PARTITION)
+
+
+# -- streams ------------------------------------------------------------------------
+
+def _run_alert_stream(spark, alerts_df, label, run_folder=None):
+    from fleetlens.streaming import alerts as stream_alerts
+    run = run_folder or new_run_folder(spark, label)
+    q = stream_alerts.start_alert_sink(alerts_df, os.path.join(run, "alerts"), os.path.join(run, "checkpoint"),
+                                       available_now=True)
+    q.awaitTermination()
+    return stream_alerts.final_alerts(spark, os.path.join(run, "alerts"))
+
+
+def stream_alert_stale_backups(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    from fleetlens.streaming import alerts as stream_alerts
+    return _run_alert_stream(spark, stream_alerts.stream_alert_stale_backups(stream_table(spark, root, "backup_obs")),
+                             "stale-backups", run_folder)
+
+
+def stream_alert_failed_jobs(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    from fleetlens.streaming import alerts as stream_alerts
+    return _run_alert_stream(spark, stream_alerts.stream_alert_failed_jobs(stream_table(spark, root, "job_obs")),
+                             "failed-jobs", run_folder)
+
+
+def stream_alert_privilege_changes(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    from fleetlens.streaming import alerts as stream_alerts
+    return _run_alert_stream(spark, stream_alerts.stream_alert_privilege_changes(stream_table(spark, root, "audit_obs")),
+                             "privilege-changes", run_folder)
+
+
+def stream_event_capture(spark: SparkSession, root: str, profile: str = "health",
+                         run_folder: str | None = None) -> DataFrame:
+    from fleetlens.streaming import capture as stream_capture
+    run = run_folder or new_run_folder(spark, f"capture-{profile}")
+    sink = os.path.join(run, "xe_events")
+    q = stream_capture.start_event_capture(stream_table(spark, root, "xe_raw"), sink,
+                                           os.path.join(run, "checkpoint"), profile, available_now=True)
+    q.awaitTermination()
+    return stream_capture.captured_events(spark, sink)

@@ -164,14 +164,16 @@ def cpu_timeline(raw: DataFrame, as_of=None, start_local: str | None = None,
                     "cpu_process_percent", "cpu_idle_percent"))
 
 
-def _is_slow_call(min_us: int):
+def is_slow_call(min_us: int):
+    """Predicate on a parsed event: an error, or a completed call slower than ``min_us``."""
     def keep(e: Column) -> Column:
         return (e["_name"] == "error_reported") | (
             e["_name"].isin(*COMPLETED_CALLS) & F.coalesce(as_long(data(e, "duration")) > min_us, F.lit(False)))
     return keep
 
 
-def _is_user_activity(above_severity: int):
+def is_user_activity(above_severity: int):
+    """Predicate on a parsed event: a statement start, or an error above ``above_severity``."""
     def keep(e: Column) -> Column:
         return e["_name"].isin(*STARTED_CALLS) | (
             (e["_name"] == "error_reported")
@@ -184,7 +186,7 @@ def capture_slow_calls(raw: DataFrame, min_us: int = 500_000) -> DataFrame:
 
     A NULL duration is not over the threshold; the error stack is kept for errors only.
     """
-    ev = events(raw, names=["error_reported", *COMPLETED_CALLS], keep=_is_slow_call(min_us))
+    ev = events(raw, names=["error_reported", *COMPLETED_CALLS], keep=is_slow_call(min_us))
     e = F.col("e")
     is_error = F.col("event_name") == "error_reported"
     return ev.select("instance_name", "event_time", "event_name",
@@ -201,7 +203,7 @@ def capture_user_activity(raw: DataFrame, above_severity: int = 10) -> DataFrame
 
     The database id is carried by the two start events only.
     """
-    ev = events(raw, names=[*STARTED_CALLS, "error_reported"], keep=_is_user_activity(above_severity))
+    ev = events(raw, names=[*STARTED_CALLS, "error_reported"], keep=is_user_activity(above_severity))
     e = F.col("e")
     started = F.col("event_name").isin(*STARTED_CALLS)
     return ev.select("instance_name", "event_time", "event_name",

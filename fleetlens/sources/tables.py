@@ -20,3 +20,27 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read export table ``name`` from folder ``root`` with its declared schema."""
     return spark.read.schema(schema(name)).parquet(table_path(root, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system the cluster can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read export table ``name`` under ``root`` as a stream of arriving files.
+
+    When the table is a folder, every Parquet file landing in it is a new
+    micro-batch; when it is a single exported file, the folder around it is
+    watched for files named like the table.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
