@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import activity, alerts, capacity, dashboard, events, maintenance, storage, workload
+from fleetlens.operators import (activity, alerts, capacity, cluster, dashboard, events, maintenance, storage,
+                                 workload)
 from fleetlens.plans import capture
 from fleetlens.session import midnight_after_newest, new_run_folder
 from fleetlens.sources import errorlog, repository
@@ -322,3 +323,29 @@ def stream_event_capture(spark: SparkSession, root: str, profile: str = "health"
                                            os.path.join(run, "checkpoint"), profile, available_now=True)
     q.awaitTermination()
     return stream_capture.captured_events(spark, sink)
+
+
+# -- cluster health -------------------------------------------------------------------
+
+def fci_health(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.fci_health(_t(spark, root, "database_snap"), _t(spark, root, "cluster_obs"))
+
+
+def cluster_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.cluster_nodes(_t(spark, root, "cluster_obs"))
+
+
+def health_capture(spark: SparkSession, root: str, history_path: str | None = None,
+                   export_folder: str | None = None, store: bool = True, csv: bool = True,
+                   as_of=None) -> DataFrame:
+    db, ce = _t(spark, root, "database_snap"), _t(spark, root, "cluster_obs")
+    run = new_run_folder(spark, "health")
+    return capture.health_capture(db, ce, history_path or os.path.join(run, "health_fci"),
+                                  export_folder or os.path.join(run, "exports"),
+                                  as_of or midnight_after_newest((db, "collected_at")), store, csv)
+
+
+def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
+                    tz: str = "UTC", n: int = 50) -> DataFrame:
+    raw = _xe(spark, root)
+    return events.cpu_by_database(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)

@@ -252,3 +252,22 @@ def xe_files(raw: DataFrame, as_of) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"))
             .select("instance_name", ts_lit(as_of).alias("collected_at"), "session_name",
                     "file_path", "n_events"))
+
+
+def cpu_by_database(raw: DataFrame, as_of=None, start_local: str | None = None, end_local: str | None = None,
+                    tz: str = "UTC", n: int = 50) -> DataFrame:
+    """Approximate CPU (ms) per database of the calls completed in the incident window.
+
+    This reads the captured ``rpc_completed`` and ``sql_batch_completed`` events,
+    whose ``cpu_time`` is in µs; it is the event-history counterpart of the
+    plan-cache figure of :func:`fleetlens.operators.inventory.cpu_by_database`.
+    A call without a database name is grouped under NULL.
+    """
+    start, end = incident_bounds(as_of, start_local, end_local, tz)
+    ev = events(raw, names=list(COMPLETED_CALLS), since=start, until=end)
+    per_db = (ev.select("instance_name", action(F.col("e"), "database_name").alias("database_name"),
+                        as_long(data(F.col("e"), "cpu_time")).alias("cpu_us"))
+              .groupBy("instance_name", "database_name")
+              .agg((F.sum("cpu_us") / F.lit(1000.0)).alias("worker_time_ms_approx")))
+    return top_per(per_db, ["instance_name"], [F.desc_nulls_last("worker_time_ms_approx"),
+                                               F.asc_nulls_last("database_name")], n)

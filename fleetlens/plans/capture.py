@@ -77,3 +77,11 @@ def errorlog_history_append(lines: DataFrame, history_path: str) -> int:
 
 def history_folder(df: DataFrame, *parts: str) -> str:
     return os.path.join(work_root(df.sparkSession), *parts)
+
+
+def health_capture(databases: DataFrame, cluster_events: DataFrame, history_path: str | None,
+                   export_folder: str | None, as_of, store: bool = True, csv: bool = True) -> DataFrame:
+    """Cluster health of every capture, computed once, appended to history and exported as CSV."""
+    from fleetlens.operators import cluster
+    return capture(cluster.fci_health(databases, cluster_events), "health_fci", history_path,
+                   export_folder, as_of, store, csv)
