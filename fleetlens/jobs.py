@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import (activity, alerts, capacity, cluster, dashboard, events, maintenance, storage,
                                  workload)
-from fleetlens.plans import capture
+from fleetlens.plans import capture, reports
 from fleetlens.session import midnight_after_newest, new_run_folder
 from fleetlens.sources import errorlog, repository
 from fleetlens.sources.tables import read_table, stream_table
@@ -349,3 +349,27 @@ def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None
                     tz: str = "UTC", n: int = 50) -> DataFrame:
     raw = _xe(spark, root)
     return events.cpu_by_database(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
+
+
+# -- reports ------------------------------------------------------------------------------
+
+def dashboard_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    b, j, c, a = _central(spark, root)
+    s = _t(spark, root, "db_size_obs")
+    as_of = as_of or _central_as_of(b, j, c, a)
+    return reports.as_sections(reports.dashboard_snapshot(b, j, c, a, s, as_of))
+
+
+def monthly_report(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
+    b, j, c, a = _central(spark, root)
+    s = _t(spark, root, "db_size_obs")
+    return reports.monthly_report(b, j, c, a, s, as_of or _central_as_of(b, j, c, a), n)
+
+
+def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
+                    tz: str = "UTC") -> DataFrame:
+    raw = _xe(spark, root)
+    rep = reports.incident_report(raw, _t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
+                                  _t(spark, root, "file_snap"), as_of or event_as_of(raw), start_local,
+                                  end_local, tz)
+    return reports.as_sections(rep)

@@ -135,7 +135,12 @@ def incident_errors(raw: DataFrame, as_of=None, start_local: str | None = None,
     shuffle, so even a hot instance sends at most ``n`` rows per task.
     """
     start, end = incident_bounds(as_of, start_local, end_local, tz)
-    ev = events(raw, names=names, since=start, until=end)
+    return errors_of(events(raw, names=names, since=start, until=end), tz, n, names)
+
+
+def errors_of(ev: DataFrame, tz: str = "UTC", n: int = 1000, names: Sequence[str] = ERROR_EVENTS) -> DataFrame:
+    """:func:`incident_errors` over events already parsed and cut to the window."""
+    ev = ev.filter(F.col("event_name").isin(*names))
     shredded = ev.select("instance_name", "file_path", "file_offset", "event_time", "event_name",
                          *shred_columns(F.col("e")))
     top = top_per(shredded, ["instance_name"], [F.asc("event_time"), F.asc("file_path"),
@@ -154,7 +159,12 @@ def cpu_timeline(raw: DataFrame, as_of=None, start_local: str | None = None,
     second, small ``from_xml`` only for the events that are kept.
     """
     start, end = incident_bounds(as_of, start_local, end_local, tz)
-    ev = events(raw, names=[event_name], since=start, until=end)
+    return cpu_of(events(raw, names=[event_name], since=start, until=end), tz, event_name)
+
+
+def cpu_of(ev: DataFrame, tz: str = "UTC", event_name: str = CPU_EVENT) -> DataFrame:
+    """:func:`cpu_timeline` over events already parsed and cut to the window."""
+    ev = ev.filter(F.col("event_name") == event_name)
     health = health_record(data(F.col("e"), "systemHealth"))["schedulerMonitorEvent"]["systemHealth"]
     return (ev.select("instance_name", "event_time", "file_path", "file_offset",
                       as_int(health["ProcessUtilization"]).alias("cpu_process_percent"),
@@ -264,7 +274,12 @@ def cpu_by_database(raw: DataFrame, as_of=None, start_local: str | None = None,
     A call without a database name is grouped under NULL.
     """
     start, end = incident_bounds(as_of, start_local, end_local, tz)
-    ev = events(raw, names=list(COMPLETED_CALLS), since=start, until=end)
+    return cpu_per_database_of(events(raw, names=list(COMPLETED_CALLS), since=start, until=end), n)
+
+
+def cpu_per_database_of(ev: DataFrame, n: int = 50) -> DataFrame:
+    """:func:`cpu_by_database` over events already parsed and cut to the window."""
+    ev = ev.filter(F.col("event_name").isin(*COMPLETED_CALLS))
     per_db = (ev.select("instance_name", action(F.col("e"), "database_name").alias("database_name"),
                         as_long(data(F.col("e"), "cpu_time")).alias("cpu_us"))
               .groupBy("instance_name", "database_name")
