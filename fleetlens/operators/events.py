@@ -35,13 +35,16 @@ INCIDENT_LOOKBACK = _dt.timedelta(minutes=60)
 def events(raw: DataFrame, names: Sequence[str] | None = None,
            since: _dt.datetime | None = None, until: _dt.datetime | None = None,
            keep: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Distinct well-formed events of ``raw`` with ``event_name``, ``event_time`` and the parse ``e``.
+    """Well-formed events of ``raw`` with ``event_name``, ``event_time``, the parse ``e`` and
+    ``xml_digest``, not yet made distinct (see :func:`distinct_rows`).
 
     ``names`` keeps events with one of those exact names; ``since``/``until``
     keep ``since <= event_time <= until``; ``keep`` is any further predicate on
-    the parsed struct.  Rows equal in every column of ``raw`` count once.
+    the parsed struct.  The parse is produced by a generator so that the
+    optimizer cannot copy it into the filters that follow: each document is
+    parsed exactly once.
     """
-    df = raw
+    df = spread(raw)
     if names is not None:
         pre = raw_attribute("event_xml", "name")
         df = df.filter(pre.isNull() | pre.isin(*names))
@@ -53,9 +56,10 @@ def events(raw: DataFrame, names: Sequence[str] | None = None,
         if until is not None:
             cond = cond & (pre_t <= ts_lit(until))
         df = df.filter(pre_t.isNull() | cond)
-    p = df.select(*ORIGIN, "event_xml", parse_event("event_xml").alias("e"))
+    p = df.select(*ORIGIN, F.sha2("event_xml", 256).alias("xml_digest"),
+                  F.inline(F.array(F.struct(parse_event("event_xml").alias("e")))))
     p = p.filter(is_well_formed(F.col("e")))
-    p = p.select(*ORIGIN, "event_xml", F.col("e._name").alias("event_name"),
+    p = p.select(*ORIGIN, "xml_digest", F.col("e._name").alias("event_name"),
                  event_timestamp(F.col("e._timestamp")).alias("event_time"), "e")
     if names is not None:
         p = p.filter(F.col("event_name").isin(*names))
@@ -65,8 +69,36 @@ def events(raw: DataFrame, names: Sequence[str] | None = None,
         p = p.filter(F.col("event_time") <= ts_lit(until))
     if keep is not None:
         p = p.filter(keep(F.col("e")))
-    p = p.withColumn("xml_digest", F.sha2("event_xml", 256)).drop("event_xml")
-    return p.dropDuplicates([*ORIGIN, "xml_digest"])
+    return p
+
+
+def distinct_rows(ev: DataFrame, *columns: str | Column) -> DataFrame:
+    """Project parsed events to flat ``columns`` and count rows equal in all of ``raw`` once.
+
+    Two rows of ``raw`` are equal exactly when their origin and the SHA-256
+    digest of their document are, so the projection is made distinct together
+    with those keys.  With only flat columns this is a hash aggregate with a
+    map-side partial, and the raw XML never crosses the network.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    named = [c for c in columns if isinstance(c, str)]
+    extra = [c for c in ORIGIN if c not in named]
+    out = ev.select(*cols, *extra, "xml_digest").distinct()
+    return out.select(*out.columns[:len(cols)])
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Event parsing is CPU-bound and runs where the rows are read; a large export
+    read from few files would otherwise parse on a handful of cores.  Inputs
+    already split finer than the cluster's parallelism are left alone.
+    """
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
 
 
 def malformed(raw: DataFrame) -> DataFrame:
@@ -90,9 +122,8 @@ def shred_columns(e: Column) -> list[Column]:
 
 def event_shred(raw: DataFrame) -> DataFrame:
     """Eleven typed fields of every distinct well-formed event, with its origin."""
-    ev = events(raw)
-    return ev.select("instance_name", "file_path", "file_offset", "event_time", "event_name",
-                     *shred_columns(F.col("e")))
+    return distinct_rows(events(raw), "instance_name", "file_path", "file_offset", "event_time",
+                         "event_name", *shred_columns(F.col("e")))
 
 
 def incident_bounds(as_of=None, start_local: str | None = None, end_local: str | None = None,
@@ -120,10 +151,9 @@ def incident_window(raw: DataFrame, as_of=None, start_local: str | None = None,
                     end_local: str | None = None, tz: str = "UTC") -> DataFrame:
     """Events inside the incident window, both ends included, with their local time."""
     start, end = incident_bounds(as_of, start_local, end_local, tz)
-    ev = events(raw, since=start, until=end)
-    return ev.select("instance_name", "file_path", "file_offset", "event_time",
-                     local_wall("event_time", tz).alias("event_time_local"), "event_name",
-                     *shred_columns(F.col("e")))
+    return distinct_rows(events(raw, since=start, until=end), "instance_name", "file_path", "file_offset",
+                         "event_time", local_wall("event_time", tz).alias("event_time_local"), "event_name",
+                         *shred_columns(F.col("e")))
 
 
 def incident_errors(raw: DataFrame, as_of=None, start_local: str | None = None,
@@ -141,8 +171,8 @@ def incident_errors(raw: DataFrame, as_of=None, start_local: str | None = None,
 def errors_of(ev: DataFrame, tz: str = "UTC", n: int = 1000, names: Sequence[str] = ERROR_EVENTS) -> DataFrame:
     """:func:`incident_errors` over events already parsed and cut to the window."""
     ev = ev.filter(F.col("event_name").isin(*names))
-    shredded = ev.select("instance_name", "file_path", "file_offset", "event_time", "event_name",
-                         *shred_columns(F.col("e")))
+    shredded = distinct_rows(ev, "instance_name", "file_path", "file_offset", "event_time", "event_name",
+                             *shred_columns(F.col("e")))
     top = top_per(shredded, ["instance_name"], [F.asc("event_time"), F.asc("file_path"),
                                                 F.asc("file_offset")], n)
     return (top.orderBy("instance_name", "event_time", "file_path", "file_offset")
@@ -166,9 +196,9 @@ def cpu_of(ev: DataFrame, tz: str = "UTC", event_name: str = CPU_EVENT) -> DataF
     """:func:`cpu_timeline` over events already parsed and cut to the window."""
     ev = ev.filter(F.col("event_name") == event_name)
     health = health_record(data(F.col("e"), "systemHealth"))["schedulerMonitorEvent"]["systemHealth"]
-    return (ev.select("instance_name", "event_time", "file_path", "file_offset",
-                      as_int(health["ProcessUtilization"]).alias("cpu_process_percent"),
-                      as_int(health["SystemIdle"]).alias("cpu_idle_percent"))
+    return (distinct_rows(ev, "instance_name", "event_time", "file_path", "file_offset",
+                          as_int(health["ProcessUtilization"]).alias("cpu_process_percent"),
+                          as_int(health["SystemIdle"]).alias("cpu_idle_percent"))
             .orderBy("event_time", "instance_name", "file_path", "file_offset")
             .select("instance_name", local_wall("event_time", tz).alias("event_time_local"),
                     "cpu_process_percent", "cpu_idle_percent"))
@@ -199,7 +229,7 @@ def capture_slow_calls(raw: DataFrame, min_us: int = 500_000) -> DataFrame:
     ev = events(raw, names=["error_reported", *COMPLETED_CALLS], keep=is_slow_call(min_us))
     e = F.col("e")
     is_error = F.col("event_name") == "error_reported"
-    return ev.select("instance_name", "event_time", "event_name",
+    return distinct_rows(ev, "instance_name", "event_time", "event_name",
                      as_long(data(e, "duration")).alias("duration_us"),
                      as_int(data(e, "error_number")).alias("error_number"),
                      as_int(data(e, "severity")).alias("severity"),
@@ -216,7 +246,7 @@ def capture_user_activity(raw: DataFrame, above_severity: int = 10) -> DataFrame
     ev = events(raw, names=[*STARTED_CALLS, "error_reported"], keep=is_user_activity(above_severity))
     e = F.col("e")
     started = F.col("event_name").isin(*STARTED_CALLS)
-    return ev.select("instance_name", "event_time", "event_name",
+    return distinct_rows(ev, "instance_name", "event_time", "event_name",
                      as_int(data(e, "severity")).alias("severity"),
                      action(e, "client_app_name").alias("app_name"),
                      action(e, "username").alias("username"),
@@ -244,9 +274,9 @@ def normalize_columns(e: Column) -> list[Column]:
 
 def event_normalize(raw: DataFrame, as_of) -> DataFrame:
     """Every distinct well-formed event as a row of the flat event history table."""
-    ev = events(raw)
-    return ev.select("instance_name", ts_lit(as_of).alias("collected_at"), "session_name",
-                     "event_name", "event_time", *normalize_columns(F.col("e")))
+    rows = distinct_rows(events(raw), "instance_name", "session_name", "event_name", "event_time",
+                         *normalize_columns(F.col("e")))
+    return rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:])
 
 
 def xe_files(raw: DataFrame, as_of) -> DataFrame:
@@ -256,9 +286,9 @@ def xe_files(raw: DataFrame, as_of) -> DataFrame:
     first reduced per file and offset, then counted per file with a partial
     aggregate, so one very large file does not land whole on one task.
     """
-    distinct_rows = raw.select("instance_name", "session_name", "file_path", "file_offset",
-                               F.sha2("event_xml", 256).alias("d")).distinct()
-    return (distinct_rows.groupBy("instance_name", "session_name", "file_path")
+    rows = raw.select("instance_name", "session_name", "file_path", "file_offset",
+                      F.sha2("event_xml", 256).alias("d")).distinct()
+    return (rows.groupBy("instance_name", "session_name", "file_path")
             .agg(F.count(F.lit(1)).alias("n_events"))
             .select("instance_name", ts_lit(as_of).alias("collected_at"), "session_name",
                     "file_path", "n_events"))
@@ -280,8 +310,8 @@ def cpu_by_database(raw: DataFrame, as_of=None, start_local: str | None = None,
 def cpu_per_database_of(ev: DataFrame, n: int = 50) -> DataFrame:
     """:func:`cpu_by_database` over events already parsed and cut to the window."""
     ev = ev.filter(F.col("event_name").isin(*COMPLETED_CALLS))
-    per_db = (ev.select("instance_name", action(F.col("e"), "database_name").alias("database_name"),
-                        as_long(data(F.col("e"), "cpu_time")).alias("cpu_us"))
+    per_db = (distinct_rows(ev, "instance_name", action(F.col("e"), "database_name").alias("database_name"),
+                            as_long(data(F.col("e"), "cpu_time")).alias("cpu_us"))
               .groupBy("instance_name", "database_name")
               .agg((F.sum("cpu_us") / F.lit(1000.0)).alias("worker_time_ms_approx")))
     return top_per(per_db, ["instance_name"], [F.desc_nulls_last("worker_time_ms_approx"),

@@ -49,7 +49,7 @@ def profile_rows(raw: DataFrame, profile: str) -> DataFrame:
     """Distinct event-history rows of a batch of raw events kept by ``profile``, with their key."""
     p = PROFILES[profile]
     kept = ev.events(raw, names=p.names, keep=p.keep)
-    return kept.select(*KEY, "event_name", "event_time", *ev.normalize_columns(F.col("e")))
+    return kept.select(*KEY, "event_name", "event_time", *ev.normalize_columns(F.col("e"))).distinct()
 
 
 def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profile: str,
