@@ -148,7 +148,8 @@ def event_as_of(raw: DataFrame):
     from pyspark.sql import functions as F
 
     from fleetlens.functions.xml import event_timestamp, raw_attribute
-    stamps = raw.select(event_timestamp(raw_attribute("event_xml", "timestamp")).alias("t"))
+    opening_tag = F.substring_index("event_xml", ">", 1)
+    stamps = raw.select(event_timestamp(raw_attribute(opening_tag, "timestamp")).alias("t"))
     return midnight_after_newest((stamps, "t"))
 
 

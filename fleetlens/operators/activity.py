@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.common import K, top_per
 from fleetlens.functions.text import statement_text
+from fleetlens.session import work_root
 
 
 def requests_of(activity: DataFrame) -> DataFrame:
@@ -127,6 +128,11 @@ def blocking_tree(activity: DataFrame, databases: DataFrame, max_depth: int = 10
     heads = reqs.filter(F.col("blocking_session_id") == 0).select(*K, "session_id").distinct()
     edges = (reqs.filter(F.col("blocking_session_id") != 0)
              .select(*K, "session_id", "blocking_session_id").distinct())
+    # Every level of the recursion joins the edges again: materialise them (and
+    # the heads) once in the checkpoint folder instead of re-aggregating the
+    # snapshot at each level.
+    work_root(spark)
+    heads, edges = heads.checkpoint(eager=True), edges.checkpoint(eager=True)
     chains = spark.sql(_BLOCKING_FOREST.format(max_depth=int(max_depth)), heads=heads, edges=edges)
     nodes = reqs.join(
         chains.withColumnRenamed("parent_session", "blocking_session_id"),

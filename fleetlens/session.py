@@ -59,21 +59,20 @@ def midnight_after_newest(*columns: tuple[DataFrame, str]) -> _dt.datetime:
     """The UTC midnight that closes the newest day seen in the given time columns.
 
     This is the default report time of the ready-made jobs: a report run right
-    after an export covers the export's last day.  Timestamps and dates both work.
+    after an export covers the export's last day.  Timestamps and dates both
+    work; all columns are reduced in one Spark job.
     """
-    newest: _dt.datetime | None = None
+    from functools import reduce
+
+    parts = []
     for df, name in columns:
-        dtype = dict(df.dtypes)[name]
-        if dtype == "date":
-            v = df.agg(F.max(F.unix_date(F.col(name)))).first()[0]
-            cand = None if v is None else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=v)
-        else:
-            v = df.agg(F.max(F.unix_micros(F.col(name)))).first()[0]
-            cand = None if v is None else (_dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-                                           + _dt.timedelta(microseconds=v))
-        if cand is not None and (newest is None or cand > newest):
-            newest = cand
-    if newest is None:
+        c = F.col(name)
+        micros = (F.unix_date(c).cast("bigint") * 86_400_000_000 if dict(df.dtypes)[name] == "date"
+                  else F.unix_micros(c))
+        parts.append(df.agg(F.max(micros).alias("m")))
+    newest_micros = reduce(DataFrame.unionByName, parts).agg(F.max("m")).first()[0]
+    if newest_micros is None:
         raise ValueError("no rows to take a report time from; pass as_of")
+    newest = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest_micros)
     day = newest.replace(hour=0, minute=0, second=0, microsecond=0)
     return day + _dt.timedelta(days=1)
