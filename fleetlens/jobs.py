@@ -183,9 +183,13 @@ def capture_user_activity(spark: SparkSession, root: str, above_severity: int =
     return events.capture_user_activity(_xe(spark, root), above_severity)
 
 
-def event_normalize(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def event_normalize(spark: SparkSession, root: str, as_of=None, history_path: str | None = None) -> DataFrame:
+    """Event-history rows of the export; with ``history_path`` they are also loaded there."""
     raw = _xe(spark, root)
-    return events.event_normalize(raw, as_of or event_as_of(raw))
+    as_of = as_of or event_as_of(raw)
+    if history_path:
+        capture.load_event_history(raw, history_path, as_of)
+    return events.event_normalize(raw, as_of)
 
 
 def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -221,9 +225,11 @@ def query_regressions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def errorlog_scan(spark: SparkSession, root: str, n: int | None = None,
                   history_path: str | None = None) -> DataFrame:
+    """Error-log entries newest first; they are also appended to the error-log history
+    (a new folder under the work root unless ``history_path`` is given)."""
     lines = _t(spark, root, "errorlog_raw")
-    if history_path:
-        capture.errorlog_history_append(lines, history_path)
+    capture.errorlog_history_append(
+        lines, history_path or os.path.join(new_run_folder(spark, "history"), "audit_errorlog"))
     return errorlog.errorlog_scan(lines, n)
 
 
@@ -374,3 +380,7 @@ def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None
                                   _t(spark, root, "file_snap"), as_of or event_as_of(raw), start_local,
                                   end_local, tz)
     return reports.as_sections(rep)
+
+
+def latest_snapshots(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return repository.latest_snapshots(_t(spark, root, "database_snap"), n)

@@ -85,3 +85,44 @@ def health_capture(databases: DataFrame, cluster_events: DataFrame, history_path
     from fleetlens.operators import cluster
     return capture(cluster.fci_health(databases, cluster_events), "health_fci", history_path,
                    export_folder, as_of, store, csv)
+
+
+#: Columns kept with each stored event so that a re-load can recognise it.
+EVENT_LINEAGE = ["file_path", "file_offset", "xml_digest"]
+
+
+def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, int]:
+    """Append the distinct well-formed events of ``raw`` to the event history.
+
+    Returns ``(rows written, malformed rows dropped)``; the malformed count is
+    also logged.  Each stored event keeps its origin and document digest, and
+    events already stored are skipped, so loading the same input again writes
+    nothing.  The history is partitioned by the UTC date of the event.
+    """
+    import logging
+
+    from fleetlens.common import ts_lit, utc_date
+    from fleetlens.operators import events as ev
+
+    spark = raw.sparkSession
+    parsed = ev.events(raw)
+    rows = ev.distinct_rows(parsed, "instance_name", "session_name", "event_name", "event_time",
+                            *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")
+    rows = rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:],
+                       utc_date("event_time").alias("event_date"))
+    try:
+        stored = spark.read.parquet(history_path).select("instance_name", "session_name", *EVENT_LINEAGE,
+                                                         "event_date")
+        rows = rows.join(stored, ["instance_name", "session_name", *EVENT_LINEAGE, "event_date"], "left_anti")
+    except AnalysisException:
+        pass
+    rows = rows.persist()
+    try:
+        written = rows.count()
+        if written:
+            rows.write.mode("append").partitionBy("event_date").parquet(history_path)
+    finally:
+        rows.unpersist()
+    bad = ev.malformed(raw).count()
+    logging.getLogger("fleetlens").info("event load: %d rows written, %d malformed rows dropped", written, bad)
+    return written, bad

@@ -120,3 +120,13 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def latest_snapshots(history: DataFrame, n: int = 10, order_key: str = "database_id") -> DataFrame:
+    """The ``n`` most recent rows of a snapshot history per instance, for a smoke check.
+
+    Rows are ranked by ``collected_at`` descending, ties by ``order_key``; the
+    per-instance top-k is a window limit applied before the shuffle.
+    """
+    from fleetlens.common import top_per
+    return top_per(history, ["instance_name"], [F.desc("collected_at"), F.asc(order_key)], n)

@@ -284,3 +284,18 @@ def test_cpu_by_database_from_plan_cache(spark):
     dbs = df(spark, "database_snap", [(*K, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
     out = inventory.cpu_by_database(qs, pa, dbs, "2024-01-30T23:00:00Z", "2024-01-31T00:00:00Z").collect()
     assert [(r["database_name"], r["worker_time_ms_approx"]) for r in out] == [("app", 1.5)]
+
+
+def test_event_history_load_is_idempotent(spark, tmp_root):
+    from fleetlens.plans import capture
+    docs = ['<event name="rpc_completed" timestamp="2024-01-01T00:00:00Z"><data name="duration"><value>5000'
+            '</value></data></event>', '<event name="attention" timestamp="2024-01-02T00:00:00Z"></event>',
+            '<event name="attention" timestamp="2024-01-02T00:00:00Z"></ev']
+    raw = spark.createDataFrame([("SRV\\A", "health_clone", "f.xml", i, d) for i, d in enumerate(docs)],
+                                schema("xe_raw"))
+    raw = raw.unionByName(raw)
+    path = os.path.join(tmp_root, "xe_events")
+    assert capture.load_event_history(raw, path, AS_OF) == (2, 2)
+    assert capture.load_event_history(raw, path, AS_OF) == (0, 2)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 2 and stored.filter(F.col("duration_ms") == 5).count() == 1
