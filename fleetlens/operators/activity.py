@@ -16,8 +16,9 @@ def requests_of(activity: DataFrame) -> DataFrame:
 
 
 def _db_names(databases: DataFrame, id_col: str) -> DataFrame:
-    return (databases.groupBy(*K, "database_id").agg(F.max("name").alias("database_name"))
-            .withColumnRenamed("database_id", id_col))
+    """One name per (capture, database id): rows sharing that key are copies."""
+    return (databases.select(*K, F.col("database_id").alias(id_col), F.col("name").alias("database_name"))
+            .distinct())
 
 
 def active_requests(activity: DataFrame, databases: DataFrame, n: int = 50) -> DataFrame:

@@ -12,8 +12,9 @@ _IO = [("reads", "num_of_reads"), ("writes", "num_of_writes"), ("bytes_read", "n
 
 
 def _db_names(databases: DataFrame) -> DataFrame:
-    """One name per (capture, database_id); copies in the snapshot collapse to one."""
-    return databases.groupBy(*K, "database_id").agg(F.max("name").alias("database_name"))
+    """One name per (capture, database_id): rows sharing that key are copies, so a
+    distinct (a hash aggregate) collapses them."""
+    return databases.select(*K, "database_id", F.col("name").alias("database_name")).distinct()
 
 
 def io_by_file(file_stats: DataFrame, databases: DataFrame) -> DataFrame:

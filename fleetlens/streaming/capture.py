@@ -9,7 +9,9 @@ Two capture profiles decide what is kept, flushed on their own cadence:
 
 Each micro-batch is parsed with the batch operators, made distinct, and
 checked against the keys that earlier batches already stored, so an exact
-repeat arriving later (a file read twice) is written once.  A batch writes its
+repeat arriving later (a file read twice) is written once.  The sink is
+partitioned by event date and the check reads only the dates the batch holds
+(a handful of dates, gathered to the driver to prune partitions).  A batch writes its
 own folder and replaces it when replayed after a restart, so no event is lost
 or repeated.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from fleetlens.common import utc_date
 from fleetlens.operators import events as ev
 
 KEY = [*ev.ORIGIN, "xml_digest"]
@@ -58,13 +61,20 @@ def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profi
     spark = raw_stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = profile_rows(batch, profile)
+        rows = profile_rows(batch, profile).withColumn("event_date", utc_date("event_time")).persist()
         try:
-            stored = spark.read.parquet(sink).filter(F.col("batch_id") != batch_id).select(*KEY)
-            rows = rows.join(stored, KEY, "left_anti")
-        except AnalysisException:
-            pass
-        rows.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+            dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+            try:
+                stored = (spark.read.parquet(sink)
+                          .filter((F.col("batch_id") != batch_id) & F.col("event_date").isin(*dates))
+                          .select(*KEY, "event_date"))
+                fresh = rows.join(stored, [*KEY, "event_date"], "left_anti")
+            except AnalysisException:
+                fresh = rows
+            fresh.write.mode("overwrite").partitionBy("event_date").parquet(
+                os.path.join(sink, f"batch_id={batch_id}"))
+        finally:
+            rows.unpersist()
 
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     every = PROFILES[profile].flush_every
