@@ -6,10 +6,11 @@ lookback, T)`` sliding every 30 minutes (aligned to UTC midnight).  Windows
 with no matching row emit nothing.
 
 The stream runs in update mode so that an alert appears as soon as its rows
-arrive; each micro-batch is written to its own folder of the sink, replacing
-that folder if the batch is replayed after a restart.  The final alert of a
-tick is the one from the latest batch that touched it (:func:`final_alerts`).
-Rows older than the watermark may be dropped.
+arrive; each micro-batch appends to its own folder of the sink.  A batch
+replayed after a restart appends the same rows again, and nothing is ever
+deleted.  The final alert of a tick is the one from the latest batch that
+touched it (:func:`final_alerts`), so replays neither repeat nor lose an
+alert.  Rows older than the watermark may be dropped.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def start_alert_sink(alerts: DataFrame, sink: str, checkpoint: str, available_no
     """Run an alert stream into ``sink``, one folder per micro-batch, checkpointed at ``checkpoint``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
     writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

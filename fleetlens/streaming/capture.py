@@ -11,9 +11,10 @@ Each micro-batch is parsed with the batch operators, made distinct, and
 checked against the keys that earlier batches already stored, so an exact
 repeat arriving later (a file read twice) is written once.  The sink is
 partitioned by event date and the check reads only the dates the batch holds
-(a handful of dates, gathered to the driver to prune partitions).  A batch writes its
-own folder and replaces it when replayed after a restart, so no event is lost
-or repeated.
+(a handful of dates, gathered to the driver to prune partitions).  A batch
+appends to its own folder; a batch replayed after a restart appends the same
+rows again, and :func:`captured_events` keeps one row per event, so no event
+is lost or repeated and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profi
                 fresh = rows.join(stored, [*KEY, "event_date"], "left_anti")
             except AnalysisException:
                 fresh = rows
-            fresh.write.mode("overwrite").partitionBy("event_date").parquet(
+            fresh.write.mode("append").partitionBy("event_date").parquet(
                 os.path.join(sink, f"batch_id={batch_id}"))
         finally:
             rows.unpersist()
@@ -85,7 +86,8 @@ def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profi
 def captured_events(spark: SparkSession, sink: str) -> DataFrame:
     """The event-history rows stored by a capture stream."""
     try:
-        return spark.read.parquet(sink).select(*COLUMNS)
+        # Rows sharing a key are the same event, so a distinct over key and columns keeps one each.
+        return spark.read.parquet(sink).select(*KEY, *COLUMNS).distinct().select(*COLUMNS)
     except AnalysisException:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(COLUMNS, ["string", "string", "string", "timestamp", "int", "int",
