@@ -107,3 +107,12 @@ def empty_if_null(c: str | Column) -> Column:
 
 def select_as(df: DataFrame, columns: Iterable[tuple[str, str | Column]]) -> DataFrame:
     return df.select(*[col(src).alias(name) for name, src in columns])
+
+
+def percent_decode(c: str | Column) -> Column:
+    """Undo percent-encoding (``%5C`` is ``\\``), leaving ``+`` as it is.
+
+    File URIs reported by Spark are percent-encoded, and instance folders encode
+    the backslash of ``HOST\\INSTANCE`` the same way.
+    """
+    return F.url_decode(F.replace(col(c), F.lit("+"), F.lit("%2B")))

@@ -126,3 +126,16 @@ def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, i
     bad = ev.malformed(raw).count()
     logging.getLogger("fleetlens").info("event load: %d rows written, %d malformed rows dropped", written, bad)
     return written, bad
+
+
+def capture_all(results: dict[str, DataFrame], history_root: str | None, export_folder: str | None, as_of,
+                store: bool = True, csv: bool = True) -> dict[str, DataFrame]:
+    """Run a capture group: each ``{history table: result}`` is computed once, then stored and exported.
+
+    The ``baseline`` group is ``instance_baseline`` and ``database_baseline``;
+    the ``health`` group is ``health_fci`` and ``health_hadr``.  Either sink can
+    be switched off.
+    """
+    return {table: capture(df, table, os.path.join(history_root, table) if history_root else None,
+                           export_folder, as_of, store, csv)
+            for table, df in results.items()}

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.common import instant_from_utc_wall
+from fleetlens.common import instant_from_utc_wall, percent_decode
 
 _FILE = ["instance_name", "file_path"]
 ENTRY_START = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{2})[ \t]"
@@ -65,10 +65,11 @@ def read_errorlog_files(spark, glob: str, instance_name: str | None = None) -> D
     Each file is read whole (``wholetext``) so that line numbers are exact; the
     instance is the parent folder name, percent-decoded, unless given.
     """
-    files = spark.read.option("wholetext", True).text(glob).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    inst = F.lit(instance_name) if instance_name else F.url_decode(
+    files = spark.read.text(glob, wholetext=True).select(
+        percent_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("value"))
+    inst = F.lit(instance_name) if instance_name else percent_decode(
         F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1))
     lines = files.select(inst.alias("instance_name"), "file_path",
-                         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+                         # A newline at the very end closes the last line rather than opening one.
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"))
     return lines.select("instance_name", "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
