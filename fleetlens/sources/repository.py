@@ -76,7 +76,9 @@ def snapshot_append(df: DataFrame, path: str, table: str, as_of=None) -> int:
             .withColumn(PARTITION, utc_date("collected_at")))
     stored = read_history(spark, path, table)
     if stored is not None:
-        rows = rows.join(stored.select(*K, PARTITION).distinct(), [*K, PARTITION], "left_anti")
+        dates = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+        stored = stored.filter(F.col(PARTITION).isin(*dates)).select(*K, PARTITION).distinct()
+        rows = rows.join(stored, [*K, PARTITION], "left_anti")
     rows = rows.persist()
     try:
         written = rows.count()
