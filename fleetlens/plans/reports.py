@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.common import K, fmt_utc
@@ -64,14 +64,16 @@ def _cell_text(df: DataFrame, name: str) -> Column:
 def html_table(df: DataFrame, order: list[Column]) -> DataFrame:
     """One row ``html``: ``df`` rendered as an HTML table, rows in ``order``; '' when empty.
 
-    Every cell is escaped.  The rows are few by construction (counters and
-    top-k sections, or one row per stale database), and are gathered only once
-    they are rendered.
+    Every cell is escaped.  ``df`` is sorted by ``order`` (a range-partitioned
+    sort, or a single partition after a top-k), so a monotonically increasing id
+    numbers the rows in order without an unpartitioned window.  The rows are few
+    by construction (counters and top-k sections, or one row per stale
+    database), and are gathered only once they are rendered.
     """
     header = "<tr>" + "".join(f"<th>{c}</th>" for c in df.columns) + "</tr>"
     tr = F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), html_escape(_cell_text(df, c)), F.lit("</td>"))
                                    for c in df.columns], F.lit("</tr>"))
-    ranked = df.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), tr.alias("tr"))
+    ranked = df.orderBy(*order).select(F.monotonically_increasing_id().alias("pos"), tr.alias("tr"))
     body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "tr"))), lambda x: x["tr"]), "")
     return ranked.agg(F.when(F.count(F.lit(1)) > 0,
                              F.concat(F.lit("<table>" + header), body, F.lit("</table>")))
