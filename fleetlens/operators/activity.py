@@ -84,6 +84,18 @@ def top_request_waits(activity: DataFrame, n: int = 20) -> DataFrame:
     return top_per(waits, K, [F.desc_nulls_last("wait_duration_ms_sum"), F.asc("wait_type")], n)
 
 
+def top_waits(waiting_tasks: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` wait types with the most total wait time among waiting tasks, per capture.
+
+    No wait type is excluded as idle.  Input: ``(instance_name, collected_at,
+    wait_type, wait_duration_ms)``, one row per waiting task.
+    """
+    waits = (waiting_tasks.groupBy(*K, "wait_type")
+             .agg(F.count(F.lit(1)).alias("waiting_tasks"),
+                  F.sum("wait_duration_ms").alias("wait_duration_ms_sum")))
+    return top_per(waits, K, [F.desc_nulls_last("wait_duration_ms_sum"), F.asc("wait_type")], n)
+
+
 _BLOCKING_FOREST = """
 WITH RECURSIVE chain (instance_name, collected_at, session_id, parent_session, lvl, path, seen, closes)
 MAX RECURSION LEVEL {max_depth} AS (

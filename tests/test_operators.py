@@ -299,3 +299,12 @@ def test_event_history_load_is_idempotent(spark, tmp_root):
     assert capture.load_event_history(raw, path, AS_OF) == (0, 2)
     stored = spark.read.parquet(path)
     assert stored.count() == 2 and stored.filter(F.col("duration_ms") == 5).count() == 1
+
+
+def test_top_waits_from_waiting_tasks(spark):
+    rows = [(*K, w, d) for w, d in [("LCK_M_X", 10), ("LCK_M_X", 30), ("CXPACKET", 35), ("SLEEP_TASK", 1)]]
+    w = spark.createDataFrame(rows, "instance_name string, collected_at timestamp, wait_type string, "
+                                    "wait_duration_ms bigint")
+    out = [(r["wait_type"], r["waiting_tasks"], r["wait_duration_ms_sum"]) for r in
+           activity.top_waits(w, n=2).orderBy(F.desc("wait_duration_ms_sum")).collect()]
+    assert out == [("LCK_M_X", 2, 40), ("CXPACKET", 1, 35)]
