@@ -294,31 +294,26 @@ def index_stats_capture(spark: SparkSession, root: str, history_path: str | None
 
 # -- streams ------------------------------------------------------------------------
 
-def _run_alert_stream(spark, alerts_df, label, run_folder=None):
+def _run_alert_stream(spark, root, table, spec_name, label, run_folder=None):
     from fleetlens.streaming import alerts as stream_alerts
     run = run_folder or new_run_folder(spark, label)
-    q = stream_alerts.start_alert_sink(alerts_df, os.path.join(run, "alerts"), os.path.join(run, "checkpoint"),
-                                       available_now=True)
+    q = stream_alerts.start_alert_stream(stream_table(spark, root, table), getattr(stream_alerts, spec_name),
+                                         os.path.join(run, "sink"), os.path.join(run, "checkpoint"),
+                                         available_now=True)
     q.awaitTermination()
-    return stream_alerts.final_alerts(spark, os.path.join(run, "alerts"))
+    return stream_alerts.final_alerts(spark, os.path.join(run, "sink"))
 
 
 def stream_alert_stale_backups(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
-    from fleetlens.streaming import alerts as stream_alerts
-    return _run_alert_stream(spark, stream_alerts.stream_alert_stale_backups(stream_table(spark, root, "backup_obs")),
-                             "stale-backups", run_folder)
+    return _run_alert_stream(spark, root, "backup_obs", "STALE_BACKUPS", "stale-backups", run_folder)
 
 
 def stream_alert_failed_jobs(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
-    from fleetlens.streaming import alerts as stream_alerts
-    return _run_alert_stream(spark, stream_alerts.stream_alert_failed_jobs(stream_table(spark, root, "job_obs")),
-                             "failed-jobs", run_folder)
+    return _run_alert_stream(spark, root, "job_obs", "FAILED_JOBS", "failed-jobs", run_folder)
 
 
 def stream_alert_privilege_changes(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
-    from fleetlens.streaming import alerts as stream_alerts
-    return _run_alert_stream(spark, stream_alerts.stream_alert_privilege_changes(stream_table(spark, root, "audit_obs")),
-                             "privilege-changes", run_folder)
+    return _run_alert_stream(spark, root, "audit_obs", "PRIVILEGE_CHANGES", "privilege-changes", run_folder)
 
 
 def stream_event_capture(spark: SparkSession, root: str, profile: str = "health",

@@ -1,95 +1,133 @@
 """Alerts evaluated at every half-hour tick over history read as a stream.
 
 A fixed poll with a fixed look-back is a window: the alert at tick ``T``
-covers ``T - lookback <= t < T``, which is the event-time window ``[T -
-lookback, T)`` sliding every 30 minutes (aligned to UTC midnight).  Windows
-with no matching row emit nothing.
-
-The stream runs in update mode so that an alert appears as soon as its rows
-arrive; each micro-batch appends to its own folder of the sink.  A batch
-replayed after a restart appends the same rows again, and nothing is ever
-deleted.  The final alert of a tick is the one from the latest batch that
-touched it (:func:`final_alerts`), so replays neither repeat nor lose an
-alert.  Rows older than the watermark may be dropped.
+covers ``T - lookback <= t < T``, with ticks every 30 minutes aligned to UTC
+midnight.  Ticks with no matching row emit nothing.
+
+Each micro-batch appends its matching rows to a row store partitioned by UTC
+day, then recomputes the alert of every tick those rows fall in, from all
+stored rows of those ticks' windows.  A row maps to its ticks by an
+equi-join on the tick (never a range join), and each tick keeps its first
+``max_lines`` lines with a per-tick top-k, so no task holds more lines than
+one alert body and no streaming state holds lines at all.  The recomputed
+alerts are appended under the batch id; the final alert of a tick is the
+one from the latest batch (:func:`final_alerts`).  A batch replayed after a
+restart appends the same rows again; rows are kept once by their id, so
+replays neither lose nor repeat an alert, late rows are still counted, and
+nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
+from fleetlens.common import top_per, utc_date
 from fleetlens.operators import alerts as batch_alerts
 from fleetlens.operators.dashboard import is_failed
 
 TICK = _dt.timedelta(minutes=30)
-WATERMARK = "10 minutes"
-
-
-def _minutes(d: _dt.timedelta) -> str:
-    return f"{int(d.total_seconds() // 60)} minutes"
-
-
-def windowed_line_alert(stream: DataFrame, time_col: str, line: Column, subject: str,
-                        lookback: _dt.timedelta, max_lines: int = 1000,
-                        watermark: str = WATERMARK) -> DataFrame:
-    """``(as_of, subject, n, body)`` per tick from a stream of already-matching rows."""
-    w = F.window(time_col, _minutes(lookback), _minutes(TICK))
-    agg = (stream.withWatermark(time_col, watermark)
-           .groupBy(w.alias("w"))
-           .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(line)).alias("lines")))
-    return agg.select(F.col("w.end").alias("as_of"), F.lit(subject).alias("subject"),
-                      F.col("n").cast("bigint").alias("n"),
-                      F.array_join(F.slice("lines", 1, max_lines), "\n").alias("body"))
-
-
-def stream_alert_stale_backups(backups: DataFrame, max_lines: int = 1000, watermark: str = WATERMARK) -> DataFrame:
-    """The stale-backup alert at every tick; a row is in the four alerts whose 2 hours cover it."""
-    rows = backups.filter(F.col("is_stale"))
-    return windowed_line_alert(rows, "collected_at", batch_alerts.stale_backup_line(),
-                               batch_alerts.STALE_BACKUPS_SUBJECT, batch_alerts.STALE_BACKUPS_LOOKBACK,
-                               max_lines, watermark)
-
-
-def stream_alert_failed_jobs(jobs: DataFrame, max_lines: int = 1000, watermark: str = WATERMARK) -> DataFrame:
-    """The failed-job alert at every tick; 30-minute windows do not overlap, so a row alerts once."""
-    rows = jobs.filter(is_failed())
-    return windowed_line_alert(rows, "collected_at", batch_alerts.failed_job_line(),
-                               batch_alerts.FAILED_JOBS_SUBJECT, batch_alerts.FAILED_JOBS_LOOKBACK,
-                               max_lines, watermark)
-
-
-def stream_alert_privilege_changes(audit: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """The privilege-change alert at every tick; each event is counted in two alerts."""
-    w = F.window("event_time", _minutes(batch_alerts.PRIVILEGE_CHANGES_LOOKBACK), _minutes(TICK))
-    agg = (audit.withWatermark("event_time", watermark).groupBy(w.alias("w"))
-           .agg(F.count(F.lit(1)).alias("n")))
-    return agg.select(F.col("w.end").alias("as_of"), F.lit(batch_alerts.PRIVILEGE_CHANGES_SUBJECT).alias("subject"),
-                      F.col("n").cast("bigint").alias("n"),
-                      F.concat(F.lit("Detected events: "), F.col("n").cast("string")).alias("body"))
-
-
-def start_alert_sink(alerts: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
-                     every: str = "30 minutes") -> StreamingQuery:
-    """Run an alert stream into ``sink``, one folder per micro-batch, checkpointed at ``checkpoint``."""
+_TICK_US = int(TICK.total_seconds() * 1_000_000)
+ALERT_SCHEMA = "as_of timestamp, subject string, n bigint, body string"
+
+
+@dataclass(frozen=True)
+class AlertSpec:
+    """What one alert matches and shows: its time column, look-back, filter, line and subject."""
+    time_col: str
+    lookback: _dt.timedelta
+    matches: Callable[[], Column]
+    line: Callable[[], Column] | None
+    subject: str
+    id_col: str = "id"
+
+
+STALE_BACKUPS = AlertSpec("collected_at", batch_alerts.STALE_BACKUPS_LOOKBACK,
+                          lambda: F.coalesce(F.col("is_stale"), F.lit(False)), batch_alerts.stale_backup_line,
+                          batch_alerts.STALE_BACKUPS_SUBJECT)
+FAILED_JOBS = AlertSpec("collected_at", batch_alerts.FAILED_JOBS_LOOKBACK, is_failed, batch_alerts.failed_job_line,
+                        batch_alerts.FAILED_JOBS_SUBJECT)
+PRIVILEGE_CHANGES = AlertSpec("event_time", batch_alerts.PRIVILEGE_CHANGES_LOOKBACK, lambda: F.lit(True), None,
+                              batch_alerts.PRIVILEGE_CHANGES_SUBJECT)
+
+
+def matching_rows(stream: DataFrame, spec: AlertSpec) -> DataFrame:
+    """The rows an alert counts, reduced to ``(id, t, line)``."""
+    line = spec.line() if spec.line else F.lit(None).cast("string")
+    return (stream.filter(spec.matches() & F.col(spec.time_col).isNotNull())
+            .select(F.col(spec.id_col).alias("id"), F.col(spec.time_col).alias("t"), line.alias("line")))
+
+
+def covering_ticks(t: Column, lookback: _dt.timedelta) -> Column:
+    """The ticks ``T`` (as epoch µs) with ``T - lookback <= t < T``."""
+    us = F.unix_micros(t)
+    first = us - F.pmod(us, F.lit(_TICK_US)) + _TICK_US
+    steps = int(lookback / TICK)
+    return F.sequence(first, first + (steps - 1) * _TICK_US, F.lit(_TICK_US))
+
+
+def alerts_for(rows: DataFrame, ticks: DataFrame, spec: AlertSpec, max_lines: int = 1000) -> DataFrame:
+    """Alert rows ``(as_of, subject, n, body)`` for the ``ticks`` (epoch µs), from stored ``rows``."""
+    per_tick = (rows.select("id", "line", F.explode(covering_ticks(F.col("t"), spec.lookback)).alias("tick"))
+                .join(F.broadcast(ticks), "tick", "left_semi"))
+    counts = per_tick.groupBy("tick").agg(F.count(F.lit(1)).alias("n"))
+    if spec.line is None:
+        body = F.concat(F.lit("Detected events: "), F.col("n").cast("string"))
+        out = counts.select("tick", "n", body.alias("body"))
+    else:
+        first = top_per(per_tick, ["tick"], [F.asc("line")], max_lines)
+        bodies = first.groupBy("tick").agg(F.array_join(F.array_sort(F.collect_list("line")), "\n").alias("body"))
+        out = counts.join(bodies, "tick")
+    return out.select(F.timestamp_micros("tick").alias("as_of"), F.lit(spec.subject).alias("subject"),
+                      F.col("n").cast("bigint").alias("n"), "body")
+
+
+def start_alert_stream(stream: DataFrame, spec: AlertSpec, sink: str, checkpoint: str,
+                       available_now: bool = False, every: str = "30 minutes",
+                       max_lines: int = 1000) -> StreamingQuery:
+    """Run ``spec`` over ``stream`` into ``sink`` (row store and alerts), checkpointed at ``checkpoint``."""
+    spark = stream.sparkSession
+    store, out = os.path.join(sink, "rows"), os.path.join(sink, "alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(os.path.join(sink, f"batch_id={batch_id}"))
-
-    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+        rows = batch.withColumn("day", utc_date("t")).persist()
+        try:
+            ticks = rows.select(F.explode(covering_ticks(F.col("t"), spec.lookback)).alias("tick")).distinct()
+            tick_list = [r[0] for r in ticks.collect()]
+            if not tick_list:
+                return
+            rows.write.mode("append").partitionBy("day").parquet(os.path.join(store, f"batch_id={batch_id}"))
+            lo = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=min(tick_list))
+            hi = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=max(tick_list))
+            days = [(lo - spec.lookback + _dt.timedelta(days=d)).date()
+                    for d in range((hi.date() - (lo - spec.lookback).date()).days + 1)]
+            # A replayed batch stores its rows again; copies are identical, so distinct keeps one.
+            stored = (spark.read.parquet(store).filter(F.col("day").isin(*days))
+                      .select("id", "t", "line").distinct())
+            alerts = alerts_for(stored, ticks, spec, max_lines)
+            alerts.write.mode("append").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        finally:
+            rows.unpersist()
+
+    writer = (matching_rows(stream, spec).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
 def final_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """The final alert of each tick: the row written by the latest batch that updated it."""
+    """The final alert of each tick: the row written by the latest batch that recomputed it."""
     try:
-        rows = spark.read.parquet(sink)
-    except Exception:  # nothing written yet: no alert fired
-        return spark.createDataFrame([], "as_of timestamp, subject string, n bigint, body string")
+        rows = spark.read.parquet(os.path.join(sink, "alerts"))
+    except AnalysisException:
+        return spark.createDataFrame([], ALERT_SCHEMA)
     latest = Window.partitionBy("as_of").orderBy(F.desc("batch_id"))
     return (rows.withColumn("rk", F.row_number().over(latest)).filter(F.col("rk") == 1)
             .select("as_of", "subject", "n", "body").orderBy("as_of"))

@@ -35,8 +35,8 @@ def test_one_row_alerts_at_the_ticks_that_cover_it(spark, tmp_root):
     inp = os.path.join(tmp_root, "in")
     _backup_rows(spark, [dt.datetime(2024, 1, 1, 10, 10)]).write.parquet(os.path.join(inp, "backup_obs.parquet"))
     s = stream_table(spark, inp, "backup_obs")
-    q = stream_alerts.start_alert_sink(stream_alerts.stream_alert_stale_backups(s), os.path.join(tmp_root, "a"),
-                                       os.path.join(tmp_root, "c"), available_now=True)
+    q = stream_alerts.start_alert_stream(s, stream_alerts.STALE_BACKUPS, os.path.join(tmp_root, "a"),
+                                         os.path.join(tmp_root, "c"), available_now=True)
     q.awaitTermination()
     got = [r["as_of"].strftime("%H:%M") for r in stream_alerts.final_alerts(spark, os.path.join(tmp_root, "a")).collect()]
     assert got == ["10:30", "11:00", "11:30", "12:00"]
@@ -50,8 +50,8 @@ def test_restart_loses_and_repeats_no_alert(spark, tmp_root):
     early.write.parquet(os.path.join(inp, "job_obs.parquet"))
     sink, ck = os.path.join(tmp_root, "a"), os.path.join(tmp_root, "c")
     for _ in range(2):
-        stream_alerts.start_alert_sink(stream_alerts.stream_alert_failed_jobs(stream_table(spark, inp, "job_obs")),
-                                       sink, ck, available_now=True).awaitTermination()
+        stream_alerts.start_alert_stream(stream_table(spark, inp, "job_obs"), stream_alerts.FAILED_JOBS,
+                                         sink, ck, available_now=True).awaitTermination()
         if _ == 0:
             late.write.mode("append").parquet(os.path.join(inp, "job_obs.parquet"))
     once = jobs.stream_alert_failed_jobs(spark, data_dir("sf0.001"), run_folder=os.path.join(tmp_root, "full"))
