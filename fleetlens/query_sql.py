@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""SQL that states what a query returns, for the queries plain SQL can state.
 
 Each ``<query>.sql`` beside an operator module is DuckDB SQL over the exported tables,
 registered as views under their table names.  Times come out as UTC wall-clock
@@ -15,8 +15,8 @@ from importlib import resources
 _PACKAGES = ("fleetlens.operators", "fleetlens.sources", "fleetlens.plans", "fleetlens.streaming")
 
 
-def reference_sql() -> dict[str, str]:
-    """``{query name: SQL}`` for every query that has reference SQL."""
+def query_sql() -> dict[str, str]:
+    """``{query name: SQL}`` for every query that has such SQL."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:
         for p in sorted(resources.files(pkg).iterdir(), key=lambda p: p.name):

@@ -11,7 +11,7 @@ Each micro-batch is parsed with the batch operators, made distinct, and
 checked against the keys that earlier batches already stored, so an exact
 repeat arriving later (a file read twice) is written once.  The sink is
 partitioned by event date and the check reads only the dates the batch holds
-(a handful of dates, gathered to the driver to prune partitions).  A batch
+(a handful of dates, gathered to Spark's driver to prune partitions).  A batch
 appends to its own folder; a batch replayed after a restart appends the same
 rows again, and :func:`captured_events` keeps one row per event, so no event
 is lost or repeated and nothing is ever deleted.

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running the query's reference SQL."""
+"""Compare a Spark result with DuckDB running the query's SQL."""
 
 from __future__ import annotations
 

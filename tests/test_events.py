@@ -4,7 +4,6 @@ import datetime as dt
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-import pytest
 
 from fleetlens.operators import events
 
@@ -70,6 +69,7 @@ def ev(name, ts, data=(), action=()):
 
 
 def test_shred_edge_cases(spark):
+    # Made-up events for the test; the last one is deliberately truncated.
     docs = [
         ev("error_reported", "2024-01-30T23:10:00.123Z", [("severity", "16"), ("severity", "3"),
                                                          ("message", "a &lt; b &amp; c")]),
@@ -138,6 +138,7 @@ def test_cpu_timeline_reads_nested_record(spark):
 
 
 def test_xe_files_counts_distinct_rows(spark):
+    # Made-up events for the test; the second one is deliberately truncated.
     docs = [ev("attention", "2024-01-01T00:00:00Z"), "<event name="]
     raw = _raw(spark, docs)
     raw = raw.unionByName(raw)

@@ -288,6 +288,7 @@ def test_cpu_by_database_from_plan_cache(spark):
 
 def test_event_history_load_is_idempotent(spark, tmp_root):
     from fleetlens.plans import capture
+    # Made-up events for the test; the last one is deliberately truncated.
     docs = ['<event name="rpc_completed" timestamp="2024-01-01T00:00:00Z"><data name="duration"><value>5000'
             '</value></data></event>', '<event name="attention" timestamp="2024-01-02T00:00:00Z"></event>',
             '<event name="attention" timestamp="2024-01-02T00:00:00Z"></ev']

@@ -1,14 +1,14 @@
-"""Every query with reference SQL returns exactly what its SQL returns at sf0.01."""
+"""Every query with SQL of its own returns exactly what that SQL returns, at sf0.01 and on odd rows."""
 
 import pytest
 
 from fleetlens import jobs
-from fleetlens.oracles import reference_sql
+from fleetlens.query_sql import query_sql
 
 from conftest import data_dir
 from oracle import assert_same, duck
 
-SQL = reference_sql()
+SQL = query_sql()
 
 
 @pytest.fixture(scope="module")
@@ -22,17 +22,17 @@ def odd_con():
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, con, name):
+def test_query_matches_its_sql(spark, con, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
     assert_same(df, con, SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql_on_odd_rows(spark, odd_con, name):
+def test_query_matches_its_sql_on_odd_rows(spark, odd_con, name):
     df = getattr(jobs, name)(spark, data_dir("odd"))
     assert_same(df, odd_con, SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_reference_sql_has_rows(con, name):
+def test_query_sql_runs(con, name):
     assert con.execute(f"SELECT count(*) FROM ({SQL[name]})").fetchone()[0] >= 0

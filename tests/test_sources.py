@@ -11,6 +11,7 @@ from fleetlens.sources.events import event_file_scan
 def test_event_files_are_split_into_events(spark, tmp_root):
     folder = os.path.join(tmp_root, "SRV%5CA")
     os.makedirs(folder)
+    # Made-up event files for the test; the second file ends in a deliberately truncated event.
     docs = ['<event name="attention" timestamp="2024-01-01T00:00:00Z"></event>',
             '<event name="error_reported" timestamp="2024-01-01T00:00:01Z"><data name="severity"><value>16'
             '</value></data></event>']
