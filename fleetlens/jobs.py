@@ -379,3 +379,9 @@ def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None
 
 def latest_snapshots(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return repository.latest_snapshots(_t(spark, root, "database_snap"), n)
+
+
+def baseline_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Database baselines compared with the previous capture of their instance."""
+    return storage.baseline_drift(storage.database_baseline(_t(spark, root, "database_snap"),
+                                                            _t(spark, root, "file_snap")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.common import K
@@ -77,3 +77,37 @@ def database_baseline(databases: DataFrame, files: DataFrame) -> DataFrame:
                 _mb(F.col("log_pages")).alias("log_size_mb"),
                 _mb(F.col("log_used_pages")).alias("log_used_mb"))
     )
+
+
+_SETTINGS = ["compatibility_level", "state_desc", "recovery_model_desc", "user_access_desc"]
+
+
+def baseline_drift(baselines: DataFrame) -> DataFrame:
+    """How each database's baseline moved since its instance's previous capture.
+
+    For every database baseline row: the previous capture of the same instance,
+    the change of data and log size in MB (NULL when either side is unknown),
+    the settings whose value changed, and a status: ``new`` when the database was
+    not in the previous capture (or there is none), ``changed`` when a setting
+    changed, ``same`` otherwise.  The previous capture is found on the distinct
+    captures of each instance (one row per capture), then joined on the capture
+    key, so no task holds a database's whole history.
+    """
+    captures = baselines.select(*K).distinct()
+    prev_capture = captures.withColumn(
+        "prev_collected_at", F.lag("collected_at").over(Window.partitionBy("instance_name").orderBy("collected_at")))
+    prev = baselines.select("instance_name", F.col("collected_at").alias("prev_collected_at"), "database_id",
+                            F.col("db_size_mb").alias("prev_db_size_mb"), F.col("log_size_mb").alias("prev_log_size_mb"),
+                            *[F.col(c).alias(f"prev_{c}") for c in _SETTINGS], F.lit(True).alias("seen"))
+    joined = (baselines.join(prev_capture, K, "left")
+              .join(prev, ["instance_name", "prev_collected_at", "database_id"], "left"))
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in _SETTINGS]),
+                       lambda x: x.isNotNull())
+    status = (F.when(F.col("seen").isNull(), F.lit("new"))
+              .when(F.size(changed) > 0, F.lit("changed")).otherwise(F.lit("same")))
+    return joined.select(*K, "database_id", "database_name", "prev_collected_at",
+                         (F.col("db_size_mb") - F.col("prev_db_size_mb")).alias("db_size_mb_change"),
+                         (F.col("log_size_mb") - F.col("prev_log_size_mb")).alias("log_size_mb_change"),
+                         F.when(F.col("seen").isNull(), F.array().cast("array<string>")).otherwise(changed)
+                         .alias("changed_settings"),
+                         status.alias("status"))

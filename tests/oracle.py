@@ -37,6 +37,8 @@ def _norm(v):
         return ("n", float(v))
     if v is None:
         return ("z", None)
+    if isinstance(v, (list, tuple)):
+        return ("s", ",".join(str(x) for x in v))
     return ("s", str(v))
 
 

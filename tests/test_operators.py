@@ -309,3 +309,18 @@ def test_top_waits_from_waiting_tasks(spark):
     out = [(r["wait_type"], r["waiting_tasks"], r["wait_duration_ms_sum"]) for r in
            activity.top_waits(w, n=2).orderBy(F.desc("wait_duration_ms_sum")).collect()]
     assert out == [("LCK_M_X", 2, 40), ("CXPACKET", 1, 35)]
+
+
+def test_baseline_drift_against_previous_capture(spark):
+    t1, t2 = T0, T0 + dt.timedelta(days=7)
+    dbs = df(spark, "database_snap", [("SRV\\A", t1, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER"),
+                                      ("SRV\\A", t2, 5, "app", 150, 0, "ONLINE", "SIMPLE", "MULTI_USER"),
+                                      ("SRV\\A", t2, 6, "new", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
+    files = df(spark, "file_snap", [("SRV\\A", t1, 5, 1, "ROWS", "d:\\a", 128, None, 0, 0, 0, 0, 0, 0, 0),
+                                    ("SRV\\A", t2, 5, 1, "ROWS", "d:\\a", 256, None, 0, 0, 0, 0, 0, 0, 0)])
+    out = {(r["collected_at"], r["database_id"]): r for r in
+           storage.baseline_drift(storage.database_baseline(dbs, files)).collect()}
+    assert out[(t1, 5)]["status"] == "new" and out[(t1, 5)]["prev_collected_at"] is None
+    assert out[(t2, 5)]["status"] == "changed" and out[(t2, 5)]["changed_settings"] == ["recovery_model_desc"]
+    assert float(out[(t2, 5)]["db_size_mb_change"]) == 1.0
+    assert out[(t2, 6)]["status"] == "new" and out[(t2, 6)]["changed_settings"] == []
