@@ -15,8 +15,12 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """A SparkSession with the settings the operators are tuned for.
 
     Adaptive execution re-plans joins and coalesces or splits skewed shuffle
-    partitions at run time; the session zone is UTC so that shown times read
-    as stored, although no operator depends on it.
+    partitions at run time, aiming at 128 MB per shuffle partition; input splits
+    are 128 MB so a scan task fits comfortably in executor memory even for the
+    wide XML column.  ``shuffle_partitions`` is the upper bound adaptive
+    execution starts from: set it to a few times the cluster's cores.  The
+    session zone is UTC so that shown times read as stored, although no
+    operator depends on it.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+         .config("spark.sql.files.maxPartitionBytes", "128m")
          .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
