@@ -38,11 +38,13 @@ def _central_as_of(b, j, c, a):
 # -- capacity ---------------------------------------------------------------
 
 def db_growth(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Data-size growth of every database over the days before the report time."""
     df = _t(spark, root, "db_size_obs")
     return capacity.db_growth(df, as_of or midnight_after_newest((df, "collected_on")), days)
 
 
 def top_db_growth(spark: SparkSession, root: str, as_of=None, n: int = 20, days: int = 30) -> DataFrame:
+    """The fastest-growing databases of the fleet (20 by default, as on the dashboard)."""
     df = _t(spark, root, "db_size_obs")
     return capacity.top_db_growth(df, as_of or midnight_after_newest((df, "collected_on")), n, days)
 
@@ -50,54 +52,65 @@ def top_db_growth(spark: SparkSession, root: str, as_of=None, n: int = 20, days:
 # -- dashboard and monthly report ---------------------------------------------
 
 def backup_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Backup state of every database at every capture: the dashboard's backup view."""
     return dashboard.backup_matrix(_t(spark, root, "backup_obs"))
 
 
 def health_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One row of fleet health counters: stale backups and failed jobs in 2 hours, cluster and audit events in a day."""
     b, j, c, a = _central(spark, root)
     return dashboard.health_summary(b, j, c, a, as_of or _central_as_of(b, j, c, a))
 
 
 def monthly_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The fleet health counters over the rolling 30 days before the report time."""
     b, j, c, a = _central(spark, root)
     return dashboard.monthly_summary(b, j, c, a, as_of or _central_as_of(b, j, c, a))
 
 
 def last_failed_jobs(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
+    """Latest failure of each job that failed in the last 30 days, newest first."""
     j = _t(spark, root, "job_obs")
     return dashboard.last_failed_jobs(j, as_of or midnight_after_newest((j, "collected_at")), n)
 
 
 def stale_backup_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every database ever seen with a stale backup, with its latest check and backup times."""
     return dashboard.stale_backup_summary(_t(spark, root, "backup_obs"))
 
 
 def top_audit_actions(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
+    """The most frequent audit actions of the last 30 days."""
     a = _t(spark, root, "audit_obs")
     return dashboard.top_audit_actions(a, as_of or midnight_after_newest((a, "event_time")), n)
 
 
 def latest_backups(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The most recently collected backup-state rows of the fleet."""
     return dashboard.latest_backups(_t(spark, root, "backup_obs"), n)
 
 
 def latest_job_runs(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The most recently collected job-outcome rows of the fleet, of any status."""
     return dashboard.latest_job_runs(_t(spark, root, "job_obs"), n)
 
 
 # -- alerts -----------------------------------------------------------------
 
 def alert_stale_backups(spark: SparkSession, root: str, as_of=None, max_lines: int = 1000) -> DataFrame:
+    """Alert content (0 or 1 row) for stale backups collected in the 2 hours before the report time."""
     b = _t(spark, root, "backup_obs")
     return alerts.alert_stale_backups(b, as_of or midnight_after_newest((b, "collected_at")), max_lines)
 
 
 def alert_failed_jobs(spark: SparkSession, root: str, as_of=None, max_lines: int = 1000) -> DataFrame:
+    """Alert content (0 or 1 row) for job failures collected in the 30 minutes before the report time."""
     j = _t(spark, root, "job_obs")
     return alerts.alert_failed_jobs(j, as_of or midnight_after_newest((j, "collected_at")), max_lines)
 
 
 def alert_privilege_changes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Alert content (0 or 1 row) when any audit event arrived in the hour before the report time."""
     a = _t(spark, root, "audit_obs")
     return alerts.alert_privilege_changes(a, as_of or midnight_after_newest((a, "event_time")))
 
@@ -105,35 +118,43 @@ def alert_privilege_changes(spark: SparkSession, root: str, as_of=None) -> DataF
 # -- snapshots: storage and activity -----------------------------------------
 
 def io_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative I/O of every database file at each capture, busiest first."""
     return storage.io_by_file(_t(spark, root, "file_snap"), _t(spark, root, "database_snap"))
 
 
 def io_by_drive(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative I/O per drive letter at each capture, busiest first."""
     return storage.io_by_drive(_t(spark, root, "file_snap"))
 
 
 def database_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Settings and data, log and used-log sizes of each database at each capture."""
     return storage.database_baseline(_t(spark, root, "database_snap"), _t(spark, root, "file_snap"))
 
 
 def active_requests(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The requests using most CPU at each capture, with the statement each one runs."""
     return activity.active_requests(_t(spark, root, "activity_snap"), _t(spark, root, "database_snap"), n)
 
 
 def blocked_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests blocked by another session at each capture, longest wait first."""
     return activity.blocked_requests(_t(spark, root, "activity_snap"), _t(spark, root, "database_snap"))
 
 
 def blocking_tree(spark: SparkSession, root: str, max_depth: int = 1000) -> DataFrame:
+    """Blocking chains at each capture as a forest grown from the head blockers."""
     return activity.blocking_tree(_t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
                                   max_depth)
 
 
 def session_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, running sessions and user sessions at each capture."""
     return activity.session_counts(_t(spark, root, "activity_snap"))
 
 
 def top_request_waits(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The wait types with most total wait time among current requests, per capture."""
     return activity.top_request_waits(_t(spark, root, "activity_snap"), n)
 
 
@@ -154,32 +175,38 @@ def event_as_of(raw: DataFrame):
 
 
 def event_shred(spark: SparkSession, root: str) -> DataFrame:
+    """Eleven typed fields of every captured event, with its origin."""
     return events.event_shred(_xe(spark, root))
 
 
 def incident_window(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC") -> DataFrame:
+    """The events of an incident window (default: the hour before the report time) with their local time."""
     raw = _xe(spark, root)
     return events.incident_window(raw, as_of or event_as_of(raw), start_local, end_local, tz)
 
 
 def incident_errors(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC", n: int = 1000) -> DataFrame:
+    """The earliest errors, attentions and deadlocks of each instance in the incident window."""
     raw = _xe(spark, root)
     return events.incident_errors(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
 
 
 def cpu_timeline(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                  tz: str = "UTC") -> DataFrame:
+    """Process and idle CPU over time from scheduler-monitor records in the incident window."""
     raw = _xe(spark, root)
     return events.cpu_timeline(raw, as_of or event_as_of(raw), start_local, end_local, tz)
 
 
 def capture_slow_calls(spark: SparkSession, root: str, min_us: int = 500_000) -> DataFrame:
+    """The health capture: every error and every completed call slower than half a second."""
     return events.capture_slow_calls(_xe(spark, root), min_us)
 
 
 def capture_user_activity(spark: SparkSession, root: str, above_severity: int = 10) -> DataFrame:
+    """The activity capture: every statement start and every error above severity 10."""
     return events.capture_user_activity(_xe(spark, root), above_severity)
 
 
@@ -193,6 +220,7 @@ def event_normalize(spark: SparkSession, root: str, as_of=None, history_path: st
 
 
 def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The registry of captured event files per instance and session, with their event counts."""
     raw = _xe(spark, root)
     return events.xe_files(raw, as_of or event_as_of(raw))
 
@@ -200,24 +228,29 @@ def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # -- maintenance and workload ---------------------------------------------------
 
 def user_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Online user databases at each capture: the targets of per-database maintenance."""
     return maintenance.user_databases(_t(spark, root, "database_snap"))
 
 
 def index_fragmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Fragmentation of every user-table index, heaps included, worst first."""
     return maintenance.index_fragmentation(_t(spark, root, "index_snap"))
 
 
 def index_maintenance_plan(spark: SparkSession, root: str, low: float = 5, high: float = 30,
                            user_only: bool = True) -> DataFrame:
+    """Reorganize and rebuild commands for fragmented indexes; nothing is executed."""
     return maintenance.index_maintenance_plan(_t(spark, root, "index_snap"), _t(spark, root, "database_snap"),
                                               low, high, user_only)
 
 
 def stats_update_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics-update script of each maintained database; nothing is executed."""
     return maintenance.stats_update_plan(_t(spark, root, "index_snap"), _t(spark, root, "database_snap"))
 
 
 def query_regressions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Plans whose average duration rose most from one query-history interval to the next."""
     return workload.query_regressions(_t(spark, root, "querystore_snap"), n)
 
 
@@ -275,6 +308,7 @@ def csv_export(spark: SparkSession, root: str, as_of=None, folder: str | None =
 def database_baseline_capture(spark: SparkSession, root: str, history_path: str | None = None,
                               export_folder: str | None = None, store: bool = True, csv: bool = True,
                               as_of=None) -> DataFrame:
+    """The baseline capture: database baselines computed once, stored in history and exported as CSV."""
     db, files = _t(spark, root, "database_snap"), _t(spark, root, "file_snap")
     run = new_run_folder(spark, "baseline")
     return capture.database_baseline_capture(
@@ -305,19 +339,23 @@ def _run_alert_stream(spark, root, table, spec_name, label, run_folder=None):
 
 
 def stream_alert_stale_backups(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The stale-backup alert at every half-hour tick, over the backup history read as a stream."""
     return _run_alert_stream(spark, root, "backup_obs", "STALE_BACKUPS", "stale-backups", run_folder)
 
 
 def stream_alert_failed_jobs(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The failed-job alert at every half-hour tick, over the job history read as a stream."""
     return _run_alert_stream(spark, root, "job_obs", "FAILED_JOBS", "failed-jobs", run_folder)
 
 
 def stream_alert_privilege_changes(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The privilege-change alert at every half-hour tick, over audit events read as a stream."""
     return _run_alert_stream(spark, root, "audit_obs", "PRIVILEGE_CHANGES", "privilege-changes", run_folder)
 
 
 def stream_event_capture(spark: SparkSession, root: str, profile: str = "health",
                          run_folder: str | None = None) -> DataFrame:
+    """Continuous capture of arriving events into event-history rows under one capture profile."""
     from fleetlens.streaming import capture as stream_capture
     run = run_folder or new_run_folder(spark, f"capture-{profile}")
     sink = os.path.join(run, "xe_events")
@@ -330,16 +368,19 @@ def stream_event_capture(spark: SparkSession, root: str, profile: str = "health"
 # -- cluster health -------------------------------------------------------------------
 
 def fci_health(spark: SparkSession, root: str) -> DataFrame:
+    """The node hosting each clustered instance at each capture, from its failover events."""
     return cluster.fci_health(_t(spark, root, "database_snap"), _t(spark, root, "cluster_obs"))
 
 
 def cluster_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The failover-cluster nodes seen for each instance."""
     return cluster.cluster_nodes(_t(spark, root, "cluster_obs"))
 
 
 def health_capture(spark: SparkSession, root: str, history_path: str | None = None,
                    export_folder: str | None = None, store: bool = True, csv: bool = True,
                    as_of=None) -> DataFrame:
+    """The health capture: cluster health computed once, stored in history and exported as CSV."""
     db, ce = _t(spark, root, "database_snap"), _t(spark, root, "cluster_obs")
     run = new_run_folder(spark, "health")
     return capture.health_capture(db, ce, history_path or os.path.join(run, "health_fci"),
@@ -349,6 +390,7 @@ def health_capture(spark: SparkSession, root: str, history_path: str | None = No
 
 def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC", n: int = 50) -> DataFrame:
+    """Approximate CPU per database of the calls completed in the incident window."""
     raw = _xe(spark, root)
     return events.cpu_by_database(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
 
@@ -356,6 +398,7 @@ def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None
 # -- reports ------------------------------------------------------------------------------
 
 def dashboard_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The fleet dashboard as one table of sections: counters, latest backups, top growth, latest job runs."""
     b, j, c, a = _central(spark, root)
     s = _t(spark, root, "db_size_obs")
     as_of = as_of or _central_as_of(b, j, c, a)
@@ -363,6 +406,7 @@ def dashboard_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, root: str, as_of=None, n: int = 10) -> DataFrame:
+    """The monthly report: five sections, each rendered as an HTML table."""
     b, j, c, a = _central(spark, root)
     s = _t(spark, root, "db_size_obs")
     return reports.monthly_report(b, j, c, a, s, as_of or _central_as_of(b, j, c, a), n)
@@ -370,6 +414,7 @@ def monthly_report(spark: SparkSession, root: str, as_of=None, n: int = 10) -> D
 
 def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC") -> DataFrame:
+    """What happened in a window, as one table of ten sections."""
     raw = _xe(spark, root)
     rep = reports.incident_report(raw, _t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
                                   _t(spark, root, "file_snap"), as_of or event_as_of(raw), start_local,
@@ -378,6 +423,7 @@ def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None
 
 
 def latest_snapshots(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The newest rows of the database snapshot history per instance, as a smoke check."""
     return repository.latest_snapshots(_t(spark, root, "database_snap"), n)
 
 
