@@ -51,16 +51,46 @@ def line_alert(lines: DataFrame, subject: str, max_lines: int = 1000) -> DataFra
     )
 
 
-def alert_stale_backups(backup_status: DataFrame, as_of, max_lines: int = 1000) -> DataFrame:
-    """Fires on any stale backup row collected in the 2 hours before ``as_of``; repeats count."""
+def line_alert_per_instance(lines: DataFrame, subject: str, max_lines: int = 1000) -> DataFrame:
+    """One alert per instance with matching rows: ``(instance_name, subject, n, body)``.
+
+    Each instance's body holds its first ``max_lines`` lines in binary order (a
+    window limit per instance, applied before the shuffle) and ``n`` counts all
+    its rows exactly; instances without matching rows get no alert.
+    """
+    from fleetlens.common import top_per
+    counts = lines.groupBy("instance_name").agg(F.count(F.lit(1)).alias("n"))
+    first = top_per(lines, ["instance_name"], [F.asc("line")], max_lines)
+    bodies = first.groupBy("instance_name").agg(F.array_join(F.array_sort(F.collect_list("line")), "\n")
+                                                .alias("body"))
+    return counts.join(bodies, "instance_name").select(
+        "instance_name", F.concat(F.lit(subject + " on "), F.col("instance_name")).alias("subject"),
+        F.col("n").cast("bigint").alias("n"), "body")
+
+
+def _fold(rows: DataFrame, line, subject: str, max_lines: int, per_instance: bool) -> DataFrame:
+    if per_instance:
+        return line_alert_per_instance(rows.select("instance_name", line.alias("line")), subject, max_lines)
+    return line_alert(rows.select(line.alias("line")), subject, max_lines)
+
+
+def alert_stale_backups(backup_status: DataFrame, as_of, max_lines: int = 1000,
+                        per_instance: bool = False) -> DataFrame:
+    """Fires on any stale backup row collected in the 2 hours before ``as_of``; repeats count.
+
+    With ``per_instance`` there is one alert per instance instead of one for the fleet.
+    """
     rows = backup_status.filter(F.col("is_stale") & last("collected_at", as_of, STALE_BACKUPS_LOOKBACK))
-    return line_alert(rows.select(stale_backup_line().alias("line")), STALE_BACKUPS_SUBJECT, max_lines)
+    return _fold(rows, stale_backup_line(), STALE_BACKUPS_SUBJECT, max_lines, per_instance)
 
 
-def alert_failed_jobs(job_runs: DataFrame, as_of, max_lines: int = 1000) -> DataFrame:
-    """Fires on any failed job row collected in the 30 minutes before ``as_of``."""
+def alert_failed_jobs(job_runs: DataFrame, as_of, max_lines: int = 1000, per_instance: bool = False) -> DataFrame:
+    """Fires on any failed job row collected in the 30 minutes before ``as_of``.
+
+    With ``per_instance`` there is one alert per instance instead of one for the fleet.
+    """
     rows = job_runs.filter(is_failed() & last("collected_at", as_of, FAILED_JOBS_LOOKBACK))
-    return line_alert(rows.select(failed_job_line().alias("line")), FAILED_JOBS_SUBJECT, max_lines)
+    return _fold(rows, failed_job_line(), FAILED_JOBS_SUBJECT, max_lines, per_instance)
 
 
 def alert_privilege_changes(audit_events: DataFrame, as_of) -> DataFrame:

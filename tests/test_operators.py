@@ -324,3 +324,14 @@ def test_baseline_drift_against_previous_capture(spark):
     assert out[(t2, 5)]["status"] == "changed" and out[(t2, 5)]["changed_settings"] == ["recovery_model_desc"]
     assert float(out[(t2, 5)]["db_size_mb_change"]) == 1.0
     assert out[(t2, 6)]["status"] == "new" and out[(t2, 6)]["changed_settings"] == []
+
+
+def test_alerts_per_instance(spark):
+    t = T0 - dt.timedelta(minutes=10)
+    rows = [_backup(1, t, "db1", True), _backup(2, t, "db2", True),
+            (3, "SRV\\B", t, "db9", None, None, None, "FULL", True), _backup(4, t, "db3", False)]
+    out = {r["instance_name"]: r for r in
+           alerts.alert_stale_backups(df(spark, "backup_obs", rows), AS_OF, max_lines=1, per_instance=True).collect()}
+    assert set(out) == {"SRV\\A", "SRV\\B"}
+    assert out["SRV\\A"]["n"] == 2 and out["SRV\\A"]["body"].startswith("SRV\\A.db1:") and "\n" not in out["SRV\\A"]["body"]
+    assert out["SRV\\B"]["subject"] == "[ALERT] Stale backups detected on SRV\\B"
