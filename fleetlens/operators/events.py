@@ -40,8 +40,19 @@ def events(raw: DataFrame, names: Sequence[str] | None = None,
 
     ``names`` keeps events with one of those exact names; ``since``/``until``
     keep ``since <= event_time <= until``; ``keep`` is any further predicate on
-    the parsed struct.  The parse is produced by a generator so that the
-    optimizer cannot copy it into the filters that follow: each document is
+    the parsed struct.
+    """
+    return keep_events(parse_all(raw, names, since, until), names, since, until, keep)
+
+
+def parse_all(raw: DataFrame, names: Sequence[str] | None = None,
+              since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
+    """Every candidate row of ``raw`` parsed once: origin, ``xml_digest`` and the parse ``e``.
+
+    Malformed documents are still here (their corrupt-record field is set).
+    ``names`` and ``since``/``until`` skip, by a cheap read of the opening tag,
+    documents that cannot match.  The parse is produced by a generator so that
+    the optimizer cannot copy it into the filters that follow: each document is
     parsed exactly once.
     """
     df = spread(raw)
@@ -56,9 +67,15 @@ def events(raw: DataFrame, names: Sequence[str] | None = None,
         if until is not None:
             cond = cond & (pre_t <= ts_lit(until))
         df = df.filter(pre_t.isNull() | cond)
-    p = df.select(*ORIGIN, F.sha2("event_xml", 256).alias("xml_digest"),
-                  F.inline(F.array(F.struct(parse_event("event_xml").alias("e")))))
-    p = p.filter(is_well_formed(F.col("e")))
+    return df.select(*ORIGIN, F.sha2("event_xml", 256).alias("xml_digest"),
+                     F.inline(F.array(F.struct(parse_event("event_xml").alias("e")))))
+
+
+def keep_events(parsed: DataFrame, names: Sequence[str] | None = None,
+                since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The well-formed events of a :func:`parse_all` result that pass the exact filters."""
+    p = parsed.filter(is_well_formed(F.col("e")))
     p = p.select(*ORIGIN, "xml_digest", F.col("e._name").alias("event_name"),
                  event_timestamp(F.col("e._timestamp")).alias("event_time"), "e")
     if names is not None:

@@ -97,15 +97,20 @@ def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, i
     Returns ``(rows written, malformed rows dropped)``; the malformed count is
     also logged.  Each stored event keeps its origin and document digest, and
     events already stored are skipped, so loading the same input again writes
-    nothing.  The history is partitioned by the UTC date of the event.
+    nothing.  The history is partitioned by the UTC date of the event.  The
+    export is parsed once, into the checkpoint folder, and both the rows and the
+    malformed count come from that one parse.
     """
     import logging
 
     from fleetlens.common import ts_lit, utc_date
+    from fleetlens.functions.xml import is_well_formed
     from fleetlens.operators import events as ev
 
     spark = raw.sparkSession
-    parsed = ev.events(raw)
+    work_root(spark)
+    parsed_all = ev.parse_all(raw).checkpoint(eager=True)
+    parsed = ev.keep_events(parsed_all)
     rows = ev.distinct_rows(parsed, "instance_name", "session_name", "event_name", "event_time",
                             *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")
     rows = rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:],
@@ -123,7 +128,7 @@ def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, i
             rows.write.mode("append").partitionBy("event_date").parquet(history_path)
     finally:
         rows.unpersist()
-    bad = ev.malformed(raw).count()
+    bad = parsed_all.filter(~is_well_formed(F.col("e"))).count()
     logging.getLogger("fleetlens").info("event load: %d rows written, %d malformed rows dropped", written, bad)
     return written, bad
 
