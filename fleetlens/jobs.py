@@ -431,3 +431,13 @@ def baseline_drift(spark: SparkSession, root: str) -> DataFrame:
     """Database baselines compared with the previous capture of their instance."""
     return storage.baseline_drift(storage.database_baseline(_t(spark, root, "database_snap"),
                                                             _t(spark, root, "file_snap")))
+
+
+def failover_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every failover of each instance, with the node it moved from and to."""
+    return cluster.failover_history(_t(spark, root, "cluster_obs"))
+
+
+def file_space(spark: SparkSession, root: str) -> DataFrame:
+    """Size, used and free space of every database file at each capture, fullest first."""
+    return storage.file_space(_t(spark, root, "file_snap"), _t(spark, root, "database_snap"))

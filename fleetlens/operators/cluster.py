@@ -70,3 +70,17 @@ def cluster_nodes(cluster_events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_events"),
                  F.max_by("event_type", F.when(F.col("event_time").isNotNull(), F.struct("event_time", "id")))
                  .alias("last_event_type")))
+
+
+def failover_history(cluster_events: DataFrame) -> DataFrame:
+    """Every failover of each instance with the node it moved from and the node it moved to.
+
+    ``from_node`` is the node of the instance's previous failover (NULL for its
+    first one).  Only failover events with a time and a node take part; they
+    are a small share of cluster events, so ordering them per instance is cheap.
+    """
+    fo = cluster_events.filter((F.col("event_type") == "failover") & F.col("event_time").isNotNull()
+                               & F.col("node_name").isNotNull())
+    w = Window.partitionBy("instance_name").orderBy("event_time", "id")
+    return fo.select("instance_name", "event_time", F.lag("node_name").over(w).alias("from_node"),
+                     F.col("node_name").alias("to_node"), "message", "id")

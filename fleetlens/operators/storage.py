@@ -111,3 +111,20 @@ def baseline_drift(baselines: DataFrame) -> DataFrame:
                          F.when(F.col("seen").isNull(), F.array().cast("array<string>")).otherwise(changed)
                          .alias("changed_settings"),
                          status.alias("status"))
+
+
+def file_space(files: DataFrame, databases: DataFrame) -> DataFrame:
+    """Size, used and free space of every database file at each capture, fullest first.
+
+    Sizes are 8 KB pages shown in MB (two decimals, half up); ``used_pct`` is
+    used / size x 100, NULL when the used space is unknown or the file is empty.
+    """
+    def mb(c: str):
+        return _mb(F.col(c))
+
+    pct = F.when(F.col("size") > 0, F.round(F.col("space_used") * 100.0 / F.col("size"), 2))
+    return (files.join(_db_names(databases), [*K, "database_id"], "left")
+            .select(*K, "database_id", "database_name", "file_id", "type_desc", "physical_name",
+                    mb("size").alias("size_mb"), mb("space_used").alias("used_mb"),
+                    (mb("size") - mb("space_used")).alias("free_mb"), pct.alias("used_pct"))
+            .orderBy(*K, F.desc_nulls_last("used_pct"), "database_id", "file_id"))
