@@ -75,12 +75,22 @@ def cluster_nodes(cluster_events: DataFrame) -> DataFrame:
 def failover_history(cluster_events: DataFrame) -> DataFrame:
     """Every failover of each instance with the node it moved from and the node it moved to.
 
-    ``from_node`` is the node of the instance's previous failover (NULL for its
-    first one).  Only failover events with a time and a node take part; they
-    are a small share of cluster events, so ordering them per instance is cheap.
+    ``from_node`` is the node of the instance's previous failover in
+    ``(event_time, id)`` order (NULL for its first one).  Only failover events
+    with a time and a node take part.  The previous failover is found in two
+    levels: within each UTC day, and for a day's first failover from the last
+    failover of earlier days, carried over one row per instance and day, so a
+    busy instance never lands whole on one task.
     """
-    fo = cluster_events.filter((F.col("event_type") == "failover") & F.col("event_time").isNotNull()
-                               & F.col("node_name").isNotNull())
-    w = Window.partitionBy("instance_name").orderBy("event_time", "id")
-    return fo.select("instance_name", "event_time", F.lag("node_name").over(w).alias("from_node"),
-                     F.col("node_name").alias("to_node"), "message", "id")
+    fo = (cluster_events.filter((F.col("event_type") == "failover") & F.col("event_time").isNotNull()
+                                & F.col("node_name").isNotNull())
+          .withColumn("day", utc_date("event_time")))
+    in_day = Window.partitionBy("instance_name", "day").orderBy("event_time", "id")
+    fo = fo.withColumn("prev_in_day", F.lag("node_name").over(in_day))
+    last_of_day = (fo.groupBy("instance_name", "day")
+                   .agg(F.max(F.struct("event_time", "id", "node_name")).alias("day_last")))
+    before = Window.partitionBy("instance_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_of_day.select("instance_name", "day", F.max("day_last").over(before)["node_name"].alias("carried"))
+    return (fo.join(carry, ["instance_name", "day"], "left")
+            .select("instance_name", "event_time", F.coalesce("prev_in_day", "carried").alias("from_node"),
+                    F.col("node_name").alias("to_node"), "message", "id"))

@@ -230,6 +230,23 @@ def test_fci_health_as_of(spark):
     assert [n for _, n in out] == [None, "NODE2", "NODE2", "NODE1"]
 
 
+def test_failover_history_previous_node_within_and_across_days(spark):
+    h = dt.timedelta(hours=1)
+    d = dt.timedelta(days=1)
+    ev = df(spark, "cluster_obs", [
+        (1, "SRV\\A", T0 + h, "failover", "N1", None),
+        (2, "SRV\\A", T0 + 2 * h, "failover", "N2", None),
+        (4, "SRV\\A", T0 + 3 * d, "failover", "N3", "same instant, higher id"),
+        (3, "SRV\\A", T0 + 3 * d, "failover", "N1", "same instant, lower id"),
+        (5, "SRV\\A", T0 + 3 * d + h, "node_down", "N2", None),
+        (6, "SRV\\A", None, "failover", "N9", None),
+        (7, "SRV\\A", T0 + 4 * d, "failover", None, None),
+        (8, "SRV\\B", T0 + 3 * d + 2 * h, "failover", "M1", None),
+    ])
+    out = {r["id"]: (r["from_node"], r["to_node"]) for r in cluster.failover_history(ev).collect()}
+    assert out == {1: (None, "N1"), 2: ("N1", "N2"), 3: ("N2", "N1"), 4: ("N1", "N3"), 8: (None, "M1")}
+
+
 def test_policies_fail_on_null(spark):
     facts = spark.createDataFrame([(*K, True, 29), (*K, True, 30), (*K, None, None)],
                                   "instance_name string, collected_at timestamp, backup_compression_default boolean, "
