@@ -237,6 +237,11 @@ def index_fragmentation(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.index_fragmentation(_t(spark, root, "index_snap"))
 
 
+def index_fragmentation_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How each user-table index's fragmentation moved across the index history, fastest first."""
+    return maintenance.index_fragmentation_trend(_t(spark, root, "index_snap"))
+
+
 def index_maintenance_plan(spark: SparkSession, root: str, low: float = 5, high: float = 30,
                            user_only: bool = True) -> DataFrame:
     """Reorganize and rebuild commands for fragmented indexes; nothing is executed."""

@@ -35,6 +35,41 @@ def index_fragmentation(index_stats: DataFrame) -> DataFrame:
                      "index_id"))
 
 
+_INDEX = ["instance_name", "database_id", "object_id", "index_id"]
+
+
+def index_fragmentation_trend(index_stats: DataFrame) -> DataFrame:
+    """How the fragmentation of every user-table index moved across the index history.
+
+    One row per index of a user table (heaps included) and instance: the number
+    of captures it was seen in, its first and latest captures with a known
+    fragmentation and the values then, the change between them, the change per
+    day (NULL when both are the same capture), the highest value seen, and the
+    names and page count of its latest capture.  Copies of a capture count once.
+    Fastest-fragmenting first.  This is one aggregate keyed by the index and
+    combined on the map side, so a busy instance spreads over its many indexes.
+    """
+    f = F.col("avg_fragmentation_in_percent")
+    known = F.when(f.isNotNull(), F.struct(F.col("collected_at").alias("at"), f.alias("value")))
+    per_index = user_tables(index_stats).groupBy(*_INDEX).agg(
+        F.count_distinct("collected_at").alias("n_captures"),
+        F.min(known).alias("first"),
+        F.max(known).alias("last"),
+        F.max(f).alias("max_fragmentation"),
+        F.max_by(F.struct("database_name", "object_name", "index_name", "page_count"), "collected_at")
+        .alias("latest"))
+    days = (F.unix_micros("last.at") - F.unix_micros("first.at")) / F.lit(86_400_000_000.0)
+    change = F.col("last.value") - F.col("first.value")
+    return (per_index.select(
+        "instance_name", "database_id", F.col("latest.database_name").alias("database_name"), "object_id",
+        F.col("latest.object_name").alias("object_name"), "index_id", F.col("latest.index_name").alias("index_name"),
+        "n_captures", F.col("first.at").alias("first_collected_at"), F.col("first.value").alias("first_fragmentation"),
+        F.col("last.at").alias("last_collected_at"), F.col("last.value").alias("last_fragmentation"),
+        change.alias("fragmentation_change"), F.when(days > 0, change / days).alias("change_per_day"),
+        "max_fragmentation", F.col("latest.page_count").alias("page_count"))
+        .orderBy(F.desc_nulls_last("fragmentation_change"), *_INDEX))
+
+
 def index_maintenance_plan(index_stats: DataFrame, databases: DataFrame, low: float = 5,
                            high: float = 30, user_only: bool = True) -> DataFrame:
     """Reorganize or rebuild commands for fragmented user-table indexes.

@@ -108,6 +108,27 @@ def test_index_plan_thresholds_and_quoting(spark):
     assert len(frag) == 7 and frag[-1]["avg_fragmentation_in_percent"] is None
 
 
+def test_index_fragmentation_trend_first_and_last_known(spark):
+    def row(day, ix, frag, pages=100, name="", kind="U"):
+        t = T0 + dt.timedelta(days=day)
+        index_name = None if ix == 0 else (name or f"ix{ix}")
+        return ("SRV\\A", t, 5, "app", 10, "dbo", "t", kind, ix, index_name, "NONCLUSTERED", frag, pages)
+    rows = [row(0, 1, 10.0), row(2, 1, 20.0), row(2, 1, 20.0), row(4, 1, None, pages=300, name="renamed"),
+            row(1, 2, 40.0),
+            row(0, 3, None), row(1, 3, None),
+            row(0, 0, 1.0), row(1, 0, 3.0),
+            row(0, 7, 99.0, kind="V")]
+    out = {r["index_id"]: r for r in maintenance.index_fragmentation_trend(df(spark, "index_snap", rows)).collect()}
+    assert set(out) == {0, 1, 2, 3}
+    one = out[1]
+    assert (one["n_captures"], one["first_fragmentation"], one["last_fragmentation"]) == (3, 10.0, 20.0)
+    assert (one["fragmentation_change"], one["change_per_day"], one["max_fragmentation"]) == (10.0, 5.0, 20.0)
+    assert (one["index_name"], one["page_count"]) == ("renamed", 300)
+    assert (out[2]["fragmentation_change"], out[2]["change_per_day"]) == (0.0, None)
+    assert (out[3]["n_captures"], out[3]["first_fragmentation"], out[3]["fragmentation_change"]) == (2, None, None)
+    assert (out[0]["index_name"], out[0]["change_per_day"]) == (None, 2.0)
+
+
 def _request(sid, blocker, rid=0, cpu=0, text=None, s=0, e=-1, db=5):
     return (*K, sid, "login", "host", "app", db, "running", True, rid, db, blocker, "suspended", "SELECT",
             "LCK_M_X", None, 10, cpu, 0, 0, 0, 0, s, e, None, text)
