@@ -271,6 +271,15 @@ def errorlog_scan(spark: SparkSession, root: str, n: int | None = None,
     return errorlog.errorlog_scan(lines, n)
 
 
+def errorlog_top_messages(spark: SparkSession, root: str, as_of=None, days: int = 7, n: int = 20) -> DataFrame:
+    """Each instance's most frequent error-log messages of the week before the report time."""
+    lines = _t(spark, root, "errorlog_raw")
+    if as_of is None:
+        stamps = lines.select(errorlog.entry_start_time("line").alias("t"))
+        as_of = midnight_after_newest((stamps, "t"))
+    return errorlog.errorlog_top_messages(lines, as_of, days, n)
+
+
 def backup_history_scan(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
     """Backup history of the 30 days before the default report time, unless bounds are given."""
     if since is None and until is None:

@@ -14,10 +14,12 @@ block.  Entries are then assembled by a grouping on (file, first line).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.common import instant_from_utc_wall, percent_decode
+from fleetlens.common import instant_from_utc_wall, last, percent_decode, top_per
 
 _FILE = ["instance_name", "file_path"]
 ENTRY_START = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{2})[ \t]"
@@ -59,6 +61,38 @@ def errorlog_scan(lines: DataFrame, n: int | None = None) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
+def entry_start_time(line: str | Column) -> Column:
+    """The time of a line that opens an entry, as an instant; NULL for any other line.
+
+    Every entry's ``log_date`` is the time of its opening line, so the newest
+    opening line gives the newest entry without assembling entries.
+    """
+    stamp = F.try_to_timestamp(F.regexp_extract(line, ENTRY_START, 1), F.lit("yyyy-MM-dd HH:mm:ss.SS"))
+    return instant_from_utc_wall(stamp.cast("timestamp_ntz"))
+
+
+def errorlog_top_messages(lines: DataFrame, as_of, days: int = 7, n: int = 20) -> DataFrame:
+    """The weekly error-log review: each instance's most frequent messages before the report time.
+
+    Entries with ``as_of - days <= log_date < as_of`` are grouped by instance
+    and the first line of their message, compared exactly as logged.  Each
+    group gives its entry count, first and last sighting, and the source of its
+    latest entry (ties by file and line).  The ``n`` most frequent groups of
+    each instance are kept (ties: latest sighting first, then message).  The
+    counts combine map-side and the per-instance top-k runs on both sides of
+    the shuffle, so a busy instance never sends all its groups to one task.
+    """
+    entries = errorlog_entries(lines).filter(last("log_date", as_of, _dt.timedelta(days=days)))
+    first_line = F.split("message", "\n", 2)[0]
+    groups = (entries.groupBy("instance_name", first_line.alias("message"))
+              .agg(F.count(F.lit(1)).alias("n_entries"), F.min("log_date").alias("first_seen"),
+                   F.max("log_date").alias("last_seen"),
+                   F.max_by("log_source", F.struct("log_date", "file_path", "line_no")).alias("last_source")))
+    top = top_per(groups, ["instance_name"],
+                  [F.desc("n_entries"), F.desc("last_seen"), F.asc("message")], n)
+    return top.orderBy("instance_name", F.desc("n_entries"), F.desc("last_seen"), "message")
+
+
 def read_errorlog_files(spark, glob: str, instance_name: str | None = None) -> DataFrame:
     """Read collected error-log text files into ``(instance_name, file_path, line_no, line)``.
 

@@ -213,6 +213,29 @@ def test_errorlog_entries(spark):
     assert ordered == [5, 6]
 
 
+def test_errorlog_top_messages_window_grouping_and_ties(spark):
+    # Made-up log lines for the test; the report time is 2024-01-31 00:00 UTC, the window the 7 days before it.
+    lines = ["2024-01-24 00:00:00.00 spid51      Login failed.",          # first instant of the window
+             "2024-01-30 10:00:00.00 Logon       Login failed.",
+             "\tdetail line, not part of the grouping",
+             "2024-01-30 10:00:00.00 Backup      Login failed.",          # same time, later line: latest
+             "2024-01-23 23:59:59.99 Server      Login failed.",          # before the window
+             "2024-01-31 00:00:00.00 Server      Login failed.",          # at the report time: outside
+             "2024-01-29 00:00:00.00 Server      Timeout expired.  ",
+             "2024-01-28 00:00:00.00 Server      Timeout expired.",
+             "2024-01-30 00:00:00.00 Server      Deadlock."]
+    rows = [("SRV\\A", "SRV%5CA/ERRORLOG", i + 1, s) for i, s in enumerate(lines)]
+    rows.append(("SRV\\B", "SRV%5CB/ERRORLOG", 1, "2024-01-25 00:00:00.00 Server      Login failed."))
+    df = spark.createDataFrame(rows, schema("errorlog_raw"))
+    out = errorlog.errorlog_top_messages(df, "2024-01-31T00:00:00Z", n=3).collect()
+    got = [(r["instance_name"], r["message"], r["n_entries"], r["last_source"]) for r in out]
+    assert got == [("SRV\\A", "Login failed.", 3, "Backup"),
+                   ("SRV\\A", "Deadlock.", 1, "Server"),
+                   ("SRV\\A", "Timeout expired.  ", 1, "Server"),
+                   ("SRV\\B", "Login failed.", 1, "Server")]
+    assert out[0]["first_seen"] == dt.datetime(2024, 1, 24) and out[0]["last_seen"] == dt.datetime(2024, 1, 30, 10)
+
+
 def test_snapshot_append_is_idempotent(spark, tmp_root):
     snap = df(spark, "database_snap", [(*K, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER"),
                                        ("SRV\\B", T0, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
