@@ -74,6 +74,12 @@ def last_failed_jobs(spark: SparkSession, root: str, as_of=None, n: int = 10) ->
     return dashboard.last_failed_jobs(j, as_of or midnight_after_newest((j, "collected_at")), n)
 
 
+def job_reliability(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Runs, failures and failed share of every job over the 30 days before the report time."""
+    j = _t(spark, root, "job_obs")
+    return dashboard.job_reliability(j, as_of or midnight_after_newest((j, "collected_at")), days)
+
+
 def stale_backup_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every database ever seen with a stale backup, with its latest check and backup times."""
     return dashboard.stale_backup_summary(_t(spark, root, "backup_obs"))

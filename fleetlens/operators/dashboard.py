@@ -81,6 +81,39 @@ def last_failed_jobs(job_runs: DataFrame, as_of, n: int = 10) -> DataFrame:
     )
 
 
+def job_reliability(job_runs: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """How often each job failed over the days before the report time, least reliable first.
+
+    Each capture records a job's last outcome, so one run is seen many times: a
+    run is ``(instance_name, job_name, last_run_time)`` among rows collected in
+    the look-back, and its outcome is the latest status recorded for it (by
+    ``collected_at``, then ``id``; NULL statuses are skipped, and a run seen only
+    with NULL has a NULL outcome).  Rows without a run time name no run and are
+    left out.  Per job, as stored: runs, failed and succeeded runs (status
+    trimmed, any case), the failed share in percent (two decimals), the latest
+    run with its outcome, and the latest failed run.  Both groupings
+    combine on the map side, so a busy instance or job is never gathered whole.
+    """
+    job = ["instance_name", "job_name"]
+    runs = (job_runs.filter(last("collected_at", as_of, _dt.timedelta(days=days))
+                            & F.col("last_run_time").isNotNull())
+            .groupBy(*job, "last_run_time")
+            .agg(F.max_by("last_run_status", F.when(F.col("last_run_status").isNotNull(),
+                                                    F.struct("collected_at", "id"))).alias("status")))
+    failed, succeeded = is_failed("status"), status_is("status", "succeeded")
+    per_job = runs.groupBy(*job).agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(failed).alias("n_failed"),
+        F.count_if(succeeded).alias("n_succeeded"),
+        F.max("last_run_time").alias("last_run_time"),
+        F.max_by("status", "last_run_time").alias("last_status"),
+        F.max(F.when(failed, F.col("last_run_time"))).alias("last_failed_at"))
+    pct = F.round(F.col("n_failed") * F.lit(100).cast("decimal(20,0)") / F.col("n_runs"), 2).cast("decimal(5,2)")
+    return (per_job.select(*job, "n_runs", "n_failed", "n_succeeded", pct.alias("failed_pct"), "last_run_time",
+                           "last_status", "last_failed_at")
+            .orderBy(F.desc("failed_pct"), F.desc("n_failed"), *job))
+
+
 def stale_backup_summary(backup_status: DataFrame) -> DataFrame:
     """Every database ever seen stale, over all history, with four independent maxima.
 

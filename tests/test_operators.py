@@ -78,6 +78,27 @@ def test_failed_job_status_forms(spark):
     assert "&lt;b&gt;job&lt;/b&gt;" in html[2]["html"] and html[1]["html"] == ""
 
 
+def test_job_reliability_counts_each_run_once(spark):
+    from decimal import Decimal
+    h = dt.timedelta(hours=1)
+    r1, r2, r3 = T0 - 30 * h, T0 - 20 * h, T0 - 10 * h
+    rows = [(1, "SRV\\A", T0 - 29 * h, "nightly", "In Progress", r1, None),
+            (2, "SRV\\A", T0 - 28 * h, "nightly", " FAILED", r1, "m"),      # the same run, now failed
+            (3, "SRV\\A", T0 - 27 * h, "nightly", None, r1, None),          # a later NULL is skipped
+            (4, "SRV\\A", T0 - 19 * h, "nightly", "Succeeded", r2, None),
+            (5, "SRV\\A", T0 - 9 * h, "nightly", "succeeded ", r3, None),
+            (6, "SRV\\A", T0 - 8 * h, "nightly", None, None, None),         # names no run
+            (7, "SRV\\A", T0 - dt.timedelta(days=31), "nightly", "Failed", T0 - dt.timedelta(days=31), None),
+            (8, "SRV\\A", T0 - 5 * h, "Nightly", "Failed", r3, None),       # another job: case matters
+            (9, "SRV\\A", T0 - 4 * h, "weekly", None, r2, None)]
+    out = [r.asDict() for r in dashboard.job_reliability(df(spark, "job_obs", rows), AS_OF).collect()]
+    assert [(r["job_name"], r["n_runs"], r["n_failed"], r["n_succeeded"], r["failed_pct"]) for r in out] == [
+        ("Nightly", 1, 1, 0, Decimal("100.00")), ("nightly", 3, 1, 2, Decimal("33.33")),
+        ("weekly", 1, 0, 0, Decimal("0.00"))]
+    assert (out[1]["last_run_time"], out[1]["last_status"], out[1]["last_failed_at"]) == (r3, "succeeded ", r1)
+    assert (out[2]["last_status"], out[2]["last_failed_at"]) == (None, None)
+
+
 def test_top_audit_actions_null_group(spark):
     t = T0 - dt.timedelta(days=1)
     rows = [(1, "S", t, None), (2, "S", t, None), (3, "S", t, "N/A"), (4, "S", t, "lgif"), (5, "S", t, "LGIF")]
