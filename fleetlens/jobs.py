@@ -217,12 +217,19 @@ def capture_user_activity(spark: SparkSession, root: str, above_severity: int =
 
 
 def event_normalize(spark: SparkSession, root: str, as_of=None, history_path: str | None = None) -> DataFrame:
-    """Event-history rows of the export; with ``history_path`` they are also loaded there."""
+    """Event-history rows of the export, also appended to the event history.
+
+    The history is a new folder under the work root unless ``history_path`` is
+    given; events already stored there are skipped, and malformed rows are
+    counted and logged.  The export is parsed once for both the load and the
+    returned rows.
+    """
     raw = _xe(spark, root)
     as_of = as_of or event_as_of(raw)
-    if history_path:
-        capture.load_event_history(raw, history_path, as_of)
-    return events.event_normalize(raw, as_of)
+    parsed_all = capture.parsed_once(raw)
+    capture.load_event_history(raw, history_path or os.path.join(new_run_folder(spark, "history"), "xe_events"),
+                               as_of, parsed_all=parsed_all)
+    return events.normalized_of(parsed_all, as_of)
 
 
 def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -291,7 +291,12 @@ def normalize_columns(e: Column) -> list[Column]:
 
 def event_normalize(raw: DataFrame, as_of) -> DataFrame:
     """Every distinct well-formed event as a row of the flat event history table."""
-    rows = distinct_rows(events(raw), "instance_name", "session_name", "event_name", "event_time",
+    return normalized_of(parse_all(raw), as_of)
+
+
+def normalized_of(parsed_all: DataFrame, as_of) -> DataFrame:
+    """:func:`event_normalize` over a :func:`parse_all` result, so one parse can serve several sinks."""
+    rows = distinct_rows(keep_events(parsed_all), "instance_name", "session_name", "event_name", "event_time",
                          *normalize_columns(F.col("e")))
     return rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:])
 

@@ -91,7 +91,16 @@ def health_capture(databases: DataFrame, cluster_events: DataFrame, history_path
 EVENT_LINEAGE = ["file_path", "file_offset", "xml_digest"]
 
 
-def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, int]:
+def parsed_once(raw: DataFrame) -> DataFrame:
+    """Every row of an event export parsed once, kept in the checkpoint folder (see ``events.parse_all``)."""
+    from fleetlens.operators import events as ev
+
+    work_root(raw.sparkSession)
+    return ev.parse_all(raw).checkpoint(eager=True)
+
+
+def load_event_history(raw: DataFrame, history_path: str, as_of,
+                       parsed_all: DataFrame | None = None) -> tuple[int, int]:
     """Append the distinct well-formed events of ``raw`` to the event history.
 
     Returns ``(rows written, malformed rows dropped)``; the malformed count is
@@ -99,7 +108,8 @@ def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, i
     events already stored are skipped, so loading the same input again writes
     nothing.  The history is partitioned by the UTC date of the event.  The
     export is parsed once, into the checkpoint folder, and both the rows and the
-    malformed count come from that one parse.
+    malformed count come from that one parse; a caller that needs the parse for
+    more (see :func:`parsed_once`) passes it as ``parsed_all``.
     """
     import logging
 
@@ -108,8 +118,8 @@ def load_event_history(raw: DataFrame, history_path: str, as_of) -> tuple[int, i
     from fleetlens.operators import events as ev
 
     spark = raw.sparkSession
-    work_root(spark)
-    parsed_all = ev.parse_all(raw).checkpoint(eager=True)
+    if parsed_all is None:
+        parsed_all = parsed_once(raw)
     parsed = ev.keep_events(parsed_all)
     rows = ev.distinct_rows(parsed, "instance_name", "session_name", "event_name", "event_time",
                             *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")

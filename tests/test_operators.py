@@ -384,6 +384,21 @@ def test_event_history_load_is_idempotent(spark, tmp_root):
     assert stored.count() == 2 and stored.filter(F.col("duration_ms") == 5).count() == 1
 
 
+def test_event_normalize_job_loads_history_once(spark, tmp_root):
+    from conftest import data_dir
+    from fleetlens import jobs
+    from fleetlens.operators import events
+    root, path = data_dir("sf0.001"), os.path.join(tmp_root, "xe_events")
+    first = jobs.event_normalize(spark, root, history_path=path)
+    as_of = first.first()["collected_at"]
+    want = events.event_normalize(spark.read.parquet(os.path.join(root, "xe_raw.parquet")), as_of)
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    stored = spark.read.parquet(path).count()
+    assert stored == first.count()
+    jobs.event_normalize(spark, root, history_path=path).count()
+    assert spark.read.parquet(path).count() == stored
+
+
 def test_top_waits_from_waiting_tasks(spark):
     rows = [(*K, w, d) for w, d in [("LCK_M_X", 10), ("LCK_M_X", 30), ("CXPACKET", 35), ("SLEEP_TASK", 1)]]
     w = spark.createDataFrame(rows, "instance_name string, collected_at timestamp, wait_type string, "
