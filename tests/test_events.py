@@ -4,6 +4,7 @@ import datetime as dt
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+import pytest
 
 from fleetlens.operators import events
 
@@ -154,3 +155,152 @@ def test_event_normalize_units(spark):
     assert (r["duration_ms"], r["cpu_time_ms"], r["logical_reads"]) == (1, 1, 5)
     assert (r["app_name"], r["client_host"], r["username"]) == ("app", "h", "u")
     assert r["collected_at"] == dt.datetime(2024, 2, 1)
+
+
+# -- every event query against a plain-Python version, over a whole table ------------------------
+
+WINDOW = dict(start_local="2024-01-20 00:00:00", end_local="2024-01-31 12:00:00", tz="Europe/Warsaw")
+REPORT_TIME = "2024-02-01T00:00:00Z"
+SCALES = pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+
+
+def _parsed_distinct(root):
+    """``(raw row, parsed root, UTC event time)`` for every distinct well-formed row of xe_raw."""
+    pdf = pd.read_parquet(f"{root}/xe_raw.parquet")
+    out = []
+    for row in set(pdf.itertuples(index=False, name=None)):
+        try:
+            doc = ET.fromstring(row[4])
+        except ET.ParseError:
+            continue
+        t = dt.datetime.fromisoformat(doc.get("timestamp").replace("Z", "+00:00"))
+        t = (t if t.tzinfo else t.replace(tzinfo=UTC)).astimezone(UTC).replace(tzinfo=None)
+        out.append((row, doc, t))
+    return out
+
+
+def _window_utc():
+    from zoneinfo import ZoneInfo
+    zone = ZoneInfo(WINDOW["tz"])
+
+    def utc(s):
+        return dt.datetime.fromisoformat(s).replace(tzinfo=zone).astimezone(UTC).replace(tzinfo=None)
+    return utc(WINDOW["start_local"]), utc(WINDOW["end_local"])
+
+
+def _local(t):
+    from zoneinfo import ZoneInfo
+    return t.replace(tzinfo=UTC).astimezone(ZoneInfo(WINDOW["tz"])).replace(tzinfo=None)
+
+
+def _shred(doc):
+    return (_int(_first(doc, "data", "error_number")), _int(_first(doc, "data", "severity")),
+            _int(_first(doc, "data", "state")), _first(doc, "data", "message"), _first(doc, "action", "sql_text"),
+            _first(doc, "action", "database_name"), _first(doc, "action", "client_hostname"),
+            _first(doc, "action", "username"), _int(_first(doc, "action", "session_id")))
+
+
+def _same(df, want):
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == sorted(want, key=repr)
+
+
+def _raw_of(spark, scale):
+    return spark.read.parquet(f"{data_dir(scale)}/xe_raw.parquet")
+
+
+@SCALES
+def test_incident_window_and_errors_match_python(spark, scale):
+    lo, hi = _window_utc()
+    inside = [(row, doc, t) for row, doc, t in _parsed_distinct(data_dir(scale)) if lo <= t <= hi]
+    assert inside
+    want = [(row[0], row[2], row[3], t, _local(t), doc.get("name"), *_shred(doc)) for row, doc, t in inside]
+    _same(events.incident_window(_raw_of(spark, scale), **WINDOW), want)
+
+    errors = sorted(((row, doc, t) for row, doc, t in inside
+                     if doc.get("name") in ("error_reported", "attention", "deadlock")),
+                    key=lambda x: (x[0][0], x[2], x[0][2], x[0][3]))
+    n, kept, seen = 3, [], {}
+    for row, doc, t in errors:
+        seen[row[0]] = seen.get(row[0], 0) + 1
+        if seen[row[0]] <= n:
+            e = _shred(doc)
+            kept.append((row[0], _local(t), doc.get("name"), e[0], e[1], e[2], e[5], e[6], e[7], e[8], e[3], e[4],
+                         row[2], row[3]))
+    assert max(seen.values()) > n
+    got = [tuple(r) for r in events.incident_errors(_raw_of(spark, scale), n=n, **WINDOW).collect()]
+    assert got == kept
+
+
+def _health(doc):
+    for d in doc.findall("data"):
+        if d.get("name") == "systemHealth":
+            v = d.find("value")
+            rec = v.find("record") if v is not None else None
+            if rec is None:
+                return None, None
+            sh = rec.find("schedulerMonitorEvent/systemHealth")
+            if sh is None:
+                return None, None
+            return _int(sh.findtext("ProcessUtilization")), _int(sh.findtext("SystemIdle"))
+    return None, None
+
+
+@SCALES
+def test_cpu_timeline_matches_python(spark, scale):
+    lo, hi = _window_utc()
+    want = [(row[0], _local(t), *_health(doc)) for row, doc, t in _parsed_distinct(data_dir(scale))
+            if lo <= t <= hi and doc.get("name") == events.CPU_EVENT]
+    assert want
+    got = events.cpu_timeline(_raw_of(spark, scale), **WINDOW)
+    _same(got, want)
+    times = [r["event_time_local"] for r in got.collect()]
+    assert times == sorted(times)
+
+
+@SCALES
+def test_capture_filters_match_python(spark, scale):
+    parsed = _parsed_distinct(data_dir(scale))
+    slow = []
+    for row, doc, t in parsed:
+        name, duration = doc.get("name"), _int(_first(doc, "data", "duration"))
+        if name == "error_reported" or (name in events.COMPLETED_CALLS and duration is not None
+                                        and duration > 500_000):
+            slow.append((row[0], t, name, duration, _int(_first(doc, "data", "error_number")),
+                         _int(_first(doc, "data", "severity")), _first(doc, "action", "sql_text"),
+                         _first(doc, "action", "tsql_stack") if name == "error_reported" else None, row[2], row[3]))
+    _same(events.capture_slow_calls(_raw_of(spark, scale)), slow)
+
+    activity = []
+    for row, doc, t in parsed:
+        name, severity = doc.get("name"), _int(_first(doc, "data", "severity"))
+        started = name in events.STARTED_CALLS
+        if started or (name == "error_reported" and severity is not None and severity > 10):
+            activity.append((row[0], t, name, severity, _first(doc, "action", "client_app_name"),
+                             _first(doc, "action", "username"), _first(doc, "action", "client_hostname"),
+                             _first(doc, "action", "sql_text"),
+                             _int(_first(doc, "action", "database_id")) if started else None, row[2], row[3]))
+    _same(events.capture_user_activity(_raw_of(spark, scale)), activity)
+
+
+@SCALES
+def test_event_normalize_and_file_registry_match_python(spark, scale):
+    report_time = dt.datetime(2024, 2, 1)
+
+    def ms(s):
+        v = _int(s)
+        return None if v is None else v // 1000
+    want = [(row[0], report_time, row[1], doc.get("name"), t, _int(_first(doc, "data", "severity")),
+             _int(_first(doc, "data", "error_number")), ms(_first(doc, "data", "duration")),
+             ms(_first(doc, "data", "cpu_time")), _int(_first(doc, "data", "logical_reads")),
+             _first(doc, "action", "username"), _first(doc, "action", "client_hostname"),
+             _first(doc, "action", "client_app_name"), _first(doc, "action", "database_name"),
+             _first(doc, "action", "sql_text"))
+            for row, doc, t in _parsed_distinct(data_dir(scale))]
+    _same(events.event_normalize(_raw_of(spark, scale), REPORT_TIME), want)
+
+    pdf = pd.read_parquet(f"{data_dir(scale)}/xe_raw.parquet").drop_duplicates()
+    files = pdf.groupby(["instance_name", "session_name", "file_path"]).size()
+    want_files = [(i, report_time, s, f, int(c)) for (i, s, f), c in files.items()]
+    _same(events.xe_files(_raw_of(spark, scale), REPORT_TIME), want_files)
