@@ -128,6 +128,11 @@ def io_by_file(spark: SparkSession, root: str) -> DataFrame:
     return storage.io_by_file(_t(spark, root, "file_snap"), _t(spark, root, "database_snap"))
 
 
+def file_io_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """I/O and latency of every database file since its previous capture."""
+    return storage.file_io_deltas(_t(spark, root, "file_snap"), _t(spark, root, "database_snap"))
+
+
 def io_by_drive(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative I/O per drive letter at each capture, busiest first."""
     return storage.io_by_drive(_t(spark, root, "file_snap"))

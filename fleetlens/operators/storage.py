@@ -48,6 +48,46 @@ def io_by_drive(file_stats: DataFrame) -> DataFrame:
             .orderBy(*K, F.desc(F.col("reads") + F.col("writes")), "drive_letter"))
 
 
+_COUNTERS = ["num_of_reads", "num_of_writes", "num_of_bytes_read", "num_of_bytes_written", "io_stall_read_ms",
+             "io_stall_write_ms"]
+
+
+def file_io_deltas(file_stats: DataFrame, databases: DataFrame) -> DataFrame:
+    """I/O of every file since its previous capture: the two-sample measure of I/O in a window.
+
+    The file counters are cumulative since the instance started, so the I/O of
+    an interval is the difference between two captures of the same file.  A
+    counter lower than before means the instance restarted in between; the
+    row is flagged ``counters_reset`` and shows the counts since the restart
+    (the current values).  Average latencies are stall time per read or write,
+    NULL when there were none.  A file's first capture has no interval and no
+    row.  The previous capture is looked up per file, so each window partition
+    holds one file's captures and a busy instance spreads over its files.
+    """
+    per_file = Window.partitionBy("instance_name", "database_id", "file_id").orderBy("collected_at")
+    prev = file_stats.select(*K, "database_id", "file_id", "type_desc", "physical_name", *_COUNTERS,
+                             F.lag("collected_at").over(per_file).alias("prev_collected_at"),
+                             *[F.lag(c).over(per_file).alias(f"prev_{c}") for c in _COUNTERS])
+    # A copy of a capture (equal in its key) follows its twin: it is no interval.
+    prev = prev.filter(F.col("prev_collected_at") < F.col("collected_at"))
+    reset = F.greatest(*[F.col(c) < F.col(f"prev_{c}") for c in _COUNTERS])
+    delta = {c: F.when(F.col("counters_reset"), F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}"))
+             for c in _COUNTERS}
+    out = (prev.withColumn("counters_reset", reset)
+           .join(_db_names(databases), [*K, "database_id"], "left")
+           .select(*K, "prev_collected_at", "database_id", "database_name", "file_id", "type_desc", "physical_name",
+                   ((F.unix_micros("collected_at") - F.unix_micros("prev_collected_at")) / 1_000_000.0)
+                   .alias("interval_sec"),
+                   delta["num_of_reads"].alias("reads"), delta["num_of_writes"].alias("writes"),
+                   delta["num_of_bytes_read"].alias("bytes_read"), delta["num_of_bytes_written"].alias("bytes_written"),
+                   delta["io_stall_read_ms"].alias("io_stall_read_ms"),
+                   delta["io_stall_write_ms"].alias("io_stall_write_ms"), "counters_reset"))
+    out = out.select("*",
+                     F.when(F.col("reads") > 0, F.col("io_stall_read_ms") / F.col("reads")).alias("avg_read_ms"),
+                     F.when(F.col("writes") > 0, F.col("io_stall_write_ms") / F.col("writes")).alias("avg_write_ms"))
+    return out.orderBy(*K, F.desc(F.col("io_stall_read_ms") + F.col("io_stall_write_ms")), "database_id", "file_id")
+
+
 def _mb(pages):
     return F.round(pages * 8 / F.lit(1024).cast("decimal(10,0)"), 2).cast("decimal(18,2)")
 

@@ -196,6 +196,29 @@ def test_session_counts_count_sessions_once(spark):
     assert (out["sessions_total"], out["sessions_running"], out["user_sessions"]) == (2, 1, 1)
 
 
+def test_file_io_deltas_between_captures(spark):
+    h = dt.timedelta(hours=1)
+
+    def f(t, file_id, reads, writes, stall_r, stall_w):
+        return ("SRV\\A", t, 5, file_id, "ROWS", "d:\\a", 128, None, reads, writes, reads * 8192, writes * 8192,
+                stall_r, stall_w, stall_r + stall_w)
+    rows = [f(T0, 1, 100, 10, 500, 50),
+            f(T0 + h, 1, 150, 10, 800, 50), f(T0 + h, 1, 150, 10, 800, 50),     # a copy of the capture
+            f(T0 + 3 * h, 1, 40, 20, 100, 90),                                  # restarted in between
+            f(T0 + h, 2, 7, 7, 7, 7)]                                           # only one capture
+    dbs = df(spark, "database_snap", [("SRV\\A", T0 + h, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
+    out = [r.asDict() for r in storage.file_io_deltas(df(spark, "file_snap", rows), dbs)
+           .orderBy("collected_at").collect()]
+    assert [(r["collected_at"], r["prev_collected_at"], r["interval_sec"]) for r in out] == [
+        (T0 + h, T0, 3600.0), (T0 + 3 * h, T0 + h, 7200.0)]
+    first, second = out
+    assert (first["reads"], first["writes"], first["bytes_read"], first["counters_reset"]) == (50, 0, 50 * 8192, False)
+    assert (first["avg_read_ms"], first["avg_write_ms"], first["database_name"]) == (6.0, None, "app")
+    assert (second["reads"], second["writes"], second["io_stall_read_ms"], second["counters_reset"]) == (
+        40, 20, 100, True)
+    assert (second["avg_read_ms"], second["avg_write_ms"], second["database_name"]) == (2.5, 4.5, None)
+
+
 def test_database_baseline_sizes(spark):
     dbs = df(spark, "database_snap", [(*K, 1, "master", 150, 0, "ONLINE", "SIMPLE", "MULTI_USER"),
                                       (*K, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])

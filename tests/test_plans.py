@@ -18,7 +18,8 @@ BATCH_JOBS = [
     "capture_user_activity", "event_normalize", "xe_files", "user_databases", "index_fragmentation",
     "index_maintenance_plan", "stats_update_plan", "query_regressions", "backup_history_scan",
     "latest_snapshots", "fci_health", "cluster_nodes", "cpu_by_database", "dashboard_snapshot",
-    "monthly_report",
+    "monthly_report", "index_fragmentation_trend", "errorlog_top_messages", "job_reliability", "file_io_deltas",
+    "failover_history",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
