@@ -78,6 +78,31 @@ def keep_events(parsed: DataFrame, names: Sequence[str] | None = None,
     p = parsed.filter(is_well_formed(F.col("e")))
     p = p.select(*ORIGIN, "xml_digest", F.col("e._name").alias("event_name"),
                  event_timestamp(F.col("e._timestamp")).alias("event_time"), "e")
+    return filter_events(p, names, since, until, keep)
+
+
+def stored_events(store: DataFrame, names: Sequence[str] | None = None,
+                  since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                  keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Parsed events read back from an event store, exactly as :func:`events` gives them.
+
+    The store (written by ``plans.capture.store_events``) holds each event's
+    parse and is partitioned by the UTC date of the event, so a time window
+    reads only the days it covers and nothing is parsed again.
+    """
+    df = store
+    if since is not None:
+        df = df.filter(F.col("event_date") >= F.lit(to_utc_datetime(since).date()))
+    if until is not None:
+        df = df.filter(F.col("event_date") <= F.lit(to_utc_datetime(until).date()))
+    df = df.select(*ORIGIN, "xml_digest", "event_name", "event_time", "e")
+    return filter_events(df, names, since, until, keep)
+
+
+def filter_events(p: DataFrame, names: Sequence[str] | None = None,
+                  since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                  keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The exact name, time and predicate filters on parsed events."""
     if names is not None:
         p = p.filter(F.col("event_name").isin(*names))
     if since is not None:
@@ -168,8 +193,13 @@ def incident_window(raw: DataFrame, as_of=None, start_local: str | None = None,
                     end_local: str | None = None, tz: str = "UTC") -> DataFrame:
     """Events inside the incident window, both ends included, with their local time."""
     start, end = incident_bounds(as_of, start_local, end_local, tz)
-    return distinct_rows(events(raw, since=start, until=end), "instance_name", "file_path", "file_offset",
-                         "event_time", local_wall("event_time", tz).alias("event_time_local"), "event_name",
+    return incident_window_of(events(raw, since=start, until=end), tz)
+
+
+def incident_window_of(ev: DataFrame, tz: str = "UTC") -> DataFrame:
+    """:func:`incident_window` over events already parsed and cut to the window."""
+    return distinct_rows(ev, "instance_name", "file_path", "file_offset", "event_time",
+                         local_wall("event_time", tz).alias("event_time_local"), "event_name",
                          *shred_columns(F.col("e")))
 
 

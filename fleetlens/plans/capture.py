@@ -125,12 +125,7 @@ def load_event_history(raw: DataFrame, history_path: str, as_of,
                             *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")
     rows = rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:],
                        utc_date("event_time").alias("event_date"))
-    try:
-        stored = spark.read.parquet(history_path).select("instance_name", "session_name", *EVENT_LINEAGE,
-                                                         "event_date")
-        rows = rows.join(stored, ["instance_name", "session_name", *EVENT_LINEAGE, "event_date"], "left_anti")
-    except AnalysisException:
-        pass
+    rows = _not_stored(rows, history_path, ["instance_name", "session_name", *EVENT_LINEAGE, "event_date"])
     rows = rows.persist()
     try:
         written = rows.count()
@@ -143,6 +138,44 @@ def load_event_history(raw: DataFrame, history_path: str, as_of,
     return written, bad
 
 
+def _not_stored(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is not yet in the table at ``path`` (NULLs compare equal)."""
+    spark = rows.sparkSession
+    try:
+        stored = spark.read.parquet(path).select(*key)
+    except AnalysisException:
+        return rows
+    same = [rows[c].eqNullSafe(stored[c]) for c in key]
+    return rows.join(stored, same, "left_anti")
+
+
+def store_events(raw: DataFrame, store_path: str, parsed_all: DataFrame | None = None) -> int:
+    """Append the well-formed events of ``raw``, parsed, to an event store; return rows written.
+
+    Each row keeps the event's origin, document digest, name, time and whole
+    parse, partitioned by the UTC date of the event, so the windowed event
+    operators can run over the store (``operators.events.stored_events``) and
+    read only the days they cover, without reading or parsing the XML again.
+    Events already stored are skipped, so loading the same export twice writes
+    nothing.  Exact repeated rows of the export are stored as they are and
+    counted once by the operators, as with the export itself.
+    """
+    from fleetlens.common import utc_date
+    from fleetlens.operators import events as ev
+
+    if parsed_all is None:
+        parsed_all = parsed_once(raw)
+    rows = ev.keep_events(parsed_all).withColumn("event_date", utc_date("event_time"))
+    rows = _not_stored(rows, store_path, [*ev.ORIGIN, "xml_digest", "event_date"]).persist()
+    try:
+        written = rows.count()
+        if written:
+            rows.write.mode("append").partitionBy("event_date").parquet(store_path)
+    finally:
+        rows.unpersist()
+    return written
+
+
 def capture_all(results: dict[str, DataFrame], history_root: str | None, export_folder: str | None, as_of,
                 store: bool = True, csv: bool = True) -> dict[str, DataFrame]:
     """Run a capture group: each ``{history table: result}`` is computed once, then stored and exported.

@@ -108,18 +108,24 @@ def latest_captures(snapshot: DataFrame) -> DataFrame:
     return snapshot.join(newest, K, "left_semi")
 
 
-def incident_report(raw_events: DataFrame, activity_snap: DataFrame, databases: DataFrame,
+def incident_report(raw_events: DataFrame | None, activity_snap: DataFrame, databases: DataFrame,
                     files: DataFrame, as_of=None, start_local: str | None = None,
-                    end_local: str | None = None, tz: str = "UTC") -> dict[str, DataFrame]:
+                    end_local: str | None = None, tz: str = "UTC",
+                    event_store: DataFrame | None = None) -> dict[str, DataFrame]:
     """What happened in a window: ten sections.
 
     The three event sections (errors, CPU, CPU by database) use the window and
     share one parse of the events in it, checkpointed once; the seven snapshot
-    sections show each instance's latest capture.
+    sections show each instance's latest capture.  With ``event_store`` (see
+    ``plans.capture.store_events``) the event sections read the stored parse of
+    the window's days instead of the raw export.
     """
     start, end = events.incident_bounds(as_of, start_local, end_local, tz)
-    work_root(raw_events.sparkSession)
-    ev = events.events(raw_events, since=start, until=end).checkpoint(eager=True)
+    if event_store is not None:
+        ev = events.stored_events(event_store, since=start, until=end)
+    else:
+        work_root(raw_events.sparkSession)
+        ev = events.events(raw_events, since=start, until=end).checkpoint(eager=True)
     act, dbs, fls = latest_captures(activity_snap), latest_captures(databases), latest_captures(files)
     return {
         "errors": events.errors_of(ev, tz),

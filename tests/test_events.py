@@ -304,3 +304,40 @@ def test_event_normalize_and_file_registry_match_python(spark, scale):
     files = pdf.groupby(["instance_name", "session_name", "file_path"]).size()
     want_files = [(i, report_time, s, f, int(c)) for (i, s, f), c in files.items()]
     _same(events.xe_files(_raw_of(spark, scale), REPORT_TIME), want_files)
+
+
+def test_event_store_serves_the_window_queries(spark, tmp_root):
+    import os
+
+    from fleetlens.plans import capture
+    raw = _raw_of(spark, "sf0.001")
+    path = os.path.join(tmp_root, "event_store")
+    assert capture.store_events(raw, path) > 0
+    assert capture.store_events(raw, path) == 0
+    store = spark.read.parquet(path)
+    start, end = events.incident_bounds(None, WINDOW["start_local"], WINDOW["end_local"], WINDOW["tz"])
+    tz = WINDOW["tz"]
+
+    window = events.stored_events(store, since=start, until=end)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan.split("PartitionFilters")[1]
+
+    got = events.incident_window_of(window, tz)
+    want = events.incident_window(raw, **WINDOW)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert ([tuple(r) for r in events.errors_of(window, tz, n=3).collect()]
+            == [tuple(r) for r in events.incident_errors(raw, n=3, **WINDOW).collect()])
+    assert ([tuple(r) for r in events.cpu_of(window, tz).collect()]
+            == [tuple(r) for r in events.cpu_timeline(raw, **WINDOW).collect()])
+
+    from fleetlens.plans import reports
+    snap = {t: spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet")
+            for t in ("activity_snap", "database_snap", "file_snap")}
+    args = (snap["activity_snap"], snap["database_snap"], snap["file_snap"], None,
+            WINDOW["start_local"], WINDOW["end_local"], tz)
+    from_store = reports.incident_report(None, *args, event_store=store)
+    from_raw = reports.incident_report(raw, *args)
+    for section in ("errors", "cpu", "cpu_by_database"):
+        assert (sorted(map(tuple, from_store[section].collect()), key=repr)
+                == sorted(map(tuple, from_raw[section].collect()), key=repr)), section
