@@ -159,6 +159,11 @@ def blocking_tree(spark: SparkSession, root: str, max_depth: int = 1000) -> Data
                                   max_depth)
 
 
+def blocking_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Blocking per instance and day: captures, blocked requests, longest wait and top blocking login."""
+    return activity.blocking_summary(_t(spark, root, "activity_snap"))
+
+
 def session_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, running sessions and user sessions at each capture."""
     return activity.session_counts(_t(spark, root, "activity_snap"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.common import K, top_per
+from fleetlens.common import K, top_per, utc_date
 from fleetlens.functions.text import statement_text
 from fleetlens.session import work_root
 
@@ -96,6 +96,39 @@ def top_waits(waiting_tasks: DataFrame, n: int = 20) -> DataFrame:
     return top_per(waits, K, [F.desc_nulls_last("wait_duration_ms_sum"), F.asc("wait_type")], n)
 
 
+def blocking_summary(activity: DataFrame) -> DataFrame:
+    """Blocking per instance and UTC day over the snapshot history.
+
+    Per day: captures taken, captures with at least one blocked request,
+    blocked requests (as in :func:`blocked_requests`; copies count once), the
+    longest wait of a blocked request, and the login whose sessions blocked
+    the most requests (ties by login; a blocker absent from its capture has no
+    login and is not ranked).  Every step is an aggregate combined on the map
+    side or a top-1 per day, so a busy instance is never gathered whole.
+    """
+    day = utc_date("collected_at").alias("day")
+    is_blocked = F.coalesce(F.col("request_id").isNotNull() & (F.col("blocking_session_id") != 0), F.lit(False))
+    captures = (activity.groupBy(*K).agg(F.max(is_blocked).alias("has_blocking"))
+                .groupBy("instance_name", day)
+                .agg(F.count(F.lit(1)).alias("n_captures"), F.count_if("has_blocking").alias("captures_with_blocking")))
+    blocked = (requests_of(activity).filter(F.col("blocking_session_id") != 0)
+               .select(*K, "session_id", "request_id", "blocking_session_id", "wait_time").distinct())
+    per_day = (blocked.groupBy("instance_name", day)
+               .agg(F.count(F.lit(1)).alias("blocked_requests"), F.max("wait_time").alias("max_blocked_wait_ms")))
+    logins = (activity.groupBy(*K, F.col("session_id").alias("blocking_session_id"))
+              .agg(F.max("login_name").alias("blocker_login")))
+    by_login = (blocked.join(logins, [*K, "blocking_session_id"], "left")
+                .filter(F.col("blocker_login").isNotNull())
+                .groupBy("instance_name", day, "blocker_login").agg(F.count(F.lit(1)).alias("n")))
+    top = top_per(by_login, ["instance_name", "day"], [F.desc("n"), F.asc("blocker_login")], 1)
+    return (captures.join(per_day, ["instance_name", "day"], "left")
+            .join(top, ["instance_name", "day"], "left")
+            .select("instance_name", "day", "n_captures", "captures_with_blocking",
+                    F.coalesce("blocked_requests", F.lit(0)).alias("blocked_requests"), "max_blocked_wait_ms",
+                    F.col("blocker_login").alias("top_blocker_login"), F.col("n").alias("top_blocker_blocked"))
+            .orderBy("instance_name", "day"))
+
+
 _BLOCKING_FOREST = """
 WITH RECURSIVE chain (instance_name, collected_at, session_id, parent_session, lvl, path, seen, closes)
 MAX RECURSION LEVEL {max_depth} AS (

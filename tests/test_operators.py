@@ -155,6 +155,26 @@ def _request(sid, blocker, rid=0, cpu=0, text=None, s=0, e=-1, db=5):
             "LCK_M_X", None, 10, cpu, 0, 0, 0, 0, s, e, None, text)
 
 
+def test_blocking_summary_per_day(spark):
+    def a(t, sid, login, rid=None, blocker=None, wait=None):
+        return ("SRV\\A", t, sid, login, "host", "app", 5, "running", True, rid, 5 if rid is not None else None,
+                blocker, None, None, None, None, wait, 0, 0, 0, 0, 0, None, None, None, None)
+    d1, d2 = T0, T0 + dt.timedelta(days=1)
+    rows = [a(d1, 60, "idle_owner"),                                   # an idle session that blocks
+            a(d1, 61, "u1", rid=0, blocker=60, wait=500),
+            a(d1, 61, "u1", rid=0, blocker=60, wait=500),              # a copy counts once
+            a(d1, 62, "u2", rid=0, blocker=450, wait=900),             # the blocker is absent: no login
+            a(d1 + dt.timedelta(hours=1), 70, "zeta"), a(d1 + dt.timedelta(hours=1), 71, "alpha"),
+            a(d1 + dt.timedelta(hours=1), 72, "u3", rid=0, blocker=70, wait=10),
+            a(d1 + dt.timedelta(hours=1), 73, "u4", rid=0, blocker=71, wait=20),
+            a(d1 + dt.timedelta(hours=2), 80, "u5", rid=0, blocker=0, wait=0),
+            a(d2, 90, "u6", rid=0, blocker=0, wait=0)]
+    out = [r.asDict() for r in activity.blocking_summary(df(spark, "activity_snap", rows)).collect()]
+    assert [(r["day"], r["n_captures"], r["captures_with_blocking"], r["blocked_requests"],
+             r["max_blocked_wait_ms"], r["top_blocker_login"], r["top_blocker_blocked"]) for r in out] == [
+        (d1.date(), 3, 2, 4, 900, "alpha", 1), (d2.date(), 1, 0, 0, None, None, None)]
+
+
 def test_statement_slices_and_session_database(spark):
     rows = [_request(51, 0, cpu=10, text="SELECT 1;SELECT 2", s=0, e=14),
             _request(52, 0, cpu=9, text="SELECT 1;SELECT 2", s=18, e=-1),
