@@ -195,25 +195,35 @@ def event_shred(spark: SparkSession, root: str) -> DataFrame:
     return events.event_shred(_xe(spark, root))
 
 
+def _window_as_of(raw: DataFrame, as_of, start_local, end_local):
+    """The report time a window needs: none when both of its ends are given."""
+    if as_of is None and not (start_local and end_local):
+        return event_as_of(raw)
+    return as_of
+
+
 def incident_window(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC") -> DataFrame:
     """The events of an incident window (default: the hour before the report time) with their local time."""
     raw = _xe(spark, root)
-    return events.incident_window(raw, as_of or event_as_of(raw), start_local, end_local, tz)
+    as_of = _window_as_of(raw, as_of, start_local, end_local)
+    return events.incident_window(raw, as_of, start_local, end_local, tz)
 
 
 def incident_errors(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                     tz: str = "UTC", n: int = 1000) -> DataFrame:
     """The earliest errors, attentions and deadlocks of each instance in the incident window."""
     raw = _xe(spark, root)
-    return events.incident_errors(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
+    as_of = _window_as_of(raw, as_of, start_local, end_local)
+    return events.incident_errors(raw, as_of, start_local, end_local, tz, n)
 
 
 def cpu_timeline(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
                  tz: str = "UTC") -> DataFrame:
     """Process and idle CPU over time from scheduler-monitor records in the incident window."""
     raw = _xe(spark, root)
-    return events.cpu_timeline(raw, as_of or event_as_of(raw), start_local, end_local, tz)
+    as_of = _window_as_of(raw, as_of, start_local, end_local)
+    return events.cpu_timeline(raw, as_of, start_local, end_local, tz)
 
 
 def capture_slow_calls(spark: SparkSession, root: str, min_us: int = 500_000) -> DataFrame:
@@ -429,7 +439,8 @@ def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None
                     tz: str = "UTC", n: int = 50) -> DataFrame:
     """Approximate CPU per database of the calls completed in the incident window."""
     raw = _xe(spark, root)
-    return events.cpu_by_database(raw, as_of or event_as_of(raw), start_local, end_local, tz, n)
+    as_of = _window_as_of(raw, as_of, start_local, end_local)
+    return events.cpu_by_database(raw, as_of, start_local, end_local, tz, n)
 
 
 # -- reports ------------------------------------------------------------------------------
@@ -450,12 +461,18 @@ def monthly_report(spark: SparkSession, root: str, as_of=None, n: int = 10) -> D
 
 
 def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
-                    tz: str = "UTC") -> DataFrame:
-    """What happened in a window, as one table of ten sections."""
+                    tz: str = "UTC", event_store: str | None = None) -> DataFrame:
+    """What happened in a window, as one table of ten sections.
+
+    With ``event_store`` (a folder written by ``plans.capture.store_events``) the
+    event sections read the stored parse of the window's days, not the export.
+    """
     raw = _xe(spark, root)
+    as_of = _window_as_of(raw, as_of, start_local, end_local)
+    store = spark.read.parquet(event_store) if event_store else None
     rep = reports.incident_report(raw, _t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
-                                  _t(spark, root, "file_snap"), as_of or event_as_of(raw), start_local,
-                                  end_local, tz)
+                                  _t(spark, root, "file_snap"), as_of, start_local, end_local, tz,
+                                  event_store=store)
     return reports.as_sections(rep)
 
 

@@ -164,7 +164,10 @@ def blocking_tree(activity: DataFrame, databases: DataFrame, max_depth: int = 10
     The recursion runs as one recursive CTE over ids only: the nodes are the
     distinct (session, path) pairs, grown through the distinct blocker edges, so
     a session with two requests cannot duplicate a path.  Request details are
-    joined once at the end.
+    joined once at the end.  A fleet's forest can exceed Spark's default cap on
+    rows produced by a recursive CTE, so the session's
+    ``spark.sql.cteRecursionRowLimit`` is lifted; ``max_depth`` still bounds the
+    recursion.
     """
     spark = activity.sparkSession
     limit_key = "spark.sql.cteRecursionRowLimit"
