@@ -341,3 +341,10 @@ def test_event_store_serves_the_window_queries(spark, tmp_root):
     for section in ("errors", "cpu", "cpu_by_database"):
         assert (sorted(map(tuple, from_store[section].collect()), key=repr)
                 == sorted(map(tuple, from_raw[section].collect()), key=repr)), section
+
+    from fleetlens import jobs
+    window_args = dict(start_local=WINDOW["start_local"], end_local=WINDOW["end_local"], tz=tz)
+    stored_job = jobs.incident_report(spark, data_dir("sf0.001"), event_store=path, **window_args)
+    raw_job = jobs.incident_report(spark, data_dir("sf0.001"), **window_args)
+    assert (sorted((r["section"], r["row"]) for r in stored_job.collect())
+            == sorted((r["section"], r["row"]) for r in raw_job.collect()))
