@@ -247,9 +247,10 @@ def event_normalize(spark: SparkSession, root: str, as_of=None, history_path: st
     raw = _xe(spark, root)
     as_of = as_of or event_as_of(raw)
     parsed_all = capture.parsed_once(raw)
+    rows = capture.event_history_rows(parsed_all, as_of).checkpoint(eager=True)
     capture.load_event_history(raw, history_path or os.path.join(new_run_folder(spark, "history"), "xe_events"),
-                               as_of, parsed_all=parsed_all)
-    return events.normalized_of(parsed_all, as_of)
+                               as_of, parsed_all=parsed_all, rows=rows)
+    return rows.select(*events.NORMALIZED_COLUMNS)
 
 
 def xe_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:

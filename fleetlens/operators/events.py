@@ -303,6 +303,12 @@ def capture_user_activity(raw: DataFrame, above_severity: int = 10) -> DataFrame
                      "file_path", "file_offset")
 
 
+#: Columns of the flat event history rows that :func:`event_normalize` returns, in order.
+NORMALIZED_COLUMNS = ["instance_name", "collected_at", "session_name", "event_name", "event_time", "severity",
+                      "error_number", "duration_ms", "cpu_time_ms", "logical_reads", "username", "client_host",
+                      "app_name", "database_name", "sql_text"]
+
+
 def normalize_columns(e: Column) -> list[Column]:
     """The flat event-history fields; durations and CPU from µs to whole ms."""
     return [

@@ -99,8 +99,23 @@ def parsed_once(raw: DataFrame) -> DataFrame:
     return ev.parse_all(raw).checkpoint(eager=True)
 
 
-def load_event_history(raw: DataFrame, history_path: str, as_of,
-                       parsed_all: DataFrame | None = None) -> tuple[int, int]:
+def event_history_rows(parsed_all: DataFrame, as_of) -> DataFrame:
+    """Rows of the event history for a :func:`parsed_once` result: one per distinct well-formed event.
+
+    Each row is an ``event_normalize`` row plus the event's origin, document
+    digest and UTC date (the history's partition).
+    """
+    from fleetlens.common import ts_lit, utc_date
+    from fleetlens.operators import events as ev
+
+    rows = ev.distinct_rows(ev.keep_events(parsed_all), "instance_name", "session_name", "event_name", "event_time",
+                            *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")
+    return rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:],
+                       utc_date("event_time").alias("event_date"))
+
+
+def load_event_history(raw: DataFrame, history_path: str, as_of, parsed_all: DataFrame | None = None,
+                       rows: DataFrame | None = None) -> tuple[int, int]:
     """Append the distinct well-formed events of ``raw`` to the event history.
 
     Returns ``(rows written, malformed rows dropped)``; the malformed count is
@@ -108,23 +123,18 @@ def load_event_history(raw: DataFrame, history_path: str, as_of,
     events already stored are skipped, so loading the same input again writes
     nothing.  The history is partitioned by the UTC date of the event.  The
     export is parsed once, into the checkpoint folder, and both the rows and the
-    malformed count come from that one parse; a caller that needs the parse for
-    more (see :func:`parsed_once`) passes it as ``parsed_all``.
+    malformed count come from that one parse.  A caller that needs the parse or
+    the rows for more passes them (see :func:`parsed_once` and
+    :func:`event_history_rows`), so nothing is parsed or de-duplicated twice.
     """
     import logging
 
-    from fleetlens.common import ts_lit, utc_date
     from fleetlens.functions.xml import is_well_formed
-    from fleetlens.operators import events as ev
 
-    spark = raw.sparkSession
     if parsed_all is None:
         parsed_all = parsed_once(raw)
-    parsed = ev.keep_events(parsed_all)
-    rows = ev.distinct_rows(parsed, "instance_name", "session_name", "event_name", "event_time",
-                            *ev.normalize_columns(F.col("e")), "file_path", "file_offset", "xml_digest")
-    rows = rows.select("instance_name", ts_lit(as_of).alias("collected_at"), *rows.columns[1:],
-                       utc_date("event_time").alias("event_date"))
+    if rows is None:
+        rows = event_history_rows(parsed_all, as_of)
     rows = _not_stored(rows, history_path, ["instance_name", "session_name", *EVENT_LINEAGE, "event_date"])
     rows = rows.persist()
     try:

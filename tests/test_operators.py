@@ -435,6 +435,7 @@ def test_event_normalize_job_loads_history_once(spark, tmp_root):
     first = jobs.event_normalize(spark, root, history_path=path)
     as_of = first.first()["collected_at"]
     want = events.event_normalize(spark.read.parquet(os.path.join(root, "xe_raw.parquet")), as_of)
+    assert first.columns == want.columns == events.NORMALIZED_COLUMNS
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
     stored = spark.read.parquet(path).count()
     assert stored == first.count()
