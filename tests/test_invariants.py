@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators import activity, capacity, events, storage
+from fleetlens.operators import activity, capacity, cluster, events, storage
+from fleetlens.sources import errorlog
 from fleetlens.sources.tables import read_table
 
 from conftest import data_dir
@@ -37,14 +38,15 @@ def test_growth_is_last_minus_first_without_nulls(spark, root):
     assert growth and all(growth[(r[0], r[1])] == r["last"] - r["first"] for r in ends)
 
 
-@pytest.mark.parametrize("op", ["session_counts", "top_request_waits", "io_by_drive", "blocking_tree"])
+@pytest.mark.parametrize("op", ["session_counts", "top_request_waits", "io_by_drive", "blocking_tree",
+                                "blocking_summary", "file_io_deltas"])
 def test_fleet_result_is_the_union_of_instance_results(spark, root, op):
-    act = read_table(spark, root, "activity_snap") if op != "io_by_drive" else read_table(spark, root, "file_snap")
+    act = read_table(spark, root, "file_snap" if op in ("io_by_drive", "file_io_deltas") else "activity_snap")
     dbs = read_table(spark, root, "database_snap")
 
     def run(df, d):
         fn = getattr(activity, op, None) or getattr(storage, op)
-        return fn(df, d) if op == "blocking_tree" else fn(df)
+        return fn(df, d) if op in ("blocking_tree", "file_io_deltas") else fn(df)
 
     whole = run(act, dbs)
     names = [r[0] for r in act.select("instance_name").distinct().collect()]
@@ -63,3 +65,10 @@ def test_repartitioning_changes_nothing(spark, root):
     x = activity.active_requests(act, dbs)
     y = activity.active_requests(act.repartition(7), dbs.repartition(3))
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+    fo = read_table(spark, root, "cluster_obs")
+    p, q = cluster.failover_history(fo), cluster.failover_history(fo.repartition(5, "id"))
+    assert p.exceptAll(q).count() == 0 and q.exceptAll(p).count() == 0
+    lines = read_table(spark, root, "errorlog_raw")
+    u = errorlog.errorlog_top_messages(lines, AS_OF)
+    v = errorlog.errorlog_top_messages(lines.repartition(9, "line_no"), AS_OF)
+    assert u.exceptAll(v).count() == 0 and v.exceptAll(u).count() == 0
