@@ -56,6 +56,11 @@ def backup_matrix(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.backup_matrix(_t(spark, root, "backup_obs"))
 
 
+def backup_age(spark: SparkSession, root: str) -> DataFrame:
+    """Hours since each database's last full, differential and log backup at its instance's latest capture."""
+    return dashboard.backup_age(_t(spark, root, "backup_obs"))
+
+
 def health_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One row of fleet health counters: stale backups and failed jobs in 2 hours, cluster and audit events in a day."""
     b, j, c, a = _central(spark, root)

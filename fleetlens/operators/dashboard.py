@@ -28,6 +28,31 @@ def backup_matrix(backup_status: DataFrame) -> DataFrame:
     return backup_status.select(*BACKUP_COLUMNS)
 
 
+def backup_age(backup_status: DataFrame) -> DataFrame:
+    """How old each database's newest backups are at its instance's latest capture.
+
+    Per database of the latest capture: the hours from the capture back to the
+    last full, differential and log backup (NULL when there is none), the
+    recovery model trimmed and upper-cased, whether a log backup is missing
+    under FULL recovery, and the collector's stale flag.  Repeated captures
+    (same values, new id) count once.  The latest capture is a per-instance
+    maximum combined on the map side, joined back on the capture key.
+    """
+    latest = backup_status.groupBy("instance_name").agg(F.max("collected_at").alias("collected_at"))
+    rows = (backup_status.join(latest, ["instance_name", "collected_at"], "left_semi")
+            .select("instance_name", "collected_at", "database_name", "last_full", "last_diff", "last_log",
+                    F.upper(F.trim("recovery_model")).alias("recovery_model"), "is_stale")
+            .distinct())
+
+    def hours(c: str):
+        return ((F.unix_micros("collected_at") - F.unix_micros(c)) / F.lit(3_600_000_000.0)).alias(f"{c}_age_hours")
+    missing_log = F.coalesce((F.col("recovery_model") == "FULL") & F.col("last_log").isNull(), F.lit(False))
+    return (rows.select("instance_name", "collected_at", "database_name", "recovery_model", "last_full",
+                        hours("last_full"), "last_diff", hours("last_diff"), "last_log", hours("last_log"),
+                        missing_log.alias("log_backup_missing"), "is_stale")
+            .orderBy("instance_name", F.desc_nulls_first("last_full_age_hours"), "database_name"))
+
+
 def _counters(parts: list[tuple[str, DataFrame]]) -> DataFrame:
     """One row of named counts; each part is a filtered input counted on its own.
 

@@ -58,6 +58,27 @@ def test_stale_alert_and_counters(spark):
     assert dashboard.health_summary(b, *empty[1:], AS_OF).collect()[0]["stale_backups"] == 3
 
 
+def test_backup_age_at_the_latest_capture(spark):
+    t_old, t_new = T0 - dt.timedelta(days=1), T0
+    log = dt.datetime(2024, 1, 30, 23, 0)
+    rows = [_backup(1, t_old, "a", True),                                # an older capture
+            _backup(2, t_new, "a", False, model=" full "),               # FULL without a log backup
+            _backup(3, t_new, "a", False, model=" full "),               # a repeated capture
+            _backup(4, t_new, "b", False, last_log=log, model="FULL"),
+            _backup(5, t_new, "c", None, model=None),
+            (6, "SRV\\B", t_old, "d", None, None, None, "SIMPLE", False)]
+    out = {(r["instance_name"], r["database_name"]): r.asDict()
+           for r in dashboard.backup_age(df(spark, "backup_obs", rows)).collect()}
+    assert sorted(out) == [("SRV\\A", "a"), ("SRV\\A", "b"), ("SRV\\A", "c"), ("SRV\\B", "d")]
+    a, b, c, d = (out[k] for k in sorted(out))
+    full_age = (T0 - dt.datetime(2024, 1, 30, 1, 2, 3)).total_seconds() / 3600
+    assert (a["recovery_model"], a["log_backup_missing"], a["last_full_age_hours"]) == ("FULL", True, full_age)
+    assert (a["last_diff_age_hours"], a["last_log_age_hours"], a["is_stale"]) == (None, None, False)
+    assert (b["log_backup_missing"], b["last_log_age_hours"]) == (False, 1.0)
+    assert (c["recovery_model"], c["log_backup_missing"], c["is_stale"]) == (None, False, None)
+    assert (d["collected_at"], d["last_full_age_hours"], d["log_backup_missing"]) == (t_old, None, False)
+
+
 def test_stale_summary_keeps_greatest_model(spark):
     rows = [_backup(1, T0 - dt.timedelta(days=300), "db1", True, model="SIMPLE"),
             _backup(2, T0 - dt.timedelta(days=10), "db1", True, model="FULL"),

@@ -19,7 +19,7 @@ BATCH_JOBS = [
     "index_maintenance_plan", "stats_update_plan", "query_regressions", "backup_history_scan",
     "latest_snapshots", "fci_health", "cluster_nodes", "cpu_by_database", "dashboard_snapshot",
     "monthly_report", "index_fragmentation_trend", "errorlog_top_messages", "job_reliability", "file_io_deltas",
-    "failover_history", "blocking_summary",
+    "failover_history", "blocking_summary", "backup_age",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
