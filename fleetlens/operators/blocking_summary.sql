@@ -1,7 +1,7 @@
 -- Blocking per instance and UTC day: captures, captures with a blocked request, blocked requests
 -- (copies once), the longest blocked wait, and the login that blocked most requests (ties by login).
 WITH caps AS (
-  SELECT instance_name, CAST(collected_at AS DATE) AS day,
+  SELECT instance_name, CAST(timezone('UTC', collected_at) AS DATE) AS day,
          bool_or(coalesce(request_id IS NOT NULL AND blocking_session_id <> 0, false)) AS has_blocking
   FROM activity_snap GROUP BY instance_name, collected_at
 ),
@@ -14,7 +14,7 @@ blocked AS (
   FROM activity_snap WHERE request_id IS NOT NULL AND blocking_session_id <> 0
 ),
 per_day AS (
-  SELECT instance_name, CAST(collected_at AS DATE) AS day, count(*) AS blocked_requests,
+  SELECT instance_name, CAST(timezone('UTC', collected_at) AS DATE) AS day, count(*) AS blocked_requests,
          max(wait_time) AS max_blocked_wait_ms
   FROM blocked GROUP BY ALL
 ),
@@ -22,7 +22,7 @@ logins AS (
   SELECT instance_name, collected_at, session_id, max(login_name) AS login FROM activity_snap GROUP BY ALL
 ),
 by_login AS (
-  SELECT b.instance_name, CAST(b.collected_at AS DATE) AS day, l.login, count(*) AS n
+  SELECT b.instance_name, CAST(timezone('UTC', b.collected_at) AS DATE) AS day, l.login, count(*) AS n
   FROM blocked b JOIN logins l ON l.instance_name = b.instance_name AND l.collected_at = b.collected_at
                               AND l.session_id = b.blocking_session_id
   WHERE l.login IS NOT NULL GROUP BY ALL

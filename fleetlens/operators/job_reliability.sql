@@ -1,13 +1,14 @@
 -- Per job: distinct runs of the 30 days before the report time (by collected_at), each with the
 -- latest non-null status recorded for it; failed and succeeded runs, failed share, latest run and failure.
 WITH report_time AS (
-  SELECT CAST(CAST(max(collected_at) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t FROM job_obs
+  SELECT date_trunc('day', max(timezone('UTC', collected_at))) + INTERVAL 1 DAY AS t FROM job_obs
 ),
 runs AS (
   SELECT instance_name, job_name, last_run_time,
          arg_max(last_run_status, (collected_at, id)) AS status
   FROM job_obs, report_time
-  WHERE collected_at >= report_time.t - INTERVAL 30 DAY AND collected_at < report_time.t
+  WHERE timezone('UTC', collected_at) >= report_time.t - INTERVAL 30 DAY
+    AND timezone('UTC', collected_at) < report_time.t
     AND last_run_time IS NOT NULL
   GROUP BY instance_name, job_name, last_run_time
 ),
