@@ -1,4 +1,5 @@
-"""Every query with SQL of its own returns exactly what that SQL returns, at sf0.01 and on odd rows."""
+"""Every query with SQL of its own returns exactly what that SQL returns, at sf0.01 and on odd rows,
+whatever the SQL session's time zone."""
 
 import pytest
 
@@ -33,6 +34,19 @@ def test_query_matches_its_sql_on_odd_rows(spark, odd_con, name):
     assert_same(df, odd_con, SQL[name])
 
 
+@pytest.fixture(scope="module")
+def far_zone_con():
+    c = duck(data_dir("sf0.01"))
+    c.execute("SET TimeZone='Pacific/Kiritimati'")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_sql_does_not_depend_on_the_session_zone(spark, far_zone_con, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    assert_same(df, far_zone_con, SQL[name])
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_sql_runs(con, name):
     assert con.execute(f"SELECT count(*) FROM ({SQL[name]})").fetchone()[0] >= 0
