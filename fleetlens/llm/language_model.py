@@ -133,13 +133,13 @@ def perplexities(docs: DataFrame, model: np.ndarray, keep: tuple[str, ...] = (),
     return docs.select(id_col, *keep, F.col(text_col).alias("__text")).mapInArrow(score, f"{types}, perplexity double")
 
 
-def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, id_col: str = "doc_id",
-                          text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.3,
+                          id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Which documents read like trusted ones of their language.
 
     ``trusted`` has the ids of trusted documents.  The model learns from all of them.  A document
-    is kept if its perplexity is at most the given quantile of the trusted ones in its language.
-    In a language without trusted documents, that of all trusted ones counts.
+    is kept if its perplexity is at most ``slack`` times the given quantile of the trusted ones in
+    its language, as text that isn't prose lies far above them.  In a language without trusted documents, that of all trusted ones counts.
 
     Returns one row for each input row, repeated rows included: the id, the language,
     ``perplexity``, ``threshold`` and ``kept``.  A null or empty text has no perplexity and isn't
@@ -153,7 +153,7 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float =
     at = F.percentile_approx("perplexity", quantile, 10_000)
     limits = known.groupBy(F.col(lang_col).alias("of")).agg(at.alias("own"))
     overall = known.agg(at).first()[0]
-    limit = F.coalesce("own", F.lit(overall if overall is not None else float("inf")).cast("double"))
+    limit = slack * F.coalesce("own", F.lit(overall if overall is not None else float("inf")).cast("double"))
     return (scored.join(limits, scored[lang_col].eqNullSafe(limits["of"]), "left")
             .select(id_col, lang_col, "perplexity", limit.alias("threshold"),
                     F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept")))
