@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components, stored
 from fleetlens.llm.shingles import Shingler
-from fleetlens.llm.signature_tree import Groups, SignatureTree, alike
+from fleetlens.llm.signature_tree import SignatureTree, alike, folded, may_be_alike, signature, width
 
 #: A shingle is frequent from this share of documents on.
 FREQUENT = 0.001
 
 #: Sets compared in one task.
-TASK_SETS = 1024
+TASK_SETS = 4096
 
 #: Shingles counted at a time.
 COUNTED = 1 << 21
@@ -63,7 +63,7 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's number of shingles, the hash of its set, and its keys.
+    """Each document's number of shingles, the hash of its set, its signature, and its keys.
 
     With the shingles of all documents in one order, two sets that are alike have one in common
     among their first few.  Those are the keys.  Frequent shingles come last, so documents
@@ -72,105 +72,124 @@ def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, bits, keys = [], [], [], []
             for text in batch.column("text").to_pylist():
                 s = shingler(text)
                 n = len(s)
                 sizes.append(n)
                 nodes.append(_node(s))
+                bits.append(signature(s, width(n)).tobytes() if n else b"")
                 at = np.searchsorted(frequent, s)
                 often = frequent[np.minimum(at, len(frequent) - 1)] == s if len(frequent) else np.zeros(n, bool)
                 ordered = np.concatenate([s[~often], s[often]])
                 keys.append(ordered[:n + percent * n // -100 + 1 if n else 0].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else np.array([], np.int64)))],
-                ["id", "n_shingles", "node", "keys"])
+                ["id", "n_shingles", "node", "bits", "keys"])
 
-    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, keys array<bigint>")
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, bits binary, keys array<bigint>")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of the documents in ``nodes`` (id, node)."""
+    """The shingles of the documents in ``nodes`` (id, node), as ``value``; repeated rows may repeat one."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             sets = [shingler(t) for t in batch.column("text").to_pylist()]
             # an id may stand for several texts
-            found = [(n, s) for n, s in zip(batch.column("node").to_pylist(), sets, strict=True) if _node(s) == n]
-            sets = [s for _, s in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([n for n, _ in found], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "n", "shingles"])
-
-    return (docs.join(nodes, "id").select("node", "text").mapInArrow(shingle, "node bigint, n bigint, shingles binary")
-            .dropDuplicates(["node"]))
-
+            found = [(n, len(s), s.tobytes()) for n, s in zip(batch.column("node").to_pylist(), sets, strict=True) if _node(s) == n]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.binary()])],
+                                             ["node", "n", "value"])
+
+    return docs.join(nodes, "id").select("node", "text").mapInArrow(shingle, "node bigint, n bigint, value binary")
+
+
+def _links(table: pa.Table, percent: int, exact: bool) -> pa.Table:
+    """Alike pairs of a task's sets, enough to connect its parts; unless ``exact``, pairs that may be alike."""
+    table = table.group_by("node").aggregate([("n", "min"), ("part", "min"), ("value", "min")])
+    nodes, sizes = table["node"].to_pylist(), table["n_min"].to_numpy()
+    parts = np.unique(table["part_min"].to_numpy(), return_inverse=True)[1]
+    values = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["value_min"]]
+    found: set[tuple[int, int]] = set()
+    own = np.array([width(int(n)) for n in sizes])
+    least = np.array([width(-(-percent * int(n) // 100)) for n in sizes])
+    # a set also meets smaller ones, whose signatures may be half as wide
+    for bits in np.unique(own):
+        at = np.flatnonzero((own == bits) | (least <= bits) & (own > bits))
+        bitmaps = np.stack([signature(values[i], bits) if exact else folded(values[i], bits) for i in at])
+        check = (lambda i, j: alike(values[at[i]], values[at[j]], percent)) if exact else (lambda i, j: True)
+        found.update((int(at[i]), int(at[j])) for i, j in SignatureTree(bitmaps, sizes[at], check).links(percent, parts[at]))
+    return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
+
+
+def _compared(tasks: DataFrame, percent: int, exact: bool) -> DataFrame:
+    return tasks.groupBy("place", "i", "j").applyInArrow(lambda table: _links(table, percent, exact), "a bigint, b bigint")
+
+
+def _connected(members: DataFrame, values: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links that connect all members of a key that are alike, directly or by others.
+
+    ``members`` has the key, its leader and the node, ``values`` the node, its size and its set,
+    or its signature unless ``exact``.  First every node is compared with its leaders.  Where a
+    key still has several groups, its members are compared in tasks.  Small keys share a task.
+    A key with many members is dealt to several tasks, such that every pair meets in one; what
+    is in the leader's group is never compared with its like.
+    """
+    side = lambda x: values.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("value").alias(f"of_{x}"))
+    sizes = lambda x: values.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"))
+    pairs = (members.select(F.col("leader").alias("a"), F.col("node").alias("b")).filter("a <> b").distinct()
+             .join(sizes("a"), "a").join(sizes("b"), "b")
+             .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
 
-def _check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are alike."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)
-            linked = pa.array([alike(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in sides], pa.bool_())
-            yield batch.select(["a", "b"]).filter(linked)
-
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"of_{x}"))
-    sizes = sets.select("node", "n")
-    near = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-            .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
-    return (near.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(check, "a bigint, b bigint"))
-
-
-def _check_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members of a key that belong to different groups so far.
-
-    ``members`` has the key, the node, its group and the group of the key's first node.  What is
-    in the first group is never compared with its like.  A key with many members is dealt to
-    several tasks, such that each pair from different groups still meets in one.
-    """
+            kept = []
+            for x, y, m, n in zip(*(batch.column(c).to_pylist() for c in ("of_a", "of_b", "n_a", "n_b")), strict=True):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                kept.append(alike(x, y, percent) if exact else may_be_alike(x, y, m, n, percent))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    links = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a bigint, b bigint"), "links")
+    groups = components(links)
+    part = lambda c, name: groups.select(F.col("node").alias(c), F.col("component").alias(name))
+    members = (members.join(part("node", "part"), "node", "left").join(part("leader", "first"), "leader", "left")
+               .select("key", "node", F.coalesce("part", "node").alias("part"), F.coalesce("first", "leader").alias("first")))
     other = F.col("part") != F.col("first")
     count = lambda c: F.sum(c.cast("bigint"))
     keys = (members.groupBy("key").agg(count(other).alias("others"), count(~other).alias("firsts"),
                                        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
-            .filter("others > 0"))
-    # keys with the same members need one comparison
-    keys = keys.groupBy("same", "others", "firsts").agg(F.min("key").alias("key"))
-    half = TASK_SETS // 2
-    blocks = lambda n: F.ceil(F.col(n) / half).cast("int")
-    small = F.col("others") + F.col("firsts") <= TASK_SETS
-    spot = lambda n: F.pmod(F.xxhash64("node"), F.greatest(blocks(n), F.lit(1))).cast("int")
-    upto = lambda n: F.sequence(F.lit(0), F.greatest(blocks(n), F.lit(1)) - 1)
+            # the leader has been compared with everyone, so two members are done
+            .filter("others > 0 and others + firsts > 2")
+            # keys with the same members need one comparison
+            .groupBy("same", "others", "firsts").agg(F.min("key").alias("key")))
+    left = stored(members.join(keys, "key").select("key", "node", "part", "first", "others", "firsts"), "open")
+    small = F.col("others") + F.col("firsts") <= TASK_SETS // 2
+    n_places = max(1, left.filter(small).count() // (TASK_SETS // 2))
+    shared = (left.filter(small).select("node", "part", F.pmod(F.xxhash64("key"), F.lit(n_places)).alias("place"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
+              .distinct())
+    blocks = lambda n: F.greatest(F.ceil(F.col(n) / (TASK_SETS // 2)), F.lit(1)).cast("int")
+    spot = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
     task = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
-    tasks = (F.when(small, F.array(task(F.lit(0), F.lit(0))))
-             .when(~other, F.transform(upto("others"), lambda j: task(-1 - spot("firsts"), j)))
+    # blocks of the leader's group count downward from -2, all others upward from 0
+    tasks = (F.when(~other, F.transform(upto("others"), lambda j: task(-2 - spot("firsts"), j)))
              .otherwise(F.concat(
-                 F.transform(upto("firsts"), lambda i: task(-1 - i, spot("others"))),
+                 F.transform(upto("firsts"), lambda i: task(-2 - i, spot("others"))),
                  F.transform(upto("others"), lambda j: task(F.least(j, spot("others")), F.greatest(j, spot("others")))))))
-    dealt = members.join(keys, "key").select("key", "node", "part", F.explode(tasks).alias("task")).select("*", "task.*")
-
-    def compare(table: pa.Table) -> pa.Table:
-        nodes, parts = table["node"].to_pylist(), table["part"].to_pylist()
-        groups, first = Groups(len(nodes)), {}
-        for i, part in enumerate(parts):
-            groups.join(i, first.setdefault(part, i))
-        tree = SignatureTree([np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]])
-        found = [(nodes[i], nodes[j]) for i, j in tree.pairs(percent, groups)]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return dealt.join(sets, "node").groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    dealt = left.filter(~small).select("node", "part", F.col("key").alias("place"), F.explode(tasks).alias("task")).select("node", "part", "place", "task.*")
+    return links.unionByName(_compared(shared.unionByName(dealt).join(values, "node"), percent, exact))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which documents are connected by links between those that are alike.
 
     Two documents are linked if their sets of five-word shingles share at least ``percent`` of
-    their union.  Documents with the same set are one node.  Nodes meet over keys.  First every
-    node is compared with one node of each of its keys, which joins most copies.  Then signature
-    trees compare what is still apart.  So the work follows the number of documents, not of
-    pairs, and no link between groups is missed.
+    their union.  Documents with the same set are one node, and nodes meet over keys.  Trees of
+    signatures first tell families that may be alike, missing none.  Only their sets are then
+    compared, by trees again.  Comparing stops once a group is connected, so a group of copies
+    never becomes a list of its pairs.
 
     Returns one row for each input row, repeated rows included: the id, ``n_shingles``, and
     ``component_id``, the smallest id reachable by links, its own included.  Null, empty and blank
@@ -183,15 +202,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     shared = stored(keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                     .filter("leader < last").select("key", "leader"), "keys")
     members = stored(keyed.join(shared, "key").distinct(), "members")
-    nodes = members.select("node").distinct()
-    sets = stored(_sets(texts, signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))), "sets")
-    links = stored(_check_pairs(members.select(F.col("leader").alias("a"), F.col("node").alias("b")).filter("a <> b").distinct(),
-                                sets, percent), "links")
-    first = components(links)
-    part = lambda c, name: first.select(F.col("node").alias(c), F.col("component").alias(name))
-    grouped = (members.join(part("node", "part"), "node", "left").join(part("leader", "first"), "leader", "left")
-               .select("key", "node", F.coalesce("part", "node").alias("part"), F.coalesce("first", "leader").alias("first")))
-    groups = components(links.unionByName(_check_groups(grouped, sets, percent)))
+    signatures = stored(signed.join(members.select("node").distinct(), "node", "left_semi")
+                        .groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("value")), "signatures")
+
+    families = components(_connected(members, signatures, percent, exact=False)).withColumnRenamed("component", "family")
+    families = stored(families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family"), "families")
+    sets = stored(_sets(texts, signed.join(families, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))), "sets")
+    small = families.filter(F.col("size") <= TASK_SETS)
+    n_places = max(1, small.count() // (TASK_SETS // 4))
+    together = small.select("node", F.col("node").alias("part"), F.pmod(F.xxhash64("family"), F.lit(n_places)).alias("place"),
+                            F.lit(-1).alias("i"), F.lit(-1).alias("j"))
+    links = _compared(together.join(sets, "node"), percent, exact=True)
+    large = families.filter(F.col("size") > TASK_SETS)
+    if not large.isEmpty():
+        own = members.drop("leader").join(large, "node", "left_semi")
+        own = own.join(own.groupBy("key").agg(F.min("node").alias("leader")), "key")
+        links = links.unionByName(_connected(own, sets, percent, exact=True))
+    groups = components(links)
 
     labelled = (signed.select("id", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-#: Bits of a signature, and children of a node.
-BITS, FAN_OUT = 4096, 8
+#: Children of a node.
+FAN_OUT = 8
+
+
+def width(size: int) -> int:
+    """Bits of a signature for a set of this size: a power of two, at least four for each element."""
+    return max(512, 1 << (4 * size - 1).bit_length())
+
+
+def signature(elements: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap with the bit of every element set; elements may share one."""
+    at = elements % np.uint64(bits)
+    found = np.zeros(bits, bool)
+    found[at.astype(np.int64)] = True
+    return np.packbits(found, bitorder="little").view("<u8")
+
+
+def folded(bitmap: np.ndarray, bits: int) -> np.ndarray:
+    """The same signature with fewer bits."""
+    return np.bitwise_or.reduce(bitmap.reshape(-1, bits // 64), axis=0)
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -18,6 +36,14 @@ def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def may_be_alike(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> bool:
+    """Whether two sets can be alike by their signatures and sizes."""
+    bits = 64 * min(len(a), len(b))
+    a, b = folded(a, bits), folded(b, bits)
+    hidden = min(size_a - int(np.bitwise_count(a).sum()), size_b - int(np.bitwise_count(b).sum()))
+    return 100 * (int(np.bitwise_count(a & b).sum()) + hidden) >= percent * max(size_a, size_b)
+
+
 class Groups:
     """Disjoint groups that grow together."""
 
@@ -37,20 +63,16 @@ class Groups:
 class SignatureTree:
     """A tree over sets.  Each node has a bitmap of all elements below it, and a range of sizes.
 
-    Elements may share a bit.  ``hidden`` is how many elements a set below the node has at most
-    beyond its set bits, so common bits plus that number bound what two sets share.
+    ``hidden`` is how many elements a set below the node has at most beyond its set bits, so
+    common bits plus that number bound what two sets share.  ``check`` gets the numbers of two
+    sets that may be alike, and decides.
     """
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]) if len(sets[i]) else 0, len(sets[i])))
-        bits = np.zeros((len(sets), BITS // 64), np.uint64)
-        for row, i in zip(bits, order, strict=True):
-            at = np.unique(sets[i] % np.uint64(BITS))
-            np.bitwise_or.at(row, (at // np.uint64(64)).astype(np.int64), np.uint64(1) << at % np.uint64(64))
-        sizes = np.array([len(sets[i]) for i in order], np.int64)
+    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, check: Callable[[int, int], bool] = lambda i, j: True):
+        self._check = check
+        self.members = np.lexsort((sizes, *bitmaps[:, :2].T)) if len(sizes) else np.array([], np.int64)
+        bits, sizes = bitmaps[self.members], sizes[self.members]
         hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-        self.members = order
         self.levels = [(bits, sizes, sizes, hidden)]
         while len(self.levels[-1][0]) > 1:
             bits, low, high, hidden = self.levels[-1]
@@ -58,33 +80,35 @@ class SignatureTree:
             self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at),
                                 np.maximum.reduceat(high, at), np.maximum.reduceat(hidden, at)))
 
-    def pairs(self, percent: int, groups: Groups) -> Iterator[tuple[int, int]]:
-        """Alike pairs, as many as connect all that are alike; ``groups`` says which are already connected.
+    def links(self, percent: int, parts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Alike pairs that connect ``parts``: enough of them to join all parts with an alike pair.
 
         Goes down from the root in pairs of nodes.  A pair is left out if its sizes differ too
-        much, if its common bits can't make up enough shared elements, or if both nodes are
-        one and the same group already.
+        much, if its common bits can't make up enough shared elements, or if both sets are in
+        one part already.
         """
-        top = len(self.levels) - 1
-        waiting = [(top, 0, np.array([0]))] if self.members else []
+        groups, of = Groups(int(parts.max(initial=-1)) + 1), parts[self.members]
+        waiting = [(len(self.levels) - 1, 0, np.array([0]))] if len(self.members) else []
         while waiting:
             level, a, others = waiting.pop()
+            if not level:
+                others = others[of[others] != of[a]]
             bits, low, high, hidden = self.levels[level]
             shared = np.bitwise_count(bits[others] & bits[a]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[others], hidden[a])
             # the larger set has this many elements at least, and the given share of it must be common
             largest = np.maximum(low[others], low[a])
-            may = (100 * np.minimum(high[others], high[a]) >= percent * largest) & (100 * shared >= percent * largest)
-            others = others[may]
+            others = others[(100 * np.minimum(high[others], high[a]) >= percent * largest) & (100 * shared >= percent * largest)]
             if level:
                 below = len(self.levels[level - 1][0])
-                children = np.concatenate([np.arange(o * FAN_OUT, min(below, (o + 1) * FAN_OUT)) for o in others]) if len(others) else others
+                children = (others[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+                children = children[children < below]
                 for child in range(a * FAN_OUT, min(below, (a + 1) * FAN_OUT)):
                     if len(rest := children[children >= child]):
                         waiting.append((level - 1, child, rest))
                 continue
-            i = self.members[a]
+            i = int(self.members[a])
             for b in others.tolist():
-                j = self.members[b]
-                if b != a and groups.top(i) != groups.top(j) and alike(self.sets[i], self.sets[j], percent):
-                    groups.join(i, j)
+                j = int(self.members[b])
+                if groups.top(of[a]) != groups.top(of[b]) and self._check(i, j):
+                    groups.join(of[a], of[b])
                     yield i, j
