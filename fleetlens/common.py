@@ -61,8 +61,12 @@ def local_wall(c: str | Column, tz: str) -> Column:
 
 
 def instant_from_utc_wall(c: str | Column) -> Column:
-    """The instant whose UTC wall clock is the ``TIMESTAMP_NTZ`` value ``c``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col(c)))
+    """The instant whose UTC wall clock is the ``TIMESTAMP_NTZ`` value ``c``.
+
+    It goes through text, as arithmetic would read ``c`` in the session's zone,
+    where some wall-clock times don't exist.
+    """
+    return F.concat(col(c).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def utc_date(c: str | Column) -> Column:

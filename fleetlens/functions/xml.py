@@ -40,12 +40,18 @@ _ZONED = r"(Z|[+-]\d\d:?\d\d)$"
 
 
 def parse_event(xml: str | Column) -> Column:
-    """``from_xml`` of one event document into :data:`EVENT_SCHEMA`."""
-    return F.from_xml(col(xml), EVENT_SCHEMA, XML_OPTIONS)
+    """``from_xml`` of one event document into :data:`EVENT_SCHEMA`.
+
+    The parser stops at the end of the root element, so a document with anything
+    but blanks and comments behind it gives NULL here.
+    """
+    after = F.substring_index(col(xml), "</event", -1)
+    ends = after.rlike(r"^\s*>\s*(?:<!--[^-]*(?:-[^-]+)*-->\s*)*$") | after.rlike(r"^\s*<[^<]*/>\s*$")
+    return F.when(ends, F.from_xml(col(xml), EVENT_SCHEMA, XML_OPTIONS))
 
 
 def is_well_formed(parsed: Column) -> Column:
-    return parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
 def field(children: Column, name: str) -> Column:

@@ -8,12 +8,11 @@ observation in the query's inputs.
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import (activity, alerts, capacity, cluster, dashboard, events, maintenance, storage,
+from fleetlens.operators import (activity, alerts, capacity, cluster, dashboard, events, inventory, maintenance, storage,
                                  workload)
 from fleetlens.plans import capture, reports
 from fleetlens.session import midnight_after_newest, new_run_folder
@@ -57,7 +56,7 @@ def backup_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_age(spark: SparkSession, root: str) -> DataFrame:
-    """Hours since each database's last full, differential and log backup at its instance's latest capture."""
+    """Hours since each database's last full, differential and log backup at the database's latest capture."""
     return dashboard.backup_age(_t(spark, root, "backup_obs"))
 
 
@@ -320,11 +319,7 @@ def errorlog_top_messages(spark: SparkSession, root: str, as_of=None, days: int
 
 
 def backup_history_scan(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
-    """Backup history of the 30 days before the default report time, unless bounds are given."""
-    if since is None and until is None:
-        b = _t(spark, root, "backup_obs")
-        until = midnight_after_newest((b, "collected_at"))
-        since = until - _dt.timedelta(days=30)
+    """Backup history from ``since`` to before ``until``; without bounds, all of it."""
     return repository.repository_scan(spark, root, "backup_obs", since, until)
 
 
@@ -501,3 +496,26 @@ def failover_history(spark: SparkSession, root: str) -> DataFrame:
 def file_space(spark: SparkSession, root: str) -> DataFrame:
     """Size, used and free space of every database file at each capture, fullest first."""
     return storage.file_space(_t(spark, root, "file_snap"), _t(spark, root, "database_snap"))
+
+
+# -- inventory ------------------------------------------------------------------
+
+def instance_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row of server properties for every capture."""
+    return inventory.instance_baseline(_t(spark, root, "server_properties"))
+
+
+def query_store_status(spark: SparkSession, root: str) -> DataFrame:
+    """Query-history state of every user database at every capture."""
+    return inventory.query_store_status(_t(spark, root, "database_snap"), _t(spark, root, "querystore_options"))
+
+
+def user_table_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics objects of user tables with their flags; tables are known from their indexes."""
+    objects = _t(spark, root, "index_snap").withColumnRenamed("object_type", "type")
+    return inventory.user_table_stats(_t(spark, root, "statistics"), objects)
+
+
+def dropped_databases(spark: SparkSession, root: str) -> DataFrame:
+    """User databases that disappeared from their instance, with last known size and full backup."""
+    return storage.dropped_databases(_t(spark, root, "database_snap"), _t(spark, root, "file_snap"), _t(spark, root, "backup_obs"))

@@ -165,14 +165,10 @@ def blocking_tree(activity: DataFrame, databases: DataFrame, max_depth: int = 10
     distinct (session, path) pairs, grown through the distinct blocker edges, so
     a session with two requests cannot duplicate a path.  Request details are
     joined once at the end.  A fleet's forest can exceed Spark's default cap on
-    rows produced by a recursive CTE, so the session's
-    ``spark.sql.cteRecursionRowLimit`` is lifted; ``max_depth`` still bounds the
-    recursion.
+    rows produced by a recursive CTE, so ``spark.sql.cteRecursionRowLimit`` is
+    lifted while the forest is built; ``max_depth`` still bounds the recursion.
     """
     spark = activity.sparkSession
-    limit_key = "spark.sql.cteRecursionRowLimit"
-    if spark.conf.get(limit_key, "1000000") != "-1":
-        spark.conf.set(limit_key, "-1")
     reqs = requests_of(activity)
     heads = reqs.filter(F.col("blocking_session_id") == 0).select(*K, "session_id").distinct()
     edges = (reqs.filter(F.col("blocking_session_id") != 0)
@@ -182,7 +178,14 @@ def blocking_tree(activity: DataFrame, databases: DataFrame, max_depth: int = 10
     # snapshot at each level.
     work_root(spark)
     heads, edges = heads.checkpoint(eager=True), edges.checkpoint(eager=True)
-    chains = spark.sql(_BLOCKING_FOREST.format(max_depth=int(max_depth)), heads=heads, edges=edges)
+    limit_key = "spark.sql.cteRecursionRowLimit"
+    limit = spark.conf.get(limit_key)
+    spark.conf.set(limit_key, "-1")
+    try:
+        # The level after the deepest allowed one must come out empty.
+        chains = spark.sql(_BLOCKING_FOREST.format(max_depth=int(max_depth) + 1), heads=heads, edges=edges).checkpoint(eager=True)
+    finally:
+        spark.conf.set(limit_key, limit)
     nodes = reqs.join(
         chains.withColumnRenamed("parent_session", "blocking_session_id"),
         [*K, "session_id", "blocking_session_id"], "inner")

@@ -1,10 +1,11 @@
--- Per database of each instance's latest backup capture: hours since the last full, differential and
+-- Per database at its latest backup capture: hours since the last full, differential and
 -- log backups, the recovery model trimmed and upper-cased, and a missing log backup under FULL recovery.
-WITH latest AS (SELECT instance_name, max(collected_at) AS collected_at FROM backup_obs GROUP BY instance_name),
+WITH latest AS (SELECT instance_name, database_name, max(collected_at) AS collected_at FROM backup_obs
+                WHERE database_name IS NOT NULL GROUP BY instance_name, database_name),
 rows AS (
   SELECT DISTINCT b.instance_name, b.collected_at, b.database_name, b.last_full, b.last_diff, b.last_log,
          upper(trim(b.recovery_model)) AS recovery_model, b.is_stale
-  FROM backup_obs b JOIN latest l ON l.instance_name = b.instance_name AND l.collected_at = b.collected_at
+  FROM backup_obs b JOIN latest l ON l.instance_name = b.instance_name AND l.database_name = b.database_name AND l.collected_at = b.collected_at
 )
 SELECT instance_name, timezone('UTC', collected_at) AS collected_at, database_name, recovery_model,
        timezone('UTC', last_full) AS last_full,

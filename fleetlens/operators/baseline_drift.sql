@@ -1,4 +1,4 @@
--- Each database baseline compared with the previous capture of its instance.
+-- Each database baseline compared with the previous capture that has the database.
 WITH s AS (
   SELECT instance_name, collected_at, database_id,
          sum(CASE WHEN upper(type_desc) = 'ROWS' THEN size END) AS rows_pages,
@@ -15,9 +15,9 @@ b AS (
   WHERE d.database_id > 1
 ),
 c AS (
-  SELECT instance_name, collected_at,
-         lag(collected_at) OVER (PARTITION BY instance_name ORDER BY collected_at) AS prev_collected_at
-  FROM (SELECT DISTINCT instance_name, collected_at FROM b)
+  SELECT instance_name, collected_at, database_id,
+         lag(collected_at) OVER (PARTITION BY instance_name, database_id ORDER BY collected_at) AS prev_collected_at
+  FROM (SELECT DISTINCT instance_name, collected_at, database_id FROM b)
 ),
 j AS (
   SELECT b.*, c.prev_collected_at, p.database_id AS prev_id, p.db_size_mb AS p_db, p.log_size_mb AS p_log,
@@ -28,6 +28,7 @@ j AS (
            CASE WHEN b.user_access_desc IS DISTINCT FROM p.user_access_desc THEN 'user_access_desc' END],
            lambda x: x IS NOT NULL) AS changed
   FROM b JOIN c ON c.instance_name = b.instance_name AND c.collected_at = b.collected_at
+                 AND c.database_id = b.database_id
   LEFT JOIN b p ON p.instance_name = b.instance_name AND p.collected_at = c.prev_collected_at
                AND p.database_id = b.database_id
 )

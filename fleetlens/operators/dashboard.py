@@ -29,17 +29,20 @@ def backup_matrix(backup_status: DataFrame) -> DataFrame:
 
 
 def backup_age(backup_status: DataFrame) -> DataFrame:
-    """How old each database's newest backups are at its instance's latest capture.
-
-    Per database of the latest capture: the hours from the capture back to the
-    last full, differential and log backup (NULL when there is none), the
-    recovery model trimmed and upper-cased, whether a log backup is missing
-    under FULL recovery, and the collector's stale flag.  Repeated captures
-    (same values, new id) count once.  The latest capture is a per-instance
-    maximum combined on the map side, joined back on the capture key.
+    """How old each database's newest backups are at the database's latest capture.
+
+    A capture may hold only some of an instance's databases, so each database
+    has its own latest one: the hours from it back to the last full,
+    differential and log backup (NULL when there is none), the recovery model
+    trimmed and upper-cased, whether a log backup is missing under FULL
+    recovery, and the collector's stale flag.  Repeated captures (same values,
+    new id) count once.  Rows without a database name belong to no database and
+    are left out.  The latest capture is a maximum combined on the map side.
     """
-    latest = backup_status.groupBy("instance_name").agg(F.max("collected_at").alias("collected_at"))
-    rows = (backup_status.join(latest, ["instance_name", "collected_at"], "left_semi")
+    key = ["instance_name", "database_name"]
+    named = backup_status.filter(F.col("database_name").isNotNull())
+    latest = named.groupBy(*key).agg(F.max("collected_at").alias("collected_at"))
+    rows = (named.join(latest, [*key, "collected_at"], "left_semi")
             .select("instance_name", "collected_at", "database_name", "last_full", "last_diff", "last_log",
                     F.upper(F.trim("recovery_model")).alias("recovery_model"), "is_stale")
             .distinct())

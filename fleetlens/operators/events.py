@@ -53,9 +53,10 @@ def parse_all(raw: DataFrame, names: Sequence[str] | None = None,
     ``names`` and ``since``/``until`` skip, by a cheap read of the opening tag,
     documents that cannot match.  The parse is produced by a generator so that
     the optimizer cannot copy it into the filters that follow: each document is
-    parsed exactly once.
+    parsed exactly once.  Rows are parsed where they are read; a caller with few,
+    large files can repartition ``raw`` first.
     """
-    df = spread(raw)
+    df = raw
     if names is not None:
         pre = raw_attribute("event_xml", "name")
         df = df.filter(pre.isNull() | pre.isin(*names))
@@ -129,20 +130,6 @@ def distinct_rows(ev: DataFrame, *columns: str | Column) -> DataFrame:
     return out.select(*out.columns[:len(cols)])
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    Event parsing is CPU-bound and runs where the rows are read; a large export
-    read from few files would otherwise parse on a handful of cores.  Inputs
-    already split finer than the cluster's parallelism are left alone.
-    """
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def malformed(raw: DataFrame) -> DataFrame:
     """Rows of ``raw`` whose document is not well-formed XML (the rows events() drops)."""
     return raw.filter(~is_well_formed(parse_event("event_xml")))

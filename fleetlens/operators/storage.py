@@ -123,23 +123,22 @@ _SETTINGS = ["compatibility_level", "state_desc", "recovery_model_desc", "user_a
 
 
 def baseline_drift(baselines: DataFrame) -> DataFrame:
-    """How each database's baseline moved since its instance's previous capture.
-
-    For every database baseline row: the previous capture of the same instance,
-    the change of data and log size in MB (NULL when either side is unknown),
-    the settings whose value changed, and a status: ``new`` when the database was
-    not in the previous capture (or there is none), ``changed`` when a setting
-    changed, ``same`` otherwise.  The previous capture is found on the distinct
-    captures of each instance (one row per capture), then joined on the capture
-    key, so no task holds a database's whole history.
+    """How each database's baseline moved since the database was last captured.
+
+    For every database baseline row: the latest earlier capture that has the
+    database, the change of data and log size in MB (NULL when either side is
+    unknown), the settings whose value changed, and a status: ``new`` when no
+    earlier capture has the database, ``changed`` when a setting changed,
+    ``same`` otherwise.  A capture may miss a database, so its instance's previous
+    one doesn't decide.  :func:`dropped_databases` lists those that are gone.
     """
-    captures = baselines.select(*K).distinct()
-    prev_capture = captures.withColumn(
-        "prev_collected_at", F.lag("collected_at").over(Window.partitionBy("instance_name").orderBy("collected_at")))
+    captures = baselines.select(*K, "database_id").distinct()
+    prev_capture = captures.withColumn("prev_collected_at", F.lag("collected_at").over(
+        Window.partitionBy("instance_name", "database_id").orderBy("collected_at")))
     prev = baselines.select("instance_name", F.col("collected_at").alias("prev_collected_at"), "database_id",
                             F.col("db_size_mb").alias("prev_db_size_mb"), F.col("log_size_mb").alias("prev_log_size_mb"),
                             *[F.col(c).alias(f"prev_{c}") for c in _SETTINGS], F.lit(True).alias("seen"))
-    joined = (baselines.join(prev_capture, K, "left")
+    joined = (baselines.join(prev_capture, [*K, "database_id"], "left")
               .join(prev, ["instance_name", "prev_collected_at", "database_id"], "left"))
     changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in _SETTINGS]),
                        lambda x: x.isNotNull())
@@ -168,3 +167,30 @@ def file_space(files: DataFrame, databases: DataFrame) -> DataFrame:
                     mb("size").alias("size_mb"), mb("space_used").alias("used_mb"),
                     (mb("size") - mb("space_used")).alias("free_mb"), pct.alias("used_pct"))
             .orderBy(*K, F.desc_nulls_last("used_pct"), "database_id", "file_id"))
+
+
+def dropped_databases(databases: DataFrame, files: DataFrame, backup_status: DataFrame) -> DataFrame:
+    """User databases that are missing from their instance's latest capture.
+
+    One row per database, told apart by instance and exact name: when it was last
+    captured, how many of the instance's captures came later, the size of its data
+    files then in MB, and its newest full backup in all history.  A database that
+    was away and came back isn't listed.  System databases (ids 1 to 4) only count
+    as signs of a capture.
+    """
+    captures = databases.select(*K).distinct()
+    latest = captures.groupBy("instance_name").agg(F.max("collected_at").alias("latest"))
+    seen = (databases.filter(F.col("database_id") > 4).groupBy("instance_name", F.col("name").alias("database_name"))
+            .agg(F.max(F.struct("collected_at", "database_id")).alias("last")))
+    gone = (seen.join(latest, "instance_name").filter(F.col("last.collected_at") < F.col("latest"))
+            .select("instance_name", "database_name", F.col("last.collected_at").alias("last_seen"), F.col("last.database_id").alias("database_id")))
+    missed = (gone.select("instance_name", "last_seen").distinct().join(captures, "instance_name")
+              .filter(F.col("collected_at") > F.col("last_seen"))
+              .groupBy("instance_name", "last_seen").agg(F.count(F.lit(1)).alias("captures_missed")))
+    sizes = (files.filter(F.col("type_desc") == "ROWS").groupBy(*K, "database_id").agg(_mb(F.sum("size")).alias("last_size_mb"))
+             .withColumnRenamed("collected_at", "last_seen"))
+    backups = backup_status.groupBy("instance_name", "database_name").agg(F.max("last_full").alias("last_full"))
+    return (gone.join(missed, ["instance_name", "last_seen"])
+            .join(sizes, ["instance_name", "last_seen", "database_id"], "left")
+            .join(backups, ["instance_name", "database_name"], "left")
+            .select("instance_name", "database_name", "last_seen", "captures_missed", "last_size_mb", "last_full"))

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators import maintenance, storage
+from fleetlens.schemas import history_schema
 from fleetlens.session import work_root
 from fleetlens.sources.errorlog import errorlog_entries
 from fleetlens.sources.repository import csv_export, snapshot_append
+from fleetlens.sources.tables import exists
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -56,16 +58,24 @@ def index_stats_capture(index_stats: DataFrame, history_path: str) -> int:
     return snapshot_append(index_stats_rows(index_stats), history_path, "index_stats_snapshot")
 
 
+#: What tells a stored error-log entry apart: a restarted file counts its lines from 1 again.
+_ENTRY_KEY = ["instance_name", "file_path", "line_no", "log_date"]
+
+
 def errorlog_history_append(lines: DataFrame, history_path: str) -> int:
-    """Append parsed error-log entries not yet stored (by file and first line); return rows written."""
+    """Append parsed error-log entries that the history lacks; return the rows written.
+
+    An entry that has gained lines since it was stored is appended again, and
+    :func:`errorlog_history` gives its longest version.
+    """
     spark = lines.sparkSession
     entries = errorlog_entries(lines)
-    try:
-        stored = spark.read.parquet(history_path).select("file_path", "line_no")
-        entries = entries.join(stored, ["file_path", "line_no"], "left_anti")
-    except AnalysisException:
-        pass
-    entries = entries.persist()
+    if exists(spark, history_path):
+        stored = (spark.read.schema(history_schema("audit_errorlog")).parquet(history_path)
+                  .groupBy(*_ENTRY_KEY).agg(F.max(F.length("message")).alias("stored")))
+        entries = (entries.join(stored, _ENTRY_KEY, "left")
+                   .filter(F.col("stored").isNull() | (F.length("message") > F.col("stored"))).drop("stored"))
+    entries = entries.select(*history_schema("audit_errorlog").names).persist()
     try:
         n = entries.count()
         if n:
@@ -75,6 +85,13 @@ def errorlog_history_append(lines: DataFrame, history_path: str) -> int:
     return n
 
 
+def errorlog_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The stored error-log entries, each once and in its longest version."""
+    stored = spark.read.schema(history_schema("audit_errorlog")).parquet(history_path)
+    longest = F.max_by(F.struct("log_source", "message"), F.length("message"))
+    return stored.groupBy(*_ENTRY_KEY).agg(longest.alias("entry")).select(*_ENTRY_KEY, "entry.*")
+
+
 def history_folder(df: DataFrame, *parts: str) -> str:
     return os.path.join(work_root(df.sparkSession), *parts)
 

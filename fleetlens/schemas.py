@@ -50,6 +50,11 @@ INPUTS: dict[str, str] = {
     "querystore_snap": f"{_K}, database_id int, query_id bigint, query_text_id bigint, "
                        "query_sql_text string, plan_id bigint, interval_id bigint, "
                        "avg_duration double",
+    "server_properties": f"{_K}, property string, value string",
+    "querystore_options": f"{_K}, database_id bigint, actual_state_desc string, desired_state_desc string, "
+                          "readonly_reason bigint",
+    "statistics": f"{_K}, database_id bigint, object_id bigint, name string, auto_created boolean, "
+                  "user_created boolean, no_recompute boolean, has_filter boolean",
 }
 
 #: History tables written by the capture jobs.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables a job writes for itself (history, exports, checkpoints).
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only where that is unset is a
-    folder chosen under the session's warehouse directory, and set as the
-    checkpoint folder so later calls agree.
+    It is the cluster's ``spark.checkpoint.dir``.  On a single machine without
+    that setting, a folder is chosen under the session's warehouse directory, and
+    set as the checkpoint folder so later calls agree.  On a cluster, executors
+    wouldn't see each other's files there, so an error asks for the setting.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir", None) or os.path.abspath("spark-warehouse")
     if base.startswith("file:"):
         base = base[len("file:"):]

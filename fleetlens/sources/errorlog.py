@@ -43,9 +43,9 @@ def errorlog_entries(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
           .filter(F.col("entry").isNotNull()))
     piece = F.when(F.col("is_start"), F.regexp_extract("text", _ENTRY, 3)).otherwise(F.col("text"))
     head = F.col("line_no") == F.col("entry")
-    stamp = F.try_to_timestamp(F.regexp_extract("text", _ENTRY, 1), F.lit("yyyy-MM-dd HH:mm:ss.SS"))
+    stamp = F.regexp_extract("text", _ENTRY, 1).try_cast("timestamp_ntz")
     df = df.select(*_FILE, "entry", "line_no", piece.alias("piece"),
-                   F.when(head, stamp.cast("timestamp_ntz")).alias("stamp"),
+                   F.when(head, stamp).alias("stamp"),
                    F.when(head, F.regexp_extract("text", _ENTRY, 2)).alias("source"))
     return (df.groupBy(*_FILE, "entry")
             .agg(F.max("stamp").alias("stamp"), F.max("source").alias("log_source"),
@@ -67,8 +67,7 @@ def entry_start_time(line: str | Column) -> Column:
     Every entry's ``log_date`` is the time of its opening line, so the newest
     opening line gives the newest entry without assembling entries.
     """
-    stamp = F.try_to_timestamp(F.regexp_extract(line, ENTRY_START, 1), F.lit("yyyy-MM-dd HH:mm:ss.SS"))
-    return instant_from_utc_wall(stamp.cast("timestamp_ntz"))
+    return instant_from_utc_wall(F.regexp_extract(line, ENTRY_START, 1).try_cast("timestamp_ntz"))
 
 
 def errorlog_top_messages(lines: DataFrame, as_of, days: int = 7, n: int = 20) -> DataFrame:

@@ -32,22 +32,11 @@ def cluster_membership(topology: DataFrame) -> DataFrame:
             .agg(F.min("cluster_name").alias("cluster_name")))
 
 
-#: Largest membership table (instances) that is broadcast to every task.
-BROADCAST_MEMBERS = 200_000
-
-
-def fleet_consolidate(extracts: DataFrame, topology: DataFrame,
-                      broadcast_limit: int = BROADCAST_MEMBERS) -> DataFrame:
+def fleet_consolidate(extracts: DataFrame, topology: DataFrame) -> DataFrame:
     """Every extract row once, unchanged, plus the ``cluster_name`` of its instance (NULL if unlisted).
 
-    The membership table has one row per configured instance.  It is counted
-    first: up to ``broadcast_limit`` rows it is broadcast, so the extracts are
-    never shuffled and a hot instance never gathers on one task; beyond that
-    both sides are shuffled on the instance key and adaptive execution splits
-    skewed partitions.
+    The membership table has one row per configured instance.  Adaptive execution
+    broadcasts it if it is small, and otherwise splits a hot instance's rows.
     """
-    members = cluster_membership(topology)
-    if members.count() <= broadcast_limit:
-        members = F.broadcast(members)
     return (extracts.withColumn("instance_key", F.lower("instance_name"))
-            .join(members, "instance_key", "left").drop("instance_key"))
+            .join(cluster_membership(topology), "instance_key", "left").drop("instance_key"))

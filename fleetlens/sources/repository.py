@@ -117,8 +117,12 @@ def csv_export(df: DataFrame, folder: str, name: str, as_of) -> str:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export written by :func:`csv_export` back with its schema."""
+    """Read an export written by :func:`csv_export` back with its schema.
+
+    Quotes and line breaks inside text survive, and empty text stays apart from NULL.
+    """
     return (spark.read.schema(schema).option("header", True).option("timeZone", "UTC")
+            .option("escape", '"').option("multiLine", True).option("nullValue", "\0")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

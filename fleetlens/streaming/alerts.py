@@ -76,7 +76,7 @@ def covering_ticks(t: Column, lookback: _dt.timedelta) -> Column:
 def alerts_for(rows: DataFrame, ticks: DataFrame, spec: AlertSpec, max_lines: int = 1000) -> DataFrame:
     """Alert rows ``(as_of, subject, n, body)`` for the ``ticks`` (epoch µs), from stored ``rows``."""
     per_tick = (rows.select("id", "line", F.explode(covering_ticks(F.col("t"), spec.lookback)).alias("tick"))
-                .join(F.broadcast(ticks), "tick", "left_semi"))
+                .join(ticks, "tick", "left_semi"))
     counts = per_tick.groupBy("tick").agg(F.count(F.lit(1)).alias("n"))
     if spec.line is None:
         body = F.concat(F.lit("Detected events: "), F.col("n").cast("string"))

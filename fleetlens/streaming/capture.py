@@ -43,9 +43,10 @@ class Profile:
     flush_every: str
 
 
+#: Batches start well within the delays promised, 30 s for health and 5 s for activity, to leave them time to run.
 PROFILES = {
-    "health": Profile(("error_reported", *ev.COMPLETED_CALLS), ev.is_slow_call(500_000), "30 seconds"),
-    "activity": Profile((*ev.STARTED_CALLS, "error_reported"), ev.is_user_activity(10), "5 seconds"),
+    "health": Profile(("error_reported", *ev.COMPLETED_CALLS), ev.is_slow_call(500_000), "10 seconds"),
+    "activity": Profile((*ev.STARTED_CALLS, "error_reported"), ev.is_user_activity(10), "1 second"),
 }
 
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["xe_raw", "errorlog_raw", "backup_obs", "job_obs", "db_size_obs", "audit_obs", "cluster_obs",
-          "database_snap", "file_snap", "activity_snap", "index_snap", "querystore_snap"]
+          "database_snap", "file_snap", "activity_snap", "index_snap", "querystore_snap",
+          "server_properties", "querystore_options", "statistics"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
