@@ -42,7 +42,7 @@ def test_toxicity_is_learned_and_sees_through_disguise(spark, docs):
     # Insults and labels are made up for the test.
     texts = [_prose(pick, 60) + (" you zorgle " if i % 4 == 0 else " zorgle juice " if i % 4 == 1 else " ") + _prose(pick, 60) for i in range(160)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id bigint, toxic int")
-    lexicon = toxicity.learn_lexicon(docs(texts), labels, toxicity.Training(odds=2.0))
+    lexicon = toxicity.learn_lexicon(docs(texts), labels, toxicity.Training(support=15, odds=2.0))
     texts += ["you Z0RGLE there", "you zоrglе there", None, ""]
     got = {r["doc_id"]: r for r in toxicity.toxicity(docs(texts), lexicon).collect()}
     assert [got[i]["predicted"] for i in range(120, 164)] == [int(i % 4 == 0) for i in range(120, 160)] + [1, 1, 0, 0]
