@@ -46,11 +46,11 @@ def test_plan_stays_in_the_jvm_and_partitions_windows(spark, name):
         assert spec.strip(), "unpartitioned window"
 
 
-@pytest.mark.parametrize("name,column", [("backup_history_scan", "collected_at"), ("health_summary", "collected_at"),
-                                         ("alert_failed_jobs", "collected_at"),
-                                         ("top_audit_actions", "event_time")])
-def test_time_filters_reach_the_scan(spark, name, column):
-    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+@pytest.mark.parametrize("name,column,bounds", [
+    ("backup_history_scan", "collected_at", {"since": "2024-01-10", "until": "2024-01-20"}), ("health_summary", "collected_at", {}),
+    ("alert_failed_jobs", "collected_at", {}), ("top_audit_actions", "event_time", {})])
+def test_time_filters_reach_the_scan(spark, name, column, bounds):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001"), **bounds))
     pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
     assert f"GreaterThanOrEqual({column}" in pushed and f"LessThan({column}" in pushed
 
