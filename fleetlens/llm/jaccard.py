@@ -33,7 +33,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     document has on average, whatever the size of the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, block, size, n_docs = Shingler(), [], 0, 0
+        shingler, block, size = Shingler(), [], 0
 
         def report() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(block), return_counts=True)

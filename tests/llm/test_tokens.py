@@ -64,7 +64,6 @@ def test_cuts_cost_as_little_as_trying_all():
     pick = random.Random(3)
     for _ in range(60):
         places = sorted({0, *(pick.randint(1, 120) for _ in range(25))})
-        places = [p for i, p in enumerate(places)]
         costs = [0.0] + [pick.choice([0.0, 1.0, 6.0]) for _ in places[1:]]
         if max(b - a for a, b in zip(places, places[1:])) > 32:
             continue
