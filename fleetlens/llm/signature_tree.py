@@ -9,6 +9,9 @@ import numpy as np
 #: Children of a node.
 FAN_OUT = 8
 
+#: 64-bit words of bitmaps compared at a time.
+COMPARED = 1 << 19
+
 
 def width(size: int) -> int:
     """Bits of a signature for a set of this size: a power of two, at least four for each element."""
@@ -16,10 +19,9 @@ def width(size: int) -> int:
 
 
 def signature(elements: np.ndarray, bits: int) -> np.ndarray:
-    """A bitmap with the bit of every element set; elements may share one."""
-    at = elements % np.uint64(bits)
+    """A bitmap with the bit of every element set; elements may share one.  ``bits`` is a power of two."""
     found = np.zeros(bits, bool)
-    found[at.astype(np.int64)] = True
+    found[(elements & np.uint64(bits - 1)).view(np.int64)] = True
     return np.packbits(found, bitorder="little").view("<u8")
 
 
@@ -70,7 +72,7 @@ class SignatureTree:
 
     def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, check: Callable[[int, int], bool] = lambda i, j: True):
         self._check = check
-        self.members = np.lexsort((sizes, *bitmaps[:, :2].T)) if len(sizes) else np.array([], np.int64)
+        self.members = np.lexsort((*bitmaps[:, :2].T, sizes)) if len(sizes) else np.array([], np.int64)
         bits, sizes = bitmaps[self.members], sizes[self.members]
         hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, sizes, sizes, hidden)]
@@ -88,27 +90,36 @@ class SignatureTree:
         one part already.
         """
         groups, of = Groups(int(parts.max(initial=-1)) + 1), parts[self.members]
-        waiting = [(len(self.levels) - 1, 0, np.array([0]))] if len(self.members) else []
+        top, joined = of, False
+        waiting = [(len(self.levels) - 1, np.array([0]), np.array([0]))] if len(self.members) else []
         while waiting:
-            level, a, others = waiting.pop()
-            if not level:
-                others = others[of[others] != of[a]]
+            level, a, b = waiting.pop()
             bits, low, high, hidden = self.levels[level]
-            shared = np.bitwise_count(bits[others] & bits[a]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[others], hidden[a])
+            most = max(1, COMPARED // bits.shape[1])
+            if len(a) > most:
+                waiting.append((level, a[most:], b[most:]))
+                a, b = a[:most], b[:most]
+            if not level:
+                if joined:
+                    top, joined = np.array([groups.top(i) for i in range(int(parts.max()) + 1)])[of], False
+                apart = top[a] != top[b]
+                a, b = a[apart], b[apart]
             # the larger set has this many elements at least, and the given share of it must be common
-            largest = np.maximum(low[others], low[a])
-            others = others[(100 * np.minimum(high[others], high[a]) >= percent * largest) & (100 * shared >= percent * largest)]
+            close = 100 * np.minimum(high[a], high[b]) >= percent * np.maximum(low[a], low[b])
+            a, b = a[close], b[close]
+            shared = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
+            enough = 100 * shared >= percent * np.maximum(low[a], low[b])
+            a, b = a[enough], b[enough]
             if level:
-                below = len(self.levels[level - 1][0])
-                children = (others[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-                children = children[children < below]
-                for child in range(a * FAN_OUT, min(below, (a + 1) * FAN_OUT)):
-                    if len(rest := children[children >= child]):
-                        waiting.append((level - 1, child, rest))
+                child = np.arange(FAN_OUT)
+                x, y = np.broadcast_arrays((a[:, None] * FAN_OUT + child)[:, :, None], (b[:, None] * FAN_OUT + child)[:, None, :])
+                once = (x <= y) & (y < len(self.levels[level - 1][0]))
+                if once.any():
+                    waiting.append((level - 1, x[once], y[once]))
                 continue
-            i = int(self.members[a])
-            for b in others.tolist():
-                j = int(self.members[b])
-                if groups.top(of[a]) != groups.top(of[b]) and self._check(i, j):
-                    groups.join(of[a], of[b])
+            for x, y in zip(a.tolist(), b.tolist(), strict=True):
+                i, j = int(self.members[x]), int(self.members[y])
+                if groups.top(of[x]) != groups.top(of[y]) and self._check(i, j):
+                    groups.join(of[x], of[y])
+                    joined = True
                     yield i, j
