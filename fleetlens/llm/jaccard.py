@@ -17,8 +17,11 @@ from fleetlens.llm.signature_tree import SignatureTree, alike, folded, may_be_al
 #: A shingle is frequent from this share of documents on.
 FREQUENT = 0.001
 
-#: Sets compared in one task.
-TASK_SETS = 4096
+#: Sets compared in one task, and in one that several small keys share.
+TASK_SETS, SHARED_SETS = 4096, 512
+
+#: Bits of the filter that tells which texts are needed, a power of two.  It takes 4 MB on every executor.
+FILTER_BITS = 1 << 25
 
 #: Shingles counted at a time.
 COUNTED = 1 << 21
@@ -92,6 +95,21 @@ def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, bits binary, keys array<bigint>")
 
 
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id isn't in ``ids``, so that their texts needn't be shuffled.
+
+    Every wanted id sets one bit of a bitmap of fixed size, kept in parts of 4 KB.  The more ids
+    there are, the more others pass; none that is wanted is left out.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bitmap = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "part")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns))
+
+
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingles of the documents in ``nodes`` (id, node), as ``value``; repeated rows may repeat one."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +121,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.binary()])],
                                              ["node", "n", "value"])
 
-    return docs.join(nodes, "id").select("node", "text").mapInArrow(shingle, "node bigint, n bigint, value binary")
+    return _probably_in(docs, nodes).join(nodes, "id").select("node", "text").mapInArrow(shingle, "node bigint, n bigint, value binary")
 
 
 def _links(table: pa.Table, percent: int, exact: bool) -> pa.Table:
@@ -166,7 +184,7 @@ def _connected(members: DataFrame, values: DataFrame, percent: int, exact: bool)
             .groupBy("same", "others", "firsts").agg(F.min("key").alias("key")))
     left = stored(members.join(keys, "key").select("key", "node", "part", "first", "others", "firsts"), "open")
     small = F.col("others") + F.col("firsts") <= TASK_SETS // 2
-    n_places = max(1, left.filter(small).count() // (TASK_SETS // 2))
+    n_places = max(1, left.filter(small).count() // SHARED_SETS)
     shared = (left.filter(small).select("node", "part", F.pmod(F.xxhash64("key"), F.lit(n_places)).alias("place"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
               .distinct())
     blocks = lambda n: F.greatest(F.ceil(F.col(n) / (TASK_SETS // 2)), F.lit(1)).cast("int")
@@ -198,9 +216,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = stored(_signed(texts, percent, frequent_shingles(texts)), "signed")
-    keyed = signed.select(F.explode("keys").alias("key"), "node")
-    shared = stored(keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                    .filter("leader < last").select("key", "leader"), "keys")
+    # dealt by key once, for both the count and the join
+    keyed = signed.select(F.explode("keys").alias("key"), "node").repartition("key")
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+              .filter("leader < last").select("key", "leader"))
     members = stored(keyed.join(shared, "key").distinct(), "members")
     signatures = stored(signed.join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("value")), "signatures")
