@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import (activity, alerts, capacity, cluster, dashboard, events, inventory, maintenance, storage,
-                                 workload)
+from fleetlens.operators import (activity, alerts, capacity, cluster, collection, dashboard, events, incidents, inventory,
+                                 maintenance, storage, workload)
 from fleetlens.plans import capture, reports
 from fleetlens.session import midnight_after_newest, new_run_folder
 from fleetlens.sources import errorlog, repository
@@ -519,3 +519,46 @@ def user_table_stats(spark: SparkSession, root: str) -> DataFrame:
 def dropped_databases(spark: SparkSession, root: str) -> DataFrame:
     """User databases that disappeared from their instance, with last known size and full backup."""
     return storage.dropped_databases(_t(spark, root, "database_snap"), _t(spark, root, "file_snap"), _t(spark, root, "backup_obs"))
+
+
+# -- fleet history ----------------------------------------------------------------
+
+def event_store(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Every distinct event, parsed once into a store kept by UTC date that all window queries can read.
+
+    The store is a new folder unless ``store_path`` is given.  The export is loaded
+    twice, as after a retry; the second load finds everything stored.
+    """
+    raw = _xe(spark, root)
+    path = store_path or os.path.join(new_run_folder(spark, "events"), "store")
+    parsed = capture.parsed_once(raw)
+    capture.store_events(raw, path, parsed)
+    capture.store_events(raw, path, parsed)
+    return events.stored_fields(events.stored_events(spark.read.parquet(path)))
+
+
+def incident_timeline(spark: SparkSession, root: str, start_local=None, end_local=None, tz: str = "UTC") -> DataFrame:
+    """Errors, error-log entries, failed jobs, cluster and audit events of the fleet in one timeline."""
+    return incidents.incident_timeline(_xe(spark, root), _t(spark, root, "errorlog_raw"), _t(spark, root, "job_obs"),
+                                       _t(spark, root, "cluster_obs"), _t(spark, root, "audit_obs"), start_local, end_local, tz)
+
+
+def failover_impact(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Errors and failed jobs of the instance just before and just after each failover."""
+    return incidents.failover_impact(_t(spark, root, "cluster_obs"), _xe(spark, root), _t(spark, root, "job_obs"), minutes)
+
+
+def workload_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The statement shapes that cost the fleet most."""
+    return workload.workload_digest(_xe(spark, root))
+
+
+def collection_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Last arrival and longest silence of every feed of each instance."""
+    return collection.collection_gaps(_t(spark, root, "backup_obs"), _t(spark, root, "job_obs"), _t(spark, root, "db_size_obs"),
+                                      _t(spark, root, "database_snap"), as_of)
+
+
+def db_size_forecast(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """The size each database will reach in ninety days if it keeps its trend."""
+    return capacity.db_size_forecast(_t(spark, root, "db_size_obs"), as_of, days)

@@ -44,3 +44,21 @@ def top_db_growth(db_size_daily: DataFrame, as_of, n: int = 20, days: int = 30)
         .orderBy(F.desc("growth_mb_30d"), "instance_name", "database_name")
         .limit(n)
     )
+
+
+def db_size_forecast(db_size_daily: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """The size each database reaches ``days`` after ``as_of`` if it keeps its trend.
+
+    The trend is the least-squares line through its known sizes up to ``as_of``
+    (the newest sample's date unless given).  A database with one sample has no
+    trend; a falling line ends at 0.
+    """
+    end = to_utc_datetime(as_of).date() if as_of else db_size_daily.agg(F.max("collected_on")).first()[0]
+    day, size = F.date_diff("collected_on", F.lit(end).cast("date")).cast("double"), F.col("data_size_mb").cast("double")
+    known = db_size_daily.filter((F.col("collected_on") <= F.lit(end)) & F.col("data_size_mb").isNotNull()).distinct()
+    found = known.groupBy(*_GROUP).agg(
+        F.count(F.lit(1)).alias("samples"), F.max_by("data_size_mb", "collected_on").alias("latest_size_mb"),
+        F.regr_slope(size, day).alias("slope"), F.regr_intercept(size, day).alias("now"))
+    trend = F.col("samples") > 1
+    return found.select(*_GROUP, "samples", "latest_size_mb", F.when(trend, F.round("slope", 4)).alias("mb_per_day"),
+                        F.when(trend, F.round(F.greatest(F.lit(0.0), F.col("now") + days * F.col("slope")), 2)).alias("forecast_mb"))

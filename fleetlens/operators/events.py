@@ -155,6 +155,14 @@ def event_shred(raw: DataFrame) -> DataFrame:
                          "event_name", *shred_columns(F.col("e")))
 
 
+def local_instant(wall: str, tz: str) -> _dt.datetime:
+    """The instant of an ISO wall-clock time in zone ``tz``, or of its own offset if it has one."""
+    t = _dt.datetime.fromisoformat(wall)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=ZoneInfo(tz))
+    return t.astimezone(_dt.timezone.utc)
+
+
 def incident_bounds(as_of=None, start_local: str | None = None, end_local: str | None = None,
                     tz: str = "UTC", lookback: _dt.timedelta = INCIDENT_LOOKBACK
                     ) -> tuple[_dt.datetime, _dt.datetime]:
@@ -163,16 +171,8 @@ def incident_bounds(as_of=None, start_local: str | None = None, end_local: str |
     Local wall-clock bounds are converted with the zone's real rules, so a window
     across a daylight-saving change is still exact.
     """
-    zone = ZoneInfo(tz)
-
-    def to_utc(wall: str) -> _dt.datetime:
-        t = _dt.datetime.fromisoformat(wall)
-        if t.tzinfo is None:
-            t = t.replace(tzinfo=zone)
-        return t.astimezone(_dt.timezone.utc)
-
-    end = to_utc(end_local) if end_local else to_utc_datetime(as_of)
-    start = to_utc(start_local) if start_local else end - lookback
+    end = local_instant(end_local, tz) if end_local else to_utc_datetime(as_of)
+    start = local_instant(start_local, tz) if start_local else end - lookback
     return start, end
 
 
@@ -361,3 +361,14 @@ def cpu_per_database_of(ev: DataFrame, n: int = 50) -> DataFrame:
               .agg((F.sum("cpu_us") / F.lit(1000.0)).alias("worker_time_ms_approx")))
     return top_per(per_db, ["instance_name"], [F.desc_nulls_last("worker_time_ms_approx"),
                                                F.asc_nulls_last("database_name")], n)
+
+
+def stored_fields(ev: DataFrame) -> DataFrame:
+    """Every distinct event of an event store (see ``plans.capture.store_events``) in flat, typed columns."""
+    e = F.col("e")
+    health = health_record(data(e, "systemHealth"))["schedulerMonitorEvent"]["systemHealth"]
+    percent = lambda field: F.when(F.col("event_name") == CPU_EVENT, as_int(health[field]))
+    return distinct_rows(ev, "instance_name", "session_name", "file_path", "file_offset", "event_time", "event_name",
+                         *shred_columns(e), as_long(data(e, "duration")).alias("duration_us"),
+                         as_long(data(e, "cpu_time")).alias("cpu_time_us"),
+                         percent("ProcessUtilization").alias("cpu_process_percent"), percent("SystemIdle").alias("cpu_idle_percent"))

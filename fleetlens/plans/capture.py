@@ -184,10 +184,13 @@ def store_events(raw: DataFrame, store_path: str, parsed_all: DataFrame | None =
     operators can run over the store (``operators.events.stored_events``) and
     read only the days they cover, without reading or parsing the XML again.
     Events already stored are skipped, so loading the same export twice writes
-    nothing.  Exact repeated rows of the export are stored as they are and
+    nothing.  Malformed rows are counted and logged.  Exact repeated rows of the export are stored as they are and
     counted once by the operators, as with the export itself.
     """
+    import logging
+
     from fleetlens.common import utc_date
+    from fleetlens.functions.xml import is_well_formed
     from fleetlens.operators import events as ev
 
     if parsed_all is None:
@@ -200,6 +203,8 @@ def store_events(raw: DataFrame, store_path: str, parsed_all: DataFrame | None =
             rows.write.mode("append").partitionBy("event_date").parquet(store_path)
     finally:
         rows.unpersist()
+    bad = parsed_all.filter(~is_well_formed(F.col("e"))).count()
+    logging.getLogger("fleetlens").info("event store: %d rows written, %d malformed rows dropped", written, bad)
     return written
 
 
