@@ -21,7 +21,8 @@ class CompressionBands:
     """Limits of a text's size divided by its zstandard size, by length in bytes.
 
     Longer texts of the same kind compress better, so the limits lie on lines between the given
-    lengths, on a logarithmic scale.  Prose of common European languages lies between them.
+    lengths, on a logarithmic scale.  Texts above the last length are compressed in parts of that
+    length, each on its own, so the same limits hold however long a text is.  Prose of common European languages lies between them.
     Above are repeated words, tables and filler; below are keys, encoded data and noise.  Texts
     shorter than the first length aren't judged.  A text is also rejected if more than
     ``chunk_share`` of its chunks are outside, so that a good half doesn't hide a bad one.
@@ -29,7 +30,7 @@ class CompressionBands:
 
     lengths: tuple[int, ...] = (256, 512, 1024, 2048, 4096, 8192, 16384, 65536)
     lowest: tuple[float, ...] = (1.02, 1.12, 1.25, 1.38, 1.45, 1.5, 1.5, 1.5)
-    highest: tuple[float, ...] = (1.87, 1.95, 2.08, 2.2, 2.32, 2.42, 2.5, 2.62)
+    highest: tuple[float, ...] = (1.87, 1.95, 2.08, 2.2, 2.32, 2.42, 2.55, 3.0)
     level: int = 3
     chunk_bytes: int = 4096
     chunk_share: float = 0.5
@@ -50,8 +51,9 @@ class CompressionBands:
 
     def outside(self, data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[bool, float]:
         """Whether the ratio breaks its limits, and the ratio."""
-        limits = self.limits(len(data))
-        ratio = len(data) / len(compressor.compress(data)) if data else 0.0
+        limits, part = self.limits(len(data)), self.lengths[-1]
+        size = sum(len(compressor.compress(data[i:i + part])) for i in range(0, len(data), part))
+        ratio = len(data) / size if data else 0.0
         return limits is not None and not limits[0] <= ratio <= limits[1], ratio
 
 

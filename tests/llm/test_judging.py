@@ -1,10 +1,12 @@
 """Quality rules, the language model, toxicity and personal data."""
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from fleetlens.llm import language_model, pii, quality, toxicity
@@ -25,6 +27,16 @@ def test_rules_and_compression(docs):
     assert tuple(got[5][c] for c in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words")) == (7, 7, 1, 6)
 
 
+def test_long_clean_texts_are_kept(spark, docs):
+    tables = [spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{name}.parquet")) for name in ("documents", "labels")]
+    rows = tables[0].join(tables[1].filter("quality = 1"), "doc_id").filter("lang = 'de'").orderBy("doc_id").collect()
+    clean = "\n".join({r["text"][100:160]: r["text"] for r in rows}.values())
+    table = "\n".join(f"{i * i % 97} | total | amount | {i % 7}" for i in range(40_000))
+    got = quality.quality_rules(docs([clean, clean[:300_000], table, clean[:300_000] + table])).orderBy("doc_id").collect()
+    assert len(clean) > 1_000_000 and [r["kept"] for r in got] == [True, True, False, False]
+    assert quality.CompressionBands().limits(35_000)[1] > 2.79  # legal prose such as long licences
+
+
 def test_model_probabilities_add_up_and_tell_noise_apart(spark, docs):
     pick = random.Random(2)
     texts = [_prose(pick, 120) for _ in range(40)] + ["### $$$ %%% &&& " * 20, None, ""]
