@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +33,39 @@ def longest_rising(values: list[int]) -> list[int]:
     return chain[::-1]
 
 
+def passages(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int, int, int]]:
+    """The lines of a text that aren't blank, and its shortest runs of them with enough words together.
+
+    Each comes with its hash, its first line's number among those that aren't blank and among all,
+    how many lines it has, and its words.  From every line on and up to every line there is one
+    run, the shortest; together they cover any longer passage, wherever it starts and ends.
+    """
+    numbers, hashes, words = [], [], []
+    for number, line in enumerate(text.split("\n")):
+        if line := line.strip(" "):
+            numbers.append(number)
+            hashes.append(xxhash.xxh3_64_digest(line.encode()))
+            words.append(line.count(" ") + 1)
+            yield int.from_bytes(hashes[-1], "little", signed=True), len(words) - 1, number, 1, words[-1]
+    first = total = 0
+    for last, n in enumerate(words):
+        total += n
+        runs = []
+        while total >= least_words:
+            runs.append(first)
+            total -= words[first]
+            first += 1
+        for start in runs or range(first - 1, first) if first else ():
+            if start < last:
+                run = xxhash.xxh3_64_intdigest(b"".join(hashes[start:last + 1])) - 2**63
+                yield run, start, numbers[start], last + 1 - start, sum(words[start:last + 1])
+
+
 def common_lines(lines: list[tuple[int, int, int, int]], least_words: int = LEAST_WORDS) -> list[int]:
     """Which lines of a document are in blocks that it has in common with an earlier one.
 
     ``lines`` are those that an earlier document has too: the line's number, its words, the first
-    document that has it, and its number there.  Each of these documents is aligned by the
+    document that has it, and its number there; blank lines have no number.  Each of these documents is aligned by the
     longest run of lines in the same order.  Aligned lines are one block if equally many lines
     lie between them on both sides, none of them new; a line that has moved is its own block.
     Blocks with fewer than ``least_words`` words stay.
@@ -69,23 +98,34 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 least_words: int = LEAST_WORDS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id already has.
 
-    Each repeated line leads to the first document that has it, so a line in a third of all
-    documents adds one row for each of them and never a pair of two.  Only hashes and numbers of
-    lines are joined; a document's own are aligned in one task, its partners' texts in none.
+    Each repeated line leads to the first document that has it, and so does each repeated run of
+    lines with enough words, as its lines may occur earlier in other documents.  A line in a third
+    of all documents adds one row for each of them and never a pair of two.  Only hashes and
+    numbers of lines are joined; a document's own are aligned in one task, its partners' texts in none.
 
     Rows and columns stay as they are, except for the lines removed.  With ``drop_emptied``,
     documents that have no word left are removed too.  Lines are compared without blanks around
-    them, and blank ones are ignored.  Repeated rows count as one document and are treated
+    them; blank ones are neither compared nor removed.  Repeated rows count as one document and are treated
     alike; of different texts with one id, that with the smaller hash is earlier.  Null ids and
     texts stay as they are.
     """
     text = F.col("row")[text_col]
     rows = docs.select(F.struct("*").alias("row")).select("row", F.col("row")[id_col].alias("id"), F.xxhash64(text).alias("version"))
-    line = F.trim("line")
-    lines = (rows.filter("id is not null").select("id", "version", F.posexplode(F.split(text, "\n", -1)).alias("number", "line"))
-             .filter(F.length(line) > 0)
-             .select("id", "version", "number", F.xxhash64(line).alias("hash"),
-                     (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [list(passages(t, least_words)) for t in part.column("text").to_pylist()]
+                at = pa.array([i for i, own in enumerate(found) for _ in own], pa.int32())
+                columns = list(zip(*(x for own in found for x in own))) or [()] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(at), part.column("version").take(at), pa.array(columns[0], pa.int64()),
+                     *(pa.array(c, pa.int32()) for c in columns[1:])], ["id", "version", "hash", "number", "line", "n_lines", "words"])
+
+    lines = (rows.filter("id is not null").select("id", "version", text.alias("text")).filter("text is not null")
+             .mapInArrow(split, f"id {id_type}, version bigint, hash bigint, number int, line int, n_lines int, words int"))
     document = F.struct("id", "version")
     firsts = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "version", "number")).alias("first"), F.max(document).alias("last"))
                     .filter("first.id <> last.id or first.version <> last.version")
@@ -93,18 +133,20 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             F.col("first.number").alias("there")), "lines")
     found = (lines.join(firsts, "hash").filter("id <> first_id or version <> first_version")
              .groupBy("id", "version")
-             .agg(F.collect_list(F.struct("number", "words", F.xxhash64("first_id", "first_version").alias("document"), "there")).alias("lines")))
+             .agg(F.collect_list(F.struct("number", "words", F.xxhash64("first_id", "first_version").alias("document"), "there", "line", "n_lines")).alias("lines")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
             for lines in batch.column("lines").to_pylist():
-                removed = set(common_lines([tuple(x.values()) for x in lines], least_words))
+                single = [tuple(x.values())[:4] for x in lines if x["n_lines"] == 1]
+                line = {x["number"]: x["line"] for x in lines if x["n_lines"] == 1}
+                removed = {line[i] for i in common_lines(single, least_words)}
+                removed.update(line[x["number"] + i] for x in lines if x["n_lines"] > 1 for i in range(x["n_lines"]))
                 gone.append([i in removed for i in range(max(removed) + 1)] if removed else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(gone, pa.list_(pa.bool_()))],
                                              ["id", "version", "gone"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
     removed = found.mapInArrow(align, f"id {id_type}, version bigint, gone array<boolean>").filter("gone is not null")
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.coalesce(F.get("gone", i), F.lit(False))), "\n")
     result = rows.join(removed, ["id", "version"], "left").select("row", "gone", F.when(F.col("gone").isNull(), text).otherwise(kept).alias("kept"))

@@ -80,6 +80,15 @@ def test_later_documents_lose_common_passages(docs):
     assert line_dedup.dedup_lines(docs([])).isEmpty()
 
 
+def test_passages_of_short_lines_are_removed(docs):
+    verse = ["the first line", "then a second", "and a third one", "last of all"]
+    apart = [f"{line}\nonly here {i}" for i, line in enumerate(verse)]
+    texts = [*apart, "\n".join(["start", *verse, "end"]), "\n".join(["new", *verse, "close"]), "\n \n".join(["other", *verse, "stop"])]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs(texts)).collect()}
+    assert [got[i] for i in range(5)] == texts[:5]
+    assert got[5] == "new\nclose" and got[6].split() == ["other", "stop"]
+
+
 def test_longest_rising_run():
     assert [[5, 1, 2, 9, 3][i] for i in line_dedup.longest_rising([5, 1, 2, 9, 3])] == [1, 2, 3]
     assert line_dedup.longest_rising([]) == []
