@@ -89,6 +89,12 @@ def test_passages_of_short_lines_are_removed(docs):
     assert got[5] == "new\nclose" and got[6].split() == ["other", "stop"]
 
 
+def test_double_spaced_passage_is_removed(docs):
+    spaced = "\n\n".join(["one two three", "four five six", "seven eight nine", "ten eleven"])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs([spaced, f"mine\n{spaced}\nmy end"])).collect()}
+    assert got[0] == spaced and got[1].split() == ["mine", "my", "end"]
+
+
 def test_longest_rising_run():
     assert [[5, 1, 2, 9, 3][i] for i in line_dedup.longest_rising([5, 1, 2, 9, 3])] == [1, 2, 3]
     assert line_dedup.longest_rising([]) == []
