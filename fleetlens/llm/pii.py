@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of context looked at before a span, and the score from which an added kind counts.
+#: Characters of context looked at on each side of a span, and the score from which an added kind counts.
 CONTEXT, LEAST_SCORE = 40, 0.5
 
 
@@ -47,8 +47,8 @@ class Kind:
 
     ``pattern`` is a Java regular expression; matches are the leftmost ones that don't overlap.
     ``needs`` is a pattern that every text with a match also matches, and quick to look for.
-    ``valid`` confirms a match.  A match scores ``score``, and 0.4 more after one of the
-    ``context`` words; it counts from :data:`LEAST_SCORE` on.
+    ``valid`` confirms a match.  A match scores ``score``, and 0.4 more near one of the
+    ``context`` words; it counts from :data:`LEAST_SCORE` on.  The pattern has no capturing groups.
     """
 
     name: str
@@ -73,9 +73,19 @@ BASE = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(digits(m)).between(9, 15)),
 )
 
+#: Countries by the length of their account numbers, so that a word or number after one isn't taken as its end.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items())
+
 #: Further kinds.  Those without a checksum need a word nearby that names them.
 ADDED = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z][A-Z][0-9][0-9]",
+    Kind("iban", f"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", "[A-Z][A-Z][0-9][0-9]",
          lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.6, "iban|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "[0-9]-[0-9][0-9]-[0-9]",
          lambda m: F.lit(True), 0.3, "ssn|social security|tax"),

@@ -89,8 +89,11 @@ def test_personal_data_equals_a_plain_search(docs):
         assert row["spans"] == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in PLAIN.items() for m in re.finditer(p, text) if _valid(k, m.group()))
 
 
+# Numbers and addresses are made up for the test or published as examples.
 @pytest.mark.parametrize("text,masked", [
     ("iban GB82 WEST 1234 5698 7654 32.", "iban <iban>."), ("iban GB83 WEST 1234 5698 7654 32.", "iban GB83 WEST 1234 5698 7654 32."),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "IBAN <iban> BIC COBADEFFXXX"),
+    ("NO93 8601 1117 947 12 GB82WEST12345698765432 OK", "<iban> 12 <iban> OK"),
     ("my ssn is 123-45-6789", "my ssn is <ssn>"), ("part 123-45-6789", "part 123-45-6789"), ("mail a@b.cc now", "mail <email> now"),
     ("nothing", "nothing"), (None, None)])
 def test_masking(docs, text, masked):
