@@ -98,23 +98,30 @@ def find(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, in order: start, end (exclusive, in characters), kind and score.
 
     Splitting at the matches gives the texts between them, and their lengths the positions.
+    Context is looked for on both sides.  Matches, and what has no letters between two of them, take
+    up none of the context before a span, so a heading holds for a whole list of numbers.
     """
-    pattern = F.lit(kind.pattern)
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    after = F.regexp_extract_all(text, F.lit(f"(?:{kind.pattern})(?=((?s:.{{0,{CONTEXT}}})))"), F.lit(1)) if kind.context else matches
     found = F.transform(
-        F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match")),
-        lambda x: F.struct(x["gap"].alias("gap"), x["match"].alias("match")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string,before:string>>").alias("spans"))
+        F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"), after.alias("after")),
+        lambda x: F.struct(x["gap"].alias("gap"), x["match"].alias("match"), x["after"].alias("after")))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"),
+                     F.array().cast("array<struct<start:int,end:int,match:string,near:string>>").alias("spans"))
 
     def place(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"),
-                        F.lower(F.right(x["gap"], F.lit(CONTEXT))).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"),
+        before, near = F.lit(""), F.lit("")
+        if kind.context:
+            before = F.when(x["gap"].rlike(r"\p{L}"), F.right(F.concat(state["before"], x["gap"]), F.lit(CONTEXT))).otherwise(state["before"])
+            near = F.lower(F.concat_ws("\n", before, x["after"]))
+        span = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"), near.alias("near"))
+        return F.struct(F.coalesce(end, start).alias("at"), before.alias("before"),
                         F.when(x["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
     def score(x: Column) -> Column:
-        near = F.when(x["before"].rlike(kind.context), 0.4).otherwise(0.0) if kind.context else F.lit(0.0)
+        near = F.when(x["near"].rlike(kind.context), 0.4).otherwise(0.0) if kind.context else F.lit(0.0)
         return F.lit(kind.score) + near
 
     spans = F.filter(F.aggregate(found, begin, place)["spans"], lambda x: (score(x) >= LEAST_SCORE) & kind.valid(x["match"]))

@@ -94,6 +94,9 @@ def test_personal_data_equals_a_plain_search(docs):
     ("iban GB82 WEST 1234 5698 7654 32.", "iban <iban>."), ("iban GB83 WEST 1234 5698 7654 32.", "iban GB83 WEST 1234 5698 7654 32."),
     ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "IBAN <iban> BIC COBADEFFXXX"),
     ("NO93 8601 1117 947 12 GB82WEST12345698765432 OK", "<iban> 12 <iban> OK"),
+    ("SSN 123-45-6789, 234-56-7890", "SSN <ssn>, <ssn>"), ("123-45-6789 (SSN)", "<ssn> (SSN)"),
+    ("SSN\n" + "123-45-6789\n" * 60, "SSN\n" + "<ssn>\n" * 60),
+    ("SSN 123-45-6789. " + "Other words. " * 4 + "234-56-7890", "SSN <ssn>. " + "Other words. " * 4 + "234-56-7890"),
     ("my ssn is 123-45-6789", "my ssn is <ssn>"), ("part 123-45-6789", "part 123-45-6789"), ("mail a@b.cc now", "mail <email> now"),
     ("nothing", "nothing"), (None, None)])
 def test_masking(docs, text, masked):
