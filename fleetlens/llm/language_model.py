@@ -1,159 +1,194 @@
-"""A Kneser-Ney model of characters, and document quality by its perplexity."""
+"""A model of word pairs, and document quality by its perplexity."""
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters in an n-gram, and the bits of one: a to z, other letters, digits, blanks, line ends,
-#: punctuation of sentences, and all other signs.
-ORDER, BITS = 4, 5
-OTHER_LETTER, DIGIT, BLANK, LINE, POINT, SIGN = range(26, 32)
-
-#: Characters of a text that are looked at together.
-PART = 1 << 20
-
-
-def _classes() -> np.ndarray:
-    """The class of every character up to U+FFFF; the last entry stands for all later ones."""
-    found = np.full(1 << 16, SIGN, np.uint32)
-    for code in range(1 << 16):
-        char = chr(code)
-        if char.isalpha():
-            low = char.lower()
-            found[code] = ord(low) - 97 if len(low) == 1 and "a" <= low <= "z" else OTHER_LETTER
-        elif unicodedata.category(char)[0] == "N":
-            found[code] = DIGIT
-        elif char.isspace():
-            found[code] = LINE if char == "\n" else BLANK
-        elif char in ".,;:!?'\"()-":
-            found[code] = POINT
-    return found
-
-
-_CLASSES: np.ndarray | None = None
-
-
-def ngrams(text: str) -> Iterator[np.ndarray]:
-    """The n-grams that end at each character, as numbers, in parts; line ends stand before the text."""
-    global _CLASSES
-    if _CLASSES is None:
-        _CLASSES = _classes()
-    before = np.full(ORDER - 1, LINE, np.uint32)
-    for start in range(0, len(text), PART):
-        codes = np.frombuffer(text[start:start + PART].encode("utf-32-le", "surrogatepass"), "<u4")
-        symbols = np.concatenate([before, _CLASSES[np.minimum(codes, len(_CLASSES) - 1)]])
-        before = symbols[1 - ORDER:]
-        n = len(codes)
-        gram = symbols[:n]
-        for i in range(1, ORDER):
-            gram = gram << BITS | symbols[i:i + n]
-        yield gram
-
-
-def count_ngrams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each n-gram occurs in all texts.
-
-    Tasks count their own documents, and the counts are added up n-gram by n-gram.  There are
-    ``2 ** (ORDER * BITS)`` n-grams at most, about a million, whatever the size of the corpus.
-    """
-    size = 1 << ORDER * BITS
+from fleetlens.llm.components import stored
+from fleetlens.llm.shingles import Shingler
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for gram in ngrams(text or ""):
-                    if len(gram) > size // 8:
-                        total += np.bincount(gram, minlength=size)
-                    else:
-                        np.add.at(total, gram, 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["gram", "n"])
-
-    counts = np.zeros(size, np.int64)
-    rows = docs.select(text_col).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 1, 2, and 3 or more, by how many n-grams have counts of 1 to 4."""
-    n = [int((counts == i).sum()) for i in range(1, 5)]
-    if not all(n):
-        return np.array([0.0, 0.5, 0.5, 0.5])  # too few n-grams to estimate from
-    share = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0.0, *(i + 1 - (i + 2) * share * n[i + 1] / n[i] for i in range(3))], 0.0, [0.0, 1.0, 2.0, 3.0])
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of every n-gram, given those before it.
-
-    Interpolated, modified Kneser-Ney smoothing.  The longest n-grams go by their counts, shorter
-    ones by how many different characters precede them.
+#: Words of documents that are dealt out together, and characters of all texts for each shard of the counts.
+PART_WORDS, SHARD_CHARS = 1 << 21, 1 << 24
+
+#: How many occurrences of a word the share of the next word in all texts counts for.
+PRIOR = 100.0
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, compressed; the high bytes, mostly zeros, lie together."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8")
+
+
+class Part:
+    """Some documents as numbers of words, with the keys of their distinct words and word pairs.
+
+    ``words`` has each word's place in ``vocabulary``, ``pairs`` each word's place among the
+    distinct pairs of a word and the one before it; the first word of a text has none before it.
+    ``keys`` are even for words and odd for pairs, and ``order`` sorts them.
     """
-    width = 1 << BITS
-    levels = [counts]
-    while len(levels[0]) > width:
-        levels.insert(0, (levels[0].reshape(width, -1) > 0).sum(axis=0))
-    p = np.full(width, 1 / width)
-    for level in levels:
-        table = level.reshape(-1, width).astype(np.float64)
-        kind = np.minimum(table, 3).astype(np.int64)
-        off = _discounts(level)[kind]
-        total = table.sum(axis=1, keepdims=True)
-        shorter = np.tile(p.reshape(-1, width), (max(1, len(table) * width // p.size), 1))[:len(table)]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mixed = (table - off + off.sum(axis=1, keepdims=True) * shorter) / total
-        p = np.where(total > 0, mixed, shorter).reshape(-1)
-    return np.log(p).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, keep: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The perplexity of each text per character, with the columns ``keep`` after the id; null without text.
-
-    ``model`` has one number for each of a million n-grams, 4 MB in all, and goes to every task.
+
+    def __init__(self, vocabulary: np.ndarray, words: np.ndarray, lengths: np.ndarray):
+        self.vocabulary, self.words, self.lengths = vocabulary, words.astype(np.int64), lengths.astype(np.int64)
+        self.ends = np.cumsum(self.lengths)
+        size = len(vocabulary)
+        self.before = np.concatenate([[size], self.words[:-1]])[:len(words)]
+        starts = (self.ends - self.lengths)[self.lengths > 0]
+        self.before[starts] = size
+        distinct, self.pairs = np.unique(self.before * (size + 1) + self.words, return_inverse=True)
+        known = np.append(vocabulary, np.uint64(0))
+        mixed = (known[distinct // (size + 1)] * _ODD ^ known[distinct % (size + 1)]) * _ODD
+        self.keys = np.concatenate([vocabulary, (mixed ^ mixed >> np.uint64(31)) | np.uint64(1)])
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen documents."""
+        at = np.repeat(chosen, self.lengths)
+        size = len(self.vocabulary)
+        return np.concatenate([np.bincount(self.words[at], minlength=size), np.bincount(self.pairs[at], minlength=len(self.keys) - size)])
+
+    def perplexities(self, counts: np.ndarray, n_words: int, n_distinct: int, trusted: np.ndarray) -> Iterator[tuple[float | None, float | None]]:
+        """Each document's perplexity per word, and its distinct pairs per word; null without words.
+
+        ``counts`` are those of the keys in all trusted documents.  A trusted document's own words
+        are taken off, so that it is judged like any other.
+        """
+        size = len(self.vocabulary)
+        single, double = np.append(counts[:size], 0), counts[size:]
+        for end, n, own in zip(self.ends.tolist(), self.lengths.tolist(), trusted.tolist()):
+            if not n:
+                yield None, None
+                continue
+            at = slice(end - n, end)
+            word, before, pair = single[self.words[at]], single[self.before[at]], double[self.pairs[at]]
+            _, where, times = np.unique(self.pairs[at], return_inverse=True, return_counts=True)
+            if own:
+                pair = pair - times[where]
+                seen, places, often = np.unique(self.words[at], return_inverse=True, return_counts=True)
+                word = word - often[places]
+                found = np.minimum(np.searchsorted(seen, self.before[at]), len(seen) - 1)
+                before = before - np.where(seen[found] == self.before[at], often[found], 0)
+            share = (word + 0.5) / (n_words - own * n + 0.5 * (n_distinct + 1))
+            yield float(np.exp(-np.log((pair + PRIOR * share) / (before + PRIOR)).mean())), len(times) / n
+
+
+def perplexities(docs: DataFrame, keep: tuple[str, ...] = (), text_col: str = "text", trusted_col: str = "trusted") -> DataFrame:
+    """The perplexity of each text per word under a model of the trusted ones, and its distinct word pairs per word.
+
+    A word's probability after another goes by how often trusted texts have the pair, smoothed
+    with the word's share in all of them.  Documents are dealt out in parts.  Every part sends its
+    distinct words and pairs, with its counts in trusted texts, to shards by ranges of their
+    hashes.  A shard adds up the counts and answers each part, so no task holds all of them.
     """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_shards = 1 + (docs.agg(F.sum(F.length(text_col))).first()[0] or 0) // SHARD_CHARS
+    kept = docs.select(*keep, trusted_col)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, number = Shingler(), TaskContext.get().partitionId() << 24
+        rows, hashes = [], []
+
+        def part() -> pa.RecordBatch:
+            vocabulary, words = np.unique(np.concatenate(hashes) & ~np.uint64(1), return_inverse=True)
+            lengths = np.array([len(h) for h in hashes])
+            own = Part(vocabulary, words, lengths)
+            table = pa.Table.from_batches(rows)
+            counts = own.counts(table[trusted_col].to_numpy())[own.order]
+            keys = own.keys[own.order]
+            ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32), np.arange(n_shards + 1))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table)
+            sent = [(i, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]), None, None)
+                    for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
+            sent.append(((number ^ number >> 24) % n_shards, _packed(np.diff(vocabulary, prepend=np.uint64(0))), _packed(words), _packed(lengths), sink.getvalue().to_pybytes()))
+            shard, *data = zip(*sent)
+            return pa.RecordBatch.from_arrays([pa.array([number] * len(sent), pa.int64()), pa.array(shard, pa.int32()),
+                                               *(pa.array(d, pa.binary()) for d in data)], ["part", "shard", "a", "b", "lengths", "rows"])
+
         for batch in batches:
-            found = []
-            for text in batch.column("__text").to_pylist():
-                total = sum(float(model[gram].sum(dtype=np.float64)) for gram in ngrams(text or ""))
-                found.append(float(np.exp(-total / len(text))) if text else None)
-            names = [n for n in batch.schema.names if n != "__text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.float64())], [*names, "perplexity"])
-
-    kept = docs.select(id_col, *keep)
+            for start in range(0, batch.num_rows, 1024):
+                some = batch.slice(start, 1024)
+                rows.append(some.select([n for n in some.schema.names if n != "__text"]))
+                hashes += [shingler.words(t) for t in some.column("__text").to_pylist()]
+                if sum(map(len, hashes)) > PART_WORDS:
+                    yield part()
+                    rows, hashes, number = [], [], number + 1
+        if rows:
+            yield part()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        asked = table.filter(pa.compute.is_null(table["rows"]))
+        keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in asked["a"].to_pylist()]
+        distinct, where = np.unique(np.concatenate([np.array([], np.uint64), *keys]), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, where, np.concatenate([np.array([], np.uint64), *map(_unpacked, asked["b"].to_pylist())]).astype(np.int64))
+        words = total[distinct & np.uint64(1) == 0]
+        ends = np.cumsum([len(k) for k in keys])
+        answers = [_packed(total[where[end - len(k):end]]) for end, k in zip(ends, keys)]
+        about = _packed(np.array([words.sum(), (words > 0).sum()]))
+        answered = pa.table({"part": asked["part"], "shard": asked["shard"], "a": pa.array(answers, pa.binary()), "b": pa.array([about] * len(keys), pa.binary()),
+                             "lengths": asked["lengths"], "rows": asked["rows"]})
+        return pa.concat_tables([answered, table.filter(pa.compute.is_valid(table["rows"]))])
+
+    def score(table: pa.Table) -> pa.Table:
+        own = table.filter(pa.compute.is_valid(table["rows"])).to_pylist()[0]
+        answers = table.filter(pa.compute.is_null(table["rows"])).sort_by("shard")
+        part = Part(np.cumsum(_unpacked(own["a"]), dtype=np.uint64), _unpacked(own["b"]), _unpacked(own["lengths"]))
+        counts = np.zeros(len(part.keys), np.int64)
+        counts[part.order] = np.concatenate([_unpacked(x) for x in answers["a"].to_pylist()])
+        n_words, n_distinct = np.sum([_unpacked(x) for x in answers["b"].to_pylist()], axis=0).tolist()
+        rows = pa.ipc.open_stream(own["rows"]).read_all()
+        found = list(part.perplexities(counts, n_words, n_distinct, rows[trusted_col].to_numpy()))
+        return (rows.append_column("perplexity", pa.array([f[0] for f in found], pa.float64()))
+                .append_column("variety", pa.array([f[1] for f in found], pa.float64())))
+
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return docs.select(id_col, *keep, F.col(text_col).alias("__text")).mapInArrow(score, f"{types}, perplexity double")
+    sent = "part bigint, shard int, a binary, b binary, lengths binary, rows binary"
+    return (docs.select(*keep, trusted_col, F.col(text_col).alias("__text")).mapInArrow(deal, sent)
+            .groupBy("shard").applyInArrow(add_up, sent)
+            .groupBy("part").applyInArrow(score, f"{types}, perplexity double, variety double"))
 
 
-def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.3,
+def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
                           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Which documents read like trusted ones of their language.
 
-    ``trusted`` has the ids of trusted documents.  The model learns from all of them.  A document
-    is kept if its perplexity is at most ``slack`` times the given quantile of the trusted ones in
-    its language, as text that isn't prose lies far above them.  In a language without trusted documents, that of all trusted ones counts.
+    ``trusted`` has the ids of trusted documents.  The model learns from all of them, and judges
+    each without its own words.  A document is kept if its perplexity is at most the given
+    quantile of the trusted ones in its language.  Repeated words are easy to foresee, so it also
+    needs as many distinct word pairs for its length as that share of them has.  In a language
+    without trusted documents, the limits of all trusted ones count.
 
     Returns one row for each input row, repeated rows included: the id, the language,
-    ``perplexity``, ``threshold`` and ``kept``.  A null or empty text has no perplexity and isn't
-    kept; null languages count as one.  Without trusted texts every text is kept.  Other columns
-    are left out.
+    ``perplexity``, ``threshold`` and ``kept``.  A text without words has no perplexity and isn't
+    kept; null languages count as one.  Without trusted texts every other text is kept.  Other
+    columns are left out.
     """
-    ids = trusted.select(F.col(id_col)).filter(F.col(id_col).isNotNull()).distinct()
-    model = kneser_ney(count_ngrams(docs.join(ids, id_col, "left_semi"), text_col))
-    scored = perplexities(docs, model, (lang_col,), id_col, text_col)
-    known = scored.join(ids, id_col, "left_semi")
-    at = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = known.groupBy(F.col(lang_col).alias("of")).agg(at.alias("own"))
-    overall = known.agg(at).first()[0]
-    limit = slack * F.coalesce("own", F.lit(overall if overall is not None else float("inf")).cast("double"))
+    ids = trusted.select(F.col(id_col).alias("__id")).filter("__id is not null").distinct()
+    marked = docs.select(id_col, lang_col, text_col).join(ids, F.col(id_col) == F.col("__id"), "left").withColumn("trusted", F.col("__id").isNotNull())
+    scored = stored(perplexities(marked, (id_col, lang_col), text_col), "perplexities")
+    most = F.percentile_approx("perplexity", quantile, 10_000)
+    least = F.percentile_approx("variety", 1 - quantile, 10_000)
+    known = scored.filter("trusted")
+    limits = known.groupBy(F.col(lang_col).alias("of")).agg(most.alias("most"), least.alias("least"))
+    overall = known.agg(most, least).first()
+    limit = F.coalesce("most", F.lit(float("inf") if overall[0] is None else overall[0]))
+    varied = F.col("variety") >= F.coalesce("least", F.lit(overall[1] or 0.0))
     return (scored.join(limits, scored[lang_col].eqNullSafe(limits["of"]), "left")
             .select(id_col, lang_col, "perplexity", limit.alias("threshold"),
-                    F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept")))
+                    F.coalesce((F.col("perplexity") <= limit) & varied, F.lit(False)).alias("kept")))

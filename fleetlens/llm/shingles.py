@@ -62,11 +62,8 @@ class Shingler:
         hashes *= _PLACE[0]
         return hashes ^ (hashes >> np.uint64(29))
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        """Distinct shingles in order; a shorter text is one shingle, one without words none.
-
-        Words are separated by ASCII white space, and only A to Z are taken as lower case.
-        """
+    def words(self, text: str | None) -> np.ndarray:
+        """The hash of every word, in the order of the text."""
         data = np.frombuffer((text or "").encode(), np.uint8)
         blocks = []
         while len(data) > BLOCK:
@@ -76,7 +73,14 @@ class Shingler:
             end = min(len(data), end + int(spaces.argmax())) if end < len(data) else len(data)
             blocks.append(self._words(data[:end]))
             data = data[end:]
-        hashes = np.concatenate([*blocks, self._words(data)]) if blocks else self._words(data)
+        return np.concatenate([*blocks, self._words(data)]) if blocks else self._words(data)
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """Distinct shingles in order; a shorter text is one shingle, one without words none.
+
+        Words are separated by ASCII white space, and only A to Z are taken as lower case.
+        """
+        hashes = self.words(text)
         n = len(hashes)
         if n == 0:
             return hashes

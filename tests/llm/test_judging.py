@@ -1,10 +1,11 @@
 """Quality rules, the language model, toxicity and personal data."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
-import numpy as np
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -37,15 +38,43 @@ def test_long_clean_texts_are_kept(spark, docs):
     assert quality.CompressionBands().limits(35_000)[1] > 2.79  # legal prose such as long licences
 
 
-def test_model_probabilities_add_up_and_tell_noise_apart(spark, docs):
+def _plain_perplexity(text, others):
+    """By the counts of all words and pairs in other texts."""
+    split = [t.split() for t in others]
+    word = Counter(w for t in split for w in t)
+    pair = Counter(p for t in split for p in zip(t, t[1:]))
+    own, total = text.split(), 0.0
+    for before, w in zip([None, *own], own):
+        share = (word[w] + 0.5) / (sum(word.values()) + 0.5 * (len(word) + 1))
+        # the first word of a text counts as a pair with the text's start, which has no count of its own
+        first = sum(t[:1] == [w] for t in split) if before is None else pair[before, w]
+        total -= math.log((first + language_model.PRIOR * share) / (word[before] + language_model.PRIOR))
+    return math.exp(total / len(own))
+
+
+def test_perplexity_equals_plain_counts(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
+    pick = random.Random(6)
+    texts = [" ".join(pick.choice("abcdefgh") for _ in range(40)) for _ in range(20)] + ["a b new", None, " \n"]
+    frame = docs(texts).withColumn("trusted", F.col("doc_id") < 12)
+    got = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(frame, ("doc_id",)).collect()}
+    for i, text in enumerate(texts[:21]):
+        assert got[i] == pytest.approx(_plain_perplexity(text, [t for j, t in enumerate(texts[:12]) if j != i]))
+    assert len(got) == 23 and got[21] is None and got[22] is None
+
+
+def test_model_tells_noise_and_repeats_apart(docs):
     pick = random.Random(2)
     texts = [_prose(pick, 120) for _ in range(40)] + ["### $$$ %%% &&& " * 20, None, ""]
+    often = texts[0].split()[0]
+    texts += [f"{often} " * 200, " | ".join(texts[1].split()[:3]) + " | " + " | ".join(f"x{i}" for i in range(100))]
     frame = docs(texts)
-    model = language_model.kneser_ney(language_model.count_ngrams(frame.limit(40)))
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, 1 << language_model.BITS).sum(axis=1), 1, atol=1e-3)
     trusted = frame.filter("doc_id < 30").select("doc_id")
-    kept = {r["doc_id"]: r["kept"] for r in language_model.quality_by_perplexity(frame, trusted).collect()}
-    assert all(kept[i] for i in range(40)) and not any(kept[i] for i in (40, 41, 42))
+    got = {r["doc_id"]: r for r in language_model.quality_by_perplexity(frame, trusted).collect()}
+    limit = max(got[i]["perplexity"] for i in range(30))
+    assert all(r["threshold"] == limit for r in got.values())
+    assert [got[i]["kept"] for i in range(45)] == [i < 40 and got[i]["perplexity"] <= limit for i in range(45)]
+    assert sum(got[i]["kept"] for i in range(40)) >= 39
     assert language_model.quality_by_perplexity(frame.limit(0), trusted).isEmpty()
 
 
