@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 #: Rows of one index block, and queries that meet a block in one task.
 BLOCK_ROWS, QUERY_ROWS = 65_536, 512
 
-#: Quantised components stay below this, so that no score leaves 64 bits.
-LARGEST = 1 << 26
+#: Scores that are possible stay below this, which leaves room for the sums on the way in 64 bits.
+LARGEST = 1 << 60
 
 _INDEX = "block int, ids binary, low binary, bits binary, slices binary"
 
@@ -24,10 +24,12 @@ def quantise(vector: Column, scale: float) -> Column:
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
-    """Rows with an id and only finite components that fit, as (id, v)."""
-    fits = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST / scale, F.lit(False)))
-    return (df.filter(F.col(id_col).isNotNull() & fits)
-            .select(F.col(id_col).cast("bigint").alias("id"), quantise(F.col(vector_col), scale).alias("v")))
+    """Rows with an id and only finite components, as (id, v), with the largest and the summed size of the components."""
+    finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    sizes = F.transform(vector_col, lambda x: F.abs(x.cast("double")) * F.lit(float(scale)) + 1)
+    return (df.filter(F.col(id_col).isNotNull() & finite)
+            .select(F.col(id_col).cast("bigint").alias("id"), quantise(F.col(vector_col), scale).alias("v"),
+                    F.array_max(sizes).alias("largest"), F.aggregate(sizes, F.lit(0.0), lambda a, x: a + x).alias("total")))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -143,13 +145,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: float = 64
 
     Returns ``query_id``, ``rank`` from 1, the vector's id as ``id_col``, and ``score``.  Ties go
     to smaller ids, and a query never finds its own id.  Rows take no part if the id or vector
-    is null, or a component is null, not finite or 2**26 or more after scaling.  Of rows that
-    repeat an id, the one with the smallest vector counts.  Shorter vectors end in zeros.  If
+    is null, or a component is null or not finite.  Components so large that a score could leave 64
+    bits are an error.  Of rows that repeat an id, the one with the smallest vector counts.  Shorter vectors end in zeros.  If
     either table is empty, so is the result.  Other columns are ignored.
     """
     rows = _usable(vectors, id_col, vector_col, scale)
-    asked = _usable(queries, id_col, vector_col, scale).groupBy("id").agg(F.min("v").alias("v"))
-    n_blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+    wanted = _usable(queries, id_col, vector_col, scale)
+    asked = wanted.groupBy("id").agg(F.min("v").alias("v"))
+    n_rows, largest = rows.agg(F.count("*"), F.max("largest")).first()
+    total = wanted.agg(F.max("total")).first()[0]
+    if largest and total and max(largest, total, largest * total) >= LARGEST:
+        raise ValueError(f"scores could leave 64 bits: components reach {largest:g} after scaling, and a query's sum {total:g}")
+    rows = rows.select("id", "v")
+    n_blocks = max(1, math.ceil(n_rows / BLOCK_ROWS))
     n_groups = max(1, math.ceil(asked.count() / QUERY_ROWS))
     index = (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
              .groupBy("block").applyInArrow(_index_block, _INDEX))

@@ -27,6 +27,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), vectors).isEmpty() and topk.top_k(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_top_k_takes_large_components(spark):
+    make = lambda *rows: spark.createDataFrame(list(rows), "vec_id bigint, embedding array<double>")
+    vectors = make((1, [2.0**21, 1.0]), (2, [-3.0 * 2**21, 0.5]), (3, [1.0, 1.0]))
+    got = [tuple(r)[1:] for r in topk.top_k(vectors.filter("vec_id = 1"), vectors, k=2).orderBy("rank").collect()]
+    assert got == [(1, 3, 2**33 + 4096), (2, 2, -3 * 2**54 + 2048)]
+    with pytest.raises(ValueError, match="64 bits"):
+        topk.top_k(make((1, [1e12])), vectors)
+
+
 def _similar(texts):
     """Component of each text by comparing all pairs."""
     sets = []
