@@ -1,15 +1,19 @@
 """Ready-made jobs over the tables of a training corpus: ``job(spark, root)``.
 
-``root`` holds ``documents``, ``labels`` and ``embeddings`` as Parquet.  Tokenizer files are
+``root`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.  Tokenizer files are
 looked up in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, jaccard, language_model, line_dedup, packing, pii, quality, token_counts, topk, toxicity
+from fleetlens.llm import (bpe, jaccard, language_model, lexical_search, licenses, line_dedup, packing, pii, quality, token_counts, topk,
+                           toxicity, vector_codes)
+from fleetlens.llm.components import stored
 from fleetlens.llm.encoders import tokenizer_path
 from fleetlens.sources.tables import table_path
 
@@ -86,3 +90,29 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     lexicon = toxicity.learn_lexicon(docs, _table(spark, root, "labels").filter(~held_out()))
     return toxicity.toxicity(docs, lexicon).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words, to find leaked items."""
+    return lexical_search.search(_table(spark, root, "benchmark"), _table(spark, root, "documents"), k=20)
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Which licences every document names or has the notice of, and where the common names stand."""
+    templates = (*licenses.PHRASES, *licenses.MORE_PHRASES, *licenses.NOTICES)
+    label = F.array(*(F.lit(t.label) for t in templates))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.get(label, s["template"])))), ",")
+    base = F.filter("spans", lambda s: s["template"] < len(licenses.PHRASES))
+    first = F.transform("base", lambda s: s["first"])
+    return (licenses.scan(_table(spark, root, "documents"), templates).withColumn("base", base)
+            .select("doc_id", "n_words", F.size("base").cast("bigint").alias("n_base"), F.array_min(first).alias("first_word"),
+                    F.array_max(first).alias("last_word"), labels(F.col("base")).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                    F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score")))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's four-byte code and error, with the error of its label and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(_table(spark, root, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = vector_codes.with_group_total(stored(codes, "vector-codes"), "label", "error", "label_error")
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
