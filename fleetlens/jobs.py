@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import (activity, alerts, capacity, cluster, collection, dashboard, events, incidents, inventory,
-                                 maintenance, storage, workload)
-from fleetlens.plans import capture, reports
+from fleetlens.operators import (activity, alerts, capacity, changes, cluster, collection, compliance, dashboard, events, incidents,
+                                 inventory, maintenance, storage, workload)
+from fleetlens.plans import capture, job_runs, logins, reports
 from fleetlens.session import midnight_after_newest, new_run_folder
 from fleetlens.sources import errorlog, repository
+from fleetlens.sources.catalog import server_view
 from fleetlens.sources.tables import read_table, stream_table
 
 
@@ -24,6 +25,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return server_view(_t(spark, root, "catalog_snap"), name)
+
+
 def _central(spark, root):
     return (_t(spark, root, "backup_obs"), _t(spark, root, "job_obs"),
             _t(spark, root, "cluster_obs"), _t(spark, root, "audit_obs"))
@@ -425,23 +430,22 @@ def cluster_nodes(spark: SparkSession, root: str) -> DataFrame:
     return cluster.cluster_nodes(_t(spark, root, "cluster_obs"))
 
 
-def health_capture(spark: SparkSession, root: str, history_path: str | None = None,
+def health_capture(spark: SparkSession, root: str, history_root: str | None = None,
                    export_folder: str | None = None, store: bool = True, csv: bool = True,
                    as_of=None) -> DataFrame:
-    """The health capture: cluster health computed once, stored in history and exported as CSV."""
-    db, ce = _t(spark, root, "database_snap"), _t(spark, root, "cluster_obs")
-    run = new_run_folder(spark, "health")
-    return capture.health_capture(db, ce, history_path or os.path.join(run, "health_fci"),
+    """The health capture: cluster and replica health computed once, stored in history and exported as CSV.
+
+    Returns the cluster health; the replicas' is in the history table ``health_hadr``.
+    """
+    db, run = _t(spark, root, "database_snap"), new_run_folder(spark, "health")
+    return capture.health_capture(fci_health(spark, root), hadr_health(spark, root), history_root or run,
                                   export_folder or os.path.join(run, "exports"),
-                                  as_of or midnight_after_newest((db, "collected_at")), store, csv)
+                                  as_of or midnight_after_newest((db, "collected_at")), store, csv)["health_fci"]
 
 
-def cpu_by_database(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
-                    tz: str = "UTC", n: int = 50) -> DataFrame:
-    """Approximate CPU per database of the calls completed in the incident window."""
-    raw = _xe(spark, root)
-    as_of = _window_as_of(raw, as_of, start_local, end_local)
-    return events.cpu_by_database(raw, as_of, start_local, end_local, tz, n)
+def cpu_by_database(spark: SparkSession, root: str, start=None, end=None, minutes: int = 60, n: int = 50) -> DataFrame:
+    """Approximate CPU per database of cached statements last run in the hour before each capture, or in a given window."""
+    return inventory.cpu_by_database(_view(spark, root, "plan_cache"), _t(spark, root, "database_snap"), start, end, minutes, n)
 
 
 # -- reports ------------------------------------------------------------------------------
@@ -516,6 +520,46 @@ def user_table_stats(spark: SparkSession, root: str) -> DataFrame:
     return inventory.user_table_stats(_t(spark, root, "statistics"), objects)
 
 
+def config_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Every server setting with its running and configured value."""
+    return inventory.config_baseline(_view(spark, root, "configurations"))
+
+
+def security_config_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The seven settings that matter for security, with their running values."""
+    return inventory.security_config_audit(_view(spark, root, "configurations"))
+
+
+def security_principals(spark: SparkSession, root: str) -> DataFrame:
+    """The principals that people and programs log in with."""
+    return inventory.security_principals(_view(spark, root, "principals"))
+
+
+def edition_features(spark: SparkSession, root: str) -> DataFrame:
+    """Edition-specific features that each database uses."""
+    return inventory.edition_features(_view(spark, root, "sku_features"), _t(spark, root, "database_snap"))
+
+
+def top_memory_clerks(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The largest memory consumers of each instance at each capture."""
+    return inventory.top_memory_clerks(_view(spark, root, "memory_clerks"), n)
+
+
+def hadr_health(spark: SparkSession, root: str) -> DataFrame:
+    """Role and synchronization health of each availability-group replica where the feature is on."""
+    return inventory.hadr_health(_view(spark, root, "ag_replicas"), _t(spark, root, "server_properties"))
+
+
+def server_policy_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each server compresses backups and keeps small queries serial."""
+    return compliance.server_policy_check(_view(spark, root, "policy_facts"))
+
+
+def database_policy_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each database creates and updates its statistics by itself."""
+    return compliance.database_policy_check(_view(spark, root, "policy_facts"), _t(spark, root, "database_snap"))
+
+
 def dropped_databases(spark: SparkSession, root: str) -> DataFrame:
     """User databases that disappeared from their instance, with last known size and full backup."""
     return storage.dropped_databases(_t(spark, root, "database_snap"), _t(spark, root, "file_snap"), _t(spark, root, "backup_obs"))
@@ -562,3 +606,36 @@ def collection_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def db_size_forecast(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
     """The size each database will reach in ninety days if it keeps its trend."""
     return capacity.db_size_forecast(_t(spark, root, "db_size_obs"), as_of, days)
+
+
+def setting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a server setting or property had, with the period it held."""
+    return changes.setting_history(_view(spark, root, "configurations"), _t(spark, root, "server_properties"))
+
+
+def replica_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When replicas were unhealthy, and how many cluster events fell into that time."""
+    return changes.replica_outages(hadr_health(spark, root), _t(spark, root, "cluster_obs"))
+
+
+def incident_detection(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
+    """The incidents of each instance, as windows of errors, failed jobs and cluster events."""
+    return incidents.incident_detection(_xe(spark, root), _t(spark, root, "job_obs"), _t(spark, root, "cluster_obs"), gap_minutes)
+
+
+def job_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per finished job run, from the history in ``folder`` (a new one unless given).
+
+    The observations are loaded twice, as after a retry; the second load writes nothing.
+    """
+    observations, folder = _t(spark, root, "job_obs"), folder or new_run_folder(spark, "job-runs")
+    job_runs.load_job_runs(observations, folder)
+    job_runs.load_job_runs(observations, folder)
+    return job_runs.job_runs(spark, folder)
+
+
+def login_review(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Which logins are used, since when and from how many hosts, from summaries kept at ``path`` (new unless given)."""
+    path = path or new_run_folder(spark, "logins")
+    logins.load_logins(_view(spark, root, "principals"), _t(spark, root, "activity_snap"), _xe(spark, root), path)
+    return logins.login_review(spark, path)

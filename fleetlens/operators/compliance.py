@@ -1,45 +1,77 @@
-"""Policy checks: named boolean rules over server and database facts.
+"""Policy checks: rules kept as rows and tested against facts kept as rows.
 
-A rule is a boolean ``Column``; a NULL fact fails its rule.  Results are long:
-one ``(policy, passed)`` row per rule and server or database.
+A rule says what one fact must be; a policy passes if all of its rules do.  A
+new policy needs new rows, not code, and so does a new fact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.common import K
 
+RULE_SCHEMA = "policy string, fact string, comparison string, wanted string"
+
+#: Backup compression on by default; cost threshold for parallelism of at least 30.
+SERVER_RULES = [
+    ("BackupCompressionDefault", "BackupCompressionDefault", "=", "1"),
+    ("CostThresholdForParallelism", "CostThresholdForParallelism", ">=", "30"),
+]
+
+#: Automatic statistics creation and update both enabled.
+DATABASE_RULES = [
+    ("AutoStatistics", "AutoCreateStatisticsEnabled", "=", "1"),
+    ("AutoStatistics", "AutoUpdateStatisticsEnabled", "=", "1"),
+]
+
+#: Rules that one check can have: they become part of its plan.
+MAX_RULES = 1000
+
+
+def rules(spark: SparkSession, rows: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Rules from rows of policy, fact, comparison (``=``, ``<>``, ``<``, ``<=``, ``>`` or ``>=``) and wanted value."""
+    return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
-def server_policies() -> dict[str, Column]:
-    """Backup compression on by default; cost threshold for parallelism of at least 30."""
-    return {
-        "BackupCompressionDefault": F.col("backup_compression_default") == F.lit(True),
-        "CostThresholdForParallelism": F.col("cost_threshold_for_parallelism") >= 30,
-    }
+def holds(value: Column, comparison: Column, wanted: Column) -> Column:
+    """Whether ``value`` compares with ``wanted`` as asked: equality as text, order as numbers; null if it can't be told."""
+    number, limit = value.try_cast("double"), wanted.try_cast("double")
+    return (F.when(comparison == "=", value == wanted).when(comparison == "<>", value != wanted)
+            .when(comparison == "<", number < limit).when(comparison == "<=", number <= limit)
+            .when(comparison == ">", number > limit).when(comparison == ">=", number >= limit))
 
 
-def database_policies() -> dict[str, Column]:
-    """Automatic statistics creation and update both enabled."""
-    return {
-        "AutoStatistics": F.col("auto_create_statistics_enabled") & F.col("auto_update_statistics_enabled"),
-    }
+def _check(facts: DataFrame, keys: list[str], policies: DataFrame) -> DataFrame:
+    """``(policy, passed)`` for every policy and every ``keys`` that has facts; a missing or null fact fails."""
+    rows = policies.limit(MAX_RULES + 1).collect()
+    if not 0 < len(rows) <= MAX_RULES:
+        raise ValueError(f"a check takes 1 to {MAX_RULES} rules")
+    known = facts.groupBy(*keys).agg(F.collect_set(F.struct("name", "value")).alias("facts"))
 
+    def passes(rule) -> Column:
+        own = F.filter("facts", lambda f: f["name"] == rule["fact"])
+        met = lambda f: F.coalesce(holds(f["value"], F.lit(rule["comparison"]), F.lit(rule["wanted"])), F.lit(False))
+        return (F.size(own) > 0) & F.forall(own, met)
 
-def _check(facts: DataFrame, keys: list[str], policies: dict[str, Column]) -> DataFrame:
-    checks = F.array(*[F.struct(F.lit(name).alias("policy"), F.coalesce(rule, F.lit(False)).alias("passed"))
-                       for name, rule in policies.items()])
-    return facts.select(*keys, F.inline(checks))
+    verdicts = []
+    for policy in sorted({r["policy"] for r in rows}):
+        all_met = reduce(Column.__and__, [passes(r) for r in rows if r["policy"] == policy])
+        verdicts.append(F.struct(F.lit(policy).alias("policy"), all_met.alias("passed")))
+    return known.select(*keys, F.inline(F.array(*verdicts)))
 
 
-def server_policy_check(server_facts: DataFrame, policies: dict[str, Column] | None = None) -> DataFrame:
-    """``(policy, passed)`` per server capture; a NULL fact fails."""
-    return _check(server_facts, [c for c in K if c in server_facts.columns], policies or server_policies())
+def server_policy_check(facts: DataFrame, policies: DataFrame | None = None) -> DataFrame:
+    """``(policy, passed)`` for every server at every capture; facts without a database are the server's."""
+    spark = facts.sparkSession
+    return _check(facts.filter(F.col("database_id").isNull()), K, policies or rules(spark, SERVER_RULES))
 
 
-def database_policy_check(database_facts: DataFrame, policies: dict[str, Column] | None = None) -> DataFrame:
-    """``(database_name, policy, passed)`` per database capture; a NULL fact fails."""
-    keys = [c for c in K if c in database_facts.columns] + ["database_name"]
-    return _check(database_facts, keys, policies or database_policies())
+def database_policy_check(facts: DataFrame, databases: DataFrame, policies: DataFrame | None = None) -> DataFrame:
+    """``(policy, passed)`` for every database at every capture; the name is null where the capture doesn't list it."""
+    spark = facts.sparkSession
+    checked = _check(facts.filter(F.col("database_id").isNotNull()), [*K, "database_id"], policies or rules(spark, DATABASE_RULES))
+    names = databases.select(*K, F.col("database_id").cast("bigint").alias("database_id"), F.col("name").alias("database_name"))
+    return checked.join(names, [*K, "database_id"], "left").select(*K, "database_id", "database_name", "policy", "passed")

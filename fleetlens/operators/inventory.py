@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.common import K, local_wall, top_per, ts_lit
+from fleetlens.common import K, top_per, ts_lit
 
 #: Server properties read into an instance baseline, with their output column.
 INSTANCE_PROPERTIES = [
@@ -64,40 +64,44 @@ def fci_health(server_properties: DataFrame) -> DataFrame:
                        F.col("MachineName").alias("machine_name"), F.col("ServerName").alias("server_name"))
 
 
-def hadr_health(groups: DataFrame, replicas: DataFrame, replica_states: DataFrame,
-                server_properties: DataFrame) -> DataFrame:
+def hadr_health(replicas: DataFrame, server_properties: DataFrame) -> DataFrame:
     """Role and synchronization health of each availability-group replica.
 
     Only captures whose ``IsHadrEnabled`` property is on are reported (a
-    semi-join); role and health come from the replica's state.
+    semi-join).  A replica whose role and health are both unknown has no state
+    and is left out.
     """
     enabled = server_properties.filter((F.col("property") == "IsHadrEnabled") & _flag(F.col("value"))).select(*K)
-    return (replicas.join(groups, [*K, "group_id"]).join(replica_states, [*K, "replica_id"])
-            .join(enabled, K, "left_semi")
-            .select(*K, F.col("name").alias("ag_name"), "role_desc",
-                    F.col("synchronization_health_desc").alias("sync_health_desc"), "replica_server_name"))
+    known = F.coalesce("role_desc", "synchronization_health_desc").isNotNull()
+    return (replicas.filter(known).join(enabled, K, "left_semi")
+            .select(*K, "ag_name", "role_desc", F.col("synchronization_health_desc").alias("sync_health_desc"),
+                    F.col("name").alias("replica_server_name")))
 
 
 def config_baseline(configurations: DataFrame) -> DataFrame:
-    """Every server setting with its running and configured value, by name."""
-    return configurations.select(*K, "name", "value_in_use", "value", "description").orderBy(*K, "name")
+    """Every server setting with its running and configured value; names in lower case, as some captures shout."""
+    return configurations.select(*K, F.lower("name").alias("name"), "value_in_use", "value", "description")
 
 
 def security_config_audit(configurations: DataFrame) -> DataFrame:
     """The seven security-relevant settings with their running values; no verdict is given."""
     wanted = [s.lower() for s in SECURITY_SETTINGS]
-    return (configurations.filter(F.lower("name").isin(*wanted))
-            .select(*K, "name", "value_in_use", "description").orderBy(*K, "name"))
+    return config_baseline(configurations).filter(F.col("name").isin(*wanted)).drop("value")
 
 
 def security_principals(principals: DataFrame) -> DataFrame:
-    """Server principals that are SQL logins, Windows logins or Windows groups, by name."""
-    return principals.filter(F.col("type").isin(*LOGIN_PRINCIPAL_TYPES)).orderBy(*K, "name")
+    """Server principals that are SQL logins, Windows logins or Windows groups."""
+    return principals.filter(F.col("type").isin(*LOGIN_PRINCIPAL_TYPES))
 
 
-def edition_features(sku_features: DataFrame) -> DataFrame:
-    """Edition-specific features persisted in each database (all columns pass through)."""
-    return sku_features
+def edition_features(sku_features: DataFrame, databases: DataFrame) -> DataFrame:
+    """Edition-specific features persisted in each database, which keep it from moving to a lesser edition.
+
+    The name is null where the capture doesn't list the database.
+    """
+    names = databases.select(*K, F.col("database_id").cast("bigint").alias("database_id"), F.col("name").alias("database_name"))
+    return (sku_features.join(names, [*K, "database_id"], "left")
+            .select(*K, "database_id", "database_name", F.col("name").alias("feature_name"), "feature_id"))
 
 
 def cluster_nodes(nodes: DataFrame | None, schema: str = "instance_name string, collected_at timestamp, "
@@ -110,9 +114,9 @@ def cluster_nodes(nodes: DataFrame | None, schema: str = "instance_name string,
 
 
 def top_memory_clerks(memory_clerks: DataFrame, n: int = 50) -> DataFrame:
-    """The ``n`` largest memory consumers of each capture, not grouped, so a name can repeat."""
-    return top_per(memory_clerks.select(*K, F.col("type").alias("clerk_name"), "pages_kb"), K,
-                   [F.desc("pages_kb"), F.asc("clerk_name")], n)
+    """The ``n`` largest memory consumers of each capture, not grouped, so a type can repeat; ties by type, name and node."""
+    return top_per(memory_clerks.select(*K, F.col("type").alias("clerk_name"), "name", "memory_node_id", "pages_kb"), K,
+                   [F.desc_nulls_last("pages_kb"), F.asc("clerk_name"), F.asc("name"), F.asc("memory_node_id")], n)
 
 
 def query_store_status(databases: DataFrame, options: DataFrame) -> DataFrame:
@@ -131,22 +135,21 @@ def user_table_stats(stats: DataFrame, objects: DataFrame) -> DataFrame:
                     "no_recompute", "has_filter"))
 
 
-def cpu_by_database(query_stats: DataFrame, plan_attributes: DataFrame, databases: DataFrame,
-                    start, end, tz: str = "UTC", n: int = 50) -> DataFrame:
-    """Approximate lifetime CPU (ms) per database of cached plans last run in a local window.
+def cpu_by_database(plan_cache: DataFrame, databases: DataFrame, start=None, end=None, minutes: int = 60, n: int = 50) -> DataFrame:
+    """Approximate CPU (ms) per database of cached statements last run in a window, at each capture.
 
-    ``last_execution_time`` is the server's local wall clock, so the window is
-    compared in ``tz``.  Rows equal on (plan, worker time, last run) count once;
-    the database is the plan's ``dbid`` attribute, and a plan without one is dropped.
+    The window is ``start`` to ``end``, both included; without them it is the
+    ``minutes`` before each capture.  A statement's CPU is its total since it was
+    cached.  Statements equal in plan, CPU and last run count once.  Those of no
+    database are left out, and a database that the capture doesn't list has no name.
     """
-    lo, hi = local_wall(ts_lit(start), tz), local_wall(ts_lit(end), tz)
-    plans = (query_stats.filter(F.col("last_execution_time").between(lo, hi))
-             .select(*K, "plan_handle", "total_worker_time", "last_execution_time").distinct())
-    dbid = (plan_attributes.filter(F.col("attribute") == "dbid")
-            .groupBy(*K, "plan_handle").agg(F.max(F.col("value").try_cast("int")).alias("database_id")))
-    names = databases.groupBy(*K, "database_id").agg(F.max("name").alias("database_name"))
-    per_db = (plans.join(dbid, [*K, "plan_handle"]).filter(F.col("database_id").isNotNull())
-              .groupBy(*K, "database_id").agg(F.sum("total_worker_time").alias("worker_us"))
-              .join(names, [*K, "database_id"], "left")
-              .select(*K, "database_name", (F.col("worker_us") / F.lit(1000.0)).alias("worker_time_ms_approx")))
-    return top_per(per_db, K, [F.desc("worker_time_ms_approx"), F.asc_nulls_last("database_name")], n)
+    run = F.col("last_execution_time")
+    low = ts_lit(start) if start is not None else F.timestamp_add("MINUTE", F.lit(-minutes), F.col("collected_at"))
+    high = ts_lit(end) if end is not None else F.col("collected_at")
+    per_db = (plan_cache.filter(run.between(low, high))
+              .groupBy(*K, F.col("name").alias("plan"), "total_worker_time", "last_execution_time").agg(F.max("database_id").alias("database_id"))
+              .filter(F.col("database_id").isNotNull())
+              .groupBy(*K, "database_id").agg((F.sum("total_worker_time") / F.lit(1000.0)).alias("worker_time_ms_approx")))
+    names = databases.select(*K, F.col("database_id").cast("bigint").alias("database_id"), F.col("name").alias("database_name"))
+    return top_per(per_db, K, [F.desc("worker_time_ms_approx"), F.asc("database_id")], n).join(
+        names, [*K, "database_id"], "left").select(*K, "database_id", "database_name", "worker_time_ms_approx")

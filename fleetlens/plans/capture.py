@@ -96,12 +96,10 @@ def history_folder(df: DataFrame, *parts: str) -> str:
     return os.path.join(work_root(df.sparkSession), *parts)
 
 
-def health_capture(databases: DataFrame, cluster_events: DataFrame, history_path: str | None,
-                   export_folder: str | None, as_of, store: bool = True, csv: bool = True) -> DataFrame:
-    """Cluster health of every capture, computed once, appended to history and exported as CSV."""
-    from fleetlens.operators import cluster
-    return capture(cluster.fci_health(databases, cluster_events), "health_fci", history_path,
-                   export_folder, as_of, store, csv)
+def health_capture(cluster_health: DataFrame, replica_health: DataFrame, history_root: str | None,
+                   export_folder: str | None, as_of, store: bool = True, csv: bool = True) -> dict[str, DataFrame]:
+    """Cluster and replica health of every capture, each computed once, appended to its history and exported as CSV."""
+    return capture_all({"health_fci": cluster_health, "health_hadr": replica_health}, history_root, export_folder, as_of, store, csv)
 
 
 #: Columns kept with each stored event so that a re-load can recognise it.

@@ -55,6 +55,12 @@ INPUTS: dict[str, str] = {
                           "readonly_reason bigint",
     "statistics": f"{_K}, database_id bigint, object_id bigint, name string, auto_created boolean, "
                   "user_created boolean, no_recompute boolean, has_filter boolean",
+    # Rows of several server views, told apart by kind (see sources.catalog).
+    "catalog_snap": f"{_K}, kind string, name string, database_id bigint, value string, value_in_use string, "
+                    "description string, type string, type_desc string, is_disabled boolean, create_date timestamp, "
+                    "modify_date timestamp, default_database_name string, ag_name string, role_desc string, "
+                    "synchronization_health_desc string, memory_node_id bigint, pages_kb bigint, feature_id bigint, "
+                    "query_hash string, total_worker_time bigint, last_execution_time timestamp",
 }
 
 #: History tables written by the capture jobs.

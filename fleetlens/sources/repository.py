@@ -23,7 +23,8 @@ TIME_COLUMN = {
     "backup_obs": "collected_at", "job_obs": "collected_at", "audit_obs": "event_time",
     "cluster_obs": "event_time", "db_size_obs": "collected_on", "database_snap": "collected_at",
     "file_snap": "collected_at", "activity_snap": "collected_at", "index_snap": "collected_at",
-    "querystore_snap": "collected_at",
+    "querystore_snap": "collected_at", "server_properties": "collected_at", "querystore_options": "collected_at",
+    "statistics": "collected_at", "catalog_snap": "collected_at",
 }
 
 PARTITION = "capture_date"

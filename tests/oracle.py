@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["xe_raw", "errorlog_raw", "backup_obs", "job_obs", "db_size_obs", "audit_obs", "cluster_obs",
           "database_snap", "file_snap", "activity_snap", "index_snap", "querystore_snap",
-          "server_properties", "querystore_options", "statistics"]
+          "server_properties", "querystore_options", "statistics", "catalog_snap"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import (activity, alerts, capacity, cluster, compliance, dashboard, inventory,
@@ -376,18 +377,24 @@ def test_failover_history_previous_node_within_and_across_days(spark):
     assert out == {1: (None, "N1"), 2: ("N1", "N2"), 3: ("N2", "N1"), 4: ("N1", "N3"), 8: (None, "M1")}
 
 
-def test_policies_fail_on_null(spark):
-    facts = spark.createDataFrame([(*K, True, 29), (*K, True, 30), (*K, None, None)],
-                                  "instance_name string, collected_at timestamp, backup_compression_default boolean, "
-                                  "cost_threshold_for_parallelism int")
-    got = [r["passed"] for r in compliance.server_policy_check(facts).filter(
-        F.col("policy") == "CostThresholdForParallelism").collect()]
-    assert sorted(got) == [False, False, True]
-    dbf = spark.createDataFrame([(*K, "a", True, True), (*K, "b", True, None)],
-                                "instance_name string, collected_at timestamp, database_name string, "
-                                "auto_create_statistics_enabled boolean, auto_update_statistics_enabled boolean")
-    assert {r["database_name"]: r["passed"] for r in compliance.database_policy_check(dbf).collect()} == {
-        "a": True, "b": False}
+def test_policies_fail_on_null_and_missing_facts(spark):
+    facts = spark.createDataFrame(
+        [("A", K[1], "BackupCompressionDefault", None, "1"), ("A", K[1], "CostThresholdForParallelism", None, "29"),
+         ("B", K[1], "BackupCompressionDefault", None, None), ("B", K[1], "CostThresholdForParallelism", None, "100"),
+         ("C", K[1], "CostThresholdForParallelism", None, "unknown"),
+         ("A", K[1], "AutoCreateStatisticsEnabled", 5, "1"), ("A", K[1], "AutoUpdateStatisticsEnabled", 5, "1"), ("A", K[1], "AutoShrink", 5, "1"),
+         ("A", K[1], "AutoCreateStatisticsEnabled", 6, "1"), ("A", K[1], "AutoShrink", 7, "0")],
+        "instance_name string, collected_at timestamp, name string, database_id bigint, value string")
+    got = {(r["instance_name"], r["policy"][:4]): r["passed"] for r in compliance.server_policy_check(facts).collect()}
+    assert got == {("A", "Back"): True, ("A", "Cost"): False, ("B", "Back"): False, ("B", "Cost"): True, ("C", "Back"): False, ("C", "Cost"): False}
+    dbs = df(spark, "database_snap", [("A", K[1], 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
+    verdict = lambda rules: {(r["database_id"], r["database_name"], r["policy"]): r["passed"]
+                             for r in compliance.database_policy_check(facts, dbs, rules).collect()}
+    assert verdict(None) == {(5, "app", "AutoStatistics"): True, (6, None, "AutoStatistics"): False, (7, None, "AutoStatistics"): False}
+    added = compliance.rules(spark, [*compliance.DATABASE_RULES, ("NoShrink", "AutoShrink", "<>", "1")])
+    assert {k[0]: v for k, v in verdict(added).items() if k[2] == "NoShrink"} == {5: False, 6: False, 7: True}
+    with pytest.raises(ValueError, match="rules"):
+        verdict(added.limit(0))
 
 
 def test_inventory_from_properties(spark):
@@ -400,36 +407,25 @@ def test_inventory_from_properties(spark):
     assert (base["engine_edition"], base["is_clustered"], base["node_name"]) == (3, True, "NODE1")
     fci = inventory.fci_health(props).collect()[0]
     assert (fci["active_node"], fci["machine_name"]) == ("NODE1", "SRV")
-    conf = spark.createDataFrame([(*K, "xp_cmdshell", "0", "0", "d"), (*K, "Ad Hoc Distributed Queries", "1", "1", "d"),
-                                  (*K, "backup compression default", "1", "1", "d")],
-                                 "instance_name string, collected_at timestamp, name string, value string, "
-                                 "value_in_use string, description string")
-    assert inventory.security_config_audit(conf).count() == 2 and inventory.config_baseline(conf).count() == 3
-    g = spark.createDataFrame([(*K, "g1", "AG1")], "instance_name string, collected_at timestamp, group_id string, name string")
-    rep = spark.createDataFrame([(*K, "g1", "r1", "SRV2")], "instance_name string, collected_at timestamp, "
-                                "group_id string, replica_id string, replica_server_name string")
-    st = spark.createDataFrame([(*K, "r1", "PRIMARY", "HEALTHY")], "instance_name string, collected_at timestamp, "
-                               "replica_id string, role_desc string, synchronization_health_desc string")
-    h = inventory.hadr_health(g, rep, st, props).collect()
-    assert [(r["ag_name"], r["role_desc"], r["sync_health_desc"]) for r in h] == [("AG1", "PRIMARY", "HEALTHY")]
+    replicas = spark.createDataFrame([(*K, "SRV2", "AG1", "PRIMARY", None), (*K, "SRV3", "AG1", None, None), ("other", K[1], "SRV2", "AG1", "PRIMARY", "HEALTHY")],
+                                     "instance_name string, collected_at timestamp, name string, ag_name string, role_desc string, "
+                                     "synchronization_health_desc string")
+    h = inventory.hadr_health(replicas, props).collect()
+    assert [(r["ag_name"], r["role_desc"], r["sync_health_desc"], r["replica_server_name"]) for r in h] == [("AG1", "PRIMARY", None, "SRV2")]
     assert inventory.cluster_nodes(None).count() == 0
-    clerks = spark.createDataFrame([(*K, "MEMORYCLERK_SQLBUFFERPOOL", 10), (*K, "MEMORYCLERK_SQLBUFFERPOOL", 5)],
-                                   "instance_name string, collected_at timestamp, type string, pages_kb bigint")
-    assert inventory.top_memory_clerks(clerks, n=50).count() == 2
 
 
 def test_cpu_by_database_from_plan_cache(spark):
-    qs = spark.createDataFrame([(*K, "p1", 1500, dt.datetime(2024, 1, 30, 23, 30)),
-                                (*K, "p1", 1500, dt.datetime(2024, 1, 30, 23, 30)),
-                                (*K, "p2", 9000, dt.datetime(2024, 1, 30, 23, 40))],
-                               "instance_name string, collected_at timestamp, plan_handle string, "
-                               "total_worker_time bigint, last_execution_time timestamp_ntz")
-    pa = spark.createDataFrame([(*K, "p1", "dbid", "5"), (*K, "p2", "dbid", None)],
-                               "instance_name string, collected_at timestamp, plan_handle string, attribute string, "
-                               "value string")
-    dbs = df(spark, "database_snap", [(*K, 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
-    out = inventory.cpu_by_database(qs, pa, dbs, "2024-01-30T23:00:00Z", "2024-01-31T00:00:00Z").collect()
-    assert [(r["database_name"], r["worker_time_ms_approx"]) for r in out] == [("app", 1.5)]
+    at = lambda minute: dt.datetime(2024, 1, 30, 23, minute)
+    plans = spark.createDataFrame([(K[0], at(50), "p1", 5, 1500, at(30)), (K[0], at(50), "p1", 5, 1500, at(30)), (K[0], at(50), "p2", None, 9000, at(40)),
+                                   (K[0], at(50), "p3", 32767, 100, at(50)), (K[0], at(50), "p4", 5, 7, dt.datetime(2024, 1, 30, 22, 49))],
+                                  "instance_name string, collected_at timestamp, name string, database_id bigint, total_worker_time bigint, "
+                                  "last_execution_time timestamp")
+    dbs = df(spark, "database_snap", [(K[0], at(50), 5, "app", 150, 0, "ONLINE", "FULL", "MULTI_USER")])
+    shown = lambda **window: [(r["database_name"], r["worker_time_ms_approx"]) for r in inventory.cpu_by_database(plans, dbs, **window)
+                              .orderBy(F.desc("worker_time_ms_approx")).collect()]
+    assert shown() == [("app", 1.5), (None, 0.1)]
+    assert shown(start="2024-01-30T22:00:00Z", end="2024-01-30T23:30:00Z") == [("app", 1.507)]
 
 
 def test_event_history_load_is_idempotent(spark, tmp_root):

@@ -19,7 +19,10 @@ BATCH_JOBS = [
     "index_maintenance_plan", "stats_update_plan", "query_regressions", "backup_history_scan",
     "latest_snapshots", "fci_health", "cluster_nodes", "cpu_by_database", "dashboard_snapshot",
     "monthly_report", "index_fragmentation_trend", "errorlog_top_messages", "job_reliability", "file_io_deltas",
-    "failover_history", "blocking_summary", "backup_age",
+    "failover_history", "blocking_summary", "backup_age", "config_baseline", "security_config_audit", "security_principals",
+    "edition_features", "top_memory_clerks", "hadr_health", "server_policy_check", "database_policy_check", "setting_history",
+    "replica_outages", "incident_detection", "job_history", "login_review", "incident_timeline", "failover_impact", "workload_digest",
+    "collection_gaps", "db_size_forecast", "dropped_databases", "event_store", "instance_baseline", "query_store_status", "user_table_stats",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
