@@ -11,7 +11,7 @@ The document is parsed once with ``from_xml`` into a small fixed schema: the two
 attributes and the ``data`` and ``action`` children as ``(name, value)`` arrays.
 A field is the value of the *first* child with its name; an absent child gives
 NULL (never 0 or ''), entities are decoded and text is not trimmed.  A document
-that is not well formed gives a filled corrupt-record column and is dropped.
+that is not well formed, or isn't exactly one event, gives NULL and is dropped.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 
 from fleetlens.common import col
 
-EVENT_SCHEMA = ("_name string, _timestamp string, "
-                "data array<struct<_name: string, value: string>>, "
-                "action array<struct<_name: string, value: string>>, "
-                "_corrupt_record string")
+EVENT_SCHEMA = ("struct<_name: string, _timestamp: string, "
+                "data: array<struct<_name: string, value: string>>, "
+                "action: array<struct<_name: string, value: string>>>")
+
+#: A document inside an outer element: its events, and whatever else stands beside them.
+_DOCUMENT_SCHEMA = f"event array<{EVENT_SCHEMA}>, _VALUE string, other array<string>, _corrupt_record string"
+_OUTER = "event-document"
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
+    "wildcardColName": "other",
     "ignoreSurroundingSpaces": "false",
 }
 
@@ -40,18 +44,20 @@ _ZONED = r"(Z|[+-]\d\d:?\d\d)$"
 
 
 def parse_event(xml: str | Column) -> Column:
-    """``from_xml`` of one event document into :data:`EVENT_SCHEMA`.
+    """``from_xml`` of one event document into :data:`EVENT_SCHEMA`; NULL if it isn't exactly one event.
 
-    The parser stops at the end of the root element, so a document with anything
-    but blanks and comments behind it gives NULL here.
+    The parser stops at the end of the root element and would not see what follows,
+    so the document, without its XML declaration, is parsed inside an outer element.
     """
-    after = F.substring_index(col(xml), "</event", -1)
-    ends = after.rlike(r"^\s*>\s*(?:<!--[^-]*(?:-[^-]+)*-->\s*)*$") | after.rlike(r"^\s*<[^<]*/>\s*$")
-    return F.when(ends, F.from_xml(col(xml), EVENT_SCHEMA, XML_OPTIONS))
+    body = F.regexp_replace(col(xml), r"\A<\?xml\s[^>]*\?>", "")
+    document = F.from_xml(F.concat(F.lit(f"<{_OUTER}>"), body, F.lit(f"</{_OUTER}>")), _DOCUMENT_SCHEMA, XML_OPTIONS)
+    one_event = lambda d: (d["_corrupt_record"].isNull() & (F.size(d["event"]) == 1) & d["_VALUE"].isNull() & d["other"].isNull())
+    # through an array, so that the parse stands in the expression once
+    return F.get(F.filter(F.array(document), one_event), F.lit(0))["event"][0]
 
 
 def is_well_formed(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull()
 
 
 def field(children: Column, name: str) -> Column:

@@ -65,8 +65,11 @@ def test_csv_export_reads_back_exactly(spark, tmp_root):
 
 @pytest.mark.parametrize("xml,ok", [
     ('<event name="x"></event>', True), ('<event name="x"></event> <!-- end -->\n', True), ('<event name="x"/>', True),
-    ('<event name="x"></event>junk', False), ('<event name="x"></event><event', False), ('<event name="x">', False)])
-def test_nothing_may_follow_the_root_element(spark, xml, ok):
+    ('<event name="x"></event>junk', False), ('<event name="x"></event><event', False), ('<event name="x">', False),
+    ('<event name="x"></event><event name="y"></event>', False), ('<event></event>junk</event>', False), ('<event/><other/>', False),
+    ('<event name="x"></event><!-- </event> -->', True), ('<?xml version="1.0" encoding="utf-8"?>\n<event name="x"/>', True),
+    (' <?xml version="1.0"?><event/>', False), ('<other/>', False), ("", False), (None, False), ('<event name="x" name="y"/>', False)])
+def test_only_one_whole_event_counts(spark, xml, ok):
     df = spark.createDataFrame([(xml,)], "event_xml string")
     assert df.select(F.inline(F.array(F.struct(parse_event("event_xml").alias("e"))))).filter(is_well_formed(F.col("e"))).count() == ok
 
