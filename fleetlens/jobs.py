@@ -383,12 +383,11 @@ def index_stats_capture(spark: SparkSession, root: str, history_path: str | None
 
 def _run_alert_stream(spark, root, table, spec_name, label, run_folder=None):
     from fleetlens.streaming import alerts as stream_alerts
-    run = run_folder or new_run_folder(spark, label)
-    q = stream_alerts.start_alert_stream(stream_table(spark, root, table), getattr(stream_alerts, spec_name),
-                                         os.path.join(run, "sink"), os.path.join(run, "checkpoint"),
-                                         available_now=True)
-    q.awaitTermination()
-    return stream_alerts.final_alerts(spark, os.path.join(run, "sink"))
+    run, spec = run_folder or new_run_folder(spark, label), getattr(stream_alerts, spec_name)
+    sink, history = os.path.join(run, "sink"), lambda: _t(spark, root, table)
+    stream_alerts.start_alert_stream(stream_table(spark, root, table), history, spec, sink,
+                                     os.path.join(run, "checkpoint"), available_now=True).awaitTermination()
+    return stream_alerts.current_alerts(history(), spec, sink)
 
 
 def stream_alert_stale_backups(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:

@@ -4,34 +4,29 @@ A fixed poll with a fixed look-back is a window: the alert at tick ``T``
 covers ``T - lookback <= t < T``, with ticks every 30 minutes aligned to UTC
 midnight.  Ticks with no matching row emit nothing.
 
-Each micro-batch appends its matching rows to a row store partitioned by UTC
-day, then recomputes the alert of every tick those rows fall in, from all
-stored rows of those ticks' windows.  A row maps to its ticks by an
-equi-join on the tick (never a range join), and each tick keeps its first
-``max_lines`` lines with a per-tick top-k, so no task holds more lines than
-one alert body and no streaming state holds lines at all.  The recomputed
-alerts are appended under the batch id; the final alert of a tick is the
-one from the latest batch (:func:`final_alerts`).  A batch replayed after a
-restart appends the same rows again; rows are kept once by their id, so
-replays neither lose nor repeat an alert, late rows are still counted, and
-nothing is ever deleted.
+A stream counts the matching rows of every tick's window.  Once the watermark
+has passed a tick, no more rows are awaited for it: its alert is computed from
+the history, exactly as the batch alert, and written once.  A batch repeated
+after a restart finds its ticks in the sink and writes only those missing, so no
+alert is lost or emitted twice and nothing is ever deleted.  The streaming state
+holds one count for each open tick, and no lines.  :func:`current_alerts` adds the
+alerts of ticks that are still open.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.common import top_per, utc_date
 from fleetlens.operators import alerts as batch_alerts
 from fleetlens.operators.dashboard import is_failed
+from fleetlens.sources.tables import exists
 
 TICK = _dt.timedelta(minutes=30)
 _TICK_US = int(TICK.total_seconds() * 1_000_000)
@@ -89,45 +84,68 @@ def alerts_for(rows: DataFrame, ticks: DataFrame, spec: AlertSpec, max_lines: in
                       F.col("n").cast("bigint").alias("n"), "body")
 
 
-def start_alert_stream(stream: DataFrame, spec: AlertSpec, sink: str, checkpoint: str,
+def closed_ticks(stream: DataFrame, spec: AlertSpec, delay: str = "10 minutes") -> DataFrame:
+    """Ticks (epoch µs) with matching rows, each once, when no row can still arrive for it.
+
+    Every row moves the watermark on, matching or not; rows later than ``delay`` may be dropped.
+    """
+    step = f"{int(TICK.total_seconds())} seconds"
+    window = F.window(spec.time_col, f"{int(spec.lookback.total_seconds())} seconds", step)
+    return (stream.withWatermark(spec.time_col, delay).groupBy(window).agg(F.count_if(spec.matches()).alias("n"))
+            .filter(F.col("n") > 0).select(F.unix_micros("window.end").alias("tick")))
+
+
+def _of_ticks(history: DataFrame, ticks: DataFrame, spec: AlertSpec, max_lines: int) -> DataFrame:
+    """Alerts of ``ticks``, reading only the history that their windows cover."""
+    first, last = ticks.agg(F.min("tick"), F.max("tick")).first()
+    if first is None:
+        return history.sparkSession.createDataFrame([], ALERT_SCHEMA)
+    t = F.col(spec.time_col)
+    covered = history.filter((t >= F.timestamp_micros(F.lit(first - int(spec.lookback.total_seconds() * 1_000_000))))
+                             & (t < F.timestamp_micros(F.lit(last))))
+    return alerts_for(matching_rows(covered, spec), ticks, spec, max_lines)
+
+
+def _sink_rows(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(f"{ALERT_SCHEMA}, day date").parquet(sink)
+
+
+def start_alert_stream(stream: DataFrame, history: Callable[[], DataFrame], spec: AlertSpec, sink: str, checkpoint: str,
                        available_now: bool = False, every: str = "30 minutes",
-                       max_lines: int = 1000) -> StreamingQuery:
-    """Run ``spec`` over ``stream`` into ``sink`` (row store and alerts), checkpointed at ``checkpoint``."""
-    spark = stream.sparkSession
-    store, out = os.path.join(sink, "rows"), os.path.join(sink, "alerts")
+                       max_lines: int = 1000, delay: str = "10 minutes") -> StreamingQuery:
+    """Run ``spec`` over ``stream`` into the table at ``sink``, checkpointed at ``checkpoint``.
 
+    ``history`` gives the same table as it is now, to take the lines of closed ticks from.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", utc_date("t")).persist()
+        ticks = batch.persist()
         try:
-            ticks = rows.select(F.explode(covering_ticks(F.col("t"), spec.lookback)).alias("tick")).distinct()
-            tick_list = [r[0] for r in ticks.collect()]
-            if not tick_list:
-                return
-            rows.write.mode("append").partitionBy("day").parquet(os.path.join(store, f"batch_id={batch_id}"))
-            lo = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=min(tick_list))
-            hi = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=max(tick_list))
-            days = [(lo - spec.lookback + _dt.timedelta(days=d)).date()
-                    for d in range((hi.date() - (lo - spec.lookback).date()).days + 1)]
-            # A replayed batch stores its rows again; copies are identical, so distinct keeps one.
-            stored = (spark.read.parquet(store).filter(F.col("day").isin(*days))
-                      .select("id", "t", "line").distinct())
-            alerts = alerts_for(stored, ticks, spec, max_lines)
-            alerts.write.mode("append").parquet(os.path.join(out, f"batch_id={batch_id}"))
+            alerts = _of_ticks(history(), ticks, spec, max_lines).withColumn("day", utc_date("as_of"))
+            if exists(batch.sparkSession, sink):
+                stored = _sink_rows(batch.sparkSession, sink).select("as_of", "day")
+                alerts = alerts.join(stored, ["as_of", "day"], "left_anti").select(alerts.columns)
+            alerts.repartition("day").write.mode("append").partitionBy("day").parquet(sink)
         finally:
-            rows.unpersist()
+            ticks.unpersist()
 
-    writer = (matching_rows(stream, spec).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+    writer = closed_ticks(stream, spec, delay).writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
-def final_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """The final alert of each tick: the row written by the latest batch that recomputed it."""
-    try:
-        rows = spark.read.parquet(os.path.join(sink, "alerts"))
-    except AnalysisException:
+def emitted_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts that the stream has written, one for each closed tick."""
+    if not exists(spark, sink):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    latest = Window.partitionBy("as_of").orderBy(F.desc("batch_id"))
-    return (rows.withColumn("rk", F.row_number().over(latest)).filter(F.col("rk") == 1)
-            .select("as_of", "subject", "n", "body").orderBy("as_of"))
+    return _sink_rows(spark, sink).drop("day")
+
+
+def current_alerts(history: DataFrame, spec: AlertSpec, sink: str, max_lines: int = 1000) -> DataFrame:
+    """All alerts up to now: those written, and those of later ticks, which may still change."""
+    written = emitted_alerts(history.sparkSession, sink)
+    newest = written.agg(F.max(F.unix_micros("as_of"))).first()[0]
+    recent = history if newest is None else history.filter(
+        F.col(spec.time_col) >= F.timestamp_micros(F.lit(newest - int(spec.lookback.total_seconds() * 1_000_000))))
+    ticks = (matching_rows(recent, spec).select(F.explode(covering_ticks(F.col("t"), spec.lookback)).alias("tick"))
+             .filter(F.col("tick") > F.lit(newest or 0)).distinct())
+    return written.unionByName(_of_ticks(recent, ticks, spec, max_lines)).orderBy("as_of")

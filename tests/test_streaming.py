@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import jobs
@@ -31,32 +32,54 @@ def _backup_rows(spark, times):
     return spark.createDataFrame(rows, schema("backup_obs"))
 
 
-def test_one_row_alerts_at_the_ticks_that_cover_it(spark, tmp_root):
-    inp = os.path.join(tmp_root, "in")
-    _backup_rows(spark, [dt.datetime(2024, 1, 1, 10, 10)]).write.parquet(os.path.join(inp, "backup_obs.parquet"))
-    s = stream_table(spark, inp, "backup_obs")
-    q = stream_alerts.start_alert_stream(s, stream_alerts.STALE_BACKUPS, os.path.join(tmp_root, "a"),
-                                         os.path.join(tmp_root, "c"), available_now=True)
-    q.awaitTermination()
-    got = [r["as_of"].strftime("%H:%M") for r in stream_alerts.final_alerts(spark, os.path.join(tmp_root, "a")).collect()]
-    assert got == ["10:30", "11:00", "11:30", "12:00"]
+def _run(spark, folder, table, spec, sink, checkpoint):
+    read = lambda: spark.read.schema(schema(table)).parquet(os.path.join(folder, f"{table}.parquet"))
+    stream_alerts.start_alert_stream(stream_table(spark, folder, table), read, spec, sink, checkpoint, available_now=True).awaitTermination()
+    return read()
 
 
-def test_restart_loses_and_repeats_no_alert(spark, tmp_root):
-    src = spark.read.parquet(f"{data_dir('sf0.001')}/job_obs.parquet")
-    inp = os.path.join(tmp_root, "in")
-    early = src.filter(F.col("collected_at") < F.lit(dt.datetime(2024, 1, 16)))
-    late = src.filter(F.col("collected_at") >= F.lit(dt.datetime(2024, 1, 16)))
-    early.write.parquet(os.path.join(inp, "job_obs.parquet"))
-    sink, ck = os.path.join(tmp_root, "a"), os.path.join(tmp_root, "c")
-    for _ in range(2):
-        stream_alerts.start_alert_stream(stream_table(spark, inp, "job_obs"), stream_alerts.FAILED_JOBS,
-                                         sink, ck, available_now=True).awaitTermination()
-        if _ == 0:
-            late.write.mode("append").parquet(os.path.join(inp, "job_obs.parquet"))
-    once = jobs.stream_alert_failed_jobs(spark, data_dir("sf0.001"), run_folder=os.path.join(tmp_root, "full"))
-    got = stream_alerts.final_alerts(spark, sink)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+def test_each_tick_is_written_once_when_it_closes(spark, tmp_root):
+    inp, sink, ck = (os.path.join(tmp_root, n) for n in ("in", "sink", "ck"))
+    shown = lambda df: sorted((r["as_of"].strftime("%H:%M"), r["n"]) for r in df.collect())
+    # the clock moves on by rows that alert nobody, too
+    for minutes, stale, closed in [((10,), True, []), ((20,), True, []), ((65,), False, [("10:30", 2)]),
+                                   ((135,), False, [("10:30", 2), ("11:00", 2), ("11:30", 2), ("12:00", 2)])]:
+        rows = _backup_rows(spark, [dt.datetime(2024, 1, 1, 10) + dt.timedelta(minutes=m) for m in minutes])
+        rows.withColumn("is_stale", F.lit(stale)).withColumn("id", F.lit(minutes[0]).cast("bigint")).write.mode("append").parquet(
+            os.path.join(inp, "backup_obs.parquet"))
+        for _ in range(2):  # a restart without new rows changes nothing
+            history = _run(spark, inp, "backup_obs", stream_alerts.STALE_BACKUPS, sink, ck)
+        assert shown(stream_alerts.emitted_alerts(spark, sink)) == closed
+        n = 1 if minutes == (10,) else 2
+        assert shown(stream_alerts.current_alerts(history, stream_alerts.STALE_BACKUPS, sink)) == [(t, n) for t in ("10:30", "11:00", "11:30", "12:00")]
+
+
+def test_a_batch_repeated_after_a_crash_writes_only_what_is_missing(spark, tmp_root):
+    inp, sink = os.path.join(tmp_root, "in"), os.path.join(tmp_root, "sink")
+    _backup_rows(spark, [dt.datetime(2024, 1, 1, 10, 10), dt.datetime(2024, 1, 2)]).write.parquet(os.path.join(inp, "backup_obs.parquet"))
+    for checkpoint in ("one", "two"):  # a lost checkpoint repeats every batch
+        _run(spark, inp, "backup_obs", stream_alerts.STALE_BACKUPS, sink, os.path.join(tmp_root, checkpoint))
+    assert stream_alerts.emitted_alerts(spark, sink).count() == 4
+
+
+@pytest.mark.parametrize("table,spec,batch_alert", [
+    ("job_obs", stream_alerts.FAILED_JOBS, alerts.alert_failed_jobs), ("audit_obs", stream_alerts.PRIVILEGE_CHANGES, alerts.alert_privilege_changes)])
+def test_restart_loses_and_repeats_no_alert(spark, tmp_root, table, spec, batch_alert):
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+    inp, sink = os.path.join(tmp_root, "in"), os.path.join(tmp_root, "sink")
+    for part in (F.col(spec.time_col) < F.lit(dt.datetime(2024, 1, 16)), F.col(spec.time_col) >= F.lit(dt.datetime(2024, 1, 16))):
+        src.filter(part).write.mode("append").parquet(os.path.join(inp, f"{table}.parquet"))
+        history = _run(spark, inp, table, spec, sink, os.path.join(tmp_root, "ck"))
+    got = stream_alerts.current_alerts(history, spec, sink).collect()
+    written = [r["as_of"] for r in stream_alerts.emitted_alerts(spark, sink).collect()]
+    assert len(written) == len(set(written)) and len(written) >= len(got) - 4
+    seen = {r["t"] for r in stream_alerts.matching_rows(src, spec).collect()}
+    half_hour = dt.timedelta(minutes=30)
+    first = lambda t: t.replace(minute=t.minute // 30 * 30, second=0, microsecond=0) + half_hour
+    assert {r["as_of"] for r in got} == {first(t) + i * half_hour for t in seen for i in range(spec.lookback // half_hour)}
+    for row in got[:3] + got[-3:]:
+        batch = batch_alert(src, row["as_of"].replace(tzinfo=dt.timezone.utc)).first()
+        assert (batch["n"], batch["body"]) == (row["n"], row["body"])
 
 
 def test_capture_restart_writes_each_event_once(spark, tmp_root):
