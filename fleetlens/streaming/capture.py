@@ -7,28 +7,25 @@ Two capture profiles decide what is kept, flushed on their own cadence:
 * ``activity`` keeps every ``rpc_starting`` and ``sql_batch_starting`` plus
   ``error_reported`` above severity 10, within 5 seconds.
 
-Each micro-batch is parsed with the batch operators, made distinct, and
-checked against the keys that earlier batches already stored, so an exact
-repeat arriving later (a file read twice) is written once.  The sink is
-partitioned by event date and the check reads only the dates the batch holds
-(a handful of dates, gathered to Spark's driver to prune partitions).  A batch
-appends to its own folder; a batch replayed after a restart appends the same
-rows again, and :func:`captured_events` keeps one row per event, so no event
-is lost or repeated and nothing is ever deleted.
+Events are parsed as they arrive.  An exact repeat (a file read twice) is removed
+by the keys in the streaming state, so the sink is never read again and a batch
+takes as long after a year as on the first day.  The state keeps a key for
+``repeats_within`` of its arrival, however old the event itself is.  Spark's file
+sink writes every batch exactly once, also over restarts, partitioned by event date.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.common import utc_date
 from fleetlens.operators import events as ev
+from fleetlens.schemas import history_schema
+from fleetlens.sources.tables import exists
 
 KEY = [*ev.ORIGIN, "xml_digest"]
 COLUMNS = ["instance_name", "session_name", "event_name", "event_time", "severity", "error_number",
@@ -51,34 +48,20 @@ PROFILES = {
 
 
 def profile_rows(raw: DataFrame, profile: str) -> DataFrame:
-    """Distinct event-history rows of a batch of raw events kept by ``profile``, with their key."""
+    """Event-history rows of the raw events that ``profile`` keeps, with their key; repeats are still there."""
     p = PROFILES[profile]
     kept = ev.events(raw, names=p.names, keep=p.keep)
-    return kept.select(*KEY, "event_name", "event_time", *ev.normalize_columns(F.col("e"))).distinct()
+    return kept.select(*KEY, "event_name", "event_time", *ev.normalize_columns(F.col("e")))
 
 
 def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profile: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False, repeats_within: str = "7 days") -> StreamingQuery:
     """Run the capture of ``profile`` from a stream of raw events into the table at ``sink``."""
-    spark = raw_stream.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = profile_rows(batch, profile).withColumn("event_date", utc_date("event_time")).persist()
-        try:
-            dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-            try:
-                stored = (spark.read.parquet(sink)
-                          .filter((F.col("batch_id") != batch_id) & F.col("event_date").isin(*dates))
-                          .select(*KEY, "event_date"))
-                fresh = rows.join(stored, [*KEY, "event_date"], "left_anti")
-            except AnalysisException:
-                fresh = rows
-            fresh.write.mode("append").partitionBy("event_date").parquet(
-                os.path.join(sink, f"batch_id={batch_id}"))
-        finally:
-            rows.unpersist()
-
-    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    rows = (profile_rows(raw_stream, profile).withColumn("arrived_at", F.current_timestamp())
+            .withWatermark("arrived_at", repeats_within).dropDuplicatesWithinWatermark(KEY))
+    writer = (rows.select(*COLUMNS, utc_date("event_time").alias("event_date"))
+              .writeStream.format("parquet").partitionBy("event_date").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint))
     every = PROFILES[profile].flush_every
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
@@ -86,11 +69,8 @@ def start_event_capture(raw_stream: DataFrame, sink: str, checkpoint: str, profi
 
 def captured_events(spark: SparkSession, sink: str) -> DataFrame:
     """The event-history rows stored by a capture stream."""
-    try:
-        # Rows sharing a key are the same event, so a distinct over key and columns keeps one each.
-        return spark.read.parquet(sink).select(*KEY, *COLUMNS).distinct().select(*COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(COLUMNS, ["string", "string", "string", "timestamp", "int", "int",
-                                                 "bigint", "bigint", "bigint", "string", "string",
-                                                 "string", "string", "string"])))
+    columns = {f.name: f.dataType.simpleString() for f in history_schema("xe_events")}
+    schema = ", ".join(f"{c} {columns[c]}" for c in COLUMNS)
+    if not exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, event_date date").parquet(sink).drop("event_date")

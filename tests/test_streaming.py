@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,25 @@ def test_capture_restart_writes_each_event_once(spark, tmp_root):
     assert got.count() == want.count()
     assert got.select("event_time", "event_name", "sql_text").exceptAll(
         want.select("event_time", "event_name", "sql_text")).count() == 0
+
+
+@pytest.mark.parametrize("profile,limit", [("health", 30), ("activity", 5)])
+def test_events_are_stored_in_time_batch_after_batch(spark, tmp_root, profile, limit):
+    inp, sink = os.path.join(tmp_root, "xe_raw.parquet"), os.path.join(tmp_root, "events")
+    event = '<event name="error_reported" timestamp="2024-01-{:02d}T10:00:00Z"><data name="severity"><value>16</value></data></event>'
+    arrive = lambda i: spark.createDataFrame([("A", "s", "f", i, event.format(i % 28 + 1))], schema("xe_raw")).coalesce(1).write.mode("append").parquet(inp)
+    arrive(0)
+    query = stream_capture.start_event_capture(stream_table(spark, tmp_root, "xe_raw"), sink, os.path.join(tmp_root, "ck"), profile)
+    try:
+        delays = []
+        for i in range(1, 5 if profile == "health" else 25):
+            arrive(i)
+            start = time.monotonic()
+            while stream_capture.captured_events(spark, sink).count() < i + 1:
+                assert query.isActive and time.monotonic() - start < 60
+                time.sleep(0.1)
+            delays.append(time.monotonic() - start)
+    finally:
+        query.stop()
+    # the first batches start the workers and compile the plan
+    assert max(delays[2:]) < limit, delays
