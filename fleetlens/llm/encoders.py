@@ -53,7 +53,8 @@ def id_encoder(path: str) -> Callable[[str], list[int]]:
     No begin or end tokens are added; a special string inside a text becomes its special
     token.  For byte-level vocabularies whose token ids follow the order of the merges,
     ``tiktoken`` gives the same ids several times faster.  Texts with characters that the two
-    libraries might class differently go to the file's own library.
+    libraries might class differently, or with very long runs of white space, go to the file's own
+    library.
     """
     if path.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
@@ -80,4 +81,13 @@ def id_encoder(path: str) -> Callable[[str], list[int]]:
     fast = tiktoken.Encoding("file", pat_str=SPLIT, special_tokens=special, mergeable_ranks={
         bytes(symbols[c] for c in token): i for token, i in vocab.items() if token not in special})
     unsure = _recent_characters()
-    return lambda text: library(text) if unsure.search(text) else fast.encode(text, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        if unsure.search(text):
+            return library(text)
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its pattern can't split very long runs of white space
+            return library(text)
+
+    return encode

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fleetlens.llm import bpe, packing, token_counts
-from fleetlens.llm.encoders import load_library
+from fleetlens.llm.encoders import id_encoder, load_library
 
 # Made up for the test: odd spaces, scripts, contractions, special strings and long runs.
 ODD = [None, "", " ", "a  <|endoftext|> b", "x\x1cy \x1c z", "a \x85b c", "it's they'LL 's lur'mvy", "\n\n foo\n bar \n", "日本語 テキスト",
@@ -78,3 +78,14 @@ def test_cuts_cost_as_little_as_trying_all():
 def test_empty_tables(docs, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     assert token_counts.token_counts(docs([]), path).count() == packing.pack_documents(docs([]), path).count() == 0
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a"])
+def test_very_long_runs_give_the_library_ids(docs, tokenizers, run):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    text = "start" + run * 3_000_000 + "end"
+    ids = load_library(path).encode(text, add_special_tokens=False).ids
+    assert id_encoder(path)(text) == ids
+    pieces = packing.pack_documents(docs([text]), path).orderBy("start").collect()
+    assert token_counts.token_counts(docs([text]), path).first()["n_tokens"] == len(ids)
+    assert np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4").tolist() == [*ids, 0]
