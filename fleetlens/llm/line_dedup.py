@@ -16,81 +16,64 @@ from fleetlens.llm.components import stored
 LEAST_WORDS = 10
 
 
-def longest_rising(values: list[int]) -> list[int]:
-    """Indexes of a longest strictly rising subsequence, found as in a game of patience."""
-    tops: list[int] = []
-    top_at: list[int] = []
-    before: list[int] = []
-    for i, value in enumerate(values):
-        pile = bisect_left(tops, value)
-        before.append(top_at[pile - 1] if pile else -1)
-        tops[pile:pile + 1] = [value]
-        top_at[pile:pile + 1] = [i]
-    chain, i = [], top_at[-1] if top_at else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
-def passages(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int, int, int]]:
-    """The lines of a text that aren't blank, and its shortest runs of them with enough words together.
-
-    Each comes with its hash, its first line's number among those that aren't blank and among all,
-    how many lines it has, and its words.  From every line on and up to every line there is one
-    run, the shortest; together they cover any longer passage, wherever it starts and ends.
+def alignments(places: list[int]) -> list[list[int]]:
+    """Indexes of ``places`` dealt into as few rising series as possible, as in a game of patience.
+
+    Each place goes on the series whose last one is the nearest before it.
+    """
+    ends: list[int] = []
+    series: list[list[int]] = []
+    for i, place in enumerate(places):
+        at = bisect_left(ends, place) - 1
+        if at < 0:
+            ends.insert(0, place)
+            series.insert(0, [i])
+        else:
+            ends[at] = place
+            series[at].append(i)
+    return series
+
+
+def passages(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, int, int]]:
+    """The shortest runs of a text's lines that have enough words together.
+
+    Each comes as its hash, its place among the lines that aren't blank, and the numbers of its
+    first and last line among all.  From every line on and up to every line there is one run, the
+    shortest; together they cover any longer passage, wherever it starts and ends.
     """
     numbers, hashes, words = [], [], []
+    first = total = 0
     for number, line in enumerate(text.split("\n")):
         if line := line.strip(" "):
             numbers.append(number)
             hashes.append(xxhash.xxh3_64_digest(line.encode()))
             words.append(line.count(" ") + 1)
-            yield int.from_bytes(hashes[-1], "little", signed=True), len(words) - 1, number, 1, words[-1]
-    first = total = 0
-    for last, n in enumerate(words):
-        total += n
-        runs = []
-        while total >= least_words:
-            runs.append(first)
-            total -= words[first]
-            first += 1
-        for start in runs or range(first - 1, first) if first else ():
-            if start < last:
-                run = xxhash.xxh3_64_intdigest(b"".join(hashes[start:last + 1])) - 2**63
-                yield run, start, numbers[start], last + 1 - start, sum(words[start:last + 1])
-
-
-def common_lines(lines: list[tuple[int, int, int, int]], least_words: int = LEAST_WORDS) -> list[int]:
-    """Which lines of a document are in blocks that it has in common with an earlier one.
-
-    ``lines`` are those that an earlier document has too: the line's number, its words, the first
-    document that has it, and its number there; blank lines have no number.  Each of these documents is aligned by the
-    longest run of lines in the same order.  Aligned lines are one block if equally many lines
-    lie between them on both sides, none of them new; a line that has moved is its own block.
-    Blocks with fewer than ``least_words`` words stay.
+            total += words[-1]
+            starts = []
+            while total >= least_words:
+                starts.append(first)
+                total -= words[first]
+                first += 1
+            for start in starts or ([first - 1] if first else []):
+                yield xxhash.xxh3_64_intdigest(b"".join(hashes[start:])) - 2**63, start, numbers[start], number
+
+
+def common_lines(runs: list[tuple[int, int, int, int, int]]) -> list[int]:
+    """Which lines of a document it has in common with earlier ones.
+
+    ``runs`` are those that an earlier document has too: place, first and last line, the first
+    document that has it, and its place there.  The document is aligned with each of these by the
+    runs that stand in the same order in both, and the aligned blocks go.  Passages that stand in
+    another order make a further alignment.
     """
-    lines = sorted(lines)
-    place = {number: i for i, (number, *_) in enumerate(lines)}
-    by_document: dict[int, list[tuple[int, int]]] = {}
-    for number, _, document, there in lines:
-        by_document.setdefault(document, []).append((number, there))
+    by_document: dict[int, list[tuple[int, int, int]]] = {}
+    for _, first, last, document, there in sorted(runs):
+        by_document.setdefault(document, []).append((there, first, last))
     removed: set[int] = set()
     for own in by_document.values():
-        chain = longest_rising([there for _, there in own])
-        blocks = [[i, i] for i in set(range(len(own))).difference(chain)]
-        for i in chain:
-            number, there = own[i]
-            if blocks and i != chain[0]:
-                last, last_there = own[blocks[-1][1]]
-                if number - last == there - last_there == place[number] - place[last]:
-                    blocks[-1][1] = i
-                    continue
-            blocks.append([i, i])
-        for first, last in blocks:
-            block = lines[place[own[first][0]]:place[own[last][0]] + 1]
-            if sum(words for _, words, *_ in block) >= least_words:
-                removed.update(number for number, *_ in block)
+        for aligned in alignments([there for there, *_ in own]):
+            for _, first, last in map(own.__getitem__, aligned):
+                removed.update(range(first, last + 1))
     return sorted(removed)
 
 
@@ -98,14 +81,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 least_words: int = LEAST_WORDS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id already has.
 
-    Each repeated line leads to the first document that has it, and so does each repeated run of
-    lines with enough words, as its lines may occur earlier in other documents.  A line in a third
-    of all documents adds one row for each of them and never a pair of two.  Only hashes and
-    numbers of lines are joined; a document's own are aligned in one task, its partners' texts in none.
+    A passage is a run of whole lines with ``least_words`` or more together.  Each one leads to the
+    first document that has it, so a passage in a third of all documents adds one row for each of
+    them and never a pair of two.  Only hashes and numbers of lines are joined; a document is
+    aligned with those that its passages lead to in one task, which needs none of the texts.
 
     Rows and columns stay as they are, except for the lines removed.  With ``drop_emptied``,
     documents that have no word left are removed too.  Lines are compared without blanks around
-    them; blank ones are neither compared nor removed.  Repeated rows count as one document and are treated
+    them; blank ones don't count, and go only with the passage around them.  Repeated rows count as one document and are treated
     alike; of different texts with one id, that with the smaller hash is earlier.  Null ids and
     texts stay as they are.
     """
@@ -119,30 +102,27 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 part = batch.slice(start, 256)
                 found = [list(passages(t, least_words)) for t in part.column("text").to_pylist()]
                 at = pa.array([i for i, own in enumerate(found) for _ in own], pa.int32())
-                columns = list(zip(*(x for own in found for x in own))) or [()] * 5
+                columns = list(zip(*(x for own in found for x in own))) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(at), part.column("version").take(at), pa.array(columns[0], pa.int64()),
-                     *(pa.array(c, pa.int32()) for c in columns[1:])], ["id", "version", "hash", "number", "line", "n_lines", "words"])
+                     *(pa.array(c, pa.int32()) for c in columns[1:])], ["id", "version", "hash", "place", "line", "last_line"])
 
     lines = (rows.filter("id is not null").select("id", "version", text.alias("text")).filter("text is not null")
-             .mapInArrow(split, f"id {id_type}, version bigint, hash bigint, number int, line int, n_lines int, words int"))
+             .mapInArrow(split, f"id {id_type}, version bigint, hash bigint, place int, line int, last_line int"))
     document = F.struct("id", "version")
-    firsts = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "version", "number")).alias("first"), F.max(document).alias("last"))
+    firsts = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.max(document).alias("last"))
                     .filter("first.id <> last.id or first.version <> last.version")
                     .select("hash", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"),
-                            F.col("first.number").alias("there")), "lines")
+                            F.col("first.place").alias("there")), "lines")
     found = (lines.join(firsts, "hash").filter("id <> first_id or version <> first_version")
              .groupBy("id", "version")
-             .agg(F.collect_list(F.struct("number", "words", F.xxhash64("first_id", "first_version").alias("document"), "there", "line", "n_lines")).alias("lines")))
+             .agg(F.collect_list(F.struct("place", "line", "last_line", F.xxhash64("first_id", "first_version").alias("document"), "there")).alias("lines")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
             for lines in batch.column("lines").to_pylist():
-                single = [tuple(x.values())[:4] for x in lines if x["n_lines"] == 1]
-                line = {x["number"]: x["line"] for x in lines if x["n_lines"] == 1}
-                removed = {line[i] for i in common_lines(single, least_words)}
-                removed.update(line[x["number"] + i] for x in lines if x["n_lines"] > 1 for i in range(x["n_lines"]))
+                removed = set(common_lines([tuple(x.values()) for x in lines]))
                 gone.append([i in removed for i in range(max(removed) + 1)] if removed else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(gone, pa.list_(pa.bool_()))],
                                              ["id", "version", "gone"])

@@ -104,6 +104,35 @@ def test_double_spaced_passage_is_removed(docs):
     assert got[0] == spaced and got[1].split() == ["mine", "my", "end"]
 
 
-def test_longest_rising_run():
-    assert [[5, 1, 2, 9, 3][i] for i in line_dedup.longest_rising([5, 1, 2, 9, 3])] == [1, 2, 3]
-    assert line_dedup.longest_rising([]) == []
+def _without_earlier_passages(texts, least):
+    """Each text without the lines of any run that an earlier one has, trying all runs."""
+    seen, out = set(), []
+    for text in texts:
+        lines = [(i, line.strip(" ")) for i, line in enumerate(text.split("\n")) if line.strip(" ")]
+        gone, own = set(), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(line for _, line in lines[a:b])
+                if sum(len(line.split(" ")) for line in run) >= least:
+                    own.add(run)
+                    if run in seen:
+                        gone.update(range(lines[a][0], lines[b - 1][0] + 1))
+        seen |= own
+        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
+    return out
+
+
+def test_removed_lines_equal_those_of_trying_all_runs(docs):
+    four = ["a a a a", "x x x x", "c c c c", "b b b b"]
+    scattered = ["\n".join(four[:3]), four[3], "a a a a\nb b b b\nc c c c"]
+    pick = random.Random(8)
+    lines = [" ".join(pick.choice("pqrst") for _ in range(pick.randint(1, 5))) for _ in range(9)] + [""]
+    texts = scattered + ["\n".join(pick.choice(lines) for _ in range(pick.randint(1, 9))) for _ in range(250)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == _without_earlier_passages(texts, line_dedup.LEAST_WORDS)
+    assert got[2] == texts[2]
+
+
+def test_alignments_rise_and_are_few():
+    assert line_dedup.alignments([5, 1, 2, 9, 3]) == [[1, 2, 4], [0, 3]]
+    assert line_dedup.alignments([2, 2, 2]) == [[2], [1], [0]] and line_dedup.alignments([]) == []
