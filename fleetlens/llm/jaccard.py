@@ -23,6 +23,9 @@ TASK_SETS, SHARED_SETS = 4096, 512
 #: Bits of the filter that tells which texts are needed, a power of two.  It takes 4 MB on every executor.
 FILTER_BITS = 1 << 25
 
+#: Tells the same shingle apart in different size classes.
+_CLASS = np.uint64(xxhash.xxh64_intdigest(b"size class") | 1)
+
 #: Shingles counted at a time.
 COUNTED = 1 << 21
 
@@ -65,11 +68,30 @@ def _node(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
+def _band(sizes: np.ndarray | int, percent: int) -> np.ndarray:
+    """The size class of sets; alike ones are in the same or in neighbouring classes."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / percent)).astype(np.int64)
+
+
+def _keys(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, so that two sets that are alike have one in common: a shingle and a size class.
+
+    Alike sets have one of their first few shingles in common.  The later the first common one
+    stands in a set, the fewer others can follow, and the smaller the other set must be.  The two
+    meet in the class of the larger one.
+    """
+    n = len(ordered)
+    first = ordered[:n + percent * n // -100 + 1 if n else 0]
+    largest = (n - np.arange(len(first))) * (100 + percent) // percent - n
+    own = _band(n, percent)
+    larger = first[_band(largest, percent) > own]
+    return np.concatenate([first + np.uint64(own) * _CLASS, larger + np.uint64(own + 1) * _CLASS])
+
+
 def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
     """Each document's number of shingles, the hash of its set, its signature, and its keys.
 
-    With the shingles of all documents in one order, two sets that are alike have one in common
-    among their first few.  Those are the keys.  Frequent shingles come last, so documents
+    The shingles of all documents are taken in one order.  Frequent ones come last, so documents
     don't meet over a passage that many have.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +106,7 @@ def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
                 bits.append(signature(s, width(n)).tobytes() if n else b"")
                 at = np.searchsorted(frequent, s)
                 often = frequent[np.minimum(at, len(frequent) - 1)] == s if len(frequent) else np.zeros(n, bool)
-                ordered = np.concatenate([s[~often], s[often]])
-                keys.append(ordered[:n + percent * n // -100 + 1 if n else 0].view(np.int64))
+                keys.append(_keys(np.concatenate([s[~often], s[often]]), percent).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, pa.binary()),

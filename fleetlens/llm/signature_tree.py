@@ -14,8 +14,8 @@ COMPARED = 1 << 19
 
 
 def width(size: int) -> int:
-    """Bits of a signature for a set of this size: a power of two, at least four for each element."""
-    return max(512, 1 << (4 * size - 1).bit_length())
+    """Bits of a signature for a set of this size: a power of two, at least two for each element."""
+    return max(512, 1 << (2 * size - 1).bit_length())
 
 
 def signature(elements: np.ndarray, bits: int) -> np.ndarray:
