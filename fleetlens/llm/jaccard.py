@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components, stored
@@ -132,17 +132,19 @@ def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of the documents in ``nodes`` (id, node), as ``value``; repeated rows may repeat one."""
+    """The shingles of the documents in ``nodes`` (id, node, family, size), as ``value``; repeated rows may repeat one."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             sets = [shingler(t) for t in batch.column("text").to_pylist()]
             # an id may stand for several texts
-            found = [(n, len(s), s.tobytes()) for n, s in zip(batch.column("node").to_pylist(), sets, strict=True) if _node(s) == n]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.binary()])],
-                                             ["node", "n", "value"])
+            own = pa.array([_node(s) == n for n, s in zip(batch.column("node").to_pylist(), sets, strict=True)], pa.bool_())
+            found = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "family", "size")), pa.array(map(len, sets), pa.int64()),
+                                                pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "family", "size", "n", "value"])
+            yield found.filter(own)
 
-    return _probably_in(docs, nodes).join(nodes, "id").select("node", "text").mapInArrow(shingle, "node bigint, n bigint, value binary")
+    return (_probably_in(docs, nodes).join(nodes, "id").select("node", "family", "size", "text")
+            .mapInArrow(shingle, "node bigint, family bigint, size bigint, n bigint, value binary"))
 
 
 def _links(table: pa.Table, percent: int, exact: bool) -> pa.Table:
@@ -241,18 +243,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     keyed = signed.select(F.explode("keys").alias("key"), "node").repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .filter("leader < last").select("key", "leader"))
-    members = stored(keyed.join(shared, "key").distinct(), "members")
+    # near copies have many keys in common: those with the same members count as one
+    by_key = Window.partitionBy("key")
+    same = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(by_key), F.count("node").over(by_key))
+    members = stored(keyed.join(shared, "key").distinct().withColumn("same", same)
+                     .select(F.col("same").alias("key"), "leader", "node").distinct(), "members")
     signatures = stored(signed.join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("value")), "signatures")
 
     families = components(_connected(members, signatures, percent, exact=False)).withColumnRenamed("component", "family")
     families = stored(families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family"), "families")
-    sets = stored(_sets(texts, signed.join(families, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))), "sets")
-    small = families.filter(F.col("size") <= TASK_SETS)
-    n_places = max(1, small.count() // (TASK_SETS // 4))
-    together = small.select("node", F.col("node").alias("part"), F.pmod(F.xxhash64("family"), F.lit(n_places)).alias("place"),
-                            F.lit(-1).alias("i"), F.lit(-1).alias("j"))
-    links = _compared(together.join(sets, "node"), percent, exact=True)
+    wanted = signed.select("id", "node").join(families, "node").groupBy("node", "family", "size").agg(F.min("id").alias("id"))
+    sets = stored(_sets(texts, wanted), "sets")
+    small = F.col("size") <= TASK_SETS
+    n_places = max(1, families.filter(small).count() // (TASK_SETS // 4))
+    together = sets.filter(small).select("node", F.col("node").alias("part"), F.pmod(F.xxhash64("family"), F.lit(n_places)).alias("place"),
+                                         F.lit(-1).alias("i"), F.lit(-1).alias("j"), "n", "value")
+    links = _compared(together, percent, exact=True)
     large = families.filter(F.col("size") > TASK_SETS)
     if not large.isEmpty():
         own = members.drop("leader").join(large, "node", "left_semi")
