@@ -12,11 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.common import K, to_utc_datetime, ts_lit, utc_date
 from fleetlens.schemas import history_schema
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import exists, read_table
 
 #: The time column that bounds each table's scans.
 TIME_COLUMN = {
@@ -49,10 +48,9 @@ def repository_scan(spark: SparkSession, root: str, table: str, since=None, unti
 
 def read_history(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     """A stored history table, or None when nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return None
+    df = spark.read.parquet(path)
     cols = [f.name for f in history_schema(table)]
     return df.select(*cols, PARTITION)
 
