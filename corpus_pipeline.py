@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept, and its result is written before the
 next begins, so a failed run can go on from there.
+
+Null and empty texts pass every stage as they are, and end as the end token alone.  Rows that repeat
+a document are treated alike: all of them stay or all go.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
