@@ -1,4 +1,4 @@
-"""A model of word pairs, and document quality by its perplexity."""
+"""A Kneser-Ney model of word pairs, and document quality by its perplexity."""
 
 from __future__ import annotations
 
@@ -15,180 +15,280 @@ from pyspark.sql import functions as F
 from fleetlens.llm.components import stored
 from fleetlens.llm.shingles import Shingler
 
-#: Words of documents that are dealt out together, and characters of all texts for each shard of the counts.
-PART_WORDS, SHARD_CHARS = 1 << 21, 1 << 24
+#: A word is known if trusted texts have it twice and it makes up this share of their words.
+#: So there are at most as many known words as the inverse, whatever the size of the corpus.
+KNOWN = 2.0 ** -18
 
-#: How many occurrences of a word the share of the next word in all texts counts for.
-PRIOR = 100.0
+#: Words and documents that are dealt out together, and characters of all texts for each shard of the counts.
+PART_WORDS, PART_DOCS, SHARD_CHARS = 1 << 22, 1 << 19, 1 << 27
+
+#: Bitmaps of trusted ids, 4 KB each, that every executor may hold.
+MOST_BITMAPS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, compressed; the high bytes, mostly zeros, lie together."""
+    """Whole numbers as bytes, compressed; the high bytes, mostly zeros, lie together."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8")
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<i8")
 
 
-class Part:
-    """Some documents as numbers of words, with the keys of their distinct words and word pairs.
+def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2, and 3 or more, by how many counts are 1, 2, 3 and 4.
 
-    ``words`` has each word's place in ``vocabulary``, ``pairs`` each word's place among the
-    distinct pairs of a word and the one before it; the first word of a text has none before it.
-    ``keys`` are even for words and odd for pairs, and ``order`` sorts them.
+    Where a small corpus lacks one of these, half the count is taken off.
     """
+    if not (ones and twos and threes and fours):
+        return np.array([0, 0.5, 1, 1.5])
+    share = ones / (ones + 2 * twos)
+    found = [1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos, 3 - 4 * share * fours / threes]
+    return np.array([0, *np.clip(found, 0.05, [1, 2, 3])])
+
+
+class Vocabulary:
+    """Numbers for words: 0 for all unknown ones, then the known ones, then the beginning of a text."""
+
+    def __init__(self, known: np.ndarray):
+        self.known, self.start, self.size = np.sort(known), len(known) + 1, len(known) + 2
 
-    def __init__(self, vocabulary: np.ndarray, words: np.ndarray, lengths: np.ndarray):
-        self.vocabulary, self.words, self.lengths = vocabulary, words.astype(np.int64), lengths.astype(np.int64)
-        self.ends = np.cumsum(self.lengths)
-        size = len(vocabulary)
-        self.before = np.concatenate([[size], self.words[:-1]])[:len(words)]
-        starts = (self.ends - self.lengths)[self.lengths > 0]
-        self.before[starts] = size
-        distinct, self.pairs = np.unique(self.before * (size + 1) + self.words, return_inverse=True)
-        known = np.append(vocabulary, np.uint64(0))
-        mixed = (known[distinct // (size + 1)] * _ODD ^ known[distinct % (size + 1)]) * _ODD
-        self.keys = np.concatenate([vocabulary, (mixed ^ mixed >> np.uint64(31)) | np.uint64(1)])
-        self.order = np.argsort(self.keys, kind="stable")
-
-    def counts(self, chosen: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the chosen documents."""
-        at = np.repeat(chosen, self.lengths)
-        size = len(self.vocabulary)
-        return np.concatenate([np.bincount(self.words[at], minlength=size), np.bincount(self.pairs[at], minlength=len(self.keys) - size)])
-
-    def perplexities(self, counts: np.ndarray, n_words: int, n_distinct: int, trusted: np.ndarray) -> Iterator[tuple[float | None, float | None]]:
-        """Each document's perplexity per word, and its distinct pairs per word; null without words.
-
-        ``counts`` are those of the keys in all trusted documents.  A trusted document's own words
-        are taken off, so that it is judged like any other.
-        """
-        size = len(self.vocabulary)
-        single, double = np.append(counts[:size], 0), counts[size:]
-        for end, n, own in zip(self.ends.tolist(), self.lengths.tolist(), trusted.tolist()):
-            if not n:
-                yield None, None
-                continue
-            at = slice(end - n, end)
-            word, before, pair = single[self.words[at]], single[self.before[at]], double[self.pairs[at]]
-            _, where, times = np.unique(self.pairs[at], return_inverse=True, return_counts=True)
-            if own:
-                pair = pair - times[where]
-                seen, places, often = np.unique(self.words[at], return_inverse=True, return_counts=True)
-                word = word - often[places]
-                found = np.minimum(np.searchsorted(seen, self.before[at]), len(seen) - 1)
-                before = before - np.where(seen[found] == self.before[at], often[found], 0)
-            share = (word + 0.5) / (n_words - own * n + 0.5 * (n_distinct + 1))
-            yield float(np.exp(-np.log((pair + PRIOR * share) / (before + PRIOR)).mean())), len(times) / n
-
-
-def perplexities(docs: DataFrame, keep: tuple[str, ...] = (), text_col: str = "text", trusted_col: str = "trusted") -> DataFrame:
-    """The perplexity of each text per word under a model of the trusted ones, and its distinct word pairs per word.
-
-    A word's probability after another goes by how often trusted texts have the pair, smoothed
-    with the word's share in all of them.  Documents are dealt out in parts.  Every part sends its
-    distinct words and pairs, with its counts in trusted texts, to shards by ranges of their
-    hashes.  A shard adds up the counts and answers each part, so no task holds all of them.
+    def pairs(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Every word of the texts with the one before it as one number, and the place of its text."""
+        lengths = np.array([len(t) for t in texts], np.int64)
+        hashes = np.concatenate([np.array([], np.uint64), *texts])
+        at = np.searchsorted(self.known, hashes)
+        found = np.append(self.known, np.uint64(0))[at] == hashes
+        words = np.where(found & (at < len(self.known)), at + 1, 0)
+        before = np.concatenate([[self.start], words])[:-1]
+        before[(np.cumsum(lengths) - lengths)[lengths > 0]] = self.start
+        return before * self.size + words, np.repeat(np.arange(len(texts)), lengths)
+
+
+class PairModel:
+    """Interpolated modified Kneser-Ney, except for the counts of most pairs.
+
+    ``before`` and ``after`` have a row for every word: as the first word of pairs, its occurrences
+    and how many different pairs occur once, twice and more often; as the second one, the number of
+    different words before it.  ``counts`` says how many pairs occur once, twice, three and four times,
+    and ``unknown`` how many different words share the number 0.  Each of them is as likely as the next.
     """
-    n_shards = 1 + (docs.agg(F.sum(F.length(text_col))).first()[0] or 0) // SHARD_CHARS
-    kept = docs.select(*keep, trusted_col)
+
+    def __init__(self, before: np.ndarray, after: np.ndarray, counts: list[int], unknown: int):
+        self.unknown = max(unknown, 1)
+        self.off, self.total = discounts(*counts), np.maximum(before[:, 0], 1)
+        #: The weight of the second word alone, which is all there is after a word never seen.
+        self.rest = np.where(before[:, 0] > 0, before[:, 1:] @ self.off[1:] / self.total, 1)
+        off = discounts(*(int((after == i).sum()) for i in range(1, 5)))[np.minimum(after, 3)]
+        everything = max(after.sum(), 1)
+        left = off.sum() / everything if after.any() else 1
+        #: The probability of a word by the number of different words before it.  None is the beginning of a text.
+        self.alone = (after - off) / everything + left / (len(after) - 1)
+
+    def unseen(self, pairs: np.ndarray) -> np.ndarray:
+        """The probability of each pair's second word if the pair doesn't occur."""
+        return self.rest[pairs // len(self.alone)] * self.alone[pairs % len(self.alone)]
+
+    def unseen_log(self, pairs: np.ndarray) -> np.ndarray:
+        """The logarithm of that probability, for an unknown word that of the very word."""
+        return np.log(self.unseen(pairs)) - np.where(pairs % len(self.alone) == 0, np.log(self.unknown), 0)
+
+    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """By how much the pair's occurrences raise the logarithm of that probability."""
+        seen = np.maximum(counts - self.off[np.minimum(counts, 3)], 0) / self.total[pairs // len(self.alone)]
+        return np.log1p(seen / self.unseen(pairs))
+
+
+def _counted(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """How often all texts together have each word, or with a vocabulary each pair, as (value, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, texts, size = Shingler(), [], 0
+
+        def report() -> pa.RecordBatch:
+            values, times = np.unique(vocabulary.pairs(texts)[0] if vocabulary else np.concatenate(texts).view(np.int64), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values), pa.array(times.astype(np.int64))], ["value", "n"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                texts.append(shingler.words(text))
+                size += len(texts[-1])
+                if size >= PART_WORDS:
+                    yield report()
+                    texts, size = [], 0
+        if texts:
+            yield report()
+
+    return docs.select("text").mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
+
+
+def train(docs: DataFrame) -> tuple[Vocabulary, PairModel, np.ndarray, np.ndarray]:
+    """The vocabulary and model of the texts, and their frequent pairs with their counts.
+
+    All words and pairs are counted.  What comes to the driver is a few numbers for each known word, and
+    the pairs that make up as large a share as known words do, so its size has a bound.
+    """
+    words = stored(_counted(docs), "words")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    least = max(2, KNOWN * total)
+    vocabulary = Vocabulary(words.filter(F.col("n") >= least).select("value").toArrow()["value"].to_numpy().view(np.uint64))
+    pairs = stored(_counted(docs, vocabulary), "pairs")
+    times = lambda i: F.count_if(F.col("n") == i)
+    by_word = (pairs.select(F.expr(f"value div {vocabulary.size}").alias("first"), F.expr(f"value % {vocabulary.size}").alias("second"), "n"))
+    sums = (by_word.groupingSets([["first"], ["second"]], "first", "second")
+            .agg(F.sum("n").alias("n"), times(1).alias("n1"), times(2).alias("n2"), F.count_if(F.col("n") > 2).alias("more"), times(3).alias("n3"), times(4).alias("n4"))
+            .toArrow())
+    first = sums.filter(pa.compute.is_valid(sums["first"]))
+    second = sums.filter(pa.compute.is_valid(sums["second"]))
+    before, after = np.zeros((vocabulary.size, 4), np.int64), np.zeros(vocabulary.size, np.int64)
+    before[first["first"].to_numpy()] = np.stack([first[c].to_numpy() for c in ("n", "n1", "n2", "more")], axis=1)
+    after[second["second"].to_numpy()] = sum(second[c].to_numpy() for c in ("n1", "n2", "more"))
+    model = PairModel(before, after, [int(first[c].to_numpy().sum()) for c in ("n1", "n2", "n3", "n4")],
+                      words.count() - len(vocabulary.known))
+    frequent = pairs.filter(F.col("n") >= least).toArrow().sort_by("value") if total * KNOWN > 2 else pairs.limit(0).toArrow()
+    return vocabulary, model, frequent["value"].to_numpy(), frequent["n"].to_numpy()
+
+
+def perplexities(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The perplexity of each ``text`` per word under a model of the ``trusted`` ones, and its distinct word pairs per word.
+
+    Every part of the corpus sends its documents' pairs to shards by the pairs' hashes.  A shard
+    adds up how often trusted texts have each pair, and returns by how much that makes each
+    document likelier.  Pairs that are frequent in trusted texts are known to every part, so no
+    shard gets more than its share.  Of a trusted document, its own pairs are taken off the counts.
+    """
+    vocabulary, model, frequent, often = train(docs.filter("trusted"))
+    n_shards = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
+    kept = docs.select(*keep, "trusted")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, number = Shingler(), TaskContext.get().partitionId() << 24
-        rows, hashes = [], []
+        rows, texts, size = [], [], 0
 
         def part() -> pa.RecordBatch:
-            vocabulary, words = np.unique(np.concatenate(hashes) & ~np.uint64(1), return_inverse=True)
-            lengths = np.array([len(h) for h in hashes])
-            own = Part(vocabulary, words, lengths)
             table = pa.Table.from_batches(rows)
-            counts = own.counts(table[trusted_col].to_numpy())[own.order]
-            keys = own.keys[own.order]
-            ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32), np.arange(n_shards + 1))
+            trusted = table["trusted"].to_numpy().astype(np.int64)
+            pairs, places = vocabulary.pairs(texts)
+            likely = np.bincount(places, model.unseen_log(pairs), len(texts))
+            both, times = np.unique(pairs * PART_DOCS + places, return_counts=True)
+            pairs, places = both // PART_DOCS, both % PART_DOCS
+            own = times * trusted[places]
+            at = np.searchsorted(frequent, pairs)
+            known = np.append(frequent, -1)[at] == pairs
+            likely += np.bincount(places[known], times[known] * model.gain(pairs[known], often[at[known]] - own[known]), len(texts))
+            pairs, places, times = pairs[~known], places[~known], 2 * times[~known] + trusted[places[~known]]
+            shards = ((pairs.astype(np.uint64) * _ODD >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int64)
+            order = np.argsort(shards, kind="stable")
+            ends = np.searchsorted(shards[order], np.arange(n_shards + 1))
+            sent = [(i, _packed(np.diff(pairs[some], prepend=0)), _packed(places[some]), _packed(times[some]), None)
+                    for i, some in enumerate(order[a:b] for a, b in zip(ends[:-1], ends[1:])) if len(some)]
+            variety = [len(np.unique(t[1:] * _ODD ^ t[:-1])) + 1 if len(t) else 0 for t in texts]
+            for name, values in (("likely", likely), ("words", [len(t) for t in texts]), ("variety", variety)):
+                table = table.append_column(f"__{name}", pa.array(values, pa.float64()))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, table.schema) as writer:
                 writer.write_table(table)
-            sent = [(i, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]), None, None)
-                    for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
-            sent.append(((number ^ number >> 24) % n_shards, _packed(np.diff(vocabulary, prepend=np.uint64(0))), _packed(words), _packed(lengths), sink.getvalue().to_pybytes()))
+            sent.append(((number ^ number >> 24) % n_shards, None, None, None, sink.getvalue().to_pybytes()))
             shard, *data = zip(*sent)
             return pa.RecordBatch.from_arrays([pa.array([number] * len(sent), pa.int64()), pa.array(shard, pa.int32()),
-                                               *(pa.array(d, pa.binary()) for d in data)], ["part", "shard", "a", "b", "lengths", "rows"])
+                                               *(pa.array(d, pa.binary()) for d in data)], ["part", "shard", "pairs", "places", "times", "rows"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                some = batch.slice(start, 1024)
-                rows.append(some.select([n for n in some.schema.names if n != "__text"]))
-                hashes += [shingler.words(t) for t in some.column("__text").to_pylist()]
-                if sum(map(len, hashes)) > PART_WORDS:
+            about, start = batch.select([n for n in batch.schema.names if n != "__text"]), 0
+            for i, text in enumerate(batch.column("__text").to_pylist(), 1):
+                texts.append(shingler.words(text))
+                size += len(texts[-1])
+                if size >= PART_WORDS or len(texts) == PART_DOCS:
+                    rows.append(about.slice(start, i - start))
                     yield part()
-                    rows, hashes, number = [], [], number + 1
-        if rows:
+                    rows, texts, size, start, number = [], [], 0, i, number + 1
+            if start < batch.num_rows:
+                rows.append(about.slice(start))
+        if texts:
             yield part()
 
     def add_up(table: pa.Table) -> pa.Table:
         asked = table.filter(pa.compute.is_null(table["rows"]))
-        keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in asked["a"].to_pylist()]
-        distinct, where = np.unique(np.concatenate([np.array([], np.uint64), *keys]), return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, where, np.concatenate([np.array([], np.uint64), *map(_unpacked, asked["b"].to_pylist())]).astype(np.int64))
-        words = total[distinct & np.uint64(1) == 0]
-        ends = np.cumsum([len(k) for k in keys])
-        answers = [_packed(total[where[end - len(k):end]]) for end, k in zip(ends, keys)]
-        about = _packed(np.array([words.sum(), (words > 0).sum()]))
-        answered = pa.table({"part": asked["part"], "shard": asked["shard"], "a": pa.array(answers, pa.binary()), "b": pa.array([about] * len(keys), pa.binary()),
-                             "lengths": asked["lengths"], "rows": asked["rows"]})
-        return pa.concat_tables([answered, table.filter(pa.compute.is_valid(table["rows"]))])
+        sizes, pairs = [], [np.array([], np.int64)]
+        for data in asked["pairs"]:
+            pairs.append(np.cumsum(_unpacked(data.as_py())))
+            sizes.append(len(pairs[-1]))
+        join = lambda name: np.concatenate([np.array([], np.int64), *(_unpacked(data.as_py()) for data in asked[name])])
+        pairs, times = np.concatenate(pairs), join("times")
+        own, times = (times >> 1) * (times & 1), times >> 1
+        where = np.unique(pairs, return_inverse=True)[1]
+        counts = np.bincount(where, own).astype(np.int64)[where] - own
+        gains, ends = times * model.gain(pairs, counts), np.cumsum(sizes)
+        # a document's sum in whole millionths
+        sums = [_packed(np.rint(1e6 * np.bincount(_unpacked(places.as_py()), gains[end - n:end])))
+                for places, end, n in zip(asked["places"], ends, sizes)]
+        own_rows = table.filter(pa.compute.is_valid(table["rows"])).select(["part", "rows"])
+        return pa.concat_tables([pa.table({"part": asked["part"], "sums": pa.array(sums, pa.binary()), "rows": asked["rows"]}),
+                                 pa.table({"part": own_rows["part"], "sums": pa.nulls(len(own_rows), pa.binary()), "rows": own_rows["rows"]})])
 
     def score(table: pa.Table) -> pa.Table:
-        own = table.filter(pa.compute.is_valid(table["rows"])).to_pylist()[0]
-        answers = table.filter(pa.compute.is_null(table["rows"])).sort_by("shard")
-        part = Part(np.cumsum(_unpacked(own["a"]), dtype=np.uint64), _unpacked(own["b"]), _unpacked(own["lengths"]))
-        counts = np.zeros(len(part.keys), np.int64)
-        counts[part.order] = np.concatenate([_unpacked(x) for x in answers["a"].to_pylist()])
-        n_words, n_distinct = np.sum([_unpacked(x) for x in answers["b"].to_pylist()], axis=0).tolist()
-        rows = pa.ipc.open_stream(own["rows"]).read_all()
-        found = list(part.perplexities(counts, n_words, n_distinct, rows[trusted_col].to_numpy()))
-        return (rows.append_column("perplexity", pa.array([f[0] for f in found], pa.float64()))
-                .append_column("variety", pa.array([f[1] for f in found], pa.float64())))
+        rows = pa.ipc.open_stream(table["rows"].drop_null()[0].as_py()).read_all()
+        likely, words, variety = (rows[f"__{name}"].to_numpy().copy() for name in ("likely", "words", "variety"))
+        for data in table["sums"].drop_null():
+            sums = _unpacked(data.as_py())
+            likely[:len(sums)] += sums / 1e6
+        empty, words = words == 0, np.maximum(words, 1)
+        return (rows.drop_columns(["__likely", "__words", "__variety"])
+                .append_column("perplexity", pa.array(np.exp(-likely / words), mask=empty))
+                .append_column("variety", pa.array(variety / words, mask=empty)))
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    sent = "part bigint, shard int, a binary, b binary, lengths binary, rows binary"
-    return (docs.select(*keep, trusted_col, F.col(text_col).alias("__text")).mapInArrow(deal, sent)
-            .groupBy("shard").applyInArrow(add_up, sent)
+    return (docs.select(*keep, "trusted", F.col("text").alias("__text"))
+            .mapInArrow(deal, "part bigint, shard int, pairs binary, places binary, times binary, rows binary")
+            .groupBy("shard").applyInArrow(add_up, "part bigint, sums binary, rows binary")
             .groupBy("part").applyInArrow(score, f"{types}, perplexity double, variety double"))
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``trusted``: whether ``ids`` has their ``id``.
+
+    The ids go to every executor as bitmaps, so no text is shuffled.  If they lie too far apart
+    for that, or are too many, the two tables are joined.
+    """
+    bitmaps = (ids.groupBy(F.bitmap_bucket_number("id").alias("__bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("__bits")))
+    if bitmaps.limit(MOST_BITMAPS + 1).count() > MOST_BITMAPS:
+        marks = ids.distinct().select("id", F.lit(True).alias("__there"))
+        return docs.join(marks, "id", "left").withColumn("trusted", F.col("__there").isNotNull()).drop("__there")
+    at = F.bitmap_bit_position("id")
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("__bucket", F.bitmap_bucket_number("id")).join(F.broadcast(bitmaps), "__bucket", "left")
+            .withColumn("trusted", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("__bucket", "__bits"))
+
+
 def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
                           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Which documents read like trusted ones of their language.
 
-    ``trusted`` has the ids of trusted documents.  The model learns from all of them, and judges
-    each without its own words.  A document is kept if its perplexity is at most the given
-    quantile of the trusted ones in its language.  Repeated words are easy to foresee, so it also
-    needs as many distinct word pairs for its length as that share of them has.  In a language
-    without trusted documents, the limits of all trusted ones count.
+    ``trusted`` has the ids of trusted documents, whole numbers.  The model learns from all of
+    them, and judges each without its own word pairs.  A document is kept if its perplexity is at
+    most the given quantile of the trusted ones in its language.  Repeated words are easy to
+    foresee, so it also needs as many distinct word pairs for its length as that share of them
+    has.  In a language without trusted documents, the limits of all trusted ones count.
 
     Returns one row for each input row, repeated rows included: the id, the language,
     ``perplexity``, ``threshold`` and ``kept``.  A text without words has no perplexity and isn't
     kept; null languages count as one.  Without trusted texts every other text is kept.  Other
     columns are left out.
     """
-    ids = trusted.select(F.col(id_col).alias("__id")).filter("__id is not null").distinct()
-    marked = docs.select(id_col, lang_col, text_col).join(ids, F.col(id_col) == F.col("__id"), "left").withColumn("trusted", F.col("__id").isNotNull())
-    scored = stored(perplexities(marked, (id_col, lang_col), text_col), "perplexities")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    marked = _marked(texts, trusted.select(F.col(id_col).cast("bigint").alias("id")).filter("id is not null"))
+    scored = stored(perplexities(marked, ("id", "lang")), "perplexities")
     most = F.percentile_approx("perplexity", quantile, 10_000)
     least = F.percentile_approx("variety", 1 - quantile, 10_000)
     known = scored.filter("trusted")
-    limits = known.groupBy(F.col(lang_col).alias("of")).agg(most.alias("most"), least.alias("least"))
+    limits = known.groupBy(F.col("lang").alias("of")).agg(most.alias("most"), least.alias("least"))
     overall = known.agg(most, least).first()
     limit = F.coalesce("most", F.lit(float("inf") if overall[0] is None else overall[0]))
     varied = F.col("variety") >= F.coalesce("least", F.lit(overall[1] or 0.0))
-    return (scored.join(limits, scored[lang_col].eqNullSafe(limits["of"]), "left")
-            .select(id_col, lang_col, "perplexity", limit.alias("threshold"),
+    return (scored.join(limits, scored["lang"].eqNullSafe(limits["of"]), "left")
+            .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", limit.alias("threshold"),
                     F.coalesce((F.col("perplexity") <= limit) & varied, F.lit(False)).alias("kept")))

@@ -38,29 +38,54 @@ def test_long_clean_texts_are_kept(spark, docs):
     assert quality.CompressionBands().limits(35_000)[1] > 2.79  # legal prose such as long licences
 
 
-def _plain_perplexity(text, others):
-    """By the counts of all words and pairs in other texts."""
-    split = [t.split() for t in others]
-    word = Counter(w for t in split for w in t)
-    pair = Counter(p for t in split for p in zip(t, t[1:]))
-    own, total = text.split(), 0.0
-    for before, w in zip([None, *own], own):
-        share = (word[w] + 0.5) / (sum(word.values()) + 0.5 * (len(word) + 1))
-        # the first word of a text counts as a pair with the text's start, which has no count of its own
-        first = sum(t[:1] == [w] for t in split) if before is None else pair[before, w]
-        total -= math.log((first + language_model.PRIOR * share) / (word[before] + language_model.PRIOR))
-    return math.exp(total / len(own))
-
-
-def test_perplexity_equals_plain_counts(docs, monkeypatch):
+def _plain_discounts(counts):
+    n = Counter(counts)
+    if not all(n[i] for i in (1, 2, 3, 4)):
+        return lambda c: min(c, 3) / 2
+    y = n[1] / (n[1] + 2 * n[2])
+    return lambda c: 0 if c == 0 else min(max((i := min(c, 3)) - (i + 1) * y * n[i + 1] / n[i], 0.05), i)
+
+
+def _plain_model(trusted):
+    """Interpolated modified Kneser-Ney over word pairs, from plain counts."""
+    times = Counter(w for t in trusted for w in t.split())
+    known = {w for w, n in times.items() if n >= max(2, language_model.KNOWN * sum(times.values()))}
+    split = lambda text: ["<start>", *(w if w in known else "<unknown>" for w in text.split())]
+    pairs = Counter(p for t in trusted for p in zip(split(t), split(t)[1:]))
+    after = Counter(w for _, w in pairs)
+    off, off_after = _plain_discounts(pairs.values()), _plain_discounts(after.values())
+
+    def probability(before, word, own=0):
+        alone = (after[word] - off_after(after[word]) + sum(map(off_after, after.values())) / (len(known) + 1)) / len(pairs)
+        followers = [n for (first, _), n in pairs.items() if first == before]
+        if not followers:
+            return alone
+        count = pairs[before, word] - own
+        return (max(count - off(count), 0) + sum(map(off, followers)) * alone) / sum(followers)
+
+    return known, max(len(times) - len(known), 1), split, probability
+
+
+@pytest.mark.parametrize("known_share", [2.0 ** -18, 0.05])
+def test_perplexity_equals_plain_counts(docs, monkeypatch, known_share):
     monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
+    monkeypatch.setattr(language_model, "PART_WORDS", 100)
+    monkeypatch.setattr(language_model, "KNOWN", known_share)
     pick = random.Random(6)
-    texts = [" ".join(pick.choice("abcdefgh") for _ in range(40)) for _ in range(20)] + ["a b new", None, " \n"]
+    letters = "aaaaaabbbbcccddefgh"  # some pairs are frequent, some rare
+    texts = [" ".join(pick.choice(letters) for _ in range(40)) for _ in range(20)] + ["a b new", None, " \n", "a"]
+    texts[0] += " once only"
     frame = docs(texts).withColumn("trusted", F.col("doc_id") < 12)
     got = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(frame, ("doc_id",)).collect()}
-    for i, text in enumerate(texts[:21]):
-        assert got[i] == pytest.approx(_plain_perplexity(text, [t for j, t in enumerate(texts[:12]) if j != i]))
-    assert len(got) == 23 and got[21] is None and got[22] is None
+    known, unknown, split, probability = _plain_model(texts[:12])
+    for i, text in enumerate(texts):
+        if text and text.split():
+            own = list(zip(split(text), split(text)[1:]))
+            logs = [math.log(probability(*p, own.count(p) if i < 12 else 0) / (unknown if p[1] == "<unknown>" else 1)) for p in own]
+            assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-5)
+    assert len(got) == 24 and got[21] is None and got[22] is None
+    for before in (*known, "<start>", "<unknown>", "never"):
+        assert sum(probability(before, w) for w in (*known, "<unknown>")) == pytest.approx(1)
 
 
 def test_model_tells_noise_and_repeats_apart(docs):
