@@ -20,7 +20,7 @@ from fleetlens.llm.shingles import Shingler
 KNOWN = 2.0 ** -18
 
 #: Words and documents that are dealt out together, and characters of all texts for each shard of the counts.
-PART_WORDS, PART_DOCS, SHARD_CHARS = 1 << 22, 1 << 19, 1 << 27
+PART_WORDS, PART_DOCS, SHARD_CHARS = 1 << 21, 1 << 19, 1 << 25
 
 #: Bitmaps of trusted ids, 4 KB each, that every executor may hold.
 MOST_BITMAPS = 4096
