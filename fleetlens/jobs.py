@@ -204,35 +204,48 @@ def event_shred(spark: SparkSession, root: str) -> DataFrame:
     return events.event_shred(_xe(spark, root))
 
 
-def _window_as_of(raw: DataFrame, as_of, start_local, end_local):
-    """The report time a window needs: none when both of its ends are given."""
+def _window_source(spark: SparkSession, root: str, event_store: str | None, as_of, start_local, end_local):
+    """The event store, or the export where there is none, and the report time a window needs.
+
+    With both ends of the window given, none is needed.  That of a store comes from its dates alone.
+    """
+    source = spark.read.parquet(event_store) if event_store else _xe(spark, root)
     if as_of is None and not (start_local and end_local):
-        return event_as_of(raw)
-    return as_of
+        as_of = midnight_after_newest((source, "event_date")) if event_store else event_as_of(source)
+    return source, as_of
+
+
+def _window_events(spark: SparkSession, root: str, event_store: str | None, as_of, start_local, end_local,
+                   tz: str, names=None) -> DataFrame:
+    """The parsed events of an incident window, all or those of some names."""
+    source, as_of = _window_source(spark, root, event_store, as_of, start_local, end_local)
+    start, end = events.incident_bounds(as_of, start_local, end_local, tz)
+    read = events.stored_events if event_store else events.events
+    return read(source, names=names, since=start, until=end)
 
 
 def incident_window(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
-                    tz: str = "UTC") -> DataFrame:
-    """The events of an incident window (default: the hour before the report time) with their local time."""
-    raw = _xe(spark, root)
-    as_of = _window_as_of(raw, as_of, start_local, end_local)
-    return events.incident_window(raw, as_of, start_local, end_local, tz)
+                    tz: str = "UTC", event_store: str | None = None) -> DataFrame:
+    """The events of an incident window (default: the hour before the report time) with their local time.
+
+    With ``event_store`` (a folder written by ``plans.capture.store_events``), this and the other
+    window queries read only the window's days from the store, and parse nothing.
+    """
+    return events.incident_window_of(_window_events(spark, root, event_store, as_of, start_local, end_local, tz), tz)
 
 
 def incident_errors(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
-                    tz: str = "UTC", n: int = 1000) -> DataFrame:
+                    tz: str = "UTC", n: int = 1000, event_store: str | None = None) -> DataFrame:
     """The earliest errors, attentions and deadlocks of each instance in the incident window."""
-    raw = _xe(spark, root)
-    as_of = _window_as_of(raw, as_of, start_local, end_local)
-    return events.incident_errors(raw, as_of, start_local, end_local, tz, n)
+    found = _window_events(spark, root, event_store, as_of, start_local, end_local, tz, events.ERROR_EVENTS)
+    return events.errors_of(found, tz, n)
 
 
 def cpu_timeline(spark: SparkSession, root: str, as_of=None, start_local=None, end_local=None,
-                 tz: str = "UTC") -> DataFrame:
+                 tz: str = "UTC", event_store: str | None = None) -> DataFrame:
     """Process and idle CPU over time from scheduler-monitor records in the incident window."""
-    raw = _xe(spark, root)
-    as_of = _window_as_of(raw, as_of, start_local, end_local)
-    return events.cpu_timeline(raw, as_of, start_local, end_local, tz)
+    found = _window_events(spark, root, event_store, as_of, start_local, end_local, tz, [events.CPU_EVENT])
+    return events.cpu_of(found, tz)
 
 
 def capture_slow_calls(spark: SparkSession, root: str, min_us: int = 500_000) -> DataFrame:
@@ -471,12 +484,10 @@ def incident_report(spark: SparkSession, root: str, as_of=None, start_local=None
     With ``event_store`` (a folder written by ``plans.capture.store_events``) the
     event sections read the stored parse of the window's days, not the export.
     """
-    raw = _xe(spark, root)
-    as_of = _window_as_of(raw, as_of, start_local, end_local)
-    store = spark.read.parquet(event_store) if event_store else None
-    rep = reports.incident_report(raw, _t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
+    source, as_of = _window_source(spark, root, event_store, as_of, start_local, end_local)
+    rep = reports.incident_report(None if event_store else source, _t(spark, root, "activity_snap"), _t(spark, root, "database_snap"),
                                   _t(spark, root, "file_snap"), as_of, start_local, end_local, tz,
-                                  event_store=store)
+                                  event_store=source if event_store else None)
     return reports.as_sections(rep)
 
 

@@ -348,3 +348,20 @@ def test_event_store_serves_the_window_queries(spark, tmp_root):
     raw_job = jobs.incident_report(spark, data_dir("sf0.001"), **window_args)
     assert (sorted((r["section"], r["row"]) for r in stored_job.collect())
             == sorted((r["section"], r["row"]) for r in raw_job.collect()))
+
+
+def test_window_jobs_need_only_the_event_store(spark, tmp_root):
+    import os
+
+    from fleetlens import jobs
+    from fleetlens.plans import capture
+    path = os.path.join(tmp_root, "window_store")
+    capture.store_events(_raw_of(spark, "sf0.001"), path)
+    for job in (jobs.incident_window, jobs.incident_errors, jobs.cpu_timeline):
+        for window in ({}, WINDOW):  # by default the last hour before the newest event's midnight
+            # there is no export in this folder
+            stored = job(spark, tmp_root, event_store=path, **window)
+            plan = stored._jdf.queryExecution().executedPlan().toString()
+            assert "event_date#" in plan.split("PartitionFilters")[1] and "event_xml" not in plan
+            want = job(spark, data_dir("sf0.001"), **window)
+            assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
