@@ -274,6 +274,9 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float =
     foresee, so it also needs as many distinct word pairs for its length as that share of them
     has.  In a language without trusted documents, the limits of all trusted ones count.
 
+    A trusted text that occurs several times is learned as often, and each occurrence is judged
+    with the others in the model.
+
     Returns one row for each input row, repeated rows included: the id, the language,
     ``perplexity``, ``threshold`` and ``kept``.  A text without words has no perplexity and isn't
     kept; null languages count as one.  Without trusted texts every other text is kept.  Other

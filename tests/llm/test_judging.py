@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+import zstandard
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language_model, pii, quality, toxicity
+from fleetlens.llm import bpe, language_model, pii, quality, toxicity
 
 
 def _prose(pick, n):
@@ -38,6 +39,52 @@ def test_long_clean_texts_are_kept(spark, docs):
     assert quality.CompressionBands().limits(35_000)[1] > 2.79  # legal prose such as long licences
 
 
+def _plain_rules(text):
+    """The measures and the verdict of a text under 64 KB, counted the slow way."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+    failed = len(words) < 50 or 2 * len(repeated) > len(words)
+
+    def outside(data):
+        limits = quality.CompressionBands().limits(len(data))
+        return limits is not None and not limits[0] <= len(data) / len(zstandard.compress(data, 3)) <= limits[1]
+
+    data = text.encode()
+    chunks = [data[i:i + 4096] for i in range(0, len(data), 4096)]
+    bad = len(chunks) > 1 and 2 * sum(map(outside, chunks)) > len(chunks)
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), sum(line in lines[:i] for i, line in enumerate(lines)),
+            len(repeated), failed, not (failed or outside(data) or bad))
+
+
+def test_rules_equal_plain_counts(docs):
+    pick = random.Random(9)
+    texts = []
+    for i in range(60):
+        pool = _prose(pick, pick.choice([4, 30, 400])).split() + ["#", "a|b", "\u00a0", "\x1c", "ß", "日本"]
+        texts.append("".join(pick.choice(pool) + pick.choice("     \n\n\t\r\v\f") for _ in range(pick.choice([5, 60, 300, 1500]))))
+    got = quality.quality_rules(docs(texts)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:8] for r in got] == [_plain_rules(t) for t in texts]
+    assert {r["kept"] for r in got} == {r["base_failed"] for r in got} == {True, False}
+
+
+def test_repeated_rows_and_empty_tables(docs, tokenizers):
+    pick = random.Random(4)
+    frame = docs([_prose(pick, 80) for _ in range(12)] + [None])
+    trusted, lexicon = frame.filter("doc_id < 8").select("doc_id"), toxicity.Lexicon({" bad ": 1.0}, {})
+    codec = os.path.join(tokenizers, "word_bpe_49k.json")
+    for judge in (quality.quality_rules, pii.personal_data, lambda d: toxicity.toxicity(d, lexicon), lambda d: bpe.encode_documents(d, codec)):
+        once, twice = judge(frame).collect(), judge(frame.union(frame)).collect()
+        assert len(once) == 13 and Counter(map(str, twice)) == Counter(map(str, once + once))
+        assert judge(docs([])).isEmpty()
+    # the model learns a repeated trusted row twice, so only the others' verdicts must stay
+    others = frame.filter("doc_id >= 8")
+    once, twice = (language_model.quality_by_perplexity(d, trusted).collect() for d in (frame, frame.union(others)))
+    assert len(once) == 13 and Counter(r["doc_id"] for r in twice) == {i: 1 + (i >= 8) for i in range(13)}
+    assert {(r["doc_id"], r["kept"]) for r in twice} == {(r["doc_id"], r["kept"]) for r in once}
+
+
 def _plain_discounts(counts):
     n = Counter(counts)
     if not all(n[i] for i in (1, 2, 3, 4)):
@@ -117,6 +164,21 @@ def test_toxicity_is_learned_and_sees_through_disguise(spark, docs):
     assert toxicity.learn_lexicon(docs(texts), labels.filter("toxic = 0")).entries == {}
 
 
+def test_toxicity_equals_a_plain_search(docs):
+    pick = random.Random(8)
+    # The lexicon is made up for the test.
+    lexicon = toxicity.Lexicon({" zorgle ": 2.0, " blib": 1.5, " a ": 0.25}, {" zorgle juice ": -2.0}, 0.7)
+    pool = ["zorgle", "Zorgle,", "juice", "blib", "blibber", "ablib", "a", "A", "word", "\n"]
+    texts = [" ".join(pick.choice(pool) for _ in range(pick.randint(0, 60))) for _ in range(80)]
+    got = toxicity.toxicity(docs(texts), lexicon).orderBy("doc_id").collect()
+    for row, text in zip(got, texts, strict=True):
+        words = toxicity.fold(text)
+        found = sum(weight * sum(words.startswith(phrase, i) for i in range(len(words)))
+                    for phrase, weight in [*lexicon.entries.items(), *lexicon.exceptions.items()])
+        evidence = max(0.0, found) / max(1, len(words.split())) ** 0.25
+        assert row["score"] == pytest.approx(evidence / (evidence + 0.7))
+
+
 #: The base kinds as plain patterns, to search with Python.
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -155,3 +217,13 @@ def test_personal_data_equals_a_plain_search(docs):
     ("nothing", "nothing"), (None, None)])
 def test_masking(docs, text, masked):
     assert pii.mask_personal_data(docs([text])).select("text", "n_tokens").first() == (masked, 7)
+
+
+def test_trusted_ids_are_found_by_bitmaps_and_by_joining(spark, monkeypatch):
+    rows = [(i, "x") for i in (-70_000, -1, 0, 1, 7, 8, 32_767, 32_768, 32_769, 2**40, 2**62, None, 7)]
+    docs = spark.createDataFrame(rows, "id bigint, text string")
+    ids = docs.filter("id in (-70000, 0, 7, 32768, 32769, 1099511627776)").select("id")
+    want = Counter((i, i in (-70_000, 0, 7, 32_768, 32_769, 2**40)) for i, _ in rows)
+    for most in (language_model.MOST_BITMAPS, 0):
+        monkeypatch.setattr(language_model, "MOST_BITMAPS", most)
+        assert Counter((r["id"], r["trusted"]) for r in language_model._marked(docs, ids).collect()) == want
