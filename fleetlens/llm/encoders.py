@@ -40,6 +40,15 @@ def load_library(path: str):
     return tokenizer
 
 
+def vocabulary_size(path: str) -> int:
+    """One more than the largest token id of tokenizer file ``path``."""
+    if path.endswith(".model"):
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_file=path).vocab_size()
+    return max(load_library(path).get_vocab().values()) + 1
+
+
 def _recent_characters() -> re.Pattern:
     """Characters that Unicode gained after version 3.2: libraries may still class them differently."""
     new = [c for c in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(c)) == "Cn"]

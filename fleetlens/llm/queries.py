@@ -71,7 +71,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def model_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted ones, and whether it is low enough."""
     trusted = _table(spark, root, "labels").filter("quality = 1")
-    return language_model.quality_by_perplexity(_table(spark, root, "documents"), trusted)
+    return language_model.quality_by_perplexity(_table(spark, root, "documents"), trusted, tokenizer=tokenizer_path("byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import zstandard
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, language_model, pii, quality, toxicity
+from fleetlens.llm import bpe, encoders, language_model, pii, quality, toxicity
 
 
 def _prose(pick, n):
@@ -93,28 +93,29 @@ def _plain_discounts(counts):
     return lambda c: 0 if c == 0 else min(max((i := min(c, 3)) - (i + 1) * y * n[i + 1] / n[i], 0.05), i)
 
 
-def _plain_model(trusted):
-    """Interpolated modified Kneser-Ney over word pairs, from plain counts."""
-    times = Counter(w for t in trusted for w in t.split())
-    known = {w for w, n in times.items() if n >= max(2, language_model.KNOWN * sum(times.values()))}
-    split = lambda text: ["<start>", *(w if w in known else "<unknown>" for w in text.split())]
+def _plain_model(trusted, tokenizer):
+    """Interpolated modified Kneser-Ney over pairs of tokens, from plain counts."""
+    vocabulary = range(max(tokenizer.get_vocab().values()) + 1)
+    split = lambda text: ["<start>", *tokenizer.encode(text, add_special_tokens=False).ids]
     pairs = Counter(p for t in trusted for p in zip(split(t), split(t)[1:]))
-    after = Counter(w for _, w in pairs)
+    after, times = Counter(w for _, w in pairs), Counter(w for t in trusted for w in split(t)[1:])
     off, off_after = _plain_discounts(pairs.values()), _plain_discounts(after.values())
+    left = sum(map(off_after, after.values())) / len(vocabulary)
 
-    def probability(before, word, own=0):
-        alone = (after[word] - off_after(after[word]) + sum(map(off_after, after.values())) / (len(known) + 1)) / len(pairs)
+    def probability(before, word, own=()):
+        others = after[word] if times[word] > sum(w == word for _, w in own) else 0
+        alone = (others - off_after(others) + left) / len(pairs)
         followers = [n for (first, _), n in pairs.items() if first == before]
         if not followers:
             return alone
-        count = pairs[before, word] - own
+        count = pairs[before, word] - own.count((before, word))
         return (max(count - off(count), 0) + sum(map(off, followers)) * alone) / sum(followers)
 
-    return known, max(len(times) - len(known), 1), split, probability
+    return vocabulary, split, probability
 
 
 @pytest.mark.parametrize("known_share", [2.0 ** -18, 0.05])
-def test_perplexity_equals_plain_counts(docs, monkeypatch, known_share):
+def test_perplexity_equals_plain_counts(docs, monkeypatch, tokenizers, known_share):
     monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
     monkeypatch.setattr(language_model, "PART_WORDS", 100)
     monkeypatch.setattr(language_model, "KNOWN", known_share)
@@ -124,15 +125,28 @@ def test_perplexity_equals_plain_counts(docs, monkeypatch, known_share):
     texts[0] += " once only"
     frame = docs(texts).withColumn("trusted", F.col("doc_id") < 12)
     got = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(frame, ("doc_id",)).collect()}
-    known, unknown, split, probability = _plain_model(texts[:12])
+    vocabulary, split, probability = _plain_model(texts[:12], encoders.load_library(os.path.join(tokenizers, "byte_bpe_50k.json")))
     for i, text in enumerate(texts):
         if text and text.split():
             own = list(zip(split(text), split(text)[1:]))
-            logs = [math.log(probability(*p, own.count(p) if i < 12 else 0) / (unknown if p[1] == "<unknown>" else 1)) for p in own]
+            logs = [math.log(probability(*p, own if i < 12 else ())) for p in own]
             assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-5)
     assert len(got) == 24 and got[21] is None and got[22] is None
-    for before in (*known, "<start>", "<unknown>", "never"):
-        assert sum(probability(before, w) for w in (*known, "<unknown>")) == pytest.approx(1)
+    for before in ("<start>", *split("a h once never")[1:]):
+        assert sum(probability(before, w) for w in vocabulary) == pytest.approx(1)
+
+
+def test_rare_words_count_however_large_the_share_of_known_pairs(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN", 0.05)
+    pick = random.Random(7)
+    common = lambda: [pick.choice(["river", "stone", "light", "under"]) for _ in range(60)]
+    texts = [" ".join([*common(), "quartz lantern"]) for _ in range(6)]
+    # the same frequent words, then a rare phrase that trusted texts have, or its words the other way round
+    start = " ".join(common())
+    texts += [f"{start} quartz lantern", f"{start} lantern quartz"]
+    frame = docs(texts).withColumn("trusted", F.col("doc_id") < 6)
+    got = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(frame, ("doc_id",)).collect()}
+    assert got[6] < 0.95 * got[7]
 
 
 def test_model_tells_noise_and_repeats_apart(docs):
