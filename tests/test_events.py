@@ -365,3 +365,20 @@ def test_window_jobs_need_only_the_event_store(spark, tmp_root):
             assert "event_date#" in plan.split("PartitionFilters")[1] and "event_xml" not in plan
             want = job(spark, data_dir("sf0.001"), **window)
             assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_parsing_is_dealt_out_from_a_single_block(spark, tmp_root, monkeypatch):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import capture
+
+    _raw_of(spark, "sf0.001").coalesce(1).write.parquet(tmp_root + "/raw")
+    raw = spark.read.parquet(tmp_root + "/raw")
+    monkeypatch.setattr(capture, "TASK_EVENTS", 100)
+    parsed = capture.parsed_once(raw)
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == raw.count() > 500 and max(sizes) <= 300
+    key = lambda df: Counter(map(tuple, df.select(*events.ORIGIN, "xml_digest").collect()))
+    assert key(parsed) == key(events.parse_all(raw))
