@@ -14,8 +14,9 @@ from fleetlens.llm.components import components, stored
 from fleetlens.llm.shingles import Shingler
 from fleetlens.llm.signature_tree import SignatureTree, alike, folded, may_be_alike, signature, width
 
-#: A shingle is frequent from this share of documents on.
-FREQUENT = 0.001
+#: Cells of the table that tells how common shingles are, and how many are added up at a time: powers of two.
+#: The table takes a byte for each cell, 4 MB on every executor.
+CELLS, ADDED = 1 << 22, 1 << 16
 
 #: Sets compared in one task, and in one that several small keys share.
 TASK_SETS, SHARED_SETS = 4096, 512
@@ -26,41 +27,54 @@ FILTER_BITS = 1 << 25
 #: Tells the same shingle apart in different size classes.
 _CLASS = np.uint64(xxhash.xxh64_intdigest(b"size class") | 1)
 
-#: Shingles counted at a time.
-COUNTED = 1 << 21
+#: Shingles counted at a time, and keys passed on at a time.
+COUNTED, PASSED = 1 << 21, 1 << 17
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles in many documents, in order: all that :data:`FREQUENT` of the documents have.
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(CELLS - 1)).view(np.int64)
 
-    Each task counts its documents in blocks and reports what half that share of a block has.
-    Whatever is frequent overall is so in some block, and what the other blocks leave out is at
-    most half of it.  So the result has at most ``2 / FREQUENT`` times as many shingles as a
-    document has on average, whatever the size of the corpus.
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """How common shingles are: a number from 0 to 255 for each cell of a table of fixed size.
+
+    A shingle's last bits are its cell.  The number grows with the logarithm of how often shingles of
+    the cell occur in all documents.  A rare shingle may share its cell with a common one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, block, size = Shingler(), [], 0
+        shingler, times, block, size = Shingler(), np.zeros(CELLS, np.int64), [], 0
 
-        def report() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(block), return_counts=True)
-            often = times >= max(2, FREQUENT / 2 * len(block))
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often].astype(np.int64))],
-                                              ["shingle", "times"])
+        def add() -> None:
+            times[:] += np.bincount(_cells(np.concatenate(block)), minlength=CELLS)
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 block.append(shingler(text))
                 size += len(block[-1])
                 if size >= COUNTED:
-                    yield report()
+                    add()
                     block, size = [], 0
         if block:
-            yield report()
-
-    n_docs = docs.count()
-    found = (docs.select("text").mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
-             .filter(F.col("times") >= max(3, FREQUENT / 2 * n_docs)).select("shingle"))
-    return np.sort(np.array([r[0] for r in found.toLocalIterator()], np.int64).view(np.uint64))
+            add()
+        if times.any():
+            # most numbers are small, so bytes of the same rank are kept together and compressed
+            parts = [pa.compress(part.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) for part in times.reshape(-1, ADDED)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "times"])
+
+    def total(table: pa.Table) -> pa.Table:
+        times = np.zeros(ADDED, np.int64)
+        for part in table["times"]:
+            ranks = np.frombuffer(pa.decompress(part.as_buffer(), times.nbytes, "zstd"), np.uint8)
+            times += ranks.reshape(8, -1).T.copy().view(np.int64)[:, 0]
+        common = np.minimum(6 * np.log2(times + 1), 255).astype(np.uint8)
+        return pa.table({"part": table["part"][:1], "common": pa.array([common.tobytes()], pa.binary())})
+
+    found = (docs.select("text").mapInArrow(count, "part int, times binary")
+             .groupBy("part").applyInArrow(total, "part int, common binary"))
+    common = np.zeros((CELLS // ADDED, ADDED), np.uint8)
+    for part, numbers in found.toLocalIterator():
+        common[part] = np.frombuffer(numbers, np.uint8)
+    return common.ravel()
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -88,47 +102,62 @@ def _keys(ordered: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([first + np.uint64(own) * _CLASS, larger + np.uint64(own + 1) * _CLASS])
 
 
-def _signed(docs: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's number of shingles, the hash of its set, its signature, and its keys.
-
-    The shingles of all documents are taken in one order.  Frequent ones come last, so documents
-    don't meet over a passage that many have.
-    """
+def _signed(docs: DataFrame) -> DataFrame:
+    """Each document's number of shingles, the hash of its set, and its signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sizes, nodes, bits, keys = [], [], [], []
+            sets = [shingler(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                 pa.array([signature(s, width(len(s))).tobytes() if len(s) else b"" for s in sets], pa.binary())],
+                ["id", "n_shingles", "node", "bits"])
+
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, bits binary")
+
+
+def _keyed(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
+    """A row for each key of each document, with the hash of its set.
+
+    The shingles of all documents are taken in one order, the rarest first, so documents seldom
+    meet over a passage that they share by chance.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, found, nodes, size = Shingler(), [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            of = np.repeat(np.array(nodes, np.int64), [len(k) for k in found])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(of)], ["key", "node"])
+
+        for batch in batches:
             for text in batch.column("text").to_pylist():
                 s = shingler(text)
-                n = len(s)
-                sizes.append(n)
-                nodes.append(_node(s))
-                bits.append(signature(s, width(n)).tobytes() if n else b"")
-                at = np.searchsorted(frequent, s)
-                often = frequent[np.minimum(at, len(frequent) - 1)] == s if len(frequent) else np.zeros(n, bool)
-                keys.append(_keys(np.concatenate([s[~often], s[often]]), percent).view(np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else np.array([], np.int64)))],
-                ["id", "n_shingles", "node", "bits", "keys"])
+                if len(s):
+                    found.append(_keys(s[np.argsort(common[_cells(s)], kind="stable")], percent))
+                    nodes.append(_node(s))
+                    size += len(found[-1])
+                if size >= PASSED:
+                    yield rows()
+                    found, nodes, size = [], [], 0
+        if found:
+            yield rows()
 
-    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, bits binary, keys array<bigint>")
+    return docs.select("text").mapInArrow(keys, "key bigint, node bigint")
 
 
-def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most of those whose id isn't in ``ids``, so that their texts needn't be shuffled.
+def _probably_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``wanted``, so that they needn't be shuffled.
 
-    Every wanted id sets one bit of a bitmap of fixed size, kept in parts of 4 KB.  The more ids
-    there are, the more others pass; none that is wanted is left out.
+    Every wanted value sets one bit of a bitmap of fixed size, kept in parts of 4 KB.  The more there
+    are, the more others pass; none that is wanted is left out.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bitmap = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    bitmap = (wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")))
     at = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (docs.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "part")
-            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns))
+    byte = F.conv(F.hex(F.substring("bitmap", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "part")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -143,7 +172,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                                                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "family", "size", "n", "value"])
             yield found.filter(own)
 
-    return (_probably_in(docs, nodes).join(nodes, "id").select("node", "family", "size", "text")
+    return (_probably_in(docs, nodes, "id").join(nodes, "id").select("node", "family", "size", "text")
             .mapInArrow(shingle, "node bigint, family bigint, size bigint, n bigint, value binary"))
 
 
@@ -238,9 +267,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     ``component_id`` is null unless the text is linked.  Other columns are left out.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(_signed(texts, percent, frequent_shingles(texts)), "signed")
+    signed = stored(_signed(texts), "signed")
     # dealt by key once, for both the count and the join
-    keyed = signed.select(F.explode("keys").alias("key"), "node").repartition("key")
+    keyed = _keyed(texts, percent, common_shingles(texts)).repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .filter("leader < last").select("key", "leader"))
     # near copies have many keys in common: those with the same members count as one
@@ -248,7 +277,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     same = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(by_key), F.count("node").over(by_key))
     members = stored(keyed.join(shared, "key").distinct().withColumn("same", same)
                      .select(F.col("same").alias("key"), "leader", "node").distinct(), "members")
-    signatures = stored(signed.join(members.select("node").distinct(), "node", "left_semi")
+    signatures = stored(_probably_in(signed, members, "node").join(members.select("node").distinct(), "node")
                         .groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("bits").alias("value")), "signatures")
 
     families = components(_connected(members, signatures, percent, exact=False)).withColumnRenamed("component", "family")

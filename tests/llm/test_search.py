@@ -69,6 +69,24 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch, task_sets):
     assert got == _similar(texts)
 
 
+def test_texts_with_a_passage_in_common_do_not_meet(docs, monkeypatch):
+    rows, store = {}, jaccard.stored
+
+    def counted(df, label):
+        found = store(df, label)
+        rows[label] = found.count()
+        return found
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    texts = []
+    for i in range(20):  # each passage is in two texts only, and a third of both
+        passage = " ".join(f"common{i}x{k}" for k in range(40))
+        texts += [passage + " " + " ".join(f"own{i}{side}{k}" for k in range(80)) for side in "ab"]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(docs(texts)).collect()}
+    assert got == {i: i for i in range(40)}
+    assert rows["members"] == rows["signatures"] == 0
+
+
 def test_near_duplicates_of_nothing(docs):
     assert jaccard.similar_documents(docs([])).isEmpty()
 
