event_store: find new events by short digests, and stop caching whole ones

Symptom: Each load of event_store cached every parsed event, counted malformed rows in another pass, and sent whole events through a join even if all of them were stored already. Dealing rows out read each time stamp several times, and health records were parsed twice.
Evidence: On 0.8 million events, 640 MB were shuffled, 340 MB of them to find that a second load had nothing new. Caching took 17 s of task time, and dealing rows out 36 s.
Fix: One pass counts good and malformed rows. Sixteen-byte digests tell which events are new, and whole events are joined only if some of them, but not all, are stored. Rows are dealt out by the text of their time stamp. A health record is parsed once for both of its percentages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1650 -> 1409 s, shuffle 6.42 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 2.71 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 8576 -> 6892 s, shuffle 38.72 -> 17.35 GB, spill 8.13 -> 8.13 GB, read 56.62 -> 16.79 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1705 -> 1515 s, shuffle 6.42 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 2.71 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -115,6 +115,11 @@ def filter_events(p: DataFrame, names: Sequence[str] | None = None,
     return p
 
 
+def digest_of(*columns: str) -> Column:
+    """Sixteen bytes that tell rows apart by these columns; a NULL is equal to a NULL only."""
+    return F.unhex(F.left(F.sha2(F.to_json(F.struct(*columns)), 256), F.lit(32)))
+
+
 def distinct_rows(ev: DataFrame, *columns: str | Column) -> DataFrame:
     """Project parsed events to flat ``columns`` and count rows equal in all of ``raw`` once.
 
@@ -366,9 +371,11 @@ def cpu_per_database_of(ev: DataFrame, n: int = 50) -> DataFrame:
 def stored_fields(ev: DataFrame) -> DataFrame:
     """Every distinct event of an event store (see ``plans.capture.store_events``) in flat, typed columns."""
     e = F.col("e")
-    health = health_record(data(e, "systemHealth"))["schedulerMonitorEvent"]["systemHealth"]
-    percent = lambda field: F.when(F.col("event_name") == CPU_EVENT, as_int(health[field]))
+    record = F.when(F.col("event_name") == CPU_EVENT, health_record(data(e, "systemHealth")))
+    # a column of its own, so that both percentages come from one parse of the record
+    ev = ev.withColumn("health", record["schedulerMonitorEvent"]["systemHealth"])
     return distinct_rows(ev, "instance_name", "session_name", "file_path", "file_offset", "event_time", "event_name",
                          *shred_columns(e), as_long(data(e, "duration")).alias("duration_us"),
                          as_long(data(e, "cpu_time")).alias("cpu_time_us"),
-                         percent("ProcessUtilization").alias("cpu_process_percent"), percent("SystemIdle").alias("cpu_idle_percent"))
+                         as_int(F.col("health.ProcessUtilization")).alias("cpu_process_percent"),
+                         as_int(F.col("health.SystemIdle")).alias("cpu_idle_percent"))

@@ -115,14 +115,15 @@ def parsed_once(raw: DataFrame) -> DataFrame:
     The rows are first dealt out by their time, :data:`TASK_EVENTS` to a task.  An export may have
     all its rows in one block that only one task can read, and a parse is many times larger than
     the compressed XML.  A task then has few dates, so tables partitioned by date get few files.
+    The time's text is enough for that: it is in the order of time but for events of other zones.
     """
-    from fleetlens.functions.xml import event_timestamp, raw_attribute
+    from fleetlens.functions.xml import raw_attribute
     from fleetlens.operators import events as ev
 
     work_root(raw.sparkSession)
     n_tasks = -(-raw.count() // TASK_EVENTS)
     if n_tasks > 1:
-        raw = raw.repartitionByRange(n_tasks, event_timestamp(raw_attribute("event_xml", "timestamp")), "file_path", "file_offset")
+        raw = raw.repartitionByRange(n_tasks, raw_attribute("event_xml", "timestamp"), "file_path", "file_offset")
     return ev.parse_all(raw).checkpoint(eager=True)
 
 
@@ -185,6 +186,11 @@ def _not_stored(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     return rows.join(stored, same, "left_anti")
 
 
+def _append_events(rows: DataFrame, store_path: str, n: int) -> None:
+    if n:
+        rows.write.mode("append").partitionBy("event_date").parquet(store_path)
+
+
 def store_events(raw: DataFrame, store_path: str, parsed_all: DataFrame | None = None) -> int:
     """Append the well-formed events of ``raw``, parsed, to an event store; return rows written.
 
@@ -205,14 +211,22 @@ def store_events(raw: DataFrame, store_path: str, parsed_all: DataFrame | None =
     if parsed_all is None:
         parsed_all = parsed_once(raw)
     rows = ev.keep_events(parsed_all).withColumn("event_date", utc_date("event_time"))
-    rows = _not_stored(rows, store_path, [*ev.ORIGIN, "xml_digest", "event_date"]).persist()
-    try:
-        written = rows.count()
-        if written:
-            rows.write.mode("append").partitionBy("event_date").parquet(store_path)
-    finally:
-        rows.unpersist()
-    bad = parsed_all.filter(~is_well_formed(F.col("e"))).count()
+    good = is_well_formed(F.col("e"))
+    written, bad = parsed_all.agg(F.count_if(good), F.count_if(~good)).first()
+    if not exists(parsed_all.sparkSession, store_path):
+        _append_events(rows, store_path, written)
+    else:
+        # digests tell what is new, so whole events are joined only if some of them, but not all, are stored
+        digest = ev.digest_of(*ev.ORIGIN, "xml_digest")
+        stored = parsed_all.sparkSession.read.parquet(store_path).select(digest.alias("stored"))
+        new = rows.select(digest.alias("new")).join(stored, F.col("new") == F.col("stored"), "left_anti").persist()
+        try:
+            found, written = written, new.count()
+            if written < found:
+                rows = rows.join(new, digest == F.col("new"), "left_semi")
+            _append_events(rows, store_path, written)
+        finally:
+            new.unpersist()
     logging.getLogger("fleetlens").info("event store: %d rows written, %d malformed rows dropped", written, bad)
     return written
 

@@ -382,3 +382,34 @@ def test_parsing_is_dealt_out_from_a_single_block(spark, tmp_root, monkeypatch):
     assert sum(sizes) == raw.count() > 500 and max(sizes) <= 300
     key = lambda df: Counter(map(tuple, df.select(*events.ORIGIN, "xml_digest").collect()))
     assert key(parsed) == key(events.parse_all(raw))
+
+
+def test_event_store_takes_only_new_events(spark, tmp_root):
+    from collections import Counter
+
+    from fleetlens.plans import capture
+    # Made-up events for the test, among them one without a readable time and one that is deliberately truncated.
+    docs = [ev("attention", "2024-01-01T00:00:00Z"), ev("attention", "2024-01-02T00:00:00+02:00"), ev("deadlock", "soon"),
+            ev("rpc_starting", "2024-01-03T00:00:00Z"), ev("attention", "2024-01-03T00:00:00Z")[:-9]]
+    raw = _raw(spark, docs).unionByName(_raw(spark, docs, None)).unionByName(_raw(spark, docs[:1]))
+    first, path = raw.filter("file_offset < 2"), tmp_root + "/store"
+    assert capture.store_events(raw.filter("file_offset = 4"), path) == 0  # nothing to store yet
+    # repeated rows are stored as they are, and a missing instance is no different from a missing one
+    assert [capture.store_events(x, path) for x in (first, first, raw, raw)] == [5, 0, 4, 0]
+    key = lambda df: Counter(map(tuple, df.select(*events.ORIGIN, "xml_digest").collect()))
+    assert key(spark.read.parquet(path)) == key(events.events(raw))
+    assert capture.store_events(_raw(spark, docs[:2], ""), path) == 2
+    assert capture.store_events(_raw(spark, docs[:2], "SRV\\B"), path) == 2  # nothing of it is stored
+
+
+def test_stored_health_records_are_parsed_once(spark, tmp_root):
+    from fleetlens.plans import capture
+    record = ('<record record_id="7"><schedulerMonitorEvent><systemHealth><ProcessUtilization>42</ProcessUtilization>'
+              '<SystemIdle>5x</SystemIdle></systemHealth></schedulerMonitorEvent></record>')
+    docs = [f'<event name="{name}" timestamp="2024-01-01T00:10:00Z"><data name="systemHealth"><value>{record}</value></data></event>'
+            for name in (events.CPU_EVENT, "attention")] + [ev(events.CPU_EVENT, "2024-01-01T00:00:00Z")]
+    capture.store_events(_raw(spark, docs), tmp_root + "/store")
+    out = events.stored_fields(events.stored_events(spark.read.parquet(tmp_root + "/store")))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
+    got = {r["file_offset"]: (r["cpu_process_percent"], r["cpu_idle_percent"]) for r in out.collect()}
+    assert got == {0: (42, None), 1: (None, None), 2: (None, None)}
