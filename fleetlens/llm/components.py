near_duplicates: leave out pairs that share too little of their union, and find links once

Symptom: With a large group of near copies, one comparison task of near_duplicates ran far longer than all others, and it ran twice.
Evidence: On the skewed input it took 16 s, with the median below 0.1 s. Of 850,000 pairs that it compared in full, 1,531 were alike: signatures were only held against the larger set, not the union. Links went into a union of both directions, which computed them for each side.
Fix: Pairs whose signatures show that they can't share enough of their union are left out before the full comparison. Both directions of a link come from one row. The smallest id of each group is stored before its join, so that no aggregate keeps Spark from splitting a large group.
Effect: at 0.6 GB of input CPU 791 -> 699 s, shuffle 0.91 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 659 -> 659 MB; at 6 GB of input CPU 15892 -> 4697 s, shuffle 14.75 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 31.44 -> 31.35 GB, longest task 1059 -> 70 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 8522 -> 940 s, shuffle 0.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.97 GB, longest task 820 -> 28 s, peak JVM execution memory of a task 446 -> 446 MB.

@@ -21,7 +21,9 @@ def components(links: DataFrame) -> DataFrame:
     Every round takes the smallest label among a node and its neighbours, then the label of
     that label, so long chains shrink by half.  It ends when no label changes.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct(), "links")
+    # both directions from one row, as a union would find all links twice
+    both = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.select(both).filter("a <> b").distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
     while True:
         near = (both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node"))

@@ -298,6 +298,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
 
     labelled = (signed.select("id", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    smallest = labelled.filter("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    # stored, so that no aggregate stands in the join and Spark can split the rows of a large component
+    smallest = stored(labelled.filter("component is not null").groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
     return (labelled.join(smallest, "component", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))

@@ -104,11 +104,11 @@ class SignatureTree:
                     top, joined = np.array([groups.top(i) for i in range(int(parts.max()) + 1)])[of], False
                 apart = top[a] != top[b]
                 a, b = a[apart], b[apart]
-            # the larger set has this many elements at least, and the given share of it must be common
+            # the given share of the larger set must be common, and likewise of the union
             close = 100 * np.minimum(high[a], high[b]) >= percent * np.maximum(low[a], low[b])
             a, b = a[close], b[close]
             shared = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
-            enough = 100 * shared >= percent * np.maximum(low[a], low[b])
+            enough = (100 * shared >= percent * np.maximum(low[a], low[b])) & ((100 + percent) * shared >= percent * (low[a] + low[b]))
             a, b = a[enough], b[enough]
             if level:
                 child = np.arange(FAN_OUT)

@@ -3,10 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from fleetlens.llm import jaccard, line_dedup, topk
 from fleetlens.llm.components import components
+from fleetlens.llm.signature_tree import SignatureTree, signature
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
@@ -96,6 +98,37 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(21)}, 99: 99, 100: 99}
 
 
+def test_links_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def links(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 20, 2)], "a bigint, b bigint").mapInArrow(links, "a bigint, b bigint")
+    assert components(pairs).count() == 20
+    assert found.value == 10
+
+
+def test_sets_that_share_too_little_of_their_union_are_not_compared():
+    # any two share 85 of 100 elements, but only 74 % of their union
+    sets = [np.array([*range(85), *range(start, start + 15)], np.uint64) for start in range(100, 700, 15)]
+    sets.append(sets[-1])
+    checked = []
+    tree = SignatureTree(np.stack([signature(s, 1024) for s in sets]), np.array([len(s) for s in sets]), lambda i, j: checked.append({i, j}) or True)
+    assert len(list(tree.links(80, np.arange(len(sets))))) == 1
+    assert checked == [{len(sets) - 2, len(sets) - 1}]
+
+
+def test_near_duplicates_with_repeated_rows_and_missing_ids(spark):
+    text, other = " ".join(f"w{i}" for i in range(50)), "some other text without a copy"
+    rows = [(3, text), (3, text), (5, text + " end"), (None, text), (None, other), (None, None), (7, None), (8, other + " at all")]
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(3, 46, 3), (3, 46, 3), (5, 47, 3), (None, 46, 3), (None, 2, None), (None, 0, None), (7, 0, 7), (8, 4, 8)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_later_documents_lose_common_passages(docs):
     long = [f"line {i} of a passage that has more than ten words in it" for i in range(4)]
     texts = ["\n".join(["own start", *long, "own end"]), "\n".join(["other start", long[0], "short", long[1], "other end"]), "\n".join(long),
