@@ -413,3 +413,14 @@ def test_stored_health_records_are_parsed_once(spark, tmp_root):
     assert out._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
     got = {r["file_offset"]: (r["cpu_process_percent"], r["cpu_idle_percent"]) for r in out.collect()}
     assert got == {0: (42, None), 1: (None, None), 2: (None, None)}
+
+
+def test_only_repeated_rows_count_once_and_short_digests_are_sent(spark):
+    # Made-up events for the test; they differ in fields that the result leaves out.
+    docs = [ev("attention", "2024-01-01T00:00:00Z", [("other", str(i))]) for i in range(3)]
+    raw = spark.createDataFrame([(i, s, "f", 1, d) for i in ("A", None) for s in ("x", "", None) for d in docs] * 2,
+                                "instance_name string, session_name string, file_path string, file_offset bigint, event_xml string")
+    out = events.event_shred(raw)
+    assert sorted((r["instance_name"] or "" for r in out.collect())) == [""] * 9 + ["A"] * 9
+    aggregate = next(x for x in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x)
+    assert "digest" in aggregate and "xml_digest" not in aggregate
